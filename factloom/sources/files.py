@@ -1,0 +1,74 @@
+"""The few file operations that Spark's readers and writers do not offer.
+
+They go through the session's Hadoop file system, so they work wherever Spark can write.
+"""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a shared file system. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_names: set[str] = set()
+
+    def path_of(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def _hadoop_path(self, name: str):
+        return self._path_class(self.path_of(name))
+
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._hadoop_path(name))
+
+    def make(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._fs.mkdirs(self._hadoop_path(name))
+
+    def names_in(self, name: str) -> list[str]:
+        """The sorted entries of a subfolder, without hidden ones; none if it does not exist."""
+        if not self.exists(name):
+            return []
+        entries = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path(name)))
+        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has used before."""
+        name = f"{prefix}{uuid4().hex}"
+        self._own_names.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove what was written under a name from ``new_name``. Nothing else can be removed."""
+        if name not in self._own_names:
+            raise PermissionError(f"{self.path_of(name)} was not made by this run")
+        self._fs.delete(self._hadoop_path(name), True)
+
+    def rename(self, source: str, target: str) -> None:
+        """Move an entry to a name that must still be free."""
+        destination = self._hadoop_path(target)
+        self._fs.mkdirs(destination.getParent())
+        if self._fs.exists(destination) or not self._fs.rename(self._hadoop_path(source), destination):
+            raise FileExistsError(f"cannot move {self.path_of(source)} to {self.path_of(target)}")
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._hadoop_path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a file that appears either whole or not at all."""
+        draft = self.new_name("_draft-")
+        stream = self._fs.create(self._hadoop_path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, name)

@@ -1,0 +1,42 @@
+"""Intermediate results, written to the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+A written table outlives any executor, cuts the lineage of iterative jobs, and gives the optimiser a true
+size to choose joins by.
+"""
+
+import tempfile
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="factloom-"))
+    return context.getCheckpointDir()
+
+
+def new_scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, grouped with the others of this Spark application."""
+    return f"{_scratch_root(spark)}/factloom-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows once and return them as read from the shared folder."""
+    spark = rows.sparkSession
+    path = new_scratch_path(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, also returning aggregates of the rows that are taken while they are written."""
+    observation = Observation()
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    return materialize(observed, label), observation.get
