@@ -4,7 +4,6 @@ It starts from a grouping that the caller gives, and can only improve on that gr
 KMeans starts at random, so its segments could be worse than the obvious ones and differ between runs.
 """
 
-import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +13,6 @@ from pyspark.sql import functions as F
 from factloom.functions.bits import BITMAP_WIDTH
 from factloom.sources.scratch import materialize
 
-_BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
-
 
 @dataclass(frozen=True)
 class _Clustering:
@@ -48,12 +45,14 @@ def cluster_bitmaps(bitmaps: DataFrame, start: Column, k: int, tolerance: float
 
 
 def _distance_to(mean: np.ndarray) -> Column:
-    """The squared distance from ``bits`` to a mean, looked up a byte at a time in constant tables."""
-    terms = []
-    for shift in range(0, BITMAP_WIDTH, 8):
-        table = ((_BITS_OF_BYTE - mean[shift : shift + 8]) ** 2).sum(axis=1).tolist()
-        terms.append(f"from_json('{json.dumps(table)}', 'array<double>')[shiftright(bits, {shift}) & 255]")
-    return F.expr(" + ".join(terms))
+    """The squared distance from ``bits`` to a mean: that of an empty pattern, plus a term per set bit."""
+    terms = ", ".join(f"{term}D" for term in (1 - 2 * mean).tolist())
+    return F.expr(
+        f"""greatest(0D, aggregate(
+            transform(array({terms}), (term, position) -> term * bit_get(bits, position)),
+            {float(mean @ mean)}D,
+            (total, term) -> total + term))"""
+    )
 
 
 def _nearest_segment(means: dict[int, np.ndarray]) -> Column:

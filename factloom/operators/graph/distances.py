@@ -2,23 +2,36 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField
 
 from factloom.operators.graph.adjacency import membership_graph
-from factloom.sources.scratch import materialize, materialize_measured
+from factloom.operators.graph.components import ROWS_PER_TASK, by_component
+from factloom.operators.graph.kernels import hops_from_sources
+from factloom.sources.scratch import materialize_measured
 
 
-def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """The ``hops`` from the nearest source to each ``id`` that can be reached, without a limit."""
-    levels = [materialize(sources.select("id", F.lit(0).alias("hops")), "level")]
+def with_hops(vertices: DataFrame, memberships: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Add ``hops``, the distance from the nearest source, to rows of ``id``, ``component`` and ``is_source``.
+
+    There is no limit on the distance. It is null in a component without a source.
+    """
+    hops = StructField("hops", IntegerType())
+    return by_component(vertices, memberships, ["is_source"], hops, hops_from_sources, _by_levels, rows_per_task)
+
+
+def _by_levels(vertices: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Search a level at a time. Links run both ways, so only the last two levels can be met again."""
+    reached = vertices.where("is_source")
+    levels = []
     with membership_graph(memberships) as graph:
         while True:
-            known = levels[-1] if len(levels) == 1 else levels[-1].union(levels[-2])
-            reached = graph.neighbourhood(levels[-1]).join(known, "id", "left_anti")
             level, measured = materialize_measured(
-                reached.withColumn("hops", F.lit(len(levels))), "level", size=F.count("*")
+                reached.select("id", F.lit(len(levels)).alias("hops")), "level", size=F.count("*")
             )
             if not measured["size"]:
                 break
+            known = level.union(levels[-1]) if levels else level
+            reached = graph.neighbourhood(level).join(known, "id", "left_anti")
             levels.append(level)
     files = [path for level in levels for path in level.inputFiles()]
-    return memberships.sparkSession.read.schema(levels[0].schema).parquet(*files)
+    return vertices.join(vertices.sparkSession.read.schema(level.schema).parquet(*files), "id", "left")

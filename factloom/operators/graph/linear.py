@@ -1,103 +1,105 @@
 """Vertex scores that solve a sparse linear system: PageRank and Colley ratings."""
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField
 
-from factloom.operators.graph.adjacency import keyed_rows, membership_graph
+from factloom.operators.graph.adjacency import membership_graph
+from factloom.operators.graph.components import ROWS_PER_TASK, by_component, connected_components
+from factloom.operators.graph.kernels import conjugate_gradients
 from factloom.operators.skew import with_group_totals
-from factloom.sources.scratch import materialize, materialize_measured
+from factloom.sources.scratch import materialize_measured
 
-TOLERANCE = 1e-9
+TOLERANCE = 1e-10
 MAX_ITERATIONS = 1_000
 
 
-def solve(
-    system: DataFrame, coupling: Callable[[DataFrame], DataFrame], max_residual: float
+def pagerank(
+    memberships: DataFrame, damping: float = 0.85, tolerance: float = TOLERANCE, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Add the ``x`` for which ``own_weight * x - coupling(x) = constant`` holds on every row of ``system``.
-
-    ``coupling`` is a symmetric linear map on rows of ``id`` and ``value``, and the system must be positive
-    definite. The method is conjugate gradients, scaled by ``own_weight``, in the form of Chronopoulos and
-    Gear: both inner products are taken while the state is written, so an iteration is a single action.
-    """
-    state = system.selectExpr("*", "0D AS x", "double(constant) AS residual", "0D AS heading", "0D AS effect")
-    previous_norm = step = None
-    for _ in range(MAX_ITERATIONS):
-        scaled = state.withColumn("scaled", F.expr("residual / own_weight"))
-        coupled = coupling(scaled.selectExpr("id", "scaled AS value"))
-        state, sums = materialize_measured(
-            scaled.join(coupled, "id", "left").withColumn(
-                "value", F.expr("own_weight * scaled - coalesce(value, 0D)")
-            ),
-            "solver",
-            norm=F.expr("sum(residual * scaled)"),
-            curvature=F.expr("sum(value * scaled)"),
-            worst=F.expr("coalesce(max(abs(residual)), 0D)"),
-        )
-        if sums["worst"] <= max_residual:
-            return state.select(*system.columns, "x")
-        norm, curvature, carry = sums["norm"], sums["curvature"], 0.0
-        if previous_norm is not None:
-            carry = norm / previous_norm
-            curvature -= carry * norm / step
-        previous_norm, step = norm, norm / curvature
-        heading, effect = f"(scaled + {carry}D * heading)", f"(value + {carry}D * effect)"
-        state = state.selectExpr(
-            *system.columns,
-            f"x + {step}D * {heading} AS x",
-            f"residual - {step}D * {effect} AS residual",
-            f"{heading} AS heading",
-            f"{effect} AS effect",
-        )
-    raise ArithmeticError(f"the residual is still {sums['worst']} after {MAX_ITERATIONS} iterations")
-
-
-def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = TOLERANCE) -> DataFrame:
     """The PageRank ``score``, averaging 1, of each ``id`` with a link; a link weighs its shared groups.
 
     On an undirected graph, score / strength solves a symmetric system, which takes a fraction of the
     iterations of the power method. Every score has a relative error of at most ``tolerance``.
     """
-    strengths = (
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must lie between 0 and 1, not at {damping}")
+    constant = (1 - damping) / damping
+    system = (
         with_group_totals(memberships.where("group IS NOT NULL"), ["group"], size=F.count("*"))
         .groupBy("id")
         .agg(F.expr("sum(size - 1) AS strength"), F.count("*").alias("num_groups"))
+        .selectExpr("id", "strength", f"strength / {damping}D + num_groups AS own_weight", f"{constant}D AS constant")
         .where("strength > 0")
     )
-    # A vertex is part of the sum of each of its groups, which its own weight makes up for.
-    system = strengths.selectExpr(
-        "id", "strength", f"strength + {damping}D * num_groups AS own_weight", f"{1 - damping}D AS constant"
-    )
-    with membership_graph(memberships) as graph:
-        solution = solve(
-            materialize(system, "pagerank"),
-            lambda values: graph.group_sums(values).selectExpr("id", f"{damping}D * value AS value"),
-            max_residual=tolerance * (1 - damping),
-        )
-    return solution.selectExpr("id", "x * strength AS score")
+    return solve(system, memberships, tolerance * constant, rows_per_task).selectExpr("id", "x * strength AS score")
 
 
-def colley_ratings(results: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """Rate competitors from rows of ``id``, ``opponent`` and ``won``, one for each side of each game.
+def colley_ratings(results: DataFrame, tolerance: float = TOLERANCE, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Rate competitors from memberships with a flag ``won``, each group being a game between two.
 
     The ``rating`` is a smoothed win rate that credits strong opposition (Colley, 2002). It is within
     ``tolerance`` of the solution of
     ``(2 + wins + losses) * rating = 1 + (wins - losses) / 2 + the sum of the opponents' ratings``.
     """
-    records = results.groupBy("id", "opponent").agg(F.count("*").alias("games"), F.count_if("won").alias("wins"))
-    records = materialize(records, "head-to-head")
     system = (
-        records.groupBy("id")
-        .agg(F.sum("wins").alias("wins"), F.expr("sum(games - wins) AS losses"))
-        .selectExpr("*", "2 + wins + losses AS own_weight", "1 + (wins - losses) / 2 AS constant")
+        results.groupBy("id")
+        .agg(F.count_if("won").alias("wins"), F.expr("count_if(NOT won) AS losses"))
+        .selectExpr("*", "2D + 2 * (wins + losses) AS own_weight", "1 + (wins - losses) / 2 AS constant")
     )
-    with keyed_rows(records.drop("wins"), "id") as schedule:
+    return solve(system, results, 2 * tolerance, rows_per_task).selectExpr("id", "wins", "losses", "x AS rating")
 
-        def opponent_sums(values: DataFrame) -> DataFrame:
-            sent = schedule.attach(values).groupBy(F.expr("opponent AS id"))
-            return sent.agg(F.expr("sum(games * value) AS value"))
 
-        solution = solve(system, opponent_sums, max_residual=2 * tolerance)
-    return solution.selectExpr("id", "wins", "losses", "x AS rating")
+def solve(system: DataFrame, memberships: DataFrame, max_residual: float, rows_per_task: int) -> DataFrame:
+    """Add the ``x`` for which ``own_weight * x - group sums of x = constant`` holds for every ``id``.
+
+    The group sums run over all members of all the vertex's groups, so they hold the vertex itself once
+    per group and ``own_weight`` must make up for that. The system must be positive definite.
+    """
+    return by_component(
+        system.join(connected_components(memberships, rows_per_task), "id"),
+        memberships,
+        inputs=["own_weight", "constant"],
+        result=StructField("x", DoubleType()),
+        in_task=partial(conjugate_gradients, max_residual=max_residual),
+        across_tasks=partial(_solve_by_joins, max_residual=max_residual),
+        rows_per_task=rows_per_task,
+    )
+
+
+def _solve_by_joins(system: DataFrame, memberships: DataFrame, max_residual: float) -> DataFrame:
+    """Conjugate gradients in the form of Chronopoulos and Gear (1989).
+
+    Both inner products are taken while the state is written, so an iteration is a single action.
+    """
+    state = system.selectExpr("*", "0D AS x", "constant AS residual", "0D AS heading", "0D AS effect")
+    previous_norm = step = None
+    with membership_graph(memberships) as graph:
+        for _ in range(MAX_ITERATIONS):
+            scaled = state.withColumn("scaled", F.expr("residual / own_weight"))
+            sums = graph.group_sums(scaled.selectExpr("id", "scaled AS sums"))
+            state, totals = materialize_measured(
+                scaled.join(sums, "id").selectExpr("* EXCEPT (sums)", "own_weight * scaled - sums AS product"),
+                "solver",
+                norm=F.expr("sum(residual * scaled)"),
+                curvature=F.expr("sum(product * scaled)"),
+                worst=F.expr("max(abs(residual))"),
+            )
+            if totals["worst"] <= max_residual:
+                return state.select(*system.columns, "x")
+            norm, curvature, carry = totals["norm"], totals["curvature"], 0.0
+            if previous_norm is not None:
+                carry = norm / previous_norm
+                curvature -= carry * norm / step
+            previous_norm, step = norm, norm / curvature
+            heading, effect = f"(scaled + {carry}D * heading)", f"(product + {carry}D * effect)"
+            state = state.selectExpr(
+                *system.columns,
+                f"x + {step}D * {heading} AS x",
+                f"residual - {step}D * {effect} AS residual",
+                f"{heading} AS heading",
+                f"{effect} AS effect",
+            )
+    raise ArithmeticError(f"the residual is still {totals['worst']} after {MAX_ITERATIONS} iterations")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from factloom.functions.text import mentions, parse_minutes
 from factloom.operators.dedup import dedup_by_key
-from factloom.operators.pairs import both_directions
 from factloom.operators.quality import any_null
 from factloom.operators.skew import lookup
 from factloom.sources import TableSpec, read_source
@@ -87,15 +86,11 @@ def decided_games(games: DataFrame) -> DataFrame:
 
 
 def team_results(decided: DataFrame) -> DataFrame:
-    """Each of the ``decided_games`` from both sides: ``team_id``, ``opponent_id``, ``won`` and ``margin``."""
-    home_side = decided.selectExpr(
+    """Each of the ``decided_games`` once for either side, with ``team_id``, ``won`` and the point ``margin``."""
+    return decided.withColumn("at_home", F.expr("explode(array(true, false))")).selectExpr(
+        "game_id",
         "season",
-        "home_team_id AS team_id",
-        "visitor_team_id AS opponent_id",
-        "home_won AS won",
-        "NOT home_won AS lost",
-        "bigint(pts_home) AS scored",
-        "bigint(pts_away) AS conceded",
+        "if(at_home, home_team_id, visitor_team_id) AS team_id",
+        "at_home = home_won AS won",
+        "if(at_home, 1, -1) * (bigint(pts_home) - pts_away) AS margin",
     )
-    sides = both_directions(home_side, ("team_id", "opponent_id"), ("won", "lost"), ("scored", "conceded"))
-    return sides.selectExpr("season", "team_id", "opponent_id", "won", "scored - conceded AS margin")

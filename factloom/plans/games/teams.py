@@ -9,7 +9,7 @@ from factloom.operators.ranking import rank_descending
 from factloom.operators.skew import lookup
 from factloom.plans.games.model import decided_games, one_row_per, team_results
 from factloom.sources import read_source
-from factloom.sources.scratch import materialize_measured
+from factloom.sources.scratch import materialize, materialize_measured
 
 # A team's form counts each season this much of the one after it, and starts from this many even games.
 _SEASON_DECAY = 0.5
@@ -40,8 +40,8 @@ def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colley ratings of teams over all seasons: win rates that allow for the strength of the opponents."""
     results = team_results(decided_games(read_source(spark, data_dir, "games")))
-    ratings = colley_ratings(results.selectExpr("team_id AS id", "opponent_id AS opponent", "won"))
-    return ratings.withColumnRenamed("id", "team_id")
+    sides = materialize(results.selectExpr("team_id AS id", "game_id AS group", "won"), "game-sides")
+    return colley_ratings(sides).withColumnRenamed("id", "team_id")
 
 
 def _form_before_season(games: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ Each type has its own partition, so a load of one type leaves the others alone a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factloom.concurrency import run_together
 from factloom.operators.graph.properties import type_counts
 from factloom.plans.graph import model
 from factloom.plans.graph.model import EDGES, VERTICES
-from factloom.sources import TableSpec, Warehouse, read_source
+from factloom.sources import Table, TableSpec, Warehouse, read_source
 
 
 def _load_types(rows: DataFrame, output_dir: str | None, spec: TableSpec, *types: str) -> DataFrame:
@@ -62,13 +63,15 @@ def player_pair_edges_load(spark: SparkSession, data_dir: str, output_dir: str |
 def graph_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild tables vertices and edges in full, and count what was written by type."""
     games, details, teams = model.read_graph_sources(spark, data_dir)
-    warehouse = Warehouse(spark, output_dir)
-
-    def rebuild(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        table = warehouse.table(spec)
-        table.replace(rows)
-        counts = type_counts(table.read(), spec.partition_by).toDF("type", "num_rows")
-        return counts.select(F.lit(spec.name).alias("table_name"), "*")
-
-    vertex_counts = rebuild(VERTICES, model.all_vertices(games, details, teams))
-    return vertex_counts.unionByName(rebuild(EDGES, model.all_edges(details)))
+    vertices, edges = map(Warehouse(spark, output_dir).table, (VERTICES, EDGES))
+    run_together(
+        spark,
+        lambda: vertices.replace(model.all_vertices(games, details, teams)),
+        lambda: edges.replace(model.all_edges(details)),
+    )
+    return _written_counts(vertices).unionByName(_written_counts(edges))
+
+
+def _written_counts(table: Table) -> DataFrame:
+    counts = type_counts(table.read(), table.spec.partition_by).toDF("type", "num_rows")
+    return counts.select(F.lit(table.spec.name).alias("table_name"), "*")

@@ -101,24 +101,24 @@ def plays_on_edges(details: DataFrame) -> DataFrame:
     return as_edges(spells, ("player_id", "player"), ("team_id", "team"), F.lit("plays_on"), "num_games")
 
 
-def meetings(listed: DataFrame) -> DataFrame:
+def meetings(listed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """From stored ``appearances``, a row per game and pair of players, the subject having the higher id.
 
-    The two share a team if their abbreviations are known and equal, and are opponents otherwise.
+    The two share a team if their abbreviations are known and equal, and are opponents otherwise. Each
+    ``carried`` column comes along for both, prefixed with ``subject_`` and ``object_``.
     """
-    rosters = listed.select("game_id", "player_id", "team_abbreviation", "pts")
+    rosters = listed.select("game_id", "player_id", "team_abbreviation", *carried)
     return cooccurrences(rosters, ["game_id"], "player_id").selectExpr(
         "subject.player_id AS subject_id",
         "object.player_id AS object_id",
         "if(subject.team_abbreviation = object.team_abbreviation, 'shares_team', 'plays_against') AS edge_type",
-        "subject.pts AS subject_pts",
-        "object.pts AS object_pts",
+        *(f"{side}.{name} AS {side}_{name}" for name in carried for side in ("subject", "object")),
     )
 
 
 def pair_totals(listed: DataFrame) -> DataFrame:
     """The ``meetings`` of each pair of players and edge type, totalled."""
-    return meetings(listed).groupBy(*PAIR_KEY).agg(
+    return meetings(listed, ["pts"]).groupBy(*PAIR_KEY).agg(
         F.count("*").alias("num_games"),
         F.sum("subject_pts").alias("subject_points"),
         F.sum("object_pts").alias("object_points"),

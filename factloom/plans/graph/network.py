@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from factloom.operators.graph.communities import propagate_labels, triangle_counts
 from factloom.operators.graph.components import connected_components
-from factloom.operators.graph.distances import hops_from
+from factloom.operators.graph.distances import with_hops
 from factloom.operators.graph.embeddings import embed_vertices
 from factloom.operators.graph.linear import pagerank
 from factloom.operators.pairs import both_directions, cooccurrences
@@ -74,10 +74,9 @@ def teammate_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     components = connected_components(lineups)
     points = lineups.groupBy("id").agg(F.zeroifnull(F.sum("pts")).alias("points"))
     scorers = top_per_group(components.join(points, "id"), ["component"], [F.desc("points"), "id"], 1, "place")
-    distances = components.join(hops_from(lineups, scorers), "id")
-    return lookup(distances, scorers.selectExpr("component", "id AS source_id"), ["component"]).selectExpr(
-        "id AS player_id", "source_id", "hops"
-    )
+    players = lookup(components, scorers.selectExpr("component", "id AS source_id"), ["component"])
+    distances = with_hops(players.withColumn("is_source", F.expr("id = source_id")), lineups)
+    return distances.selectExpr("id AS player_id", "source_id", "hops")
 
 
 def player_communities(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:

@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factloom.concurrency import run_together
 from factloom.operators.activity_maps import ACTIVITY_MAP_TYPE
 from factloom.periods import Period
 from factloom.plans.web import model
@@ -62,8 +63,8 @@ def activity_models_run(
 ) -> DataFrame:
     """Build the five activity tables for a period, and return the size of each as written.
 
-    Each table notes the run that finished it, so starting the same run again goes on with the first
-    unfinished table. A run is known by its input and period, or by ``run_id``: give a new one to build
+    Each table notes the run that finished it, so starting the same run again builds only the
+    unfinished ones. A run is known by its input and period, or by ``run_id``: give a new one to build
     the tables afresh after the input has changed.
     """
     period = Period(start, end)
@@ -72,11 +73,13 @@ def activity_models_run(
         check_source(spark, data_dir, name)
     run = [str(data_dir), str(period), run_id]
     warehouse = Warehouse(spark, output_dir)
-    summaries = []
-    for step in _steps(*(read_source(spark, data_dir, name) for name in sources), period):
+    steps = _steps(*(read_source(spark, data_dir, name) for name in sources), period)
+
+    def finish(step: _Step) -> None:
         table = warehouse.table(step.spec)
         if table.progress.get("finished_run") != run:
             step.load(table)
             table.note({"finished_run": run})
-        summaries.append(_summary(table, step.content))
-    return reduce(DataFrame.union, summaries)
+
+    run_together(spark, *(partial(finish, step) for step in steps))
+    return reduce(DataFrame.union, (_summary(warehouse.table(step.spec), step.content) for step in steps))

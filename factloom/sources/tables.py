@@ -40,13 +40,17 @@ class LoadRefused(ValueError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds. ``key`` must be unique and never null; ``domains`` lists allowed values."""
+    """What a table holds. ``key`` must be unique and never null; ``domains`` lists allowed values.
+
+    Switch ``audited`` off only for a table whose every load is grouped by its key.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     domains: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    audited: bool = True
 
 
 @dataclass(frozen=True)
@@ -204,7 +208,7 @@ class Table:
         Auditing the files costs a scan of the key columns, and the rows are computed only once.
         """
         load, folders = self._write(rows)
-        if not self.spec.key:
+        if not (self.spec.key and self.spec.audited):
             return folders
         stored = _Version(folders=remaining or {})
         beside = stored.folders_of(folders if self._partition_is_in_key else stored.folders)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factloom.sources import Table, TableSpec, Warehouse
 from factloom.sources.feeds import Replay
+from factloom.sources.tables import PartitionValue
 
 REPLAY_BATCHES = 3
 
@@ -78,11 +79,16 @@ def has_batch(table: Table, batch_id: int) -> bool:
     return table.progress.get("batch_id", -1) >= batch_id
 
 
+def with_added(table: Table, partitions: list[PartitionValue], amounts: DataFrame) -> DataFrame:
+    """The rows of some partitions after adding ``amounts`` to every column outside the key."""
+    sums = (F.sum(name).alias(name) for name in amounts.columns if name not in table.spec.key)
+    return table.read(partitions).unionByName(amounts).groupBy(*table.spec.key).agg(*sums)
+
+
 def add_counts(table: Table, counts: DataFrame, batch_id: int, progress: Mapping[str, Any] | None = None) -> None:
     """Add a batch's counts to a partitioned table's, exactly once. Only their partitions are rewritten."""
     if has_batch(table, batch_id):
         return
     partitions = table.partitions_of(counts)
-    sums = (F.sum(name).alias(name) for name in counts.columns if name not in table.spec.key)
-    totals = table.read(partitions).unionByName(counts).groupBy(*table.spec.key).agg(*sums)
+    totals = with_added(table, partitions, counts)
     table.replace_partitions(totals, partitions, progress={"batch_id": batch_id, **(progress or {})})

@@ -8,7 +8,7 @@ from factloom.plans.graph.model import PAIR_KEY, PAIR_PROPERTIES, appearances, m
 from factloom.sources import TableSpec, Warehouse
 from factloom.sources.inputs import SOURCE_SCHEMAS
 from factloom.sources.scratch import materialize, materialize_measured
-from factloom.streaming.base import BUCKETS, REPLAY_BATCHES, StreamingModel, bucket_of, has_batch
+from factloom.streaming.base import BUCKETS, REPLAY_BATCHES, StreamingModel, bucket_of, has_batch, with_added
 
 # What a meeting adds to its edge. The games with points tell a sum of 0 from one that has become null.
 _CONTRIBUTIONS = {
@@ -20,22 +20,23 @@ _CONTRIBUTIONS = {
 }
 
 
-def _contributions(listed: DataFrame, sign: int) -> DataFrame:
-    amounts = (f"{sign}L * {amount} AS {name}" for name, amount in _CONTRIBUTIONS.items())
-    return meetings(listed).selectExpr(*PAIR_KEY, *amounts)
-
-
-def _total(rows: DataFrame) -> DataFrame:
-    keys = [name for name in rows.columns if name not in _CONTRIBUTIONS]
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _CONTRIBUTIONS))
+def _edge_changes(rosters: DataFrame) -> DataFrame:
+    """What to add to the edges, from appearances that are flagged as ``in_old`` and ``in_new`` rosters."""
+    sign = "int(subject_in_new AND object_in_new) - int(subject_in_old AND object_in_old)"
+    amounts = (f"bigint(sign) * {amount} AS {name}" for name, amount in _CONTRIBUTIONS.items())
+    return (
+        meetings(rosters, ["pts", "in_old", "in_new"])
+        .withColumn("sign", F.expr(sign))
+        .where("sign != 0")
+        .selectExpr(*PAIR_KEY, *amounts)
+    )
 
 
 class PlayerPairEdges(StreamingModel):
     """Keeps the totals of each pair of players in table player_pair_totals.
 
-    Table appearances holds the winning row of each player and game. For the games in a batch, what
-    their old rosters added to the edges is taken off and what the new ones add is put on. Other games
-    are never paired again.
+    Table appearances holds the winning row of each player and game. Only the games in a batch are
+    paired again, and only the meetings that a new row makes or a replaced row undoes reach the edges.
     """
 
     source = "game_details"
@@ -47,12 +48,14 @@ class PlayerPairEdges(StreamingModel):
         ),
         key=("bucket", *PAIR_KEY),
         partition_by="bucket",
+        audited=False,
     )
     rosters_spec = TableSpec(
         name="appearances",
         schema=f"{SOURCE_SCHEMAS['game_details']}, bucket int",
         key=("bucket", "game_id", "player_id"),
         partition_by="bucket",
+        audited=False,
     )
 
     def __init__(self, warehouse: Warehouse, buckets: int = BUCKETS) -> None:
@@ -69,20 +72,21 @@ class PlayerPairEdges(StreamingModel):
         new = materialize(appearances(old.unionByName(rows)), "rosters")
         # The edges go first: until the rosters are replaced, a retry can work out the same difference.
         if not has_batch(self.table, batch_id):
-            games = rows.select("game_id").distinct()
-            self._update_edges(*(lookup(side, games, ["game_id"], "left_semi") for side in (old, new)), batch_id)
+            self._update_edges(old, new, rows.select("game_id").distinct(), batch_id)
         self.rosters.replace_partitions(new, touched, progress={"batch_id": batch_id})
 
-    def _update_edges(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
-        changes, measured = materialize_measured(
-            _total(_contributions(new, 1).union(_contributions(old, -1)))
-            .where(" OR ".join(f"{name} != 0" for name in _CONTRIBUTIONS))
-            .withColumn("bucket", bucket_of("subject_id", self._buckets)),
-            "edge-changes",
-            touched=F.collect_set("bucket"),
+    def _update_edges(self, old: DataFrame, new: DataFrame, games: DataFrame, batch_id: int) -> None:
+        versions = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        rosters, measured = materialize_measured(
+            lookup(versions, games, ["game_id"], "left_semi")
+            .groupBy("game_id", "player_id", "team_abbreviation", "pts")
+            .agg(F.expr("bool_or(NOT is_new) AS in_old"), F.expr("bool_or(is_new) AS in_new")),
+            "changed-rosters",
+            touched=F.collect_set(bucket_of("player_id", self._buckets)),
         )
         touched = list(measured["touched"])
-        totals = _total(self.table.read(touched).unionByName(changes)).where("num_games > 0")
+        changes = _edge_changes(rosters).withColumn("bucket", bucket_of("subject_id", self._buckets))
+        totals = with_added(self.table, touched, changes).where("num_games > 0")
         self.table.replace_partitions(totals, touched, progress={"batch_id": batch_id, "buckets": self._buckets})
 
     def finish(self) -> DataFrame:

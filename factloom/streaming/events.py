@@ -69,6 +69,7 @@ class UserDailyHits(StreamingModel):
         schema="user_id decimal(20,0), event_date date, num_site_hits bigint",
         key=("user_id", "event_date"),
         partition_by="event_date",
+        audited=False,
     )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -89,6 +90,7 @@ class HostDayClose(StreamingModel):
         schema="host string, event_date date, site_hits bigint",
         key=("host", "event_date"),
         partition_by="event_date",
+        audited=False,
     )
     late_spec = TableSpec("late_events", SOURCE_SCHEMAS["web_events"])
 
@@ -141,6 +143,7 @@ class UserActivity(StreamingModel):
         schema="user_id string, dates_active array<date>, bucket int",
         key=("bucket", "user_id"),
         partition_by="bucket",
+        audited=False,
     )
 
     def __init__(self, warehouse: Warehouse, buckets: int = BUCKETS) -> None:
@@ -164,6 +167,7 @@ class UserDevices(StreamingModel):
         schema="user_id decimal(20,0), browser_type string, dates_active array<date>, bucket int",
         key=("bucket", "user_id", "browser_type"),
         partition_by="bucket",
+        audited=False,
     )
 
     def __init__(self, warehouse: Warehouse, devices: DataFrame, buckets: int = BUCKETS) -> None:

@@ -49,6 +49,7 @@ class HostDailyArrivals(StreamingModel):
         schema="host string, arrival_date date, num_rows bigint",
         key=("host", "arrival_date"),
         partition_by="arrival_date",
+        audited=False,
     )
     output_mode = "update"
 

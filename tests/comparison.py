@@ -45,9 +45,10 @@ def _same(actual: object, expected: object) -> bool:
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> None:
     """The frame has the columns, types and rows of a named statement."""
-    actual, expected = frame.toArrow(), connect(data_dir).sql(sql_for(name)).to_arrow_table()
+    connection = connect(data_dir)
+    actual, expected = frame.toArrow(), connection.sql(sql_for(name)).to_arrow_table()
     assert actual.column_names == expected.column_names
-    assert duckdb.from_arrow(actual).types == duckdb.from_arrow(expected).types
+    assert connection.from_arrow(actual).types == connection.from_arrow(expected).types
     assert actual.num_rows == expected.num_rows
     actual_rows, expected_rows = (sorted(table.to_pylist(), key=_exact_part) for table in (actual, expected))
     for got, wanted in zip(actual_rows, expected_rows, strict=True):
