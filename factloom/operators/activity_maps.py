@@ -62,7 +62,9 @@ def activity_map(
 
 def explode_activity_map(maps: DataFrame, keys: Sequence[str], attribute: str) -> DataFrame:
     """A row per entity and map key, with its ``dates_active``."""
-    return maps.select(*keys, F.explode("activity").alias(attribute, "dates_active"))
+    # A plain explode makes Spark filter out empty maps first, which would compute each map again.
+    entries = maps.select(*keys, F.explode_outer("activity").alias(attribute, "dates_active"))
+    return entries.where(F.isnotnull(attribute))
 
 
 def datelist_int(maps: DataFrame) -> DataFrame:

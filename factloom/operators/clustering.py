@@ -24,7 +24,7 @@ class _Clustering:
     moved_share: float
 
 
-def cluster_bitmaps(bitmaps: DataFrame, start: Column, k: int, tolerance: float = 0.01) -> DataFrame:
+def cluster_bitmaps(bitmaps: DataFrame, start: Column, k: int, tolerance: float = 0.02) -> DataFrame:
     """Add ``segment``, from 0 to ``k - 1``, and the ``squared_distance`` to the segment's mean.
 
     ``start`` gives the first segment as an expression of ``bits``. Iterations run over the distinct

@@ -13,6 +13,12 @@ def dedup_exact(rows: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
     return rows.drop(*ignoring).distinct()
 
 
+def dedup_against(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """One copy of each row that is not among those ``seen``, in one shuffle where an anti-join takes three."""
+    both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
+
+
 def dedup_by_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """The least whole row of each key: columns are compared from left to right, nulls last.
 

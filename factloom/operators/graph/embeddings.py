@@ -14,8 +14,11 @@ def embed_vertices(links: DataFrame, dimensions: int, hop_weights: Sequence[floa
     """A unit-length ``embedding`` per linked ``id``; vertices with similar surroundings get close ones.
 
     ``links`` are undirected rows of ``id``, ``neighbour`` and ``weight``. Each vertex starts with random
-    signs taken from a hash of its id. Each hop replaces its vector by the weighted sum of its
-    neighbours', and the hops are blended by ``hop_weights``. No table of vectors is held in one place.
+    signs taken from a hash of its id. Each hop replaces its vector by the weighted sum over its
+    neighbourhood, and the hops are blended by ``hop_weights``. No table of vectors is held in one place.
+
+    A vertex counts in its own neighbourhood as much as its closest neighbour does. Otherwise two
+    inseparable vertices would differ by exactly each other.
     """
     axes = [f"axis_{number}" for number in range(dimensions)]
     weighted_sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
@@ -26,10 +29,11 @@ def embed_vertices(links: DataFrame, dimensions: int, hop_weights: Sequence[floa
         return vectors.withColumn("length", length).selectExpr("id", *scaled)
 
     edges = materialize(both_directions(links, ("id", "neighbour")), "embedding-edges")
+    loops = edges.groupBy("id").agg(F.expr("id AS neighbour"), F.max("weight").alias("weight"))
     signs = (f"signum(xxhash64({seed}, {number}, id)) AS {axis}" for number, axis in enumerate(axes))
-    vectors = edges.select("id").distinct().selectExpr("id", *signs)
+    vectors = loops.selectExpr("id", *signs)
     blend = None
-    with keyed_rows(edges, "id") as senders:
+    with keyed_rows(edges.unionByName(loops), "id") as senders:
         for weight in hop_weights:
             received = senders.attach(vectors).groupBy(F.expr("neighbour AS id")).agg(*weighted_sums)
             vectors = materialize(unit_length(received), "embedding-hop")

@@ -9,41 +9,57 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factloom.operators.skew import every_salt, hot_keys, salt_of, shuffle_partitions, with_salt_count
+from factloom.operators.skew import every_salt, hot_keys, lookup, salt_of, shuffle_partitions, with_salt_count
 
-TILE_SIZE = 256
+BLOCK_SIZE = 256
+_GROUPS_PER_HOME = 1_000
 
 
-def cooccurrences(members: DataFrame, group: Sequence[str], member: str, tile_size: int = TILE_SIZE) -> DataFrame:
+def cooccurrences(members: DataFrame, group: Sequence[str], member: str, block_size: int = BLOCK_SIZE) -> DataFrame:
     """A row per group and pair of its members: structs ``subject``, the greater member, and ``object``.
 
-    ``members`` has one row per group and member, and is read three times. Aggregate the result
-    directly, so that pairs are combined in the task that forms them and are never stored.
+    ``members`` has one row per group and member, and is read twice. Aggregate the result directly, so
+    that pairs are combined in the task that forms them and are never stored.
 
-    A group larger than ``tile_size`` is cut into blocks of about that size, and each combination of two
-    blocks is a join key of its own. Its work is thus spread over the cluster in equal tiles.
+    Every group is measured and cut into blocks of about ``block_size`` members. The unit of work is a
+    tile of one or two blocks, so a huge group is spread over the cluster and no task gathers it.
     """
     values = F.struct(*(name for name in members.columns if name not in group))
-    blocked = with_salt_count(members, hot_keys(members, group, tile_size), group)
-    tile = [*group, "subject_block", "object_block"]
-    # A fixed number of partitions, because adaptive execution would size them by their small input.
-    num_partitions = shuffle_partitions(members.sparkSession)
+    placement = ["home", "high_block", "low_block"]
+    tiles = (
+        lookup(members, _group_layout(members, group, member, block_size), group)
+        .withColumns({"block": salt_of(member), "other_block": every_salt()})
+        .selectExpr("*", "greatest(block, other_block) AS high_block", "least(block, other_block) AS low_block")
+        # A fixed number of partitions, because adaptive execution would size them by their small input.
+        .repartition(shuffle_partitions(members.sparkSession), *placement)
+        .groupBy(*placement, *group)
+        .agg(F.collect_list(F.struct("block", values.alias("row"))).alias("tile"))
+    )
+    return (
+        tiles.withColumn("a", F.explode("tile"))
+        .withColumn("b", F.explode("tile"))
+        .where(f"a.row.`{member}` > b.row.`{member}` AND (high_block = low_block OR a.block != b.block)")
+        .selectExpr(*group, "a.row AS subject", "b.row AS object")
+    )
 
-    def side(name: str, other: str) -> DataFrame:
-        return blocked.select(
-            *group, salt_of(member).alias(f"{name}_block"), every_salt().alias(f"{other}_block"), values.alias(name)
-        ).repartition(num_partitions, *tile)
 
-    return (
-        side("subject", "object")
-        .join(side("object", "subject").hint("merge"), tile)
-        .where(F.col("subject")[member] > F.col("object")[member])
-        .select(*group, "subject", "object")
+def _group_layout(members: DataFrame, group: Sequence[str], member: str, block_size: int) -> DataFrame:
+    """Each group's number of blocks, ``num_salts``, and its ``home``, which decides where it is paired.
+
+    Groups with the same least member tend to repeat each other's pairs, so they share a home and one
+    task can combine those before the next shuffle. A member that leads very many groups gets many homes.
+    """
+    groups = members.groupBy(*group).agg(F.count("*").alias("size"), F.min(member).alias("leader"))
+    return with_salt_count(groups, hot_keys(groups, ["leader"], _GROUPS_PER_HOME), ["leader"]).select(
+        *group,
+        F.hash("leader", salt_of(*group)).alias("home"),
+        F.expr(f"int(ceil(size / {block_size})) AS num_salts"),
     )
 
 
 def both_directions(edges: DataFrame, *mirrored: tuple[str, str]) -> DataFrame:
     """Each row as it is and once more with the columns of each ``mirrored`` pair swapped, in one pass."""
     swap = {a: b for pair in mirrored for a, b in (pair, pair[::-1])}
-    backward = F.struct(*(F.col(swap.get(name, name)).alias(name) for name in edges.columns))
-    return edges.select(F.inline(F.array(F.struct(*edges.columns), backward)))
+    return edges.withColumn("_backward", F.expr("explode(array(false, true))")).selectExpr(
+        *(f"if(_backward, `{swap.get(name, name)}`, `{name}`) AS `{name}`" for name in edges.columns)
+    )

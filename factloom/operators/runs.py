@@ -5,58 +5,77 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from factloom.operators.skew import hot_keys, lookup, with_salt_count
+from factloom.sources.scratch import materialize
+
+LONG_HISTORY_ROWS = 100_000
+
 
 def value_runs(
-    rows: DataFrame, keys: Sequence[str], value: str, day: str, then_by: Sequence[str], span_days: int = 28
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    day: str,
+    then_by: Sequence[str],
+    long_history_rows: int = LONG_HISTORY_ROWS,
 ) -> DataFrame:
     """One row per maximal run of an entity's rows with the same ``value``, ordered by ``day`` and ``then_by``.
 
     A run has its ``run_number`` from 1, ``first_date``, ``last_date``, ``num_rows``, and ``next_date``,
     the first date of the following run or null for the last.
 
-    No task sorts a whole history. Runs are found within spans of ``span_days`` days, and then joined up
-    and numbered through a summary that has one row per entity and span.
+    A history of more than ``long_history_rows`` rows is not sorted in one task. Its runs are found day
+    by day, and then joined up and numbered through a summary that has one row per day.
     """
-    in_span = [*keys, "_span"]
-    by_row = Window.partitionBy(*in_span).orderBy(day, *then_by)
+    history = materialize(rows.select(*dict.fromkeys([*keys, value, day, *then_by])), "history")
+    long_ones = hot_keys(history, keys, long_history_rows)
+    if long_ones.isEmpty():
+        return _runs_within(history, keys, value, day, then_by)
+    marked = with_salt_count(history, long_ones, keys)
+    short_runs = _runs_within(marked.where("num_salts = 1"), keys, value, day, then_by)
+    daily_runs = _runs_within(marked.where("num_salts > 1"), [*keys, day], value, day, then_by)
+    return short_runs.unionByName(_join_up(daily_runs, keys, value, day))
+
+
+def _runs_within(rows: DataFrame, keys: Sequence[str], value: str, day: str, then_by: Sequence[str]) -> DataFrame:
+    by_row = Window.partitionBy(*keys).orderBy(day, *then_by)
+    so_far = by_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     changes = (F.row_number().over(by_row) == 1) | ~F.col(value).eqNullSafe(F.lag(value).over(by_row))
-    pieces = (
-        rows.withColumn("_span", F.floor(F.unix_date(day) / span_days))
-        .withColumn("_changes", changes)
-        .withColumn("_piece", F.count_if("_changes").over(by_row.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*in_span, "_piece", value)
-        .agg(F.min(day).alias("first_date"), F.max(day).alias("last_date"), F.count("*").alias("num_rows"))
-        .withColumn("_next_piece_date", F.lead("first_date").over(Window.partitionBy(*in_span).orderBy("_piece")))
-    )
     return (
-        pieces.join(_span_offsets(pieces, keys, value), in_span)
-        .groupBy(*keys, F.expr("int(_offset + _piece) AS run_number"), value)
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.sum("num_rows").alias("num_rows"),
-            F.max_by(F.coalesce("_next_piece_date", "_next_span_date"), "_span").alias("next_date"),
-        )
+        rows.withColumn("_changes", changes)
+        .withColumn("run_number", F.count_if("_changes").over(so_far).cast("int"))
+        .groupBy(*keys, "run_number", value)
+        .agg(F.min(day).alias("first_date"), F.max(day).alias("last_date"), F.count("*").alias("num_rows"))
+        .withColumn("next_date", F.lead("first_date").over(Window.partitionBy(*keys).orderBy("run_number")))
     )
 
 
-def _span_offsets(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per span, what to add to a piece's number to get its run's, and the first date of the next span."""
-    by_span = Window.partitionBy(*keys).orderBy("_span")
-    continues = (F.row_number().over(by_span) > 1) & F.col("opens").eqNullSafe(F.lag("closes").over(by_span))
-    return (
-        pieces.groupBy(*keys, "_span")
+def _join_up(daily_runs: DataFrame, keys: Sequence[str], value: str, day: str) -> DataFrame:
+    """Merge the run that closes a day with the one that opens the next, if their values are equal."""
+    by_day = Window.partitionBy(*keys).orderBy(day)
+    continues = (F.row_number().over(by_day) > 1) & F.col("opens").eqNullSafe(F.lag("closes").over(by_day))
+    days = (
+        daily_runs.groupBy(*keys, day)
         .agg(
-            F.count("*").alias("num_pieces"),
-            F.min_by(value, "_piece").alias("opens"),
-            F.max_by(value, "_piece").alias("closes"),
-            F.min("first_date").alias("span_date"),
+            F.count("*").alias("num_runs"),
+            F.min_by(value, "run_number").alias("opens"),
+            F.max_by(value, "run_number").alias("closes"),
         )
-        .withColumn("new_runs", F.col("num_pieces") - continues.cast("int"))
+        .withColumn("new_runs", F.col("num_runs") - continues.cast("int"))
         .select(
             *keys,
-            "_span",
-            (F.sum("new_runs").over(by_span) - F.col("num_pieces")).alias("_offset"),
-            F.lead("span_date").over(by_span).alias("_next_span_date"),
+            day,
+            (F.sum("new_runs").over(by_day) - F.col("num_runs")).alias("_runs_before"),
+            F.lead(day).over(by_day).alias("_next_day"),
+        )
+    )
+    return (
+        lookup(daily_runs, days, [*keys, day])
+        .groupBy(*keys, F.expr("int(_runs_before + run_number) AS run_number"), value)
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("num_rows").alias("num_rows"),
+            F.max_by(F.coalesce("next_date", "_next_day"), day).alias("next_date"),
         )
     )

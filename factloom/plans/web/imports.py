@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factloom.concurrency import run_together
 from factloom.functions.text import parse_digits, parse_timestamp
 from factloom.operators.quality import all_labels, conform
-from factloom.sources import TableSpec, Warehouse, check_source, read_source
+from factloom.sources import Table, TableSpec, Warehouse, check_source, read_source
 from factloom.sources.inputs import SOURCE_SCHEMAS
+from factloom.sources.scratch import materialize
 
 # Line numbers start again in every export, so an export's name is part of the key.
 IMPORTED_EVENTS = TableSpec(
@@ -33,17 +35,26 @@ _PARSERS = {
 }
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """The lines unchanged, with ``bad_columns``: those whose text is neither blank nor of the right type."""
-    misfits = {name: (F.trim(name) != "") & parse(F.trim(name)).isNull() for name, parse in _PARSERS.items()}
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The lines with typed values, null where the text does not fit, and their ``original`` text.
+
+    ``bad_columns`` names the columns whose text is neither blank nor fitting; a line without any is
+    ``accepted``. Columns are bound by name, and a missing one raises.
+    """
     bound = conform(lines, StructType.fromDDL(SOURCE_SCHEMAS["event_imports"]))
-    return bound.withColumn("bad_columns", all_labels(misfits))
+    misfits = {name: (F.trim(f"original.{name}") != "") & F.isnull(name) for name in _PARSERS}
+    return (
+        bound.withColumn("original", F.struct(*_PARSERS))
+        .withColumns({name: parse(F.trim(name)) for name, parse in _PARSERS.items()})
+        .withColumn("bad_columns", all_labels(misfits))
+        .selectExpr(*bound.columns, "size(bad_columns) = 0 AS accepted", "bad_columns", "original")
+    )
 
 
-def type_lines(checked: DataFrame) -> DataFrame:
-    """Replace the text of ``check_lines`` by typed values, null where it does not fit, and add ``accepted``."""
-    typed = checked.withColumns({name: parse(F.trim(name)) for name, parse in _PARSERS.items()})
-    return typed.selectExpr("* EXCEPT (bad_columns)", "size(bad_columns) = 0 AS accepted", "bad_columns")
+def _append_new_lines(table: Table, lines: DataFrame, export_name: str) -> None:
+    if export_name in table.partitions():
+        lines = lines.join(table.read([export_name]), "line_id", "left_anti")
+    table.append(lines.withColumn("export_name", F.lit(export_name)))
 
 
 def event_imports_conform(
@@ -55,15 +66,12 @@ def event_imports_conform(
     table rejected_imports. Lines that a table already has for this export are not added again.
     """
     check_source(spark, data_dir, "event_imports")
-    checked = check_lines(read_source(spark, data_dir, "event_imports"))
-    typed = type_lines(checked)
+    lines = materialize(parse_lines(read_source(spark, data_dir, "event_imports")), "parsed-lines")
+    rejected = lines.where("NOT accepted").select("line_id", "host", "url", "original.*", "bad_columns")
     warehouse = Warehouse(spark, output_dir)
-    for spec, lines in (
-        (IMPORTED_EVENTS, typed.where("accepted")),
-        (REJECTED_IMPORTS, checked.where("size(bad_columns) > 0")),
-    ):
-        table = warehouse.table(spec)
-        if export_name in table.partitions():
-            lines = lines.join(table.read([export_name]), "line_id", "left_anti")
-        table.append(lines.withColumn("export_name", F.lit(export_name)))
-    return typed
+    run_together(
+        spark,
+        lambda: _append_new_lines(warehouse.table(IMPORTED_EVENTS), lines.where("accepted"), export_name),
+        lambda: _append_new_lines(warehouse.table(REJECTED_IMPORTS), rejected, export_name),
+    )
+    return lines.drop("original")

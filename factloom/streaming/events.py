@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from factloom.operators.activity import active_dates, daily_metrics, dated_events
 from factloom.operators.activity_maps import merge_activity
-from factloom.operators.skew import lookup
+from factloom.operators.dedup import dedup_against
 from factloom.periods import ONE_DAY
 from factloom.plans.web.arrays import HitArrays
 from factloom.plans.web.model import (
     HOSTS_REDUCED_ACTIVITY,
     browser_activity,
-    distinct_events,
     host_days,
     user_days,
     visits,
@@ -33,8 +32,7 @@ def append_unseen(table: Table, events: DataFrame) -> list[date | None]:
     """
     days = table.partitions_of(events)
     if days:
-        unique = distinct_events(events)
-        table.append(lookup(unique, table.read(days), unique.columns, "left_anti"))
+        table.append(dedup_against(events.drop("received_at"), table.read(days)))
     return days
 
 

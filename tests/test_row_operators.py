@@ -46,7 +46,7 @@ def test_ties_share_a_rank_and_leave_a_gap(frame):
 
 @given(st.lists(st.tuples(st.integers(1, 2), st.integers(0, 20), st.sampled_from([None, 0, 0, 0, 1])), min_size=25))
 @example([(1, day, 0) for day in range(20)])
-def test_runs_are_joined_up_across_spans(frame, history):
+def test_runs_of_short_and_long_histories(frame, history):
     rows = sorted((key, jan(day), order, value) for order, (key, day, value) in enumerate(history))
     expected = []
     for key, own in groupby(rows, key=lambda row: row[0]):
@@ -55,13 +55,13 @@ def test_runs_are_joined_up_across_spans(frame, history):
             following = runs[number][1][0] if number < len(runs) else None
             expected.append((key, number, value, days[0], days[-1], len(days), following))
     table = frame("key int, day date, position int, value int", rows)
-    assert_rows(value_runs(table, ["key"], "value", "day", ["position"], span_days=3), expected)
+    assert_rows(value_runs(table, ["key"], "value", "day", ["position"], long_history_rows=12), expected)
 
 
 def test_a_tiled_group_gives_every_pair_once(frame):
     groups = {"large": range(40), "small": range(3), "single": [5]}
     members = frame("name string, id int", [(name, member) for name, ids in groups.items() for member in ids])
-    pairs = cooccurrences(members, ["name"], "id", tile_size=6).select("name", "subject.id", "object.id")
+    pairs = cooccurrences(members, ["name"], "id", block_size=6).select("name", "subject.id", "object.id")
     assert_rows(pairs, [(name, b, a) for name, ids in groups.items() for a, b in combinations(ids, 2)])
 
 
