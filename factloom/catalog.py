@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from factloom.plans.games import audits, facts, players, teams
 from factloom.plans.graph import loads, lookups, network, staging
 from factloom.plans.web import (
+    array_reports,
     arrays,
     audiences,
     devices,
@@ -25,7 +26,8 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(facts, players, teams, audits),
-    *(snapshots, engagement, arrays, devices, traffic, audiences, estimates, predictions, imports, full_run),
+    *(snapshots, engagement, arrays, array_reports, devices, full_run),
+    *(traffic, audiences, estimates, predictions, imports),
     *(loads, lookups, staging, network),
     *(events, edges, watermarked),
 )

@@ -13,6 +13,11 @@ def single_bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.expr("1L"), position)
 
 
+def count_days_of_month(time: Column | str) -> Column:
+    """An aggregate that counts the distinct days within one month, without the shuffle of a distinct count."""
+    return F.bit_count(F.bit_or(single_bit(F.dayofmonth(time))))
+
+
 def pack_dates(dates: Column | str, as_of: Column | str, days: int, top_bit: int = TOP_BIT) -> Column:
     """Set bit ``top_bit - age`` for each date aged 0 to ``days - 1`` on ``as_of``; 0 for a null list."""
 

@@ -49,11 +49,12 @@ def triangle_counts(vertices: DataFrame, links: DataFrame) -> DataFrame:
 
     closed = lookup(
         outgoing.withColumn("middle", F.explode("above")), outgoing.toDF("middle", "above_middle"), ["middle"]
-    ).selectExpr("low", "middle", "explode(array_intersect(above, above_middle)) AS high")
-    corners = closed.selectExpr("explode(array(low, middle, high)) AS id")
+    ).selectExpr("low", "middle", "array_intersect(above, above_middle) AS highs")
+    corners = closed.selectExpr("size(highs) AS found", "posexplode(concat(array(low, middle), highs)) AS (corner, id)")
+    triangles = corners.groupBy("id").agg(F.expr("sum(if(corner < 2, found, 1)) AS num_triangles"))
     return (
         vertices.join(degrees, "id", "left")
-        .join(corners.groupBy("id").agg(F.count("*").alias("num_triangles")), "id", "left")
+        .join(triangles, "id", "left")
         .fillna(0, ["degree", "num_triangles"])
         .withColumn("clustering", F.expr("if(degree < 2, 0D, 2D * num_triangles / (degree * (degree - 1D)))"))
     )

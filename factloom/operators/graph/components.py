@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from factloom.operators.graph.kernels import least_connected, shares
 from factloom.operators.skew import lookup, shuffle_partitions, with_group_totals
-from factloom.sources.scratch import materialize, materialize_measured
+from factloom.sources.scratch import materialize, materialize_measured, release
 
 # About the most edges or memberships that a task holds in memory at once.
 ROWS_PER_TASK = 1_000_000
@@ -32,15 +32,19 @@ def connected_components(memberships: DataFrame, rows_per_task: int = ROWS_PER_T
     merges = []
     while num_edges:
         merges.append(materialize(_choose_targets(edges, len(merges), rows_per_task), "component-merges"))
-        edges, num_edges = _store_edges(_follow(_follow(edges, "id", merges[-1]), "neighbour", merges[-1]))
+        contracted, num_edges = _store_edges(_follow(_follow(edges, "id", merges[-1]), "neighbour", merges[-1]))
+        release(edges)
+        edges = contracted
 
     labels = memberships.select("id").distinct().withColumn("component", F.col("id"))
     if merges:
-        final = merges.pop()
-        while merges:
-            final = _follow(merges.pop(), "target", final)
+        final = merges[-1]
+        for earlier in reversed(merges[:-1]):
+            final = _follow(earlier, "target", final)
         labels = _follow(labels, "component", final)
-    return materialize(labels, "components")
+    components = materialize(labels, "components")
+    release(edges, *merges)
+    return components
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:

@@ -10,7 +10,7 @@ from factloom.operators.graph.adjacency import membership_graph
 from factloom.operators.graph.components import ROWS_PER_TASK, by_component, connected_components
 from factloom.operators.graph.kernels import conjugate_gradients
 from factloom.operators.skew import with_group_totals
-from factloom.sources.scratch import materialize_measured
+from factloom.sources.scratch import materialize_measured, release
 
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 1_000
@@ -75,12 +75,12 @@ def _solve_by_joins(system: DataFrame, memberships: DataFrame, max_residual: flo
     Both inner products are taken while the state is written, so an iteration is a single action.
     """
     state = system.selectExpr("*", "0D AS x", "constant AS residual", "0D AS heading", "0D AS effect")
-    previous_norm = step = None
+    previous = previous_norm = step = None
     with membership_graph(memberships) as graph:
         for _ in range(MAX_ITERATIONS):
             scaled = state.withColumn("scaled", F.expr("residual / own_weight"))
             sums = graph.group_sums(scaled.selectExpr("id", "scaled AS sums"))
-            state, totals = materialize_measured(
+            stored, totals = materialize_measured(
                 scaled.join(sums, "id").selectExpr("* EXCEPT (sums)", "own_weight * scaled - sums AS product"),
                 "solver",
                 norm=F.expr("sum(residual * scaled)"),
@@ -88,14 +88,15 @@ def _solve_by_joins(system: DataFrame, memberships: DataFrame, max_residual: flo
                 worst=F.expr("max(abs(residual))"),
             )
             if totals["worst"] <= max_residual:
-                return state.select(*system.columns, "x")
+                return stored.select(*system.columns, "x")
             norm, curvature, carry = totals["norm"], totals["curvature"], 0.0
-            if previous_norm is not None:
+            if previous is not None:
+                release(previous)
                 carry = norm / previous_norm
                 curvature -= carry * norm / step
-            previous_norm, step = norm, norm / curvature
+            previous, previous_norm, step = stored, norm, norm / curvature
             heading, effect = f"(scaled + {carry}D * heading)", f"(product + {carry}D * effect)"
-            state = state.selectExpr(
+            state = stored.selectExpr(
                 *system.columns,
                 f"x + {step}D * {heading} AS x",
                 f"residual - {step}D * {effect} AS residual",

@@ -62,10 +62,11 @@ def typed_neighbours(
     With ``both``, edges are also followed backwards. Such rows have ``is_reversed`` set; their ends are
     swapped and their properties are not.
     """
-    hops = edges.where(F.col("edge_type") == edge_type).withColumn("is_reversed", F.lit(False))
+    typed = edges.where(F.col("edge_type") == edge_type)
     if both:
-        mirrored = (*zip(SUBJECT, OBJECT, strict=True), ("is_reversed", "_is_forward"))
-        hops = both_directions(hops.withColumn("_is_forward", F.lit(True)), *mirrored).drop("_is_forward")
+        hops = both_directions(typed, *zip(SUBJECT, OBJECT, strict=True), flag="is_reversed")
+    else:
+        hops = typed.withColumn("is_reversed", F.lit(False))
     return with_subject(
         vertices.where(F.col("type") == subject_type), hops.where(F.col("subject_type") == subject_type)
     )

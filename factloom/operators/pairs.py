@@ -57,9 +57,13 @@ def _group_layout(members: DataFrame, group: Sequence[str], member: str, block_s
     )
 
 
-def both_directions(edges: DataFrame, *mirrored: tuple[str, str]) -> DataFrame:
-    """Each row as it is and once more with the columns of each ``mirrored`` pair swapped, in one pass."""
+def both_directions(edges: DataFrame, *mirrored: tuple[str, str], flag: str | None = None) -> DataFrame:
+    """Each row as it is and once more with the columns of each ``mirrored`` pair swapped, in one pass.
+
+    If ``flag`` names a column, it tells which rows are the swapped ones.
+    """
     swap = {a: b for pair in mirrored for a, b in (pair, pair[::-1])}
     return edges.withColumn("_backward", F.expr("explode(array(false, true))")).selectExpr(
-        *(f"if(_backward, `{swap.get(name, name)}`, `{name}`) AS `{name}`" for name in edges.columns)
+        *(f"if(_backward, `{swap.get(name, name)}`, `{name}`) AS `{name}`" for name in edges.columns),
+        *([f"_backward AS {flag}"] if flag else []),
     )

@@ -3,4 +3,7 @@
 A job is a function of a session and ``data_dir``, the folder of the sources, that returns a DataFrame.
 Jobs that write tables also take ``output_dir``; without it they write to a new folder under the session's
 ``spark.checkpoint.dir``, which makes the run a trial that touches no existing table.
+
+Reports on those tables take ``tables_dir``, an earlier job's ``output_dir``. Without it they work out
+what they need from the sources.
 """

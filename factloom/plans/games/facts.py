@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.operators.dedup import dedup_exact
-from factloom.plans.games.model import FACT_GAME_DETAILS, as_facts, read_box_scores
+from factloom.plans.games.model import FACT_GAME_DETAILS, read_box_scores, read_facts
 from factloom.sources import Table, Warehouse, read_source
 from factloom.sources.scratch import materialize_measured
 
@@ -22,7 +22,7 @@ def game_details_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_game_details_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild table fact_game_details from the raw box scores and games, and return its rows."""
     table = Warehouse(spark, output_dir).table(FACT_GAME_DETAILS)
-    table.replace(as_facts(read_box_scores(spark, data_dir)))
+    table.replace(read_facts(spark, data_dir))
     return table.read()
 
 
@@ -31,22 +31,22 @@ def load_season(table: Table, facts: DataFrame, season: int | None) -> None:
     table.replace_partitions(facts.where(F.col("dim_season").eqNullSafe(season)), [season])
 
 
-def fact_incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fact_incremental_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, replays: int = 1
+) -> DataFrame:
     """Add the newest season to table fact_game_details, and total the table by season.
 
-    A new table is first loaded with the earlier seasons. The newest is loaded twice, as a retried job
-    would do, so the totals also show that a rerun adds nothing.
+    A new table is first loaded with the earlier seasons. The load is repeated ``replays`` times, as a
+    retried job would do, so the totals also show that a rerun adds nothing.
     """
     table = Warehouse(spark, output_dir).table(FACT_GAME_DETAILS)
-    facts, measured = materialize_measured(
-        as_facts(read_box_scores(spark, data_dir)), "facts", newest=F.max("dim_season")
-    )
+    facts, measured = materialize_measured(read_facts(spark, data_dir), "facts", newest=F.max("dim_season"))
     newest = measured["newest"]
     if not table.exists:
         table.replace(facts.where(F.isnull("dim_season") | (F.col("dim_season") != newest)))
     if newest is not None:
-        load_season(table, facts, newest)
-        load_season(table, facts, newest)
+        for _ in range(1 + replays):
+            load_season(table, facts, newest)
     return (
         table.read()
         .groupBy("dim_season")

@@ -12,7 +12,7 @@ from factloom.functions.text import mentions, parse_minutes
 from factloom.operators.dedup import dedup_by_key
 from factloom.operators.quality import any_null
 from factloom.operators.skew import lookup
-from factloom.sources import TableSpec, read_source
+from factloom.sources import TableSpec, read_source, read_table
 from factloom.sources.inputs import STATISTICS
 
 BOX_SCORE_KEY = ("game_id", "team_id", "player_id")
@@ -21,6 +21,13 @@ BOX_SCORE_KEY = ("game_id", "team_id", "player_id")
 # not with team.
 ABSENCE_CODES = {"dim_did_not_played": "DNP", "dim_did_not_dressed": "DND", "dim_not_with_team": "NWT"}
 
+# The source columns that the fact table copies, and its names for them.
+_FACT_NAMES = {
+    "game_date_est": "dim_game_date",
+    **{name: f"dim_{name}" for name in (*BOX_SCORE_KEY, "season", "player_name", "start_position")},
+    **{name: f"m_{name}" for name in STATISTICS},
+}
+
 # The key holds the game and not its date, because a team can play twice in a day.
 FACT_GAME_DETAILS = TableSpec(
     name="fact_game_details",
@@ -58,22 +65,23 @@ def read_box_scores(spark: SparkSession, data_dir: str, columns: Sequence[str] |
 
 
 def as_facts(scores: DataFrame) -> DataFrame:
-    """Turn whole ``box_scores`` into the dimensions and measures of the fact table."""
-    derived = scores.withColumns(
-        {
-            **{flag: mentions("comment_text", code) for flag, code in ABSENCE_CODES.items()},
-            "m_minutes": parse_minutes("min_played").cast("float"),
-        }
-    )
-    return derived.selectExpr(
-        "game_id AS dim_game_id",
-        "game_date_est AS dim_game_date",
-        *(f"{name} AS dim_{name}" for name in ("season", "team_id", "player_id", "player_name", "start_position")),
-        "team_id = home_team_id AS dim_is_playing_at_home",
-        *ABSENCE_CODES,
-        "m_minutes",
-        *(f"{name} AS m_{name}" for name in STATISTICS),
-    )
+    """Turn ``box_scores`` into the dimensions and measures of the fact table, as far as their columns go."""
+    derived = {"dim_is_playing_at_home": F.expr("team_id = home_team_id")}
+    if "comment_text" in scores.columns:
+        derived |= {flag: mentions("comment_text", code) for flag, code in ABSENCE_CODES.items()}
+    if "min_played" in scores.columns:
+        derived["m_minutes"] = parse_minutes("min_played").cast("float")
+    copied = (f"{source} AS {_FACT_NAMES[source]}" for source in scores.columns if source in _FACT_NAMES)
+    return scores.withColumns(derived).selectExpr(*copied, *derived)
+
+
+def read_facts(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The fact table in ``tables_dir``, or else the facts that the given box-score ``columns`` make."""
+    if tables_dir is not None:
+        return read_table(spark, tables_dir, FACT_GAME_DETAILS)
+    return as_facts(read_box_scores(spark, data_dir, columns))
 
 
 def decided_games(games: DataFrame) -> DataFrame:

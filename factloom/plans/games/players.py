@@ -1,77 +1,78 @@
-"""Reports on players, at the grain of the fact table."""
+"""Reports on players from the fact table: the one loaded in ``tables_dir``, or else derived from the sources."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.functions.text import mentions
 from factloom.operators.cumulative import cumulate_periods
 from factloom.operators.ranking import top_overall
 from factloom.operators.runs import value_runs
-from factloom.plans.games.model import ABSENCE_CODES, BOX_SCORE_KEY, read_box_scores
+from factloom.plans.games.model import ABSENCE_CODES, BOX_SCORE_KEY, read_facts
+from factloom.sources.scratch import materialize
 
 
-def player_absence_report(spark: SparkSession, data_dir: str, by: str = "player_name") -> DataFrame:
+def player_absence_report(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, by: str = "player_name"
+) -> DataFrame:
     """How often each player did not play, and their points; the highest share of missed games first.
 
-    Grouping by name merges namesakes; pass ``by="player_id"`` to keep them apart.
+    Grouping by name merges namesakes. ``by`` takes any other dimension, such as ``player_id`` or ``season``.
     """
     return (
-        read_box_scores(spark, data_dir, ["player_name", "comment_text", "pts"])
-        .groupBy(by)
+        read_facts(spark, data_dir, tables_dir)
+        .groupBy(F.col(f"dim_{by}").alias(by))
         .agg(
             F.count("*").alias("num_games"),
-            F.count_if(mentions("comment_text", ABSENCE_CODES["dim_did_not_played"])).alias("num_games_missed"),
-            F.sum("pts").alias("total_points"),
+            F.count_if("dim_did_not_played").alias("num_games_missed"),
+            F.sum("m_pts").alias("total_points"),
         )
         .withColumn("pct_games_missed", F.try_divide("num_games_missed", "num_games"))
-        .orderBy(F.desc("pct_games_missed"))
+        .orderBy(F.desc("pct_games_missed"), by)
     )
 
 
-def player_season_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_season_splits(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Each player's scoring per season: at home, away, where the venue is unknown, and in all games."""
-    venue = "CASE WHEN home_team_id IS NULL THEN 'unknown' WHEN team_id = home_team_id THEN 'home' ELSE 'away' END"
+    venue = "CASE dim_is_playing_at_home WHEN true THEN 'home' WHEN false THEN 'away' ELSE 'unknown' END"
     return (
-        read_box_scores(spark, data_dir, ["fgm", "fga", "pts"])
+        read_facts(spark, data_dir, tables_dir)
         .withColumn("venue", F.expr(f"explode(array({venue}, 'all'))"))
-        .groupBy("player_id", "season", "venue")
+        .groupBy(F.expr("dim_player_id AS player_id"), F.expr("dim_season AS season"), "venue")
         .agg(
             F.count("*").alias("num_games"),
-            F.count("pts").alias("games_played"),
-            F.sum("pts").alias("total_points"),
-            F.try_divide(F.sum("pts"), F.count("pts")).alias("points_per_game"),
-            F.try_divide(F.sum("fgm"), F.sum("fga")).alias("field_goal_rate"),
+            F.count("m_pts").alias("games_played"),
+            F.sum("m_pts").alias("total_points"),
+            F.try_divide(F.sum("m_pts"), F.count("m_pts")).alias("points_per_game"),
+            F.try_divide(F.sum("m_fgm"), F.sum("m_fga")).alias("field_goal_rate"),
         )
     )
 
 
-def player_seasons_cumulated(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_seasons_cumulated(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """A snapshot per player and season that lists the player's season totals so far, newest first."""
     totals = (
-        read_box_scores(spark, data_dir, ["pts"])
-        .where("season IS NOT NULL")
-        .groupBy("player_id", "season")
-        .agg(F.count("*").alias("num_games"), F.sum("pts").alias("total_points"))
+        read_facts(spark, data_dir, tables_dir)
+        .where("dim_season IS NOT NULL")
+        .groupBy(F.expr("dim_player_id AS player_id"), F.expr("dim_season AS season"))
+        .agg(F.count("*").alias("num_games"), F.sum("m_pts").alias("total_points"))
     )
-    return cumulate_periods(totals, ["player_id"], "season", "seasons").selectExpr(
+    return cumulate_periods(materialize(totals, "season-totals"), ["player_id"], "season", "seasons").selectExpr(
         "player_id", "season AS snapshot_season", "seasons", "season - seasons[0].season AS seasons_idle"
     )
 
 
-def _career_runs(scores: DataFrame, value: str) -> DataFrame:
-    return value_runs(scores, ["player_id"], value, day="game_date_est", then_by=["game_id", "team_id"])
+def _career_runs(facts: DataFrame, value: str) -> DataFrame:
+    return value_runs(facts, ["dim_player_id"], value, day="dim_game_date", then_by=["dim_game_id", "dim_team_id"])
 
 
-def player_absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_absence_spells(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Each player's runs of consecutive missed games, and whether a run is still going on."""
-    absent = F.greatest(*(mentions("comment_text", code) for code in ABSENCE_CODES.values()))
-    scores = read_box_scores(spark, data_dir, ["comment_text"]).withColumn("absent", absent)
+    facts = read_facts(spark, data_dir, tables_dir, ["comment_text"]).withColumn("absent", F.greatest(*ABSENCE_CODES))
     # Runs of missed and played games alternate, so every second run is a spell.
     return (
-        _career_runs(scores, "absent")
+        _career_runs(facts, "absent")
         .where("absent")
         .selectExpr(
-            "player_id",
+            "dim_player_id AS player_id",
             "int((run_number + 1) div 2) AS spell_number",
             "first_date",
             "last_date",
@@ -81,23 +82,22 @@ def player_absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_team_stints(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Each player's team history as a slowly changing dimension; the current stint has no ``valid_to``."""
-    return _career_runs(read_box_scores(spark, data_dir, []), "team_id").selectExpr(
-        "player_id",
+    return _career_runs(read_facts(spark, data_dir, tables_dir, []), "dim_team_id").selectExpr(
+        "dim_player_id AS player_id",
         "run_number AS stint_number",
-        "team_id",
+        "dim_team_id AS team_id",
         "first_date AS valid_from",
         "next_date AS valid_to",
         "num_rows AS num_games",
     )
 
 
-def top_scoring_performances(spark: SparkSession, data_dir: str, places: int = 100) -> DataFrame:
+def top_scoring_performances(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, places: int = 100
+) -> DataFrame:
     """The highest single-game scores; of equal ones the earlier comes first."""
-    scores = (
-        read_box_scores(spark, data_dir, ["player_name", "pts"])
-        .where("pts IS NOT NULL")
-        .selectExpr("game_id", "game_date_est AS game_date", "team_id", "player_id", "player_name", "pts")
-    )
+    dimensions = (f"dim_{name} AS {name}" for name in ("game_id", "game_date", "team_id", "player_id", "player_name"))
+    scores = read_facts(spark, data_dir, tables_dir).selectExpr(*dimensions, "m_pts AS pts").where("pts IS NOT NULL")
     return top_overall(scores, [F.desc("pts"), "game_date", *BOX_SCORE_KEY], places, "place")

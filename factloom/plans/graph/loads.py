@@ -57,7 +57,7 @@ def plays_on_edges_load(spark: SparkSession, data_dir: str, output_dir: str | No
 def player_pair_edges_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the teammate and opponent edges between players who were listed for the same game."""
     edges = model.pair_edges(model.stored_appearances(read_source(spark, data_dir, "game_details")))
-    return _load_types(edges, output_dir, EDGES, "shares_team", "plays_against")
+    return _load_types(edges, output_dir, EDGES, *model.PAIR_TYPES)
 
 
 def graph_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

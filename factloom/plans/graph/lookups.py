@@ -1,59 +1,108 @@
-"""One-hop questions to the graph."""
+"""One-hop questions to the graph: the one loaded in ``tables_dir``, or else derived from the sources."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factloom.functions.json_text import json_field
 from factloom.operators.graph.properties import max_edge_property, type_counts, typed_neighbours, with_subject
 from factloom.operators.pairs import both_directions
 from factloom.operators.skew import lookup
 from factloom.plans.graph import model
-from factloom.sources import read_source
+from factloom.sources import read_source, read_table
 
 
-def edges_with_subject(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every edge of the graph with the properties of the vertex that it leaves."""
-    games, details, teams = model.read_graph_sources(spark, data_dir)
-    return with_subject(model.all_vertices(games, details, teams), model.all_edges(details))
+class _DerivedGraph:
+    """The graph as the sources give it."""
 
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self.vertices = model.all_vertices(*model.read_graph_sources(spark, data_dir))
+        self._details = read_source(spark, data_dir, "game_details")
 
-def edge_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of edges of each of the four types that the box scores give, without writing any."""
-    details = read_source(spark, data_dir, "game_details")
-    return type_counts(model.all_edges(details).unionByName(model.plays_on_edges(details)), "edge_type")
+    def edges(self) -> DataFrame:
+        return model.all_edges(self._details)
 
+    def plays_in(self) -> DataFrame:
+        return model.plays_in_edges(model.appearances(self._details, model.PLAYS_IN_PROPERTIES))
 
-def player_best_game_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    def plays_on(self) -> DataFrame:
+        return model.plays_on_edges(self._details)
+
+    def pair_totals(self) -> DataFrame:
+        return model.pair_totals(model.stored_appearances(self._details))
+
+
+class _LoadedGraph:
+    """The same views of tables vertices and edges."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str) -> None:
+        self.vertices = read_table(spark, tables_dir, model.VERTICES)
+        self._edges = read_table(spark, tables_dir, model.EDGES)
+
+    def edges(self) -> DataFrame:
+        return self._edges.where("edge_type != 'plays_on'")
+
+    def plays_in(self) -> DataFrame:
+        return self._edges.where("edge_type = 'plays_in'")
+
+    def plays_on(self) -> DataFrame:
+        return self._edges.where("edge_type = 'plays_on'")
+
+    def pair_totals(self) -> DataFrame:
+        return self._edges.where(F.col("edge_type").isin(*model.PAIR_TYPES)).select(
+            *(F.col(f"{end}_identifier").cast("bigint").alias(f"{end}_id") for end in ("subject", "object")),
+            "edge_type",
+            *(json_field("properties", name, "bigint").alias(name) for name in model.PAIR_PROPERTIES),
+        )
+
+
+def _graph(spark: SparkSession, data_dir: str, tables_dir: str | None) -> _DerivedGraph | _LoadedGraph:
+    return _DerivedGraph(spark, data_dir) if tables_dir is None else _LoadedGraph(spark, tables_dir)
+
+
+def edges_with_subject(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Every edge to a game or another player, with the properties of the vertex that it leaves."""
+    graph = _graph(spark, data_dir, tables_dir)
+    return with_subject(graph.vertices, graph.edges())
+
+
+def edge_type_counts(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """The number of edges of each of the four types."""
+    graph = _graph(spark, data_dir, tables_dir)
+    return type_counts(graph.edges().unionByName(graph.plays_on()), "edge_type")
+
+
+def player_best_game_points(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """The best single-game points per player name, from the graph's JSON properties; nulls, then highest."""
-    details = read_source(spark, data_dir, "game_details")
-    edges = model.plays_in_edges(model.appearances(details, model.PLAYS_IN_PROPERTIES))
+    graph = _graph(spark, data_dir, tables_dir)
     return (
-        max_edge_property(model.player_vertices(details), edges, label="player_name", measure="pts")
+        max_edge_property(graph.vertices.where("type = 'player'"), graph.plays_in(), "player_name", "pts")
         .withColumnRenamed("pts", "max_points_in_a_game")
-        .orderBy(F.desc_nulls_first("max_points_in_a_game"))
+        .orderBy(F.desc_nulls_first("max_points_in_a_game"), "player_name")
     )
 
 
-def player_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_opponents(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Every player's opponents, with their games against each other and the points of both in them."""
-    details = read_source(spark, data_dir, "game_details")
-    rivalries = (
-        model.pair_totals(model.stored_appearances(details))
-        .where("edge_type = 'plays_against'")
-        .drop("edge_type")
-        .toDF("player_id", "opponent_id", "num_games", "player_points", "opponent_points")
+    graph = _graph(spark, data_dir, tables_dir)
+    rivalries = graph.pair_totals().where("edge_type = 'plays_against'")
+    mirrored = both_directions(rivalries, ("subject_id", "object_id"), ("subject_points", "object_points"))
+    names = graph.vertices.where("type = 'player'").select(
+        "identifier", json_field("properties", "player_name", "string").alias("player_name")
     )
-    mirrored = both_directions(rivalries, ("player_id", "opponent_id"), ("player_points", "opponent_points"))
-    names = details.groupBy("player_id").agg(F.max("player_name").alias("player_name"))
-    return lookup(mirrored, names, ["player_id"]).select(
-        "player_id", "opponent_id", "player_name", "num_games", "player_points", "opponent_points"
+    return lookup(mirrored.withColumn("identifier", F.expr("string(subject_id)")), names, ["identifier"]).selectExpr(
+        "subject_id AS player_id",
+        "object_id AS opponent_id",
+        "player_name",
+        "num_games",
+        "subject_points AS player_points",
+        "object_points AS opponent_points",
     )
 
 
-def team_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_rosters(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Each team vertex with everyone who ever played on it, by following plays_on edges backwards."""
-    vertices = model.team_vertices(read_source(spark, data_dir, "teams"))
-    edges = model.plays_on_edges(read_source(spark, data_dir, "game_details"))
-    return typed_neighbours(vertices, edges, "team", "plays_on", both=True).selectExpr(
+    graph = _graph(spark, data_dir, tables_dir)
+    return typed_neighbours(graph.vertices, graph.plays_on(), "team", "plays_on", both=True).selectExpr(
         "subject_identifier AS team_identifier",
         "subject_properties AS team_properties",
         "object_identifier AS player_identifier",

@@ -34,6 +34,7 @@ EDGES = TableSpec(
 PLAYS_IN_PROPERTIES = ("start_position", "pts", "team_id", "team_abbreviation")
 PAIR_PROPERTIES = ("num_games", "subject_points", "object_points")
 
+PAIR_TYPES = ("plays_against", "shares_team")
 PAIR_KEY = ("subject_id", "object_id", "edge_type")
 
 

@@ -1,21 +1,13 @@
-"""The monthly array tables of users and hosts, and the reports that read them instead of the events."""
+"""Loading, updating and repairing the monthly array tables of users and hosts."""
 
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.functions.bits import single_bit
-from factloom.functions.dates import days_in_month, month_start
-from factloom.operators.reduced import (
-    array_length_profile,
-    patch_slots,
-    reduce_months,
-    reduce_step,
-    slots_through,
-    sum_arrays,
-    unpivot_array,
-)
+from factloom.functions.dates import month_start
+from factloom.operators.reduced import patch_slots, reduce_months, reduce_step, slots_through
 from factloom.periods import ONE_DAY, Period
 from factloom.plans.web.model import (
     ARRAY_METRICS,
@@ -23,7 +15,7 @@ from factloom.plans.web.model import (
     HOSTS_REDUCED_ACTIVITY,
     LOG_START,
     SITE_HITS,
-    distinct_events,
+    distinct_visits,
     host_days,
     read_events,
     user_days,
@@ -36,6 +28,12 @@ from factloom.sources.scratch import materialize_measured
 _ARRAY_OF = {"num_site_hits": "metric_array", "site_hits": "metric_array", "num_users": "user_array"}
 
 
+def hit_arrays(daily: DataFrame, entity: Sequence[str], period: Period) -> DataFrame:
+    """The rows that loading a period of ``user_days`` or ``host_days`` would give an empty array table."""
+    values = daily.where(period.covers("event_date")).withColumnsRenamed(_ARRAY_OF)
+    return reduce_months(values, entity, period.end).withColumn("metric_name", F.lit(SITE_HITS))
+
+
 class HitArrays:
     """The ``site_hits`` rows of an array table, loaded from ``user_days`` or ``host_days``.
 
@@ -77,7 +75,7 @@ class HitArrays:
         else:
             self._upsert(reduce_step(self._stored(months), values, self._entity, through, reloaded), through)
 
-    def _stored(self, months: set[date] | list[date]) -> DataFrame:
+    def _stored(self, months: Iterable[date]) -> DataFrame:
         return self.table.read(months).where(F.col("metric_name") == SITE_HITS)
 
     def _upsert(self, rows: DataFrame, through: date) -> None:
@@ -111,7 +109,7 @@ def host_reduced_activity_load(
 ) -> DataFrame:
     """Upsert into table hosts_reduced_activity a row per host and month with its daily users and hits."""
     table = Warehouse(spark, output_dir).table(HOSTS_REDUCED_ACTIVITY)
-    HitArrays(table).load(host_days(distinct_events(visits(read_events(spark, data_dir)))), Period(start, end))
+    HitArrays(table).load(host_days(distinct_visits(read_events(spark, data_dir))), Period(start, end))
     return table.read()
 
 
@@ -122,11 +120,12 @@ def user_hit_arrays_daily_upsert(
     start: date = LOG_START,
     daily_from: date = FIRST_MONTH_END,
     end: date = date(2023, 2, 2),
+    replays: int = 1,
 ) -> DataFrame:
     """Bring table array_metrics up to date: in bulk before ``daily_from``, then a day at a time.
 
-    A new table starts from the stored months before ``start``. The last day is loaded twice, as a
-    retried job would do, so the returned table also shows that a replay changes nothing.
+    A new table starts from the stored months before ``start``. The last day's load is repeated ``replays``
+    times, as a retried job would do, so the returned table also shows that a replay changes nothing.
     """
     table = Warehouse(spark, output_dir).table(ARRAY_METRICS)
     if not table.exists:
@@ -134,7 +133,7 @@ def user_hit_arrays_daily_upsert(
         table.replace(stored.where(F.col("month_start") < start))
     bulk = [Period(start, daily_from - ONE_DAY)] if start < daily_from else []
     arrays, daily = HitArrays(table), user_days(read_events(spark, data_dir))
-    for period in (*bulk, *Period(daily_from, end).split(1), Period(end, end)):
+    for period in (*bulk, *Period(daily_from, end).split(1), *[Period(end, end)] * replays):
         arrays.load(daily, period)
     return table.read()
 
@@ -179,61 +178,3 @@ def host_arrays_late_repair(spark: SparkSession, data_dir: str, output_dir: str
     changed = changed.where(F.col("event_date") <= arrays.loaded_through)
     arrays.patch(figures(changed, "after"))
     return changed
-
-
-def first_days_hit_totals(
-    spark: SparkSession, data_dir: str, slots: int = 3, start: date = LOG_START, end: date = FIRST_MONTH_END
-) -> DataFrame:
-    """Total the users' hit arrays for the first days of each month, as dated rows."""
-    daily = user_days(read_events(spark, data_dir)).where(Period(start, end).covers("event_date"))
-    arrays = reduce_months(daily, ["user_id"], end).withColumn("metric_name", F.lit(SITE_HITS))
-    totals = sum_arrays(arrays, ["metric_name"], "num_site_hits", slots)
-    return unpivot_array(totals, "num_site_hits", "total_daily_hits").drop("num_rows", "slot")
-
-
-def metric_arrays_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up the stored arrays of all users slot by slot, per metric and month."""
-    totals = sum_arrays(read_source(spark, data_dir, "stored_metric_arrays"), ["metric_name"], "metric_array")
-    return totals.withColumnsRenamed({"num_rows": "num_users", "metric_array": "total_metric"})
-
-
-def metric_arrays_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the stored arrays back into a dated row per slot."""
-    return unpivot_array(read_source(spark, data_dir, "stored_metric_arrays"), "metric_array", "metric_value")
-
-
-def metric_array_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored arrays by length; too long ones show reruns, too short ones unfinished loads."""
-    stored = read_source(spark, data_dir, "stored_metric_arrays")
-    profile = array_length_profile(stored, ["month_start", "metric_name"], array_length="metric_array")
-    return profile.withColumn("is_complete", F.col("array_length").eqNullSafe(days_in_month("month_start")))
-
-
-def user_month_over_month(spark: SparkSession, data_dir: str, month: date = LOG_START) -> DataFrame:
-    """Compare each user's hits in a month of the log with their stored array of the month before."""
-    current_month = Period.month_of(month)
-    previous_month = Period.month_of(current_month.start - ONE_DAY)
-    previous = (
-        read_source(spark, data_dir, "stored_metric_arrays")
-        .where((F.col("metric_name") == SITE_HITS) & (F.col("month_start") == previous_month.start))
-        .withColumn("days", F.slice("metric_array", 1, previous_month.num_days))
-        .selectExpr(
-            "user_id",
-            "aggregate(days, 0D, (total, hits) -> total + coalesce(hits, 0D)) AS previous_hits",
-            "array_size(filter(days, hits -> hits > 0)) AS previous_days",
-        )
-    )
-    current = (
-        read_events(spark, data_dir)
-        .where(F.isnotnull("user_id") & current_month.covers("event_time"))
-        .groupBy("user_id")
-        .agg(
-            F.count("*").cast("double").alias("current_hits"),
-            F.bit_count(F.bit_or(single_bit(F.dayofmonth("event_time")))).alias("current_days"),
-        )
-    )
-    return (
-        previous.join(current, "user_id", "full")
-        .fillna(0, ["previous_hits", "previous_days", "current_hits", "current_days"])
-        .withColumn("hits_ratio", F.try_divide("current_hits", "previous_hits"))
-    )

@@ -15,8 +15,8 @@ from factloom.operators.activity_maps import (
 from factloom.operators.dedup import dedup_exact
 from factloom.operators.merge import upsert
 from factloom.operators.quality import first_label
-from factloom.plans.web.model import USER_DEVICES_CUMULATED, browser_activity, read_events
-from factloom.sources import Table, TableSpec, Warehouse, read_source
+from factloom.plans.web.model import USER_DEVICES_CUMULATED, browser_activity, read_events, read_stored
+from factloom.sources import TableSpec, Warehouse, read_source, read_table
 from factloom.sources.scratch import materialize
 
 UNREADABLE_DEVICE_ACTIVITY = TableSpec(
@@ -39,13 +39,6 @@ def _read_browser_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return browser_activity(read_events(spark, data_dir), read_source(spark, data_dir, "devices"))
 
 
-def _table_from_stored(warehouse: Warehouse, data_dir: str) -> Table:
-    table = warehouse.table(USER_DEVICES_CUMULATED)
-    if not table.exists:
-        table.replace(read_source(warehouse.spark, data_dir, "stored_device_activity"))
-    return table
-
-
 def user_browser_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's active dates per browser, unknown being one. ``num_events`` counts device-days, not hits."""
     events, devices = read_events(spark, data_dir), read_source(spark, data_dir, "devices")
@@ -54,12 +47,10 @@ def user_browser_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_devices_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Recreate table user_devices_cumulated: per user, a JSON map from browser to active dates.
-
-    Recreating the table and upserting every user into it is one load, so readers never find it empty.
-    """
+    """Recreate table user_devices_cumulated: per user, a JSON map from browser to active dates."""
     table = Warehouse(spark, output_dir).table(USER_DEVICES_CUMULATED)
-    table.replace(as_json_maps(_read_browser_activity(spark, data_dir)))
+    table.truncate()
+    table.upsert(as_json_maps(_read_browser_activity(spark, data_dir)))
     return table.read()
 
 
@@ -69,7 +60,9 @@ def user_devices_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
     A new table starts from the stored maps. A fresh map replaces the user's old one;
     ``user_devices_history_merge`` combines the two instead.
     """
-    table = _table_from_stored(Warehouse(spark, output_dir), data_dir)
+    table = Warehouse(spark, output_dir).table(USER_DEVICES_CUMULATED)
+    if not table.exists:
+        table.replace(read_source(spark, data_dir, "stored_device_activity"))
     fresh = materialize(as_json_maps(_read_browser_activity(spark, data_dir)), "fresh-maps")
     before = table.read()
     table.upsert(fresh)
@@ -95,15 +88,18 @@ def user_devices_history_merge(spark: SparkSession, data_dir: str, output_dir: s
     return from_json_maps(table.read())
 
 
-def user_devices_datelist_int(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_devices_datelist_int(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Each user's browser map as JSON, with its dates as YYYYMMDD integers."""
-    maps = datelist_int(activity_map(_read_browser_activity(spark, data_dir), ["user_id"], "browser_type"))
-    return maps.select("user_id", F.to_json("activity").alias("datelist_int"))
+    if tables_dir is None:
+        maps = activity_map(_read_browser_activity(spark, data_dir), ["user_id"], "browser_type")
+    else:
+        maps = parse_activity_maps(read_table(spark, tables_dir, USER_DEVICES_CUMULATED), "activity")
+    return datelist_int(maps).select("user_id", F.to_json("activity").alias("datelist_int"))
 
 
-def activity_map_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_map_explode(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Unwrap the readable stored maps into a row per user and browser, with the dates as stored."""
-    maps = parse_activity_maps(read_source(spark, data_dir, "stored_device_activity"), "activity")
+    maps = parse_activity_maps(read_stored(spark, data_dir, tables_dir, USER_DEVICES_CUMULATED), "activity")
     return explode_activity_map(maps, ["user_id"], "browser_type").withColumnRenamed("dates_active", "date_list")
 
 

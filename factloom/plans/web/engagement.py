@@ -24,8 +24,16 @@ from factloom.operators.engagement import (
 )
 from factloom.operators.skew import lookup
 from factloom.periods import Period
-from factloom.plans.web.model import FIRST_MONTH_END, LOG_END, LOG_START, read_events, with_text_user_id
-from factloom.sources import read_source
+from factloom.plans.web.model import (
+    FIRST_MONTH_END,
+    LOG_END,
+    LOG_START,
+    USER_CUMULATED,
+    read_events,
+    read_stored,
+    with_text_user_id,
+)
+from factloom.sources import read_source, read_table
 
 
 def user_bitmaps(events: DataFrame, start: date, end: date) -> DataFrame:
@@ -33,22 +41,46 @@ def user_bitmaps(events: DataFrame, start: date, end: date) -> DataFrame:
     return daily_bitmaps(events, ["user_id"], "event_time", Period(start, end))
 
 
-def user_activity_flags(spark: SparkSession, data_dir: str, as_of: date = FIRST_MONTH_END) -> DataFrame:
-    """Each monthly active user's bitmap and daily, weekly and monthly flags; the most active first."""
-    bitmaps = with_text_user_id(user_bitmaps(read_events(spark, data_dir), as_of, as_of))
+def _bitmaps_on(spark: SparkSession, data_dir: str, tables_dir: str | None, day: date) -> DataFrame:
+    """The monthly active users' bitmaps, from the day's snapshot in ``tables_dir`` or else from the log."""
+    if tables_dir is None:
+        return with_text_user_id(user_bitmaps(read_events(spark, data_dir), day, day))
+    snapshot = read_table(spark, tables_dir, USER_CUMULATED, [day])
+    return activity_bitmap(snapshot).drop("dates_active").where("bits != 0")
+
+
+def _flag_report(bitmaps: DataFrame) -> DataFrame:
     flags = activity_flags(describe_bitmap(bitmaps)).drop("snapshot_date", "bits")
     return flags.orderBy(F.desc("combined_bits_count"), "user_id")
 
 
-def user_activity_calendar(spark: SparkSession, data_dir: str, as_of: date = FIRST_MONTH_END) -> DataFrame:
+def user_activity_flags(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, as_of: date = FIRST_MONTH_END
+) -> DataFrame:
+    """Each monthly active user's bitmap and daily, weekly and monthly flags; the most active first."""
+    return _flag_report(_bitmaps_on(spark, data_dir, tables_dir, as_of))
+
+
+def user_activity_flags_finished_days(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, as_of: date = FIRST_MONTH_END
+) -> DataFrame:
+    """The activity flags for a day that is not over: they and the 32 bits begin with the day before.
+
+    The day itself shows only in ``total_int_value``, as 2^32.
+    """
+    return _flag_report(_bitmaps_on(spark, data_dir, tables_dir, as_of).withColumn("bits", F.shiftleft("bits", 1)))
+
+
+def user_activity_calendar(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, as_of: date = FIRST_MONTH_END
+) -> DataFrame:
     """Each monthly active user's last 31 days as rows, with an active flag and the day's bit value."""
-    bitmaps = with_text_user_id(user_bitmaps(read_events(spark, data_dir), as_of, as_of))
-    return activity_calendar(bitmaps, ["user_id"])
+    return activity_calendar(_bitmaps_on(spark, data_dir, tables_dir, as_of), ["user_id"])
 
 
-def snapshot_bitmaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_bitmaps(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Pack the date list of every stored snapshot into a 32-bit activity bitmap."""
-    bitmaps = activity_bitmap(read_source(spark, data_dir, "stored_user_snapshots"))
+    bitmaps = activity_bitmap(read_stored(spark, data_dir, tables_dir, USER_CUMULATED))
     return describe_bitmap(bitmaps).drop("dates_active", "bits")
 
 

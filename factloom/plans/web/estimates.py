@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.functions.bits import single_bit
+from factloom.functions.bits import count_days_of_month
 from factloom.functions.dates import month_start
 from factloom.operators.activity import daily_metrics
 from factloom.operators.bitmaps import FLAG_DAYS
@@ -44,7 +44,7 @@ def approx_host_monthly_users(spark: SparkSession, data_dir: str) -> DataFrame:
         visits(read_events(spark, data_dir))
         .groupBy("host", month_start("event_date").alias("month_start"))
         .agg(
-            F.bit_count(F.bit_or(single_bit(F.dayofmonth("event_date")))).alias("active_days"),
+            count_days_of_month("event_date").alias("active_days"),
             F.hll_sketch_estimate(distinct_sketch("user_id")).alias("approx_users"),
         )
     )

@@ -33,7 +33,7 @@ class _Step:
 
 def _steps(events: DataFrame, devices: DataFrame, period: Period) -> list[_Step]:
     user_days = model.user_days(events)
-    host_days = model.host_days(model.distinct_events(model.visits(events)))
+    host_days = model.host_days(model.distinct_visits(events))
     maps = as_json_maps(model.browser_activity(events, devices))
     return [
         _Step(model.USER_CUMULATED, lambda table: table.replace(user_snapshots(events, period)), _DATES_LISTED),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from factloom.operators.activity import daily_metrics, dated_events
 from factloom.operators.activity_maps import activity_by_dimension
 from factloom.operators.dedup import dedup_exact
-from factloom.sources import TableSpec, read_source
+from factloom.sources import TableSpec, read_source, read_table
 
 # The days that jobs work on unless they are given others: the log's first day, the end of its first
 # month, and its last day.
@@ -52,12 +52,25 @@ USER_DEVICES_CUMULATED = TableSpec(
     name="user_devices_cumulated", schema="user_id decimal(20,0), activity string", key=("user_id",)
 )
 
+_STORED_SOURCES = {
+    USER_CUMULATED.name: "stored_user_snapshots",
+    ARRAY_METRICS.name: "stored_metric_arrays",
+    USER_DEVICES_CUMULATED.name: "stored_device_activity",
+}
+
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw event log."""
     return read_source(spark, data_dir, "web_events")
 
 
+def read_stored(spark: SparkSession, data_dir: str, tables_dir: str | None, spec: TableSpec) -> DataFrame:
+    """A user table as loaded in ``tables_dir``, or else as it was stored before the log began."""
+    if tables_dir is not None:
+        return read_table(spark, tables_dir, spec)
+    return read_source(spark, data_dir, _STORED_SOURCES[spec.name])
+
+
 def with_text_user_id(rows: DataFrame) -> DataFrame:
     """Write ``user_id`` in decimal digits, as the snapshot tables do."""
     return rows.withColumn("user_id", F.col("user_id").cast("string"))
@@ -73,6 +86,11 @@ def visits(events: DataFrame) -> DataFrame:
     return dated_events(events, ["user_id", "device_id", "host"], "event_time")
 
 
+def distinct_visits(events: DataFrame) -> DataFrame:
+    """Each of the ``visits`` once."""
+    return distinct_events(visits(events))
+
+
 def signed_in(events: DataFrame) -> DataFrame:
     """The rows with a user; only they make a host active."""
     return events.where("user_id IS NOT NULL")
@@ -83,14 +101,12 @@ def user_days(events: DataFrame) -> DataFrame:
     return daily_metrics(events, ["user_id"], "event_time", num_site_hits=F.count("*"))
 
 
-def host_days(distinct_visits: DataFrame) -> DataFrame:
-    """``num_users`` and ``site_hits`` per host and ``event_date``.
+def host_days(counted: DataFrame) -> DataFrame:
+    """``num_users`` and ``site_hits`` per host and ``event_date``, from ``distinct_visits``.
 
     The distinct count first shuffles by host, day and user, so a big host is spread over all tasks.
     """
-    return daily_metrics(
-        distinct_visits, ["host"], "event_date", num_users=F.count_distinct("user_id"), site_hits=F.count("*")
-    )
+    return daily_metrics(counted, ["host"], "event_date", num_users=F.count_distinct("user_id"), site_hits=F.count("*"))
 
 
 def browser_activity(events: DataFrame, devices: DataFrame) -> DataFrame:

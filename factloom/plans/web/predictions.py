@@ -12,7 +12,7 @@ from factloom.operators.forecasting import forecast_counts
 from factloom.operators.learning import fit_logistic
 from factloom.periods import ONE_DAY, Period
 from factloom.plans.web.engagement import user_bitmaps
-from factloom.plans.web.model import FIRST_MONTH_END, LOG_END, LOG_START, distinct_events, read_events, visits
+from factloom.plans.web.model import FIRST_MONTH_END, LOG_END, LOG_START, distinct_visits, read_events
 from factloom.sources.scratch import materialize
 
 _ONE_WEEK = WEEK_DAYS * ONE_DAY
@@ -74,7 +74,7 @@ def host_traffic_forecast(
     spark: SparkSession, data_dir: str, start: date = LOG_START, cutoff: date = _CUTOFF, days: int = WEEK_DAYS
 ) -> DataFrame:
     """Forecast each host's hits for the days after ``cutoff`` from those up to it, beside the actual ones."""
-    daily = distinct_events(visits(read_events(spark, data_dir))).groupBy("host", "event_date").count()
+    daily = distinct_visits(read_events(spark, data_dir)).groupBy("host", "event_date").count()
     daily = materialize(daily.where(Period(start, cutoff + days * ONE_DAY).covers("event_date")), "host-hits")
     return (
         forecast_counts(daily, ["host"], "count", Period(start, cutoff), days)

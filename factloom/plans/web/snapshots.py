@@ -21,6 +21,7 @@ from factloom.plans.web.model import (
     LOG_START,
     USER_CUMULATED,
     read_events,
+    read_stored,
     signed_in,
     with_text_user_id,
 )
@@ -124,16 +125,18 @@ def host_activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_streaks(signed_in(read_events(spark, data_dir)), ["host"], "event_time")
 
 
-def snapshot_dates_explode(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+def snapshot_dates_explode(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
     """Turn the date lists of one stored snapshot, by default the latest, back into rows."""
-    return explode_dates(read_source(spark, data_dir, "stored_user_snapshots"), ["user_id"], as_of)
+    return explode_dates(read_stored(spark, data_dir, tables_dir, USER_CUMULATED), ["user_id"], as_of)
 
 
-def user_snapshot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_snapshot_counts(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Count each user's stored snapshots and the days on which one is missing."""
-    return snapshot_counts(read_source(spark, data_dir, "stored_user_snapshots"), ["user_id"])
+    return snapshot_counts(read_stored(spark, data_dir, tables_dir, USER_CUMULATED), ["user_id"])
 
 
-def snapshot_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_chain_audit(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Find stored snapshots whose list is unsound, that follow a gap, or that lost earlier history."""
-    return snapshot_problems(read_source(spark, data_dir, "stored_user_snapshots"), ["user_id"])
+    return snapshot_problems(read_stored(spark, data_dir, tables_dir, USER_CUMULATED), ["user_id"])

@@ -16,6 +16,7 @@ from factloom.plans.web.model import (
     LOG_END,
     LOG_START,
     distinct_events,
+    distinct_visits,
     host_days,
     read_events,
     user_days,
@@ -31,7 +32,7 @@ def user_daily_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users and events per host and day: the figures that fill table hosts_reduced_activity."""
-    return host_days(distinct_events(visits(read_events(spark, data_dir))))
+    return host_days(distinct_visits(read_events(spark, data_dir)))
 
 
 def host_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def host_browser_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         read_source(spark, data_dir, "devices").groupBy("device_id").agg(F.min("browser_type").alias("browser_type"))
     )
     device_hits = (
-        distinct_events(visits(read_events(spark, data_dir)))
+        distinct_visits(read_events(spark, data_dir))
         .groupBy(month_start("event_date").alias("month_start"), "host", "user_id", "device_id")
         .count()
     )

@@ -1,6 +1,15 @@
 """Reading the sources, writing the output tables, and keeping intermediate results."""
 
 from factloom.sources.inputs import SchemaMismatch, check_source, read_source
-from factloom.sources.tables import LoadRefused, Table, TableSpec, Warehouse
+from factloom.sources.tables import LoadRefused, Table, TableSpec, Warehouse, read_table
 
-__all__ = ["LoadRefused", "SchemaMismatch", "Table", "TableSpec", "Warehouse", "check_source", "read_source"]
+__all__ = [
+    "LoadRefused",
+    "SchemaMismatch",
+    "Table",
+    "TableSpec",
+    "Warehouse",
+    "check_source",
+    "read_source",
+    "read_table",
+]

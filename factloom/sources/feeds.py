@@ -41,7 +41,11 @@ class Replay:
         self.stream = read_feed(spark, self._folder.path_of("inbox"), source)
 
     def deliveries(self) -> Iterator[str]:
-        """Put the next part into the inbox each time the iterator is advanced."""
+        """Put the next part into the inbox each time the iterator is advanced.
+
+        After a stop it begins with the part delivered last, which the stream may not have finished.
+        """
+        yield from self._folder.names_in("inbox")[-1:]
         for part in self._folder.names_in("waiting"):
             self._folder.rename(f"waiting/{part}", f"inbox/{part.replace('=', '-')}")
             yield part

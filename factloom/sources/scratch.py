@@ -7,9 +7,14 @@ size to choose joins by.
 import tempfile
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from factloom.sources.files import Folder
+
+_LOCATIONS: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
+
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,17 +27,31 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_path(spark: SparkSession) -> str:
+    return f"{_scratch_root(spark)}/factloom-{spark.sparkContext.applicationId}"
+
+
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, grouped with the others of this Spark application."""
-    return f"{_scratch_root(spark)}/factloom-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+    return f"{_application_path(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and return them as read from the shared folder."""
     spark = rows.sparkSession
-    path = new_scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, _application_path(spark))
+    name = folder.new_name(f"{label}-")
+    rows.write.parquet(folder.path_of(name))
+    stored = spark.read.schema(rows.schema).parquet(folder.path_of(name))
+    _LOCATIONS[stored] = folder, name
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again."""
+    for rows in stored:
+        folder, name = _LOCATIONS.pop(rows)
+        folder.discard(name)
 
 
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

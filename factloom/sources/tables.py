@@ -111,6 +111,10 @@ class Table:
         staged = self._stage(rows)
         self._publish(_Version(self._current().number), staged, progress)
 
+    def truncate(self) -> None:
+        """Make the table empty."""
+        self._publish(_Version(self._current().number), {}, None)
+
     def replace_partitions(
         self,
         rows: DataFrame,
@@ -214,7 +218,7 @@ class Table:
         beside = stored.folders_of(folders if self._partition_is_in_key else stored.folders)
         domains = {f"bad_{name}": F.col(name).isin(*values) for name, values in self.spec.domains.items()}
         violations = key_violations(self._scan([load, *beside]), self.spec.key, {**domains, **(rules or {})})
-        if example := violations.first():
+        if example := violations.orderBy("violation").first():
             self._folder.discard(load)
             raise LoadRefused(f"table {self.spec.name}: {example.asDict()}")
         return folders
@@ -229,3 +233,13 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.path}/{spec.name}", spec)
+
+
+def read_table(
+    spark: SparkSession, tables_dir: str, spec: TableSpec, partitions: Iterable[PartitionValue] | None = None
+) -> DataFrame:
+    """Read a table that must have been loaded, so that a wrong folder is not taken for an empty table."""
+    table = Warehouse(spark, tables_dir).table(spec)
+    if not table.exists:
+        raise FileNotFoundError(f"table {spec.name} has not been loaded in {tables_dir}")
+    return table.read(partitions)

@@ -57,21 +57,19 @@ class StreamingModel(ABC):
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def replay(self, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Stream the whole stored source through the model in several batches, and return the result."""
+        """Stream the whole stored source through the model in several batches, and return the result.
+
+        The stream stops after each part and resumes for the next, so it never sees a part half delivered.
+        """
         feed = Replay(self.warehouse.spark, data_dir, self.source, f"{self._stream_path}/replay", batches)
-        query = self.start(feed.stream)
-        try:
-            query.processAllAvailable()
-            for _ in feed.deliveries():
-                query.processAllAvailable()
-        finally:
-            query.stop()
+        for _ in feed.deliveries():
+            self.start(feed.stream, availableNow=True).awaitTermination()
         return self.finish()
 
 
 def bucket_of(column: str, buckets: int) -> Column:
-    """The partition of a bucketed table that an id belongs to."""
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+    """The partition of a bucketed table that an id belongs to, whether it is held as a number or as text."""
+    return F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(buckets)).cast("int")
 
 
 def has_batch(table: Table, batch_id: int) -> bool:

@@ -7,7 +7,7 @@ from factloom.operators.skew import lookup
 from factloom.plans.graph.model import PAIR_KEY, PAIR_PROPERTIES, appearances, meetings
 from factloom.sources import TableSpec, Warehouse
 from factloom.sources.inputs import SOURCE_SCHEMAS
-from factloom.sources.scratch import materialize, materialize_measured
+from factloom.sources.scratch import materialize, materialize_measured, release
 from factloom.streaming.base import BUCKETS, REPLAY_BATCHES, StreamingModel, bucket_of, has_batch, with_added
 
 # What a meeting adds to its edge. The games with points tell a sum of 0 from one that has become null.
@@ -74,6 +74,7 @@ class PlayerPairEdges(StreamingModel):
         if not has_batch(self.table, batch_id):
             self._update_edges(old, new, rows.select("game_id").distinct(), batch_id)
         self.rosters.replace_partitions(new, touched, progress={"batch_id": batch_id})
+        release(new)
 
     def _update_edges(self, old: DataFrame, new: DataFrame, games: DataFrame, batch_id: int) -> None:
         versions = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
@@ -88,6 +89,7 @@ class PlayerPairEdges(StreamingModel):
         changes = _edge_changes(rosters).withColumn("bucket", bucket_of("subject_id", self._buckets))
         totals = with_added(self.table, touched, changes).where("num_games > 0")
         self.table.replace_partitions(totals, touched, progress={"batch_id": batch_id, "buckets": self._buckets})
+        release(rosters)
 
     def finish(self) -> DataFrame:
         points = {

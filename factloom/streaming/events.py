@@ -1,6 +1,8 @@
 """Tables kept current from the web event stream. No row is too late to be counted."""
 
+from abc import abstractmethod
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from factloom.plans.web.model import (
     HOSTS_REDUCED_ACTIVITY,
     browser_activity,
     host_days,
+    signed_in,
     user_days,
     visits,
     with_text_user_id,
@@ -36,15 +39,6 @@ def append_unseen(table: Table, events: DataFrame) -> list[date | None]:
     return days
 
 
-def merge_user_dates(table: Table, activity: DataFrame, buckets: int, newest_first: bool) -> None:
-    """Merge ``dates_active`` into a table that is bucketed by user, rewriting only the buckets touched."""
-    buckets = table.progress.get("buckets", buckets)
-    changes = activity.withColumn("bucket", bucket_of("user_id", buckets))
-    touched = table.partitions_of(changes)
-    merged = merge_activity(table.read(touched), changes, table.spec.key, newest_first)
-    table.replace_partitions(merged, touched, progress={"buckets": buckets})
-
-
 class EventDedup(StreamingModel):
     """Passes each event on to table unique_events once, however late its copies come."""
 
@@ -132,34 +126,54 @@ class HostDayClose(StreamingModel):
         return self.closed_days().join(late, ["host", "event_date"], "full").fillna(0)
 
 
-class UserActivity(StreamingModel):
-    """Keeps each user's active dates in table user_active_dates; a late day is merged into its place."""
+class UserDateLists(StreamingModel):
+    """Upserts ``dates_active`` into a table that is bucketed by user, merging them with the stored ones.
+
+    A union of dates is the same however often and in whatever order it is taken. Only the buckets of a
+    batch's users are read and rewritten.
+    """
 
     source = "web_events"
-    spec = TableSpec(
-        name="user_active_dates",
-        schema="user_id string, dates_active array<date>, bucket int",
-        key=("bucket", "user_id"),
-        partition_by="bucket",
-        audited=False,
-    )
+    newest_first: ClassVar[bool]
 
     def __init__(self, warehouse: Warehouse, buckets: int = BUCKETS) -> None:
         super().__init__(warehouse)
-        self._buckets = buckets
+        self._buckets = self.table.progress.get("buckets", buckets)
+
+    @abstractmethod
+    def dates_in(self, batch: DataFrame) -> DataFrame:
+        """The batch's own date lists."""
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        activity = with_text_user_id(active_dates(batch, ["user_id"], "event_time"))
-        merge_user_dates(self.table, activity, self._buckets, newest_first=True)
+        bucket = bucket_of("user_id", self._buckets)
+        touched = self.table.partitions_of(signed_in(batch).withColumn("bucket", bucket))
+        changes = self.dates_in(batch).withColumn("bucket", bucket)
+        merged = merge_activity(self.table.read(touched), changes, self.spec.key, self.newest_first)
+        self.table.replace_partitions(merged, touched, progress={"buckets": self._buckets})
 
     def finish(self) -> DataFrame:
         return self.table.read().drop("bucket")
 
 
-class UserDevices(StreamingModel):
+class UserActivity(UserDateLists):
+    """Keeps each user's active dates in table user_active_dates; a late day is merged into its place."""
+
+    spec = TableSpec(
+        name="user_active_dates",
+        schema="user_id string, dates_active array<date>, bucket int",
+        key=("bucket", "user_id"),
+        partition_by="bucket",
+        audited=False,
+    )
+    newest_first = True
+
+    def dates_in(self, batch: DataFrame) -> DataFrame:
+        return with_text_user_id(active_dates(batch, ["user_id"], "event_time"))
+
+
+class UserDevices(UserDateLists):
     """Keeps each user's active dates per browser in table user_browser_dates."""
 
-    source = "web_events"
     spec = TableSpec(
         name="user_browser_dates",
         schema="user_id decimal(20,0), browser_type string, dates_active array<date>, bucket int",
@@ -167,17 +181,14 @@ class UserDevices(StreamingModel):
         partition_by="bucket",
         audited=False,
     )
+    newest_first = False
 
     def __init__(self, warehouse: Warehouse, devices: DataFrame, buckets: int = BUCKETS) -> None:
-        super().__init__(warehouse)
+        super().__init__(warehouse, buckets)
         self._devices = devices
-        self._buckets = buckets
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        merge_user_dates(self.table, browser_activity(batch, self._devices), self._buckets, newest_first=False)
-
-    def finish(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+    def dates_in(self, batch: DataFrame) -> DataFrame:
+        return browser_activity(batch, self._devices)
 
 
 class HostReducedActivity(StreamingModel):

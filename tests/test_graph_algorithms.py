@@ -22,7 +22,13 @@ def chain(ids, first_group):
 
 
 # A chain that ends in a crowded group, a separate pair, one alone in a group and one without a group.
-MIXED = [*chain([5, 3, 9, 1, 7], 100), *((n, 200) for n in (7, 20, 21, 22)), *chain([30, 31], 300), (40, 400), (50, None)]
+MIXED = [
+    *chain([5, 3, 9, 1, 7], 100),
+    *((member, 200) for member in (7, 20, 21, 22)),
+    *chain([30, 31], 300),
+    (40, 400),
+    (50, None),
+]
 
 
 def test_components_of_a_long_shuffled_chain(frame):
@@ -30,7 +36,8 @@ def test_components_of_a_long_shuffled_chain(frame):
     memberships = [*chain(ids, 1_000), *MIXED]
     labels = connected_components(frame(MEMBERSHIPS, memberships), rows_per_task=40)
     found = labels.groupBy("component").agg(F.collect_list("id")).collect()
-    assert sorted(sorted(ids) for _, ids in found) == sorted(map(sorted, brute_force.components(brute_force.links_of(memberships))))
+    expected = brute_force.components(brute_force.links_of(memberships))
+    assert sorted(sorted(ids) for _, ids in found) == sorted(map(sorted, expected))
 
 
 def test_hops_in_large_and_small_components(frame):

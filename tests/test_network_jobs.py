@@ -82,7 +82,8 @@ def test_similar_players_are_exact_and_nearly_all_found(spark, data_dir):
 
 def test_every_player_who_met_another_gets_a_unit_vector(spark, data_dir):
     linked = {player for player, others in brute_force.links_of(rosters(data_dir)).items() if others}
-    lengths = {player: np.linalg.norm(vector) for player, vector in network.player_graph_embeddings(spark, data_dir).collect()}
+    embeddings = network.player_graph_embeddings(spark, data_dir).collect()
+    lengths = {player: np.linalg.norm(vector) for player, vector in embeddings}
     assert lengths == pytest.approx(dict.fromkeys(linked, 1.0), abs=1e-6)
 
 
@@ -90,5 +91,5 @@ def test_the_nearest_vector_is_a_teammates(spark, medium_dir):
     players, vectors = zip(*network.player_graph_embeddings(spark, medium_dir).collect(), strict=True)
     similarity = np.array(vectors) @ np.array(vectors).T - 2 * np.eye(len(players))
     links = teammate_links(medium_dir)
-    hits = [players[nearest] in links[player] for player, nearest in zip(players, similarity.argmax(axis=1), strict=True)]
+    hits = [players[nearest] in links[players[own]] for own, nearest in enumerate(similarity.argmax(axis=1))]
     assert np.mean(hits) > 0.95

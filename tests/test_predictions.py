@@ -36,9 +36,8 @@ def area_under_curve(scores, outcomes):
 
 
 def test_churn_covers_the_monthly_active_users(spark, data_dir):
-    expected = {
-        user: days.isdisjoint(range(39, 46)) for user, days in days_by_user(data_dir).items() if days & set(range(8, 39))
-    }
+    monthly_active = {user: days for user, days in days_by_user(data_dir).items() if days & set(range(8, 39))}
+    expected = {user: days.isdisjoint(range(39, 46)) for user, days in monthly_active.items()}
     rows = user_churn_model(spark, data_dir).collect()
     assert {row.user_id: row.churned for row in rows} == expected
     assert all(0 <= row.churn_probability <= 1 for row in rows)
@@ -62,7 +61,7 @@ def assert_sound_segments(spark, data_dir):
     patterns = np.array([january[row.user_id] for row in rows], dtype=float).reshape(len(rows), 31)
     used, segments = np.unique([row.segment for row in rows], return_inverse=True)
     assert set(used) <= set(range(5))
-    assert len(used) == min(5, len(np.unique(patterns, axis=0))) or len(np.unique(patterns, axis=0)) < 5
+    assert len(used) == min(5, len(np.unique(patterns, axis=0)))
     assert [row.active_days for row in rows] == patterns.sum(axis=1).tolist()
     if rows:
         means = np.array([patterns[segments == index].mean(axis=0) for index in range(len(used))])

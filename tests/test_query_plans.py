@@ -80,7 +80,8 @@ def test_repeated_keys_are_cut_down_before_the_shuffle(large_scale, medium_dir,
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(large_scale, plan_of):
-    rows = large_scale.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    numbers = large_scale.range(90_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     joined = with_group_totals(rows, ["key"], size=F.count("*")).agg(F.max("size"), F.count("*"), F.max("value"))
     assert joined.collect()[0][:2] == (30_000, 90_000)
     assert "skew=true" in plan_of(joined)

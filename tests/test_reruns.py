@@ -34,8 +34,8 @@ def test_a_rerun_leaves_the_same_table(spark, awkward_dir, tmp_path, name):
 
 
 def test_vertex_loads_share_a_table(spark, awkward_dir, tmp_path, table):
-    for load in (loads.game_vertices_load, loads.player_vertices_load, loads.team_vertices_load, loads.game_vertices_load):
-        load(spark, awkward_dir, tmp_path)
+    for vertex_type in ("game", "player", "team", "game"):
+        JOBS[f"{vertex_type}_vertices_load"](spark, awkward_dir, tmp_path)
     assert_matches_sql(table(VERTICES).read(), awkward_dir, "all_vertices")
 
 
@@ -70,7 +70,8 @@ def test_catching_up_ignores_half_written_days(spark, awkward_dir, tmp_path, tab
         snapshots.user_activity_resume(spark, awkward_dir, tmp_path)
     assert cumulated.partitions()[-1] == str(jan(9))
 
-    assert_matches_sql(snapshots.user_activity_resume(spark, awkward_dir, tmp_path), awkward_dir, "user_activity_resume")
+    resumed = snapshots.user_activity_resume(spark, awkward_dir, tmp_path)
+    assert_matches_sql(resumed, awkward_dir, "user_activity_resume")
     assert files_of(cumulated.read(first_days)) == finished
     assert cumulated.partitions() == [str(day) for day in Period(jan(0), jan(45)).days()]
 
@@ -84,8 +85,7 @@ def test_arrays_stay_aligned_when_days_are_skipped_or_come_out_of_order(spark, s
 
 
 def test_a_load_of_hits_keeps_the_other_metrics_of_its_month(spark, sources, frame, tmp_path, table):
-    searches = frame("user_id int, month_start date, metric_name string, metric_array array<int>", [(1, jan(1), "searches", [4])])
-    table(model.ARRAY_METRICS).replace(searches)
+    table(model.ARRAY_METRICS).replace(frame(model.ARRAY_METRICS.schema, [(1, jan(1), "searches", [4.0])]))
     result = arrays.user_hit_arrays_load(spark, sources(web_events=[event(1, 2)]), tmp_path, end=jan(2))
     assert_rows(result.select("metric_name", "metric_array"), [("searches", [4.0]), ("site_hits", [0.0, 1.0])])
 
@@ -135,12 +135,13 @@ def test_an_export_is_imported_once_and_another_beside_it(spark, awkward_dir, tm
 
 
 def test_an_export_without_a_column_is_refused(spark, awkward_dir, tmp_path):
-    spark.read.parquet(f"{awkward_dir}/event_imports.parquet").drop("host").write.parquet(f"{tmp_path}/event_imports.parquet")
+    export = spark.read.parquet(f"{awkward_dir}/event_imports.parquet")
+    export.drop("host").write.parquet(f"{tmp_path}/event_imports.parquet")
     with pytest.raises(SchemaMismatch, match="host"):
         imports.event_imports_conform(spark, str(tmp_path))
 
 
-def test_a_full_run_resumes_without_redoing_finished_tables(spark, awkward_dir, tmp_path, table, stop_before_publishing):
+def test_a_full_run_resumes_with_the_unfinished_tables(spark, awkward_dir, tmp_path, table, stop_before_publishing):
     stop_before_publishing("array_metrics")
     with pytest.raises(InterruptedError):
         activity_models_run(spark, awkward_dir, tmp_path)

@@ -32,16 +32,17 @@ def test_copies_are_told_from_rows_that_disagree(frame):
 def test_upsert_replaces_only_the_listed_columns_of_known_keys(frame):
     schema = "id int, a string, b string"
     target = frame(schema, [(1, "a", "b"), (2, None, None), (3, "a", None)])
-    updates = frame(schema, [(1, None, "new"), (3, "new", "new"), (4, "new", "new")])
+    updates = frame(schema, [(1, None, "n"), (3, "n", "n"), (4, "n", "n")])
     assert_rows(
         upsert(target, updates, ["id"], ["a"]),
-        [(1, None, "b", "updated"), (2, None, None, "kept"), (3, "new", None, "updated"), (4, "new", "new", "inserted")],
+        [(1, None, "b", "updated"), (2, None, None, "kept"), (3, "n", None, "updated"), (4, "n", "n", "inserted")],
     )
 
 
 def test_ties_share_a_rank_and_leave_a_gap(frame):
     scores = frame("season int, score double", [(1, 0.5), (1, 0.9), (1, 0.9), (2, 0.1)])
-    assert_rows(rank_descending(scores, ["season"], "score", "rank"), [(1, 0.5, 3), (1, 0.9, 1), (1, 0.9, 1), (2, 0.1, 1)])
+    ranked = rank_descending(scores, ["season"], "score", "rank")
+    assert_rows(ranked, [(1, 0.5, 3), (1, 0.9, 1), (1, 0.9, 1), (2, 0.1, 1)])
 
 
 @given(st.lists(st.tuples(st.integers(1, 2), st.integers(0, 20), st.sampled_from([None, 0, 0, 0, 1])), min_size=25))

@@ -61,7 +61,9 @@ def test_a_batch_that_is_replayed_after_a_stop_changes_nothing(spark, awkward_di
         ("stream_player_pair_edges", "appearances"),
     ],
 )
-def test_a_stop_between_two_tables_is_made_good(spark, awkward_dir, tmp_path, stop_before_publishing, name, second_table):
+def test_a_stop_between_two_tables_is_made_good(
+    spark, awkward_dir, tmp_path, stop_before_publishing, name, second_table
+):
     stop_before_publishing(second_table)
     with pytest.raises(StreamingQueryException):
         JOBS[name](spark, awkward_dir, tmp_path, batches=1)

@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from factloom.sources import LoadRefused, SchemaMismatch, TableSpec, Warehouse, check_source
 from factloom.sources.files import Folder
-from factloom.sources.scratch import materialize_measured, new_scratch_path
+from factloom.sources.scratch import materialize_measured, new_scratch_path, release
 from tests.comparison import assert_rows
 
 SCHEMA = "id int, kind string, value string"
@@ -80,7 +81,8 @@ def test_loads_must_keep_to_their_partitions_and_rules(table, frame):
 
 
 def test_a_load_that_fails_midway_changes_nothing(table, spark):
-    rows = spark.range(4, numPartitions=4).selectExpr("id", "'a' AS kind", "if(id = 3, raise_error('lost'), '') AS value")
+    tasks = spark.range(4, numPartitions=4)
+    rows = tasks.selectExpr("id", "'a' AS kind", "if(id = 3, raise_error('lost'), '') AS value")
     with pytest.raises(Exception, match="lost"):
         table.replace(rows)
     assert table.read().count() == 3
@@ -114,7 +116,10 @@ def test_check_source_names_what_is_wrong(spark, tmp_path, frame):
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     stored, measured = materialize_measured(spark.range(5), "numbers", total=F.sum("id"))
     assert measured == {"total": 10}
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+    (folder,) = {Path(urlparse(path).path).parent for path in stored.inputFiles()}
+    assert folder.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    release(stored)
+    assert not folder.exists()
 
 
 def _session_without_checkpoint_folder(master):
