@@ -15,7 +15,7 @@ from factloom.functions.bits import (
     single_bit,
 )
 from factloom.operators.activity import dated_events
-from factloom.periods import ONE_DAY, Period
+from factloom.periods import Period
 
 WEEK_DAYS = 7
 MONTH_DAYS = 31
@@ -48,11 +48,10 @@ def daily_bitmaps(
     _check_fits(days, BITMAP_WIDTH)
     per_word = 65 - days
     last = period.num_days - 1
-    reach = Period(period.start - (days - 1) * ONE_DAY, period.end)
     first_word = f"int(greatest(_day, 0) div {per_word})"
     last_word = f"int(least(_day + {days - 1}, {last}) div {per_word})"
     words = (
-        dated_events(events.where(reach.covers(time)), keys, time)
+        dated_events(events.where(period.with_trailing(days).covers(time)), keys, time)
         .select(*keys, F.datediff("event_date", F.lit(period.start)).alias("_day"))
         .withColumn("_word", F.expr(f"explode(sequence({first_word}, {last_word}))"))
         .withColumn("_origin", F.col("_word") * per_word)

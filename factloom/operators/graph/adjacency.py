@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from factloom.operators.skew import every_salt, hot_keys, salt_of, shuffle_partitions, with_salt_count
 from factloom.sources.scratch import materialize
@@ -60,21 +59,20 @@ class MembershipGraph:
         groups = self.by_id.attach(vertices.select("id")).select("group").distinct()
         return self.by_group.attach(groups).select("id").distinct()
 
-    def group_sums(self, values: DataFrame) -> DataFrame:
-        """For each ``id``, the other columns summed over all members of all its groups, itself included."""
-        sums = [F.expr(f"sum(`{name}`) AS `{name}`") for name in values.columns if name != "id"]
-        totals = self.by_id.attach(values).groupBy("group").agg(*sums)
-        return self.by_group.attach(totals).groupBy("id").agg(*sums)
+    def group_sums(self, values: DataFrame, weight: str = "1") -> DataFrame:
+        """For each ``id``, the other columns summed over all members of all its groups, itself included.
+
+        ``weight`` may name a column of the memberships that each group's sum is multiplied by.
+        """
+        names = [name for name in values.columns if name != "id"]
+        totals = self.by_id.attach(values).groupBy("group").sum(*names).toDF("group", *names)
+        weighted = self.by_group.attach(totals).selectExpr("id", *(f"{weight} * {name} AS {name}" for name in names))
+        return weighted.groupBy("id").sum(*names).toDF("id", *names)
 
 
 @contextmanager
-def membership_graph(
-    memberships: DataFrame, min_rows_per_task: int = MIN_ROWS_PER_TASK
-) -> Iterator[MembershipGraph]:
+def membership_graph(memberships: DataFrame) -> Iterator[MembershipGraph]:
     """Lay out stored memberships for a loop. Rows with a null group link nothing."""
-    linked = memberships.select("id", "group").where("group IS NOT NULL")
-    with (
-        keyed_rows(linked, "id", min_rows_per_task) as by_id,
-        keyed_rows(linked, "group", min_rows_per_task) as by_group,
-    ):
+    linked = memberships.where("group IS NOT NULL")
+    with keyed_rows(linked, "id") as by_id, keyed_rows(linked, "group") as by_group:
         yield MembershipGraph(by_id, by_group)

@@ -1,60 +1,62 @@
-"""Communities and clustering, from undirected ``links`` given once each as ``id``, ``neighbour``, ``weight``."""
+"""Who and what weighs most around each vertex: closest neighbours, and label propagation."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factloom.operators.graph.adjacency import keyed_rows
+from factloom.operators.graph.links import LinkGraph
 from factloom.operators.pairs import both_directions
+from factloom.operators.ranking import top_per_group
 from factloom.operators.skew import lookup
-from factloom.sources.scratch import materialize
+from factloom.sources.scratch import materialize, release
 
 _STEPS_PER_WRITE = 5
 
 
-def propagate_labels(vertices: DataFrame, links: DataFrame, steps: int) -> DataFrame:
+def closest_neighbours(graph: LinkGraph, k: int) -> DataFrame:
+    """Each ``id`` with its ``k`` heaviest links: ``neighbour``, ``weight`` and ``place``. Ties go to the least."""
+    votes = both_directions(graph.links, ("id", "neighbour")).withColumnRenamed("neighbour", "label")
+    if graph.crowds is not None:
+        votes = _add_crowd_votes(votes, graph.crowds.withColumn("label", F.col("id")), k)
+    return top_per_group(votes, ["id"], [F.desc("weight"), "label"], k, "place").withColumnRenamed("label", "neighbour")
+
+
+def propagate_labels(graph: LinkGraph, steps: int) -> DataFrame:
     """Each ``id`` with its ``label`` after exactly ``steps`` steps of label propagation.
 
     Vertices start with their own id. In each step all of them take the label with the greatest weight
     among their neighbours, the least label on a tie. A vertex without links keeps its own.
     """
-    edges = materialize(both_directions(links, ("id", "neighbour")), "label-edges")
-    labels = edges.selectExpr("id", "id AS label").distinct()
-    with keyed_rows(edges, "id") as senders:
+    links = materialize(graph.links, "links")
+    labels = graph.vertices.withColumn("label", F.col("id"))
+    with keyed_rows(both_directions(links, ("id", "neighbour")), "id") as senders:
         for step in range(1, steps + 1):
-            labels = (
-                senders.attach(labels)
-                .groupBy("neighbour", "label")
-                .agg(F.expr("-sum(weight) AS against"))
-                .groupBy(F.expr("neighbour AS id"))
-                .agg(F.expr("min(struct(against, label)).label AS label"))
-            )
-            if step % _STEPS_PER_WRITE == 0 or step == steps:
+            received = senders.attach(labels).groupBy(F.expr("neighbour AS id"), "label")
+            votes = received.agg(F.sum("weight").alias("weight"))
+            if graph.crowds is not None:
+                votes = _add_crowd_votes(votes, graph.crowds.join(labels, "id"), k=1)
+            labels = votes.groupBy("id").agg(F.expr("min(struct(-weight, label)).label AS label"))
+            # With crowds a step reads the labels several times, so steps cannot be chained in one plan.
+            if graph.crowds is not None or step % _STEPS_PER_WRITE == 0 or step == steps:
                 labels = materialize(labels, "labels")
-    return vertices.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    release(links)
+    return graph.vertices.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
 
 
-def triangle_counts(vertices: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``id`` with its ``degree``, ``num_triangles`` and ``clustering`` coefficient.
+def _add_crowd_votes(votes: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Add the crowds' share to the ``weight`` that each ``id`` gets for each ``label``, as far as the top ``k``.
 
-    Every link is pointed at its end of higher degree. That finds each triangle once, and it bounds a
-    vertex's list of outgoing links by the square root of twice the number of links: a hub has few or none.
+    A label that only the crowd votes for can be among a member's top ``k`` only if it is among the
+    crowd's top ``k + 1``, the extra one making up for the member's own vote. So each member needs just
+    those and the labels that it has other votes for.
     """
-    links = materialize(links.select("id", "neighbour"), "triangle-links")
-    ends = links.selectExpr("explode(array(id, neighbour)) AS id")
-    degrees = ends.groupBy("id").agg(F.count("*").alias("degree"))
-    ranked = lookup(lookup(links, degrees, ["id"]), degrees.toDF("neighbour", "other_degree"), ["neighbour"])
-    upward = "degree < other_degree OR (degree = other_degree AND id < neighbour)"
-    arrows = ranked.selectExpr(f"if({upward}, id, neighbour) AS low", f"if({upward}, neighbour, id) AS middle")
-    outgoing = materialize(arrows.groupBy("low").agg(F.collect_list("middle").alias("above")), "triangle-lists")
-
-    closed = lookup(
-        outgoing.withColumn("middle", F.explode("above")), outgoing.toDF("middle", "above_middle"), ["middle"]
-    ).selectExpr("low", "middle", "array_intersect(above, above_middle) AS highs")
-    corners = closed.selectExpr("size(highs) AS found", "posexplode(concat(array(low, middle), highs)) AS (corner, id)")
-    triangles = corners.groupBy("id").agg(F.expr("sum(if(corner < 2, found, 1)) AS num_triangles"))
+    tally = members.groupBy("crowd", "label").agg(F.count("*").alias("holders"))
+    leading = top_per_group(tally, ["crowd"], [F.desc("holders"), "label"], k + 1, "place")
+    offered = lookup(members.drop("label"), leading, ["crowd"]).selectExpr("id", "label", "0L AS weight")
+    candidates = votes.unionByName(offered).groupBy("id", "label").agg(F.sum("weight").alias("weight"))
+    placed = lookup(candidates, members.withColumnRenamed("label", "own_label"), ["id"], "left")
     return (
-        vertices.join(degrees, "id", "left")
-        .join(triangles, "id", "left")
-        .fillna(0, ["degree", "num_triangles"])
-        .withColumn("clustering", F.expr("if(degree < 2, 0D, 2D * num_triangles / (degree * (degree - 1D)))"))
+        lookup(placed, tally, ["crowd", "label"], "left")
+        .selectExpr("id", "label", "weight + coalesce(holders - int(label = own_label), 0) AS weight")
+        .where("weight > 0")
     )

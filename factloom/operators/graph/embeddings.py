@@ -1,43 +1,35 @@
 """Vertex embeddings by iterated random projection (FastRP; Chen, Sultan, Tian, Chen and Skiena, 2019)."""
 
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factloom.operators.graph.adjacency import keyed_rows
-from factloom.operators.pairs import both_directions
+from factloom.operators.graph.adjacency import membership_graph
 from factloom.sources.scratch import materialize
 
 
-def embed_vertices(links: DataFrame, dimensions: int, hop_weights: Sequence[float], seed: int = 0) -> DataFrame:
-    """A unit-length ``embedding`` per linked ``id``; vertices with similar surroundings get close ones.
+def embed_vertices(memberships: DataFrame, dimensions: int, hops: int = 2, seed: int = 0) -> DataFrame:
+    """A unit-length ``embedding`` per ``id``; vertices with similar neighbourhoods get close ones.
 
-    ``links`` are undirected rows of ``id``, ``neighbour`` and ``weight``. Each vertex starts with random
-    signs taken from a hash of its id. Each hop replaces its vector by the weighted sum over its
-    neighbourhood, and the hops are blended by ``hop_weights``. No table of vectors is held in one place.
+    Memberships carry the ``weight`` that their group adds to the links between its members. Each vertex
+    starts with random signs taken from a hash of its id. Each hop replaces its vector by the weighted sum
+    over its neighbourhood, and the embedding is the mean direction of the hops.
 
-    A vertex counts in its own neighbourhood as much as its closest neighbour does. Otherwise two
-    inseparable vertices would differ by exactly each other.
+    A vertex is part of its own neighbourhood; otherwise two inseparable vertices would differ by exactly
+    each other. The sums are taken per group, so no link is ever formed.
     """
     axes = [f"axis_{number}" for number in range(dimensions)]
-    weighted_sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
 
     def unit_length(vectors: DataFrame) -> DataFrame:
         length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
         scaled = (f"if(length = 0, 0D, {axis} / length) AS {axis}" for axis in axes)
         return vectors.withColumn("length", length).selectExpr("id", *scaled)
 
-    edges = materialize(both_directions(links, ("id", "neighbour")), "embedding-edges")
-    loops = edges.groupBy("id").agg(F.expr("id AS neighbour"), F.max("weight").alias("weight"))
     signs = (f"signum(xxhash64({seed}, {number}, id)) AS {axis}" for number, axis in enumerate(axes))
-    vectors = loops.selectExpr("id", *signs)
-    blend = None
-    with keyed_rows(edges.unionByName(loops), "id") as senders:
-        for weight in hop_weights:
-            received = senders.attach(vectors).groupBy(F.expr("neighbour AS id")).agg(*weighted_sums)
-            vectors = materialize(unit_length(received), "embedding-hop")
-            hop = vectors.withColumn("weight", F.lit(float(weight)))
-            blend = hop if blend is None else blend.union(hop)
-    blended = unit_length(blend.groupBy("id").agg(*weighted_sums))
-    return blended.select("id", F.array(*axes).cast("array<float>").alias("embedding"))
+    vectors = [memberships.select("id").distinct().selectExpr("id", *signs)]
+    with membership_graph(memberships) as graph:
+        for _ in range(hops):
+            vectors.append(materialize(unit_length(graph.group_sums(vectors[-1], "weight")), "embedding-hop"))
+    totals = reduce(DataFrame.union, vectors[1:]).groupBy("id").sum(*axes).toDF("id", *axes)
+    return unit_length(totals).select("id", F.array(*axes).cast("array<float>").alias("embedding"))

@@ -1,7 +1,7 @@
 """Co-occurrence: members that share a group.
 
-Use this only where the pairs themselves are the result. Components, distances and rankings are computed
-from the memberships without forming a pair; see ``factloom.operators.graph``.
+Use this only where the pairs themselves are the result. The algorithms in ``factloom.operators.graph``
+work on memberships, and either form no pairs or keep very large groups out of them.
 """
 
 from collections.abc import Sequence

@@ -38,6 +38,10 @@ class Period:
         """Every day, in order."""
         return [self.start + offset * ONE_DAY for offset in range(self.num_days)]
 
+    def with_trailing(self, num_days: int) -> "Period":
+        """All days in the windows of ``num_days`` days that end within this period."""
+        return Period(self.start - (num_days - 1) * ONE_DAY, self.end)
+
     def split(self, num_days: int) -> Iterator["Period"]:
         """Consecutive periods of at most ``num_days`` days that cover this one."""
         for first in self.days()[::num_days]:

@@ -6,19 +6,22 @@ Two players are teammates in a game if their team abbreviations there are known
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.operators.graph.communities import propagate_labels, triangle_counts
+from factloom.operators.graph.communities import closest_neighbours, propagate_labels
 from factloom.operators.graph.components import connected_components
 from factloom.operators.graph.distances import with_hops
 from factloom.operators.graph.embeddings import embed_vertices
 from factloom.operators.graph.linear import pagerank
-from factloom.operators.pairs import both_directions, cooccurrences
+from factloom.operators.graph.links import link_graph
+from factloom.operators.graph.triangles import triangle_counts
 from factloom.operators.ranking import top_per_group
 from factloom.operators.similarity import similar_sets
 from factloom.operators.skew import lookup, with_group_totals
-from factloom.plans.graph.model import appearances, meetings, stored_appearances
+from factloom.plans.graph.model import appearances
 from factloom.sources import read_source
 from factloom.sources.scratch import materialize
 
+_SIDE = "concat(game_id, ':', team_abbreviation)"
+
 # What a game as opponents counts for in an embedding, a game as teammates counting 1.
 _OPPONENT_WEIGHT = 0.25
 
@@ -26,8 +29,7 @@ _OPPONENT_WEIGHT = 0.25
 def _lineups(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Stored memberships of players (``id``) in one side of one game (``group``, null if it is unknown)."""
     listed = appearances(read_source(spark, data_dir, "game_details"), ["team_abbreviation", *columns])
-    side = "concat(game_id, ':', team_abbreviation)"
-    return materialize(listed.selectExpr("player_id AS id", f"{side} AS group", *columns), "lineups")
+    return materialize(listed.selectExpr("player_id AS id", f"{_SIDE} AS group", *columns), "lineups")
 
 
 def _rosters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,27 +38,16 @@ def _rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(listed.selectExpr("player_id AS id", "game_id AS group"), "rosters")
 
 
-def _teammate_links(lineups: DataFrame) -> DataFrame:
-    """One link per pair of teammates, weighing their games together."""
-    return (
-        cooccurrences(lineups.where("group IS NOT NULL"), ["group"], "id")
-        .groupBy(F.expr("subject.id AS id"), F.expr("object.id AS neighbour"))
-        .agg(F.count("*").alias("weight"))
-    )
-
-
 def top_teammates(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     """Each player's most frequent teammates; of equally frequent ones the lower id comes first."""
-    links = both_directions(_teammate_links(_lineups(spark, data_dir)), ("id", "neighbour"))
-    return top_per_group(links, ["id"], [F.desc("weight"), "neighbour"], places, "teammate_rank").selectExpr(
-        "id AS player_id", "teammate_rank", "neighbour AS teammate_id", "weight AS num_games"
+    return closest_neighbours(link_graph(_lineups(spark, data_dir)), places).selectExpr(
+        "id AS player_id", "place AS teammate_rank", "neighbour AS teammate_id", "weight AS num_games"
     )
 
 
 def teammate_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each player, how many pairs of their teammates were teammates too, and what share that is."""
-    lineups = _lineups(spark, data_dir)
-    counts = triangle_counts(lineups.select("id").distinct(), _teammate_links(lineups))
+    counts = triangle_counts(link_graph(_lineups(spark, data_dir)))
     return counts.withColumnsRenamed({"id": "player_id", "degree": "num_teammates"})
 
 
@@ -81,8 +72,7 @@ def teammate_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_communities(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
     """Groups of players who mostly played together, found by spreading labels among teammates."""
-    lineups = _lineups(spark, data_dir)
-    labels = propagate_labels(lineups.select("id").distinct(), _teammate_links(lineups), steps)
+    labels = propagate_labels(link_graph(_lineups(spark, data_dir)), steps)
     return with_group_totals(labels, ["label"], community_size=F.count("*")).withColumnsRenamed(
         {"id": "player_id", "label": "community_id"}
     )
@@ -100,13 +90,13 @@ def approx_similar_players(spark: SparkSession, data_dir: str, min_jaccard: floa
 
 
 def player_graph_embeddings(spark: SparkSession, data_dir: str, dimensions: int = 32) -> DataFrame:
-    """A unit vector per player who met another; the dot product of two tells how alike their circles are.
+    """A unit vector per player; the dot product of two tells how alike their circles are.
 
     The vectors blend a player's teammates and opponents with the teammates and opponents of those.
     """
-    links = (
-        meetings(stored_appearances(read_source(spark, data_dir, "game_details")))
-        .groupBy(F.expr("subject_id AS id"), F.expr("object_id AS neighbour"))
-        .agg(F.expr(f"sum(if(edge_type = 'shares_team', 1D, {_OPPONENT_WEIGHT}D)) AS weight"))
-    )
-    return embed_vertices(links, dimensions, hop_weights=(1.0, 1.0)).withColumnRenamed("id", "player_id")
+    listed = appearances(read_source(spark, data_dir, "game_details"), ["team_abbreviation"])
+    # Teammates share both the game and the side, and their two weights add up to 1.
+    game = f"struct(string(game_id) AS group, {_OPPONENT_WEIGHT}D AS weight)"
+    side = f"struct({_SIDE} AS group, {1 - _OPPONENT_WEIGHT}D AS weight)"
+    memberships = materialize(listed.selectExpr("player_id AS id", f"inline(array({game}, {side}))"), "circles")
+    return embed_vertices(memberships, dimensions).withColumnRenamed("id", "player_id")

@@ -45,10 +45,18 @@ class HitArrays:
         self.table = table
         self._entity = [name for name in table.spec.key if name not in ("month_start", "metric_name")]
 
-    @property
     def loaded_through(self) -> date | None:
-        noted = self.table.progress.get("loaded_through")
-        return date.fromisoformat(noted) if noted else None
+        """The latest day loaded. For rows that came from elsewhere, it is the latest day that has a slot."""
+        if noted := self.table.progress.get("loaded_through"):
+            return date.fromisoformat(noted)
+        if not self.table.partitions():
+            return None
+        last_slot = "least(last_day(month_start), date_add(month_start, array_size(metric_array) - 1))"
+        return self._stored(None).agg(F.max(F.expr(last_slot))).first()[0]
+
+    def start_from(self, rows: DataFrame, through: date) -> None:
+        """Make the table hold rows, taken as they are, that cover the days up to ``through``."""
+        self.table.replace(rows, progress={"loaded_through": through.isoformat()})
 
     def load(self, daily: DataFrame, period: Period) -> None:
         """Load or reload all days of a period."""
@@ -61,13 +69,14 @@ class HitArrays:
     def patch(self, daily: DataFrame) -> None:
         """Correct days that are already loaded, upserting only the rows that they fall in."""
         months = self.table.partitions_of(daily.select(month_start("event_date").alias("month_start")))
-        values, through = daily.withColumnsRenamed(_ARRAY_OF), self.loaded_through
+        values, through = daily.withColumnsRenamed(_ARRAY_OF), self.loaded_through()
         self._upsert(patch_slots(self._stored(months), values, self._entity, through), through)
 
     def _set(self, daily: DataFrame, days: list[date], reloaded: Period | None) -> None:
-        values, before = daily.withColumnsRenamed(_ARRAY_OF), self.loaded_through
+        values, before = daily.withColumnsRenamed(_ARRAY_OF), self.loaded_through()
         through = max(*days, before or date.min)
         months = {day.replace(day=1) for day in days}
+        # A month that was left unfinished gets its remaining slots, even if none of the days lies in it.
         if before and before < through and (before + ONE_DAY).month == before.month:
             months.add(before.replace(day=1))
         if set(map(str, months)).isdisjoint(self.table.partitions()):
@@ -75,7 +84,7 @@ class HitArrays:
         else:
             self._upsert(reduce_step(self._stored(months), values, self._entity, through, reloaded), through)
 
-    def _stored(self, months: Iterable[date]) -> DataFrame:
+    def _stored(self, months: Iterable[date] | None) -> DataFrame:
         return self.table.read(months).where(F.col("metric_name") == SITE_HITS)
 
     def _upsert(self, rows: DataFrame, through: date) -> None:
@@ -127,15 +136,15 @@ def user_hit_arrays_daily_upsert(
     A new table starts from the stored months before ``start``. The last day's load is repeated ``replays``
     times, as a retried job would do, so the returned table also shows that a replay changes nothing.
     """
-    table = Warehouse(spark, output_dir).table(ARRAY_METRICS)
-    if not table.exists:
+    arrays = HitArrays(Warehouse(spark, output_dir).table(ARRAY_METRICS))
+    if not arrays.table.exists:
         stored = read_source(spark, data_dir, "stored_metric_arrays")
-        table.replace(stored.where(F.col("month_start") < start))
+        arrays.start_from(stored.where(F.col("month_start") < start), through=start - ONE_DAY)
     bulk = [Period(start, daily_from - ONE_DAY)] if start < daily_from else []
-    arrays, daily = HitArrays(table), user_days(read_events(spark, data_dir))
+    daily = user_days(read_events(spark, data_dir))
     for period in (*bulk, *Period(daily_from, end).split(1), *[Period(end, end)] * replays):
         arrays.load(daily, period)
-    return table.read()
+    return arrays.table.read()
 
 
 def host_days_by_arrival(events: DataFrame) -> DataFrame:
@@ -173,8 +182,8 @@ def host_arrays_late_repair(spark: SparkSession, data_dir: str, output_dir: str
         return rows.selectExpr("host", "event_date", f"users_{when} AS num_users", f"hits_{when} AS site_hits")
 
     arrays = HitArrays(Warehouse(spark, output_dir).table(HOSTS_REDUCED_ACTIVITY))
-    if arrays.loaded_through is None:
+    if arrays.loaded_through() is None:
         arrays.update(figures(days.where("hits_before > 0"), "before"), list(measured["dates"]))
-    changed = changed.where(F.col("event_date") <= arrays.loaded_through)
+    changed = changed.where(F.col("event_date") <= arrays.loaded_through())
     arrays.patch(figures(changed, "after"))
     return changed

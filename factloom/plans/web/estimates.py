@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factloom.functions.bits import count_days_of_month
 from factloom.functions.dates import month_start
 from factloom.operators.activity import daily_metrics
-from factloom.operators.bitmaps import FLAG_DAYS
+from factloom.operators.bitmaps import FLAG_DAYS, MONTH_DAYS
 from factloom.operators.sketches import distinct_sketch, heavy_values, rolling_distinct
 from factloom.periods import Period
 from factloom.plans.web.model import LOG_END, LOG_START, read_events, signed_in, user_days, visits
@@ -33,9 +33,10 @@ def approx_active_users(
     The sketches are upserted into table daily_user_sketches, where they outlive the events.
     """
     table = Warehouse(spark, output_dir).table(DAILY_USER_SKETCHES)
-    events = signed_in(read_events(spark, data_dir))
+    period = Period(start, end)
+    events = signed_in(read_events(spark, data_dir)).where(period.with_trailing(MONTH_DAYS).covers("event_time"))
     table.upsert(daily_metrics(events, [], "event_time", sketch=distinct_sketch("user_id")))
-    return rolling_distinct(table.read(), Period(start, end), FLAG_DAYS)
+    return rolling_distinct(table.read(), period, FLAG_DAYS)
 
 
 def approx_host_monthly_users(spark: SparkSession, data_dir: str) -> DataFrame:

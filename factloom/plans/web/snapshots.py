@@ -1,5 +1,6 @@
 """The cumulative user and host tables: backfills, daily steps, and checks of stored snapshots."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from factloom.plans.web.model import (
 )
 from factloom.sources import Table, Warehouse, read_source
 
+_log = logging.getLogger(__name__)
+
 
 def user_snapshots(events: DataFrame, period: Period, seed: DataFrame | None = None) -> DataFrame:
     """The rows of table user_cumulated for a period, starting from nothing or from a ``seed``."""
@@ -90,6 +93,8 @@ def user_activity_daily_step(
     table = Warehouse(spark, output_dir).table(USER_CUMULATED)
     if not table.exists:
         table.replace(read_source(spark, data_dir, "stored_user_snapshots"))
+    if str(day - ONE_DAY) not in table.partitions():
+        _log.warning("%s has no snapshot of the day before %s, so every history starts afresh", table.spec.name, day)
     events = with_text_user_id(read_events(spark, data_dir))
     snapshot = cumulate_step(table.read([day - ONE_DAY]), events, ["user_id"], "event_time", day)
     table.replace_partitions(snapshot, [day])

@@ -12,6 +12,7 @@ takes one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -33,6 +34,8 @@ PartitionValue = date | int | str | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSIONS = "_versions"
 
+_log = logging.getLogger(__name__)
+
 
 class LoadRefused(ValueError):
     """A load broke its table's key or rules and was not published."""
@@ -184,6 +187,7 @@ class Table:
     ) -> None:
         version = _Version(base.number + 1, {**base.folders, **folders}, {**base.progress, **(progress or {})})
         self._folder.write_text(f"{_VERSIONS}/{version.number:010d}.json", json.dumps(asdict(version)))
+        _log.info("published version %d of %s, changing %d partitions", version.number, self._folder.path, len(folders))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{self.spec.schema}, load string")

@@ -13,8 +13,9 @@ from factloom.sources.inputs import SOURCE_SCHEMAS
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each source."""
     connection = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
-        connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in SOURCE_SCHEMAS:
+            connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 

@@ -1,14 +1,18 @@
 """The graph operators against brute force, with limits so low that the paths for huge graphs are taken."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from factloom.operators.graph.adjacency import keyed_rows
+from factloom.operators.graph.communities import closest_neighbours, propagate_labels
 from factloom.operators.graph.components import connected_components
 from factloom.operators.graph.distances import with_hops
 from factloom.operators.graph.linear import colley_ratings, pagerank
+from factloom.operators.graph.links import link_graph
+from factloom.operators.graph.triangles import triangle_counts
 from factloom.operators.similarity import overlapping_sets, similar_sets
 from tests import brute_force
 from tests.comparison import assert_rows
@@ -68,6 +72,42 @@ def test_a_hot_key_is_spread_over_tasks_and_still_joins_whole(spark, frame):
         assert_rows(joined, [(700, 700, "cold"), *((0, other, "hot") for other in range(600))])
 
 
+def crowded_memberships():
+    """Small groups at random, two separate crowds, and a large group that overlaps the first crowd."""
+    rng = random.Random(3)
+    groups = [rng.sample(range(5, 45), 3) for _ in range(25)] + [range(15), range(30, 40), range(12, 20)]
+    return [(member, group) for group, members in enumerate(groups) for member in members] + [(99, None)]
+
+
+@pytest.fixture(scope="module")
+def crowded_graph(frame):
+    graph = link_graph(frame(MEMBERSHIPS, crowded_memberships()), crowd_size=5)
+    assert_rows(graph.crowds.groupBy("crowd").count(), [(25, 15), (26, 10)])
+    return graph
+
+
+def test_closest_neighbours_count_the_crowd(crowded_graph):
+    expected = [
+        (vertex, neighbour, own[neighbour], place)
+        for vertex, own in brute_force.links_of(crowded_memberships()).items()
+        for place, neighbour in enumerate(sorted(sorted(own), key=own.get, reverse=True)[:3], start=1)
+    ]
+    assert_rows(closest_neighbours(crowded_graph, 3), expected)
+
+
+def test_labels_spread_through_a_crowd(crowded_graph):
+    expected = brute_force.propagated_labels(brute_force.links_of(crowded_memberships()), steps=2)
+    assert_rows(propagate_labels(crowded_graph, steps=2), list(expected.items()))
+
+
+def test_triangles_in_and_next_to_a_crowd(crowded_graph):
+    links = brute_force.links_of(crowded_memberships())
+    expected = [
+        (vertex, len(own), sum(b in links[a] for a, b in combinations(own, 2))) for vertex, own in links.items()
+    ]
+    assert_rows(triangle_counts(crowded_graph).drop("clustering"), expected)
+
+
 def random_sets():
     """Thirty small sets, and two elements that nearly all of them hold."""
     rng = random.Random(2)

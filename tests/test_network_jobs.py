@@ -80,11 +80,10 @@ def test_similar_players_are_exact_and_nearly_all_found(spark, data_dir):
     assert len(qualifying) - math.ceil(0.01 * len(qualifying)) <= len(set(found)) == len(found)
 
 
-def test_every_player_who_met_another_gets_a_unit_vector(spark, data_dir):
-    linked = {player for player, others in brute_force.links_of(rosters(data_dir)).items() if others}
+def test_every_player_gets_a_unit_vector(spark, data_dir):
     embeddings = network.player_graph_embeddings(spark, data_dir).collect()
     lengths = {player: np.linalg.norm(vector) for player, vector in embeddings}
-    assert lengths == pytest.approx(dict.fromkeys(linked, 1.0), abs=1e-6)
+    assert lengths == pytest.approx({player: 1.0 for player, _ in rosters(data_dir)}, abs=1e-6)
 
 
 def test_the_nearest_vector_is_a_teammates(spark, medium_dir):
@@ -93,3 +92,16 @@ def test_the_nearest_vector_is_a_teammates(spark, medium_dir):
     links = teammate_links(medium_dir)
     hits = [players[nearest] in links[players[own]] for own, nearest in enumerate(similarity.argmax(axis=1))]
     assert np.mean(hits) > 0.95
+
+
+def test_vectors_tell_teammates_from_opponents_in_held_out_games(spark, medium_dir, tmp_path):
+    for name, held_out in (("known", False), ("held-out", True)):
+        (tmp_path / name).mkdir()
+        games = connect(medium_dir).sql(f"SELECT * FROM game_details WHERE (game_id % 2 = 0) = {held_out}")
+        games.write_parquet(str(tmp_path / name / "game_details.parquet"))
+    vectors = dict(network.player_graph_embeddings(spark, str(tmp_path / "known")).collect())
+    similarities = {"shares_team": [], "plays_against": []}
+    for pair in sql_rows(tmp_path / "held-out", "pair_totals"):
+        if pair["subject_id"] in vectors and pair["object_id"] in vectors:
+            similarities[pair["edge_type"]].append(np.dot(vectors[pair["subject_id"]], vectors[pair["object_id"]]))
+    assert np.greater.outer(similarities["shares_team"], similarities["plays_against"]).mean() > 0.85

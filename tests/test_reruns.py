@@ -90,6 +90,12 @@ def test_a_load_of_hits_keeps_the_other_metrics_of_its_month(spark, sources, fra
     assert_rows(result.select("metric_name", "metric_array"), [("searches", [4.0]), ("site_hits", [0.0, 1.0])])
 
 
+def test_reloading_a_day_does_not_shorten_arrays_that_came_from_elsewhere(spark, sources, frame, tmp_path, table):
+    table(model.ARRAY_METRICS).replace(frame(model.ARRAY_METRICS.schema, [(1, jan(1), "site_hits", [4.0, 5.0, 6.0])]))
+    result = arrays.user_hit_arrays_load(spark, sources(web_events=[event(1, 1)]), tmp_path, end=jan(1))
+    assert_rows(result.select("metric_array"), [([1.0, 5.0, 6.0],)])
+
+
 def test_a_repaired_table_equals_a_rebuild(spark, medium_dir, tmp_path, table):
     daily = model.host_days(model.distinct_events(model.visits(model.read_events(spark, medium_dir))))
     rebuilt = rows_of(reduce_months(daily, ["host"], jan(45)))
