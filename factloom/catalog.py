@@ -1,9 +1,9 @@
-"""The jobs by name, for the command line and for schedulers."""
+"""The jobs and tables by name, for the command line, for schedulers and for ad-hoc SQL."""
 
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from factloom.plans.games import audits, facts, players, teams
 from factloom.plans.graph import loads, lookups, network, staging
@@ -20,26 +20,37 @@ from factloom.plans.web import (
     snapshots,
     traffic,
 )
+from factloom.sources import Warehouse, read_source
+from factloom.sources.inputs import sources_in
 from factloom.streaming import edges, events, watermarked
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (
-    *(facts, players, teams, audits),
-    *(snapshots, engagement, arrays, array_reports, devices, full_run),
-    *(traffic, audiences, estimates, predictions, imports),
-    *(loads, lookups, staging, network),
-    *(events, edges, watermarked),
-)
+_GAME_MODULES = (facts, players, teams, audits)
+_WEB_TABLE_MODULES = (snapshots, engagement, arrays, array_reports, devices, full_run)
+_WEB_LOG_MODULES = (traffic, audiences, estimates, predictions, imports)
+_GRAPH_MODULES = (loads, lookups, staging, network)
+_STREAM_MODULES = (events, edges, watermarked)
 
 
 def _is_job(value: object) -> bool:
     return inspect.isfunction(value) and list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]
 
 
+# A job is a public function of one of these modules whose first arguments are ``spark`` and ``data_dir``.
 JOBS: dict[str, Job] = {
     name: value
-    for module in _MODULES
+    for module in (*_GAME_MODULES, *_WEB_TABLE_MODULES, *_WEB_LOG_MODULES, *_GRAPH_MODULES, *_STREAM_MODULES)
     for name, value in vars(module).items()
     if _is_job(value) and value.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def create_views(spark: SparkSession, data_dir: str | None = None, tables_dir: str | None = None) -> None:
+    """Give ``spark.sql`` a temporary view of each source in ``data_dir`` and each table in ``tables_dir``."""
+    if data_dir is not None:
+        for name in sources_in(spark, data_dir):
+            read_source(spark, data_dir, name).createOrReplaceTempView(name)
+    if tables_dir is not None:
+        for table in Warehouse(spark, tables_dir).tables():
+            table.read().createOrReplaceTempView(table.spec.name)

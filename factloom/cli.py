@@ -7,8 +7,27 @@ from collections.abc import Sequence
 from datetime import date
 from typing import get_args
 
-from factloom.catalog import JOBS
+from pyspark.sql import DataFrame, SparkSession
+
+from factloom.catalog import JOBS, create_views
 from factloom.session import build_session
+from factloom.sources import Warehouse
+
+
+def sql(spark: SparkSession, query: str, data_dir: str | None = None, tables_dir: str | None = None) -> DataFrame:
+    """Run Spark SQL over the sources and the loaded tables, each a view under its name."""
+    create_views(spark, data_dir, tables_dir)
+    return spark.sql(query)
+
+
+def unused_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the folders of earlier loads that no table reads any more."""
+    tables = Warehouse(spark, tables_dir).tables()
+    paths = [(table.spec.name, path) for table in tables for path in table.unused_loads()]
+    return spark.createDataFrame(paths, "table_name string, path string")
+
+
+COMMANDS = {**JOBS, "sql": sql, "unused_loads": unused_loads}
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -24,26 +43,26 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser, derived from the jobs' signatures and docstrings."""
+    """The parser, derived from the commands' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="factloom", description="Run a data-modelling job on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="JOB")
+    for name, function in COMMANDS.items():
+        description = inspect.getdoc(function).replace("``", "")
+        command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
+        for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--save-to", help="write the result to this new Parquet folder, instead of showing it")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show or save its result."""
+    """Run the command that the arguments name, and show or save its result."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("factloom").setLevel(logging.INFO)
-    job, save_to = JOBS[arguments.pop("job")], arguments.pop("save_to")
-    result = job(build_session(), **arguments)
+    command, save_to = COMMANDS[arguments.pop("command")], arguments.pop("save_to")
+    result = command(build_session(), **arguments)
     if save_to is None:
-        result.show()
+        result.show(truncate=120)
     else:
         result.write.parquet(save_to)

@@ -43,6 +43,12 @@ def cumulate_range(
     return snapshots.select(*keys, "snapshot_date", dates.alias("dates_active"))
 
 
+def last_snapshot(events: DataFrame, keys: Sequence[str], time: str, period: Period) -> DataFrame:
+    """Only the snapshot of the period's last day, which is all that daily steps need to go on from."""
+    entities = active_dates(events.where(period.covers(time)), keys, time)
+    return entities.select(*keys, F.lit(period.end).alias("snapshot_date"), "dates_active")
+
+
 def cumulate_step(
     previous: DataFrame, events: DataFrame, keys: Sequence[str], time: str, day: date
 ) -> DataFrame:

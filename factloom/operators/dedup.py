@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.operators.ranking import top_per_group
@@ -19,8 +19,13 @@ def dedup_against(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return both.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
 
 
-def dedup_by_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """The least whole row of each key: columns are compared from left to right, nulls last.
+def dedup_by_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str] | None = None,
+    order_by: Sequence[Column | str] = (),
+) -> DataFrame:
+    """One whole row per key: the first by ``order_by``, and of equals the least from left to right, nulls last.
 
     The survivor does not depend on row order or partitioning. Only ``columns`` (by default all) are
     returned beside the keys; columns to the right of the last of them cannot change their values and
@@ -32,7 +37,7 @@ def dedup_by_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] |
         others.pop()
     if not others:
         return rows.select(*wanted).distinct()
-    return top_per_group(rows, keys, [F.asc_nulls_last(name) for name in others], 1, "_copy").select(*wanted)
+    return top_per_group(rows, keys, [*order_by, *map(F.asc_nulls_last, others)], 1, "_copy").select(*wanted)
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -39,10 +39,10 @@ def rolling_distinct(sketches: DataFrame, period: Period, windows: Mapping[str,
 def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The non-null values that fill at least ``min_share`` of a column, as text, with their ``num_rows``.
 
-    A first scan keeps a frequent-items summary of at most ``2 / min_share`` values per column, which is
+    A first scan keeps a frequent-items summary of at most ``1 / min_share`` values per column, which is
     sure to hold every heavy one. A second scan counts just those. Neither shuffles the rare values.
     """
-    candidates = rows.freqItems(list(columns), min_share / 2).first()
+    candidates = rows.freqItems(list(columns), min_share).first()
     texts = (
         F.when(F.col(name).isin([value for value in values if value is not None]), F.col(name).cast("string"))
         .alias(name)

@@ -1,6 +1,6 @@
 """Loading, updating and repairing the monthly array tables of users and hosts."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +26,17 @@ from factloom.sources.scratch import materialize_measured
 
 # The array in which each daily figure is stored.
 _ARRAY_OF = {"num_site_hits": "metric_array", "site_hits": "metric_array", "num_users": "user_array"}
+_IS_HITS = f"metric_name = '{SITE_HITS}'"
+
+
+def _as_hits(arrays: DataFrame) -> DataFrame:
+    return arrays.withColumn("metric_name", F.lit(SITE_HITS))
 
 
 def hit_arrays(daily: DataFrame, entity: Sequence[str], period: Period) -> DataFrame:
     """The rows that loading a period of ``user_days`` or ``host_days`` would give an empty array table."""
     values = daily.where(period.covers("event_date")).withColumnsRenamed(_ARRAY_OF)
-    return reduce_months(values, entity, period.end).withColumn("metric_name", F.lit(SITE_HITS))
+    return _as_hits(reduce_months(values, entity, period.end))
 
 
 class HitArrays:
@@ -52,27 +57,29 @@ class HitArrays:
         if not self.table.partitions():
             return None
         last_slot = "least(last_day(month_start), date_add(month_start, array_size(metric_array) - 1))"
-        return self._stored(None).agg(F.max(F.expr(last_slot))).first()[0]
+        return self.table.read().where(_IS_HITS).agg(F.max(F.expr(last_slot))).first()[0]
 
     def start_from(self, rows: DataFrame, through: date) -> None:
         """Make the table hold rows, taken as they are, that cover the days up to ``through``."""
-        self.table.replace(rows, progress={"loaded_through": through.isoformat()})
+        self.table.replace(rows, progress={"loaded_through": str(through)})
 
     def load(self, daily: DataFrame, period: Period) -> None:
         """Load or reload all days of a period."""
-        self._set(daily.where(period.covers("event_date")), period.days(), reloaded=period)
+        self._upsert(daily.where(period.covers("event_date")), period.days(), reloaded=period)
 
     def update(self, daily: DataFrame, days: list[date]) -> None:
         """Set the slots that ``daily``, whose rows lie on ``days``, has a value for."""
-        self._set(daily, days, reloaded=None)
+        self._upsert(daily, days, reloaded=None)
 
     def patch(self, daily: DataFrame) -> None:
         """Correct days that are already loaded, upserting only the rows that they fall in."""
         months = self.table.partitions_of(daily.select(month_start("event_date").alias("month_start")))
-        values, through = daily.withColumnsRenamed(_ARRAY_OF), self.loaded_through()
-        self._upsert(patch_slots(self._stored(months), values, self._entity, through), through)
+        values = daily.withColumnsRenamed(_ARRAY_OF)
+        patched = patch_slots(self.table.read(months).where(_IS_HITS), values, self._entity, self.loaded_through())
+        self.table.upsert(_as_hits(patched))
 
-    def _set(self, daily: DataFrame, days: list[date], reloaded: Period | None) -> None:
+    def _upsert(self, daily: DataFrame, days: list[date], reloaded: Period | None) -> None:
+        """Merge by entity, month and metric. Every row of the months changes, so they are replaced whole."""
         values, before = daily.withColumnsRenamed(_ARRAY_OF), self.loaded_through()
         through = max(*days, before or date.min)
         months = {day.replace(day=1) for day in days}
@@ -80,20 +87,17 @@ class HitArrays:
         if before and before < through and (before + ONE_DAY).month == before.month:
             months.add(before.replace(day=1))
         if set(map(str, months)).isdisjoint(self.table.partitions()):
-            self._upsert(reduce_months(values, self._entity, through), through)
+            rows = _as_hits(reduce_months(values, self._entity, through))
         else:
-            self._upsert(reduce_step(self._stored(months), values, self._entity, through, reloaded), through)
-
-    def _stored(self, months: Iterable[date] | None) -> DataFrame:
-        return self.table.read(months).where(F.col("metric_name") == SITE_HITS)
-
-    def _upsert(self, rows: DataFrame, through: date) -> None:
-        arrays = sorted(set(_ARRAY_OF.values()) & set(rows.columns))
-        self.table.upsert(
-            rows.withColumn("metric_name", F.lit(SITE_HITS)),
-            rules={f"ragged_{array}": F.array_size(array) == slots_through(through) for array in arrays},
-            progress={"loaded_through": through.isoformat()},
-        )
+            stored = self.table.read(months)
+            merged = reduce_step(stored.where(_IS_HITS), values, self._entity, through, reloaded)
+            rows = _as_hits(merged).unionByName(stored.where(f"NOT {_IS_HITS}"))
+        one_slot_per_day = {
+            f"ragged_{array}": ~F.expr(_IS_HITS) | (F.array_size(array) == slots_through(through))
+            for array in values.columns
+            if array in _ARRAY_OF.values()
+        }
+        self.table.replace_partitions(rows, months, rules=one_slot_per_day, progress={"loaded_through": str(through)})
 
 
 def user_hit_arrays_load(

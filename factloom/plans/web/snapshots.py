@@ -11,6 +11,7 @@ from factloom.operators.cumulative import (
     cumulate_range,
     cumulate_step,
     explode_dates,
+    last_snapshot,
     snapshot_counts,
     snapshot_problems,
 )
@@ -41,6 +42,16 @@ def host_snapshots(events: DataFrame, period: Period) -> DataFrame:
     return cumulate_range(signed_in(events), ["host"], "event_time", period)
 
 
+def advance(table: Table, events: DataFrame, day: date) -> DataFrame:
+    """Write and return one day's snapshot of a cumulative table, reading only the snapshot before it."""
+    eve = day - ONE_DAY
+    if str(eve) not in table.partitions():
+        _log.warning("table %s has no snapshot of %s, so every history starts afresh", table.spec.name, eve)
+    entity = [name for name in table.spec.key if name != "snapshot_date"]
+    table.replace_partitions(cumulate_step(table.read([eve]), events, entity, "event_time", day), [day])
+    return table.read([day])
+
+
 def catch_up(table: Table, events: DataFrame, through: date, days_per_load: int = 31) -> None:
     """Add every snapshot after the last one in table user_cumulated, up to ``through``.
 
@@ -93,12 +104,26 @@ def user_activity_daily_step(
     table = Warehouse(spark, output_dir).table(USER_CUMULATED)
     if not table.exists:
         table.replace(read_source(spark, data_dir, "stored_user_snapshots"))
-    if str(day - ONE_DAY) not in table.partitions():
-        _log.warning("%s has no snapshot of the day before %s, so every history starts afresh", table.spec.name, day)
-    events = with_text_user_id(read_events(spark, data_dir))
-    snapshot = cumulate_step(table.read([day - ONE_DAY]), events, ["user_id"], "event_time", day)
-    table.replace_partitions(snapshot, [day])
-    return table.read([day])
+    return advance(table, with_text_user_id(read_events(spark, data_dir)), day)
+
+
+def host_activity_daily_step(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    day: date = FIRST_MONTH_END + ONE_DAY,
+    start: date = LOG_START,
+) -> DataFrame:
+    """Advance table hosts_cumulated by one day, from the day before and the day's events alone.
+
+    A new table starts with the snapshot of the day before, built from the log since ``start``. Returns
+    the day's snapshot.
+    """
+    table = Warehouse(spark, output_dir).table(HOSTS_CUMULATED)
+    events = signed_in(read_events(spark, data_dir))
+    if not table.exists and start < day:
+        table.replace(last_snapshot(events, ["host"], "event_time", Period(start, day - ONE_DAY)))
+    return advance(table, events, day)
 
 
 def user_activity_resume(

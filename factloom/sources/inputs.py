@@ -6,6 +6,8 @@ The raw sources have no keys: any column may be null and any row may repeat.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from factloom.sources.files import Folder
+
 # The counting statistics of a box score, in column order.
 STATISTICS = (
     "fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "oreb", "dreb",
@@ -54,6 +56,12 @@ def _source_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def sources_in(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of the sources that a folder holds."""
+    folder = Folder(spark, data_dir)
+    return [name for name in SOURCE_SCHEMAS if folder.exists(f"{name}.parquet")]
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a source with its declared schema, which spares Spark a job to infer one."""
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(_source_path(data_dir, name))

@@ -6,6 +6,7 @@ file names it::
 
     <warehouse>/<table>/load=<id>/<partition column>=<value>/part-*.parquet
     <warehouse>/<table>/_versions/0000000007.json
+    <warehouse>/<table>/_spec.json
 
 A job that stops at any point leaves the table as it was, and readers never see half a load. A table
 takes one writer at a time.
@@ -33,6 +34,7 @@ PartitionValue = date | int | str | None
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSIONS = "_versions"
+_SPEC = "_spec.json"
 
 _log = logging.getLogger(__name__)
 
@@ -76,8 +78,7 @@ class Table:
     """One table of a warehouse.
 
     The loading methods take ``progress``, notes that are published together with the rows so that a
-    restarted job can tell exactly what it has done, and ``rules``, named conditions that every loaded
-    row must meet.
+    restarted job can tell exactly what it has done.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
@@ -123,12 +124,16 @@ class Table:
         rows: DataFrame,
         partitions: Iterable[PartitionValue],
         *,
+        rules: Mapping[str, Column] | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> None:
-        """Make the rows the content of the given partitions; those that get no row become empty."""
+        """Make the rows the content of the given partitions; those that get no row become empty.
+
+        ``rules`` are named conditions that every row must meet.
+        """
         version = self._current()
         emptied = {_partition_name(value): [] for value in partitions}
-        staged = self._stage(rows, remaining=version.folders | emptied)
+        staged = self._stage(rows, remaining=version.folders | emptied, rules=rules)
         if strays := staged.keys() - emptied:
             raise LoadRefused(f"table {self.spec.name}: rows for other partitions, {sorted(strays)}")
         self._publish(version, emptied | staged, progress)
@@ -140,16 +145,10 @@ class Table:
         folders = {name: version.folders_of([name]) + added for name, added in staged.items()}
         self._publish(version, folders, progress)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        *,
-        rules: Mapping[str, Column] | None = None,
-        progress: Mapping[str, Any] | None = None,
-    ) -> None:
+    def upsert(self, rows: DataFrame, *, progress: Mapping[str, Any] | None = None) -> None:
         """Insert rows with new keys and replace those with known ones, rewriting only their partitions."""
         version = self._current()
-        staged = _Version(folders=self._stage(rows, rules=rules))
+        staged = _Version(folders=self._stage(rows))
         affected = list(staged.folders if self._partition_is_in_key else version.folders)
         kept = {}
         if stored := version.folders_of(affected):
@@ -185,6 +184,8 @@ class Table:
     def _publish(
         self, base: _Version, folders: Mapping[str, list[str]], progress: Mapping[str, Any] | None
     ) -> None:
+        if not self._folder.exists(_SPEC):
+            self._folder.write_text(_SPEC, json.dumps(asdict(self.spec)))
         version = _Version(base.number + 1, {**base.folders, **folders}, {**base.progress, **(progress or {})})
         self._folder.write_text(f"{_VERSIONS}/{version.number:010d}.json", json.dumps(asdict(version)))
         _log.info("published version %d of %s, changing %d partitions", version.number, self._folder.path, len(folders))
@@ -238,6 +239,12 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.path}/{spec.name}", spec)
 
+    def tables(self) -> list[Table]:
+        """Every table that has been loaded here."""
+        folder = Folder(self.spark, self.path)
+        spec_files = filter(folder.exists, (f"{name}/{_SPEC}" for name in folder.names_in(".")))
+        return [self.table(TableSpec(**json.loads(folder.read_text(name)))) for name in spec_files]
+
 
 def read_table(
     spark: SparkSession, tables_dir: str, spec: TableSpec, partitions: Iterable[PartitionValue] | None = None

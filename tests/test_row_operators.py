@@ -21,6 +21,7 @@ def test_the_least_whole_row_survives_in_any_order(frame):
         repeats = frame("key int, text string, number int", rows).repartition(3)
         assert_rows(dedup_by_key(repeats, ["key"]), [(1, "B", 3), (None, "", 1)])
         assert_rows(dedup_by_key(repeats, ["key"], ["number"]), [(1, 3), (None, 1)])
+        assert_rows(dedup_by_key(repeats, ["key"], order_by=["number"]), [(1, "B", None), (None, "", 1)])
 
 
 def test_copies_are_told_from_rows_that_disagree(frame):

@@ -74,7 +74,7 @@ def test_loads_must_keep_to_their_partitions_and_rules(table, frame):
     with pytest.raises(LoadRefused, match="other partitions"):
         table.replace_partitions(frame(SCHEMA, [(5, "b", "x")]), ["a"])
     with pytest.raises(LoadRefused, match="too_long"):
-        table.upsert(frame(SCHEMA, [(5, "b", "long")]), rules={"too_long": F.length("value") < 4})
+        table.replace_partitions(frame(SCHEMA, [(5, "b", "long")]), ["b"], rules={"too_long": F.length("value") < 4})
     with pytest.raises(ValueError, match="missing columns: value"):
         table.append(frame("id int, kind string", [(5, "a")]))
     assert table.read().count() == 3
