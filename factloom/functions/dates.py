@@ -29,4 +29,5 @@ def date_key(day: Column | str) -> Column:
 
 def clock_seconds(time: Column) -> Column:
     """Whole seconds from 1970-01-01 to a timestamp without a zone, with no daylight-saving jumps."""
-    return (time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("bigint")
+    since_epoch = time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.floor(since_epoch.cast("decimal(18,6)")).cast("bigint")

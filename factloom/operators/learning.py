@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factloom.sources.scratch import materialize_measured
+
 _RIDGE_PENALTY = 1e-3
 
 
@@ -16,18 +18,15 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Co
     Equal examples are merged into one with a weight, which leaves little to iterate over where the
     features take few values. Without examples of both outcomes, the smoothed share is predicted.
     """
-    weighted = examples.groupBy(*features, label).agg(F.count("*").alias("weight")).persist()
-    try:
-        outcomes = dict(weighted.groupBy(label).agg(F.sum("weight")).collect())
-        if len(outcomes) < 2:
-            return F.lit((outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2))
-        training = weighted.hint("rebalance").select(
-            array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
-            F.col(label).cast("double").alias("label"),
-            "weight",
-        )
-        model = LogisticRegression(weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-12).fit(training)
-    finally:
-        weighted.unpersist()
+    weighted, counts = materialize_measured(
+        examples.groupBy(*features, F.col(label).cast("int").alias("label")).agg(F.count("*").alias("weight")),
+        "examples",
+        total=F.zeroifnull(F.sum("weight")),
+        positive=F.zeroifnull(F.expr("sum(weight * label)")),
+    )
+    if counts["positive"] in (0, counts["total"]):
+        return F.lit((counts["positive"] + 1) / (counts["total"] + 2))
+    training = weighted.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
+    model = LogisticRegression(weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-12).fit(training)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -5,11 +5,15 @@ feed delivers in order, so they lose nothing.
 """
 
 from collections.abc import Sequence
+from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from factloom.functions.dates import SECONDS_PER_DAY, clock_seconds
+from factloom.operators.skew import shuffle_partitions
 from factloom.sources import TableSpec, Warehouse
 from factloom.streaming.base import REPLAY_BATCHES, StreamingModel
 from factloom.streaming.events import EVENT_SCHEMA
@@ -40,7 +44,33 @@ def daily_counts(stream: DataFrame, keys: Sequence[str], time: str, delay: str)
     )
 
 
-class HostDailyArrivals(StreamingModel):
+class StatefulModel(StreamingModel):
+    """A model whose ``prepare`` keeps state in Spark's state store.
+
+    Every batch commits every state partition, and their number is fixed when the stream first starts.
+    So it does not follow the session's setting for batch shuffles: it is ``state_partitions``, by default
+    one per core.
+    """
+
+    _starting = Lock()
+
+    def __init__(self, warehouse: Warehouse, state_partitions: int | None = None) -> None:
+        super().__init__(warehouse)
+        self._state_partitions = state_partitions or warehouse.spark.sparkContext.defaultParallelism
+
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        spark = stream.sparkSession
+        # A query copies the session's settings as it starts, so the change is needed only for that moment.
+        with self._starting:
+            usual = shuffle_partitions(spark)
+            spark.conf.set("spark.sql.shuffle.partitions", self._state_partitions)
+            try:
+                return super().start(stream, **trigger)
+            finally:
+                spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+class HostDailyArrivals(StatefulModel):
     """Keeps the number of rows that arrived for each host and day in table host_daily_arrivals."""
 
     source = "web_events"
@@ -61,14 +91,14 @@ class HostDailyArrivals(StreamingModel):
         self.table.upsert(batch)
 
 
-class ResendFilter(StreamingModel):
+class ResendFilter(StatefulModel):
     """Appends to table filtered_events the events that no equal one arrived within ``horizon`` before."""
 
     source = "web_events"
     spec = TableSpec("filtered_events", f"{EVENT_SCHEMA}, batch_id bigint", partition_by="batch_id")
 
-    def __init__(self, warehouse: Warehouse, horizon: str) -> None:
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, horizon: str, state_partitions: int | None = None) -> None:
+        super().__init__(warehouse, state_partitions)
         self._horizon = horizon
 
     def prepare(self, stream: DataFrame) -> DataFrame:

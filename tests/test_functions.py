@@ -1,6 +1,6 @@
 """The column expressions. The malformed text in here is made up for the tests."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,8 +73,8 @@ def test_calendar_expressions(check):
 
 
 def test_clock_seconds_ignore_daylight_saving(check):
-    times = [datetime(2023, 3, 12, hour) for hour in (1, 2, 3)]
-    cases = [(time, (time - datetime(1970, 1, 1)).total_seconds()) for time in times]
+    times = [datetime(2023, 3, 12, hour) for hour in (1, 2, 3)] + [datetime(1969, 12, 31, 23, 59, 59, 5), datetime.max]
+    cases = [(time, (time - datetime(1970, 1, 1)) // timedelta(seconds=1)) for time in times]
     check(clock_seconds(F.col("x")), "timestamp_ntz", cases)
 
 
