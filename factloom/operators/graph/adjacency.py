@@ -1,6 +1,5 @@
 """Graphs laid out for loops that pass values between neighbours many times."""
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from factloom.operators.skew import every_salt, hot_keys, salt_of, shuffle_partitions, with_salt_count
 from factloom.sources.scratch import materialize
 
-MIN_ROWS_PER_TASK = 100_000
+MIN_ROWS_PER_TASK = 40_000
 
 
 @dataclass(frozen=True)
@@ -31,11 +30,15 @@ class KeyedRows:
 
 @contextmanager
 def keyed_rows(rows: DataFrame, key: str, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> Iterator[KeyedRows]:
-    """Partition and cache stored rows for a loop. A key too large for one task's share is split."""
-    num_rows = rows.count()
-    num_tasks = max(1, min(shuffle_partitions(rows.sparkSession), num_rows // min_rows_per_task))
-    hot = hot_keys(rows, [key], max(1, math.ceil(num_rows / num_tasks / 2)))
-    if num_tasks == 1 or hot.isEmpty():
+    """Partition and cache stored rows for a loop. A key too large for one task's share is split.
+
+    Rows too few to fill the session's shuffle partitions get fewer, and Spark may then move them again.
+    """
+    spark, num_rows = rows.sparkSession, rows.count()
+    useful_tasks = max(spark.sparkContext.defaultParallelism, num_rows // min_rows_per_task)
+    num_tasks = min(shuffle_partitions(spark), useful_tasks)
+    hot = hot_keys(rows, [key], max(min_rows_per_task, num_rows // num_tasks) // 2)
+    if num_rows <= min_rows_per_task or hot.isEmpty():
         hot, placement = None, [key]
     else:
         hot, placement = materialize(hot, "hot-keys"), [key, "salt"]

@@ -4,9 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.operators.dedup import dedup_exact
-from factloom.plans.games.model import FACT_GAME_DETAILS, read_box_scores, read_facts
-from factloom.sources import Table, Warehouse, read_source
-from factloom.sources.scratch import materialize_measured
+from factloom.operators.quality import any_null
+from factloom.operators.skew import lookup
+from factloom.plans.games.model import (
+    BOX_SCORE_KEY,
+    FACT_GAME_DETAILS,
+    as_facts,
+    box_scores,
+    game_headers,
+    read_box_scores,
+    read_facts,
+)
+from factloom.sources import Warehouse, read_source
+from factloom.sources.scratch import materialize
 
 
 def game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,27 +36,39 @@ def fact_game_details_load(spark: SparkSession, data_dir: str, output_dir: str |
     return table.read()
 
 
-def load_season(table: Table, facts: DataFrame, season: int | None) -> None:
-    """Load or reload one season. It is refused if one of its keys is stored under another season."""
-    table.replace_partitions(facts.where(F.col("dim_season").eqNullSafe(season)), [season])
+def newest_season(details: DataFrame, headers: DataFrame) -> int | None:
+    """The greatest season that has a fact, found from the key columns alone."""
+    listed_games = details.where(~any_null(BOX_SCORE_KEY)).select("game_id").distinct()
+    return headers.join(listed_games, "game_id").agg(F.max("season")).first()[0]
+
+
+def season_facts(details: DataFrame, headers: DataFrame, season: int) -> DataFrame:
+    """The facts of one season. The rows of other seasons are dropped before any are sorted."""
+    own_games = headers.where(F.col("season") == season)
+    return as_facts(box_scores(lookup(details, own_games, ["game_id"], "left_semi"), own_games))
 
 
 def fact_incremental_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, replays: int = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int | None = None, replays: int = 1
 ) -> DataFrame:
-    """Add the newest season to table fact_game_details, and total the table by season.
+    """Load one season, by default the newest, into table fact_game_details, and total the table by season.
 
-    A new table is first loaded with the earlier seasons. The load is repeated ``replays`` times, as a
-    retried job would do, so the totals also show that a rerun adds nothing.
+    A new table is first loaded with the other seasons. The load is repeated ``replays`` times, as a
+    retried job would do, so the totals also show that a rerun adds nothing. It is refused if one of its
+    keys is stored under another season.
     """
     table = Warehouse(spark, output_dir).table(FACT_GAME_DETAILS)
-    facts, measured = materialize_measured(read_facts(spark, data_dir), "facts", newest=F.max("dim_season"))
-    newest = measured["newest"]
+    details = read_source(spark, data_dir, "game_details")
+    headers = game_headers(read_source(spark, data_dir, "games"))
+    if season is None:
+        season = newest_season(details, headers)
     if not table.exists:
-        table.replace(facts.where(F.isnull("dim_season") | (F.col("dim_season") != newest)))
-    if newest is not None:
+        other_games = headers.where(F.isnull("season") | (F.col("season") != season))
+        table.replace(as_facts(box_scores(details, other_games)))
+    if season is not None:
+        facts = materialize(season_facts(details, headers, season), "season-facts")
         for _ in range(1 + replays):
-            load_season(table, facts, newest)
+            table.replace_partitions(facts, [season])
     return (
         table.read()
         .groupBy("dim_season")

@@ -47,21 +47,25 @@ def one_row_per(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] | N
     return dedup_by_key(rows.where(~any_null(keys)), keys, columns)
 
 
-def box_scores(details: DataFrame, games: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per game, team and player, with the game's date, season and teams.
+def game_headers(games: DataFrame) -> DataFrame:
+    """One row per game that has a date, with that date, its season and its teams."""
+    headers = one_row_per(games, ["game_id"], ["game_date_est", "season", "home_team_id", "visitor_team_id"])
+    return headers.where("game_date_est IS NOT NULL")
+
 
-    Rows whose game is unknown or has no date are left out. Both sides lose their repeats before the
-    join, so copies never multiply. Name the ``columns`` of the details that you need to read less.
+def box_scores(details: DataFrame, headers: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per game, team and player, with its row of ``game_headers``; rows without one are left out.
+
+    Both sides lose their repeats before the join, so copies never multiply. Name the ``columns`` of the
+    details that you need to read less.
     """
-    headers = one_row_per(games, ["game_id"], ["game_date_est", "season", "home_team_id", "visitor_team_id"])
-    dated = headers.where("game_date_est IS NOT NULL")
-    return lookup(one_row_per(details, BOX_SCORE_KEY, columns), dated, ["game_id"])
+    return lookup(one_row_per(details, BOX_SCORE_KEY, columns), headers, ["game_id"])
 
 
 def read_box_scores(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """``box_scores`` of the sources in a folder."""
-    details, games = (read_source(spark, data_dir, name) for name in ("game_details", "games"))
-    return box_scores(details, games, columns)
+    headers = game_headers(read_source(spark, data_dir, "games"))
+    return box_scores(read_source(spark, data_dir, "game_details"), headers, columns)
 
 
 def as_facts(scores: DataFrame) -> DataFrame:

@@ -169,15 +169,19 @@ def host_days_by_arrival(events: DataFrame) -> DataFrame:
     )
 
 
-def host_arrays_late_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def host_arrays_late_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """Fold late events into table hosts_reduced_activity, and report the days of hosts that they change.
 
     A new table is first loaded as nightly runs would have left it, without the events that arrived
     after their day. Distinct users cannot be added up, so a day with late events is counted afresh.
+    With ``since``, only the events from that day on are read.
     """
-    days, measured = materialize_measured(
-        host_days_by_arrival(read_events(spark, data_dir)), "host-days", dates=F.collect_set("event_date")
-    )
+    events = read_events(spark, data_dir)
+    if since is not None:
+        events = events.where(F.to_date("event_time") >= since)
+    days, measured = materialize_measured(host_days_by_arrival(events), "host-days", dates=F.collect_set("event_date"))
     changed = days.where("hits_after > hits_before")
     if not measured["dates"]:
         return changed

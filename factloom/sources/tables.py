@@ -70,6 +70,10 @@ class _Version:
         return [folder for partition in partitions for folder in self.folders.get(partition, ())]
 
 
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:010d}.json"
+
+
 def _partition_name(value: PartitionValue) -> str:
     return _NULL_PARTITION if value is None else str(value)
 
@@ -85,6 +89,7 @@ class Table:
         self.spec = spec
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._latest = _Version()
 
     @property
     def exists(self) -> bool:
@@ -176,18 +181,22 @@ class Table:
         return self.spec.partition_by is None or self.spec.partition_by in self.spec.key
 
     def _current(self) -> _Version:
-        names = self._folder.names_in(_VERSIONS)
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"{_VERSIONS}/{names[-1]}")))
-
-    def _publish(
-        self, base: _Version, folders: Mapping[str, list[str]], progress: Mapping[str, Any] | None
-    ) -> None:
+        """The latest version. After the first call it probes onward, since a stream leaves too many to list."""
+        number = self._latest.number
+        if not number:
+            number = max((int(name.removesuffix(".json")) for name in self._folder.names_in(_VERSIONS)), default=0)
+        while self._folder.exists(_version_file(number + 1)):
+            number += 1
+        if number != self._latest.number:
+            self._latest = _Version(**json.loads(self._folder.read_text(_version_file(number))))
+        return self._latest
+
+    def _publish(self, base: _Version, folders: Mapping[str, list[str]], progress: Mapping[str, Any] | None) -> None:
         if not self._folder.exists(_SPEC):
             self._folder.write_text(_SPEC, json.dumps(asdict(self.spec)))
         version = _Version(base.number + 1, {**base.folders, **folders}, {**base.progress, **(progress or {})})
-        self._folder.write_text(f"{_VERSIONS}/{version.number:010d}.json", json.dumps(asdict(version)))
+        self._folder.write_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._latest = version
         _log.info("published version %d of %s, changing %d partitions", version.number, self._folder.path, len(folders))
 
     def _scan(self, folders: list[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the streaming models share: starting on a stream, replaying history, and counting exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,25 @@ REPLAY_BATCHES = 3
 BUCKETS = 8
 
 
+@dataclass(frozen=True)
+class BatchId:
+    """Which batch of which feed. Published with a table's rows, it tells a retry what is already done."""
+
+    feed: str
+    number: int
+
+    @property
+    def progress(self) -> dict[str, int]:
+        return {f"batch:{self.feed}": self.number}
+
+    def is_in(self, table: Table) -> bool:
+        """Whether the table holds this batch. Only the latest can come again, unless a checkpoint was lost."""
+        latest = table.progress.get(f"batch:{self.feed}", -1)
+        if latest > self.number:
+            raise RuntimeError(f"table {table.spec.name} is ahead of the checkpoint of feed {self.feed}")
+        return latest == self.number
+
+
 class StreamingModel(ABC):
     """Keeps the table ``spec`` current from a stream of the rows of ``source``.
 
@@ -39,20 +58,23 @@ class StreamingModel(ABC):
         return stream
 
     @abstractmethod
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
         """Fold one batch into the tables."""
 
     def finish(self) -> DataFrame:
         """The result once the stream has ended."""
         return self.table.read()
 
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start or resume on a stream. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+    def start(self, stream: DataFrame, feed: str = "live", **trigger: Any) -> StreamingQuery:
+        """Start or resume on a stream. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+
+        Each ``feed`` has its own saved position, so a live stream can take over where a replay ended.
+        """
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self._stream_path}/checkpoint")
-            .foreachBatch(self.apply_batch)
+            .option("checkpointLocation", f"{self._stream_path}/checkpoints/{feed}")
+            .foreachBatch(lambda batch, number: self.apply_batch(batch, BatchId(feed, number)))
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -61,9 +83,9 @@ class StreamingModel(ABC):
 
         The stream stops after each part and resumes for the next, so it never sees a part half delivered.
         """
-        feed = Replay(self.warehouse.spark, data_dir, self.source, f"{self._stream_path}/replay", batches)
-        for _ in feed.deliveries():
-            self.start(feed.stream, availableNow=True).awaitTermination()
+        history = Replay(self.warehouse.spark, data_dir, self.source, f"{self._stream_path}/replay", batches)
+        for _ in history.deliveries():
+            self.start(history.stream, "replay", availableNow=True).awaitTermination()
         return self.finish()
 
 
@@ -72,21 +94,14 @@ def bucket_of(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(buckets)).cast("int")
 
 
-def has_batch(table: Table, batch_id: int) -> bool:
-    """Whether the table already holds a batch, going by the ``batch_id`` published with its rows."""
-    return table.progress.get("batch_id", -1) >= batch_id
-
-
 def with_added(table: Table, partitions: list[PartitionValue], amounts: DataFrame) -> DataFrame:
     """The rows of some partitions after adding ``amounts`` to every column outside the key."""
     sums = (F.sum(name).alias(name) for name in amounts.columns if name not in table.spec.key)
     return table.read(partitions).unionByName(amounts).groupBy(*table.spec.key).agg(*sums)
 
 
-def add_counts(table: Table, counts: DataFrame, batch_id: int, progress: Mapping[str, Any] | None = None) -> None:
+def add_counts(table: Table, counts: DataFrame, batch_id: BatchId, **progress: Any) -> None:
     """Add a batch's counts to a partitioned table's, exactly once. Only their partitions are rewritten."""
-    if has_batch(table, batch_id):
-        return
-    partitions = table.partitions_of(counts)
-    totals = with_added(table, partitions, counts)
-    table.replace_partitions(totals, partitions, progress={"batch_id": batch_id, **(progress or {})})
+    if not batch_id.is_in(table):
+        touched = table.partitions_of(counts)
+        table.replace_partitions(with_added(table, touched, counts), touched, progress=batch_id.progress | progress)

@@ -8,7 +8,7 @@ from factloom.plans.graph.model import PAIR_KEY, PAIR_PROPERTIES, appearances, m
 from factloom.sources import TableSpec, Warehouse
 from factloom.sources.inputs import SOURCE_SCHEMAS
 from factloom.sources.scratch import materialize, materialize_measured, release
-from factloom.streaming.base import BUCKETS, REPLAY_BATCHES, StreamingModel, bucket_of, has_batch, with_added
+from factloom.streaming.base import BUCKETS, REPLAY_BATCHES, BatchId, StreamingModel, bucket_of, with_added
 
 # What a meeting adds to its edge. The games with points tell a sum of 0 from one that has become null.
 _CONTRIBUTIONS = {
@@ -63,20 +63,20 @@ class PlayerPairEdges(StreamingModel):
         self.rosters = warehouse.table(self.rosters_spec)
         self._buckets = self.table.progress.get("buckets", buckets)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self.rosters, batch_id):
+    def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
+        if batch_id.is_in(self.rosters):
             return
         rows = batch.dropna(subset=["game_id", "player_id"]).withColumn("bucket", bucket_of("game_id", self._buckets))
         touched = self.rosters.partitions_of(rows)
         old = self.rosters.read(touched)
         new = materialize(appearances(old.unionByName(rows)), "rosters")
         # The edges go first: until the rosters are replaced, a retry can work out the same difference.
-        if not has_batch(self.table, batch_id):
+        if not batch_id.is_in(self.table):
             self._update_edges(old, new, rows.select("game_id").distinct(), batch_id)
-        self.rosters.replace_partitions(new, touched, progress={"batch_id": batch_id})
+        self.rosters.replace_partitions(new, touched, progress=batch_id.progress)
         release(new)
 
-    def _update_edges(self, old: DataFrame, new: DataFrame, games: DataFrame, batch_id: int) -> None:
+    def _update_edges(self, old: DataFrame, new: DataFrame, games: DataFrame, batch_id: BatchId) -> None:
         versions = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
         rosters, measured = materialize_measured(
             lookup(versions, games, ["game_id"], "left_semi")
@@ -88,7 +88,7 @@ class PlayerPairEdges(StreamingModel):
         touched = list(measured["touched"])
         changes = _edge_changes(rosters).withColumn("bucket", bucket_of("subject_id", self._buckets))
         totals = with_added(self.table, touched, changes).where("num_games > 0")
-        self.table.replace_partitions(totals, touched, progress={"batch_id": batch_id, "buckets": self._buckets})
+        self.table.replace_partitions(totals, touched, progress=batch_id.progress | {"buckets": self._buckets})
         release(rosters)
 
     def finish(self) -> DataFrame:

@@ -23,7 +23,7 @@ from factloom.plans.web.model import (
 )
 from factloom.sources import Table, TableSpec, Warehouse, read_source
 from factloom.sources.inputs import SOURCE_SCHEMAS
-from factloom.streaming.base import BUCKETS, REPLAY_BATCHES, StreamingModel, add_counts, bucket_of, has_batch
+from factloom.streaming.base import BUCKETS, REPLAY_BATCHES, BatchId, StreamingModel, add_counts, bucket_of
 
 EVENT_SCHEMA = SOURCE_SCHEMAS["web_events"].removesuffix(", received_at timestamp_ntz")
 
@@ -45,7 +45,7 @@ class EventDedup(StreamingModel):
     source = "web_events"
     spec = TableSpec("unique_events", f"{EVENT_SCHEMA}, event_date date", partition_by="event_date")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
         append_unseen(self.table, batch.withColumn("event_date", F.to_date("event_time")))
 
     def finish(self) -> DataFrame:
@@ -64,7 +64,7 @@ class UserDailyHits(StreamingModel):
         audited=False,
     )
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
         add_counts(self.table, user_days(batch), batch_id)
 
 
@@ -97,8 +97,8 @@ class HostDayClose(StreamingModel):
     def closed_through(self) -> date:
         return date.fromisoformat(self.table.progress.get("closed_through", str(date.min)))
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self.table, batch_id):
+    def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
+        if batch_id.is_in(self.table):
             return
         today = batch.agg(F.to_date(F.max("received_at"))).first()[0]
         if today is None:
@@ -106,11 +106,11 @@ class HostDayClose(StreamingModel):
         rows = dated_events(batch, ["user_id", "host"], "event_time")
         is_late = (F.datediff("received_at", "event_date") >= self.OPEN_DAYS) | self._is_closed()
         # The late rows go first: until the counts move the clock, a retry splits the batch the same way.
-        if not has_batch(self.late_table, batch_id):
-            self.late_table.append(rows.where(is_late), progress={"batch_id": batch_id})
+        if not batch_id.is_in(self.late_table):
+            self.late_table.append(rows.where(is_late), progress=batch_id.progress)
         counts = daily_metrics(rows.where(~is_late), ["host"], "event_date", site_hits=F.count("*"))
         closed = max(self.closed_through, today - self.OPEN_DAYS * ONE_DAY)
-        add_counts(self.table, counts, batch_id, {"closed_through": str(closed)})
+        add_counts(self.table, counts, batch_id, closed_through=str(closed))
 
     def _is_closed(self) -> Column:
         return F.expr(f"event_date <= DATE '{self.closed_through}'")
@@ -144,7 +144,7 @@ class UserDateLists(StreamingModel):
     def dates_in(self, batch: DataFrame) -> DataFrame:
         """The batch's own date lists."""
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
         bucket = bucket_of("user_id", self._buckets)
         touched = self.table.partitions_of(signed_in(batch).withColumn("bucket", bucket))
         changes = self.dates_in(batch).withColumn("bucket", bucket)
@@ -202,7 +202,7 @@ class HostReducedActivity(StreamingModel):
     spec = HOSTS_REDUCED_ACTIVITY
     visits_spec = TableSpec("unique_visits", EventDedup.spec.schema, partition_by="event_date")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
         seen = self.warehouse.table(self.visits_spec)
         if days := append_unseen(seen, visits(batch)):
             HitArrays(self.table).update(host_days(seen.read(days)), days)

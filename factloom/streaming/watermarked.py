@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from factloom.functions.dates import SECONDS_PER_DAY, clock_seconds
 from factloom.operators.skew import shuffle_partitions
 from factloom.sources import TableSpec, Warehouse
-from factloom.streaming.base import REPLAY_BATCHES, StreamingModel
+from factloom.streaming.base import REPLAY_BATCHES, BatchId, StreamingModel
 from factloom.streaming.events import EVENT_SCHEMA
 
 
@@ -45,11 +45,11 @@ def daily_counts(stream: DataFrame, keys: Sequence[str], time: str, delay: str)
 
 
 class StatefulModel(StreamingModel):
-    """A model whose ``prepare`` keeps state in Spark's state store.
+    """A model whose ``prepare`` keeps state in Spark's state store, and which thus stays with its first feed.
 
     Every batch commits every state partition, and their number is fixed when the stream first starts.
     So it does not follow the session's setting for batch shuffles: it is ``state_partitions``, by default
-    one per core.
+    one per core that the application has by then.
     """
 
     _starting = Lock()
@@ -58,14 +58,16 @@ class StatefulModel(StreamingModel):
         super().__init__(warehouse)
         self._state_partitions = state_partitions or warehouse.spark.sparkContext.defaultParallelism
 
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+    def start(self, stream: DataFrame, feed: str = "live", **trigger: Any) -> StreamingQuery:
+        if (first_feed := self.table.progress.get("feed", feed)) != feed:
+            raise ValueError(f"the state behind table {self.spec.name} belongs to feed {first_feed}")
         spark = stream.sparkSession
         # A query copies the session's settings as it starts, so the change is needed only for that moment.
         with self._starting:
             usual = shuffle_partitions(spark)
             spark.conf.set("spark.sql.shuffle.partitions", self._state_partitions)
             try:
-                return super().start(stream, **trigger)
+                return super().start(stream, feed, **trigger)
             finally:
                 spark.conf.set("spark.sql.shuffle.partitions", usual)
 
@@ -87,8 +89,8 @@ class HostDailyArrivals(StatefulModel):
         counts = daily_counts(stream.where("host IS NOT NULL"), ["host"], "received_at", "1 day")
         return counts.withColumnRenamed("day", "arrival_date")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch)
+    def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
+        self.table.upsert(batch, progress={"feed": batch_id.feed})
 
 
 class ResendFilter(StatefulModel):
@@ -104,8 +106,9 @@ class ResendFilter(StatefulModel):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return dedup_within(stream, stream.drop("received_at").columns, "received_at", self._horizon)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), [batch_id])
+    def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
+        numbered = batch.withColumn("batch_id", F.lit(batch_id.number))
+        self.table.replace_partitions(numbered, [batch_id.number], progress={"feed": batch_id.feed})
 
     def finish(self) -> DataFrame:
         return self.table.read().drop("batch_id")

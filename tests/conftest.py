@@ -2,10 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from factloom import build_session
@@ -81,6 +84,19 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def run(spark, medium_dir, awkward_dir, empty_dir) -> Callable[[Callable, str], DataFrame]:
+    """Runs a job with its defaults. Its runs on the three data sets go side by side, and only once."""
+    data_dirs = (medium_dir, awkward_dir, empty_dir)
+
+    @cache
+    def on_all(job):
+        with ThreadPoolExecutor() as pool:
+            return {path: pool.submit(inheritable_thread_target(spark)(job), spark, path) for path in data_dirs}
+
+    return lambda job, data_dir: on_all(job)[data_dir].result() if data_dir in data_dirs else job(spark, data_dir)
+
+
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
     """Makes the next publication of a named table fail, after its files have been written."""

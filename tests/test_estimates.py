@@ -12,8 +12,8 @@ def close_to(exact):
     return pytest.approx(exact, rel=0.03)
 
 
-def test_active_users(spark, data_dir):
-    estimated = {day: counts for day, *counts in estimates.approx_active_users(spark, data_dir).collect()}
+def test_active_users(run, data_dir):
+    estimated = {day: counts for day, *counts in run(estimates.approx_active_users, data_dir).collect()}
     exact = {row.pop("snapshot_date"): list(row.values()) for row in sql_rows(data_dir, "active_user_counts")}
     assert estimated == {day: close_to(counts) for day, counts in exact.items()}
 
@@ -25,21 +25,21 @@ def test_sketches_answer_after_the_events_are_gone(spark, large_dir, empty_dir,
     assert dict(estimated.collect()) == close_to(exact)
 
 
-def test_host_monthly_users(spark, data_dir):
+def test_host_monthly_users(run, data_dir):
     days, users = defaultdict(set), defaultdict(set)
     for row in sql_rows(data_dir, "distinct_visits"):
         month = row["host"], row["event_date"].replace(day=1)
         days[month].add(row["event_date"])
         users[month].add(row["user_id"])
-    rows = estimates.approx_host_monthly_users(spark, data_dir).collect()
+    rows = run(estimates.approx_host_monthly_users, data_dir).collect()
     assert {row[:2]: row[2:] for row in rows} == {key: (len(days[key]), close_to(len(users[key]))) for key in days}
 
 
-def test_daily_hit_quantiles(spark, data_dir):
+def test_daily_hit_quantiles(run, data_dir):
     hits = defaultdict(list)
     for row in sql_rows(data_dir, "user_daily_hits"):
         hits[row["event_date"]].append(row["num_site_hits"])
-    rows = estimates.approx_daily_hit_quantiles(spark, data_dir).collect()
+    rows = run(estimates.approx_daily_hit_quantiles, data_dir).collect()
     assert sorted(row.event_date for row in rows) == sorted(hits)
     for day, num_users, *quantiles, most in rows:
         counts = sorted(hits[day])
@@ -49,11 +49,11 @@ def test_daily_hit_quantiles(spark, data_dir):
             assert min(abs(position - share * num_users) for position in positions) <= 0.001 * num_users + 1
 
 
-def test_heavy_keys(spark, data_dir):
+def test_heavy_keys(run, data_dir):
     connection, expected = connect(data_dir), []
     for column in ("user_id", "device_id", "host", "url"):
         expected += connection.sql(
             f"""SELECT '{column}', {column}::TEXT, count(*) FROM web_events WHERE {column} IS NOT NULL
             GROUP BY {column} HAVING 100 * count(*) >= (SELECT count(*) FROM web_events)"""
         ).fetchall()
-    assert_rows(estimates.approx_heavy_keys(spark, data_dir), expected)
+    assert_rows(run(estimates.approx_heavy_keys, data_dir), expected)

@@ -23,13 +23,13 @@ def teammate_links(data_dir):
     return brute_force.links_of([(row["player_id"], side) for row, side in zip(rows, sides, strict=True)])
 
 
-def test_teammate_components(spark, data_dir):
+def test_teammate_components(run, data_dir):
     groups = brute_force.components(teammate_links(data_dir))
     expected = [(player, min(group), len(group)) for group in groups for player in group]
-    assert_rows(network.teammate_components(spark, data_dir), expected)
+    assert_rows(run(network.teammate_components, data_dir), expected)
 
 
-def test_teammate_separation(spark, data_dir):
+def test_teammate_separation(run, data_dir):
     links, points = teammate_links(data_dir), Counter()
     for row in sql_rows(data_dir, "appearances"):
         points[row["player_id"]] += row["pts"] or 0
@@ -37,69 +37,69 @@ def test_teammate_separation(spark, data_dir):
     expected = [
         (player, source, hops) for source in sources for player, hops in brute_force.distances(links, source).items()
     ]
-    assert_rows(network.teammate_separation(spark, data_dir), expected)
+    assert_rows(run(network.teammate_separation, data_dir), expected)
 
 
-def test_player_communities(spark, data_dir):
+def test_player_communities(run, data_dir):
     labels = brute_force.propagated_labels(teammate_links(data_dir), steps=10)
     sizes = Counter(labels.values())
     expected = [(player, label, sizes[label]) for player, label in labels.items()]
-    assert_rows(network.player_communities(spark, data_dir), expected)
+    assert_rows(run(network.player_communities, data_dir), expected)
 
 
-def test_player_pagerank(spark, data_dir):
+def test_player_pagerank(run, data_dir):
     expected = brute_force.pagerank(brute_force.links_of(rosters(data_dir)))
-    assert dict(network.player_pagerank(spark, data_dir).collect()) == pytest.approx(expected, rel=1e-9)
+    assert dict(run(network.player_pagerank, data_dir).collect()) == pytest.approx(expected, rel=1e-9)
 
 
-def test_team_strength_ratings(spark, data_dir):
+def test_team_strength_ratings(run, data_dir):
     results = [
         (game[side], game["game_id"], game["home_team_wins"] == winning_value)
         for game in sql_rows(data_dir, "decided_games")
         for side, winning_value in (("home_team_id", 1), ("visitor_team_id", 0))
     ]
     record = Counter((team, won) for team, _, won in results)
-    rows = team_strength_ratings(spark, data_dir).collect()
+    rows = run(team_strength_ratings, data_dir).collect()
     assert {row.team_id: row.rating for row in rows} == pytest.approx(brute_force.colley(results), abs=1e-9)
     assert all((row.wins, row.losses) == (record[row.team_id, True], record[row.team_id, False]) for row in rows)
 
 
-def test_user_identity_clusters(spark, data_dir):
+def test_user_identity_clusters(run, data_dir):
     usage = connect(data_dir).sql("SELECT DISTINCT user_id, device_id FROM web_events WHERE user_id NOTNULL").fetchall()
     expected = []
     for users in brute_force.components(brute_force.links_of(usage)):
         devices = {device for user, device in usage if user in users} - {None}
         expected += [(user, min(users), len(users), len(devices)) for user in users]
-    assert_rows(user_identity_clusters(spark, data_dir), expected)
+    assert_rows(run(user_identity_clusters, data_dir), expected)
 
 
-def test_similar_players_are_exact_and_nearly_all_found(spark, data_dir):
+def test_similar_players_are_exact_and_nearly_all_found(run, data_dir):
     qualifying = {pair for pair in brute_force.overlaps(rosters(data_dir)) if pair[3] >= 0.7}
-    found = rows_of(network.approx_similar_players(spark, data_dir))
+    found = rows_of(run(network.approx_similar_players, data_dir))
     assert set(found) <= qualifying
     assert len(qualifying) - math.ceil(0.01 * len(qualifying)) <= len(set(found)) == len(found)
 
 
-def test_every_player_gets_a_unit_vector(spark, data_dir):
-    embeddings = network.player_graph_embeddings(spark, data_dir).collect()
+def test_every_player_gets_a_unit_vector(run, data_dir):
+    embeddings = run(network.player_graph_embeddings, data_dir).collect()
     lengths = {player: np.linalg.norm(vector) for player, vector in embeddings}
     assert lengths == pytest.approx({player: 1.0 for player, _ in rosters(data_dir)}, abs=1e-6)
 
 
-def test_the_nearest_vector_is_a_teammates(spark, medium_dir):
-    players, vectors = zip(*network.player_graph_embeddings(spark, medium_dir).collect(), strict=True)
+def test_the_nearest_vector_is_a_teammates(run, medium_dir):
+    players, vectors = zip(*run(network.player_graph_embeddings, medium_dir).collect(), strict=True)
     similarity = np.array(vectors) @ np.array(vectors).T - 2 * np.eye(len(players))
     links = teammate_links(medium_dir)
     hits = [players[nearest] in links[players[own]] for own, nearest in enumerate(similarity.argmax(axis=1))]
     assert np.mean(hits) > 0.95
 
 
-def test_vectors_tell_teammates_from_opponents_in_held_out_games(spark, medium_dir, tmp_path):
+def test_vectors_tell_teammates_from_opponents_in_held_out_games(run, medium_dir, tmp_path):
     for name, held_out in (("known", False), ("held-out", True)):
         (tmp_path / name).mkdir()
         games = connect(medium_dir).sql(f"SELECT * FROM game_details WHERE (game_id % 2 = 0) = {held_out}")
         games.write_parquet(str(tmp_path / name / "game_details.parquet"))
-    vectors = dict(network.player_graph_embeddings(spark, str(tmp_path / "known")).collect())
+    vectors = dict(run(network.player_graph_embeddings, str(tmp_path / "known")).collect())
     similarities = {"shares_team": [], "plays_against": []}
     for pair in sql_rows(tmp_path / "held-out", "pair_totals"):
         if pair["subject_id"] in vectors and pair["object_id"] in vectors:

@@ -35,28 +35,28 @@ def area_under_curve(scores, outcomes):
     return (ranks[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
 
 
-def test_churn_covers_the_monthly_active_users(spark, data_dir):
+def test_churn_covers_the_monthly_active_users(run, data_dir):
     monthly_active = {user: days for user, days in days_by_user(data_dir).items() if days & set(range(8, 39))}
     expected = {user: days.isdisjoint(range(39, 46)) for user, days in monthly_active.items()}
-    rows = user_churn_model(spark, data_dir).collect()
+    rows = run(user_churn_model, data_dir).collect()
     assert {row.user_id: row.churned for row in rows} == expected
     assert all(0 <= row.churn_probability <= 1 for row in rows)
 
 
-def test_churn_beats_recency_without_seeing_the_future(spark, large_dir, log_until_cutoff):
-    users, chances, churned = map(np.array, zip(*user_churn_model(spark, large_dir).collect(), strict=True))
+def test_churn_beats_recency_without_seeing_the_future(run, large_dir, log_until_cutoff):
+    users, chances, churned = map(np.array, zip(*run(user_churn_model, large_dir).collect(), strict=True))
     days = days_by_user(large_dir)
     idle_days = [38 - max(day for day in days[user] if day <= 38) for user in users]
     assert area_under_curve(chances, churned) > area_under_curve(idle_days, churned)
     assert np.mean((chances - churned) ** 2) < np.var(churned)
-    blind = user_churn_model(spark, log_until_cutoff).drop("churned").collect()
+    blind = run(user_churn_model, log_until_cutoff).drop("churned").collect()
     assert dict(blind) == pytest.approx(dict(zip(users, chances, strict=True)), abs=1e-9)
 
 
-def assert_sound_segments(spark, data_dir):
+def assert_sound_segments(run, data_dir):
     """Checks what holds on any data, and returns the patterns and their summed squared distance."""
     january = {user: [day in days for day in range(1, 32)] for user, days in days_by_user(data_dir).items()}
-    rows = user_activity_segments(spark, data_dir).collect()
+    rows = run(user_activity_segments, data_dir).collect()
     assert sorted(row.user_id for row in rows) == sorted(user for user, days in january.items() if any(days))
     patterns = np.array([january[row.user_id] for row in rows], dtype=float).reshape(len(rows), 31)
     used, segments = np.unique([row.segment for row in rows], return_inverse=True)
@@ -72,51 +72,51 @@ def assert_sound_segments(spark, data_dir):
     return patterns, sum(row.squared_distance for row in rows)
 
 
-def test_segments_are_sound(spark, data_dir):
-    assert_sound_segments(spark, data_dir)
+def test_segments_are_sound(run, data_dir):
+    assert_sound_segments(run, data_dir)
 
 
-def test_segments_are_tighter_than_bands_of_active_days(spark, large_dir):
-    patterns, spread = assert_sound_segments(spark, large_dir)
+def test_segments_are_tighter_than_bands_of_active_days(run, large_dir):
+    patterns, spread = assert_sound_segments(run, large_dir)
     bands = np.minimum((patterns.sum(axis=1) - 1) // 6, 4)
     assert spread < sum(patterns[bands == band].var(axis=0).sum() * (bands == band).sum() for band in set(bands))
 
 
-def test_five_patterns_fill_five_segments_even_from_one_band(spark, sources):
-    assert_sound_segments(spark, sources(web_events=[event(user, 1 + user % 5) for user in range(12)]))
+def test_five_patterns_fill_five_segments_even_from_one_band(run, sources):
+    assert_sound_segments(run, sources(web_events=[event(user, 1 + user % 5) for user in range(12)]))
 
 
-def test_forecasts_cover_the_hosts_with_history(spark, data_dir):
+def test_forecasts_cover_the_hosts_with_history(run, data_dir):
     hits = {(row["host"], row["event_date"]): row["site_hits"] for row in sql_rows(data_dir, "host_daily_traffic")}
     hosts = {host for host, day in hits if jan(1) <= day <= CUTOFF}
-    rows = host_traffic_forecast(spark, data_dir).collect()
+    rows = run(host_traffic_forecast, data_dir).collect()
     assert {row[:2]: row.actual_hits for row in rows} == {
         (host, jan(day)): hits.get((host, jan(day)), 0) for host in hosts for day in range(39, 46)
     }
     assert all(0 <= row.predicted_hits < float("inf") for row in rows)
 
 
-def test_forecasts_beat_last_week_without_seeing_the_future(spark, large_dir, log_until_cutoff):
+def test_forecasts_beat_last_week_without_seeing_the_future(run, large_dir, log_until_cutoff):
     hits = {(row["host"], row["event_date"]): row["site_hits"] for row in sql_rows(large_dir, "host_daily_traffic")}
-    rows = host_traffic_forecast(spark, large_dir).collect()
+    rows = run(host_traffic_forecast, large_dir).collect()
     last_week_error = sum(abs(actual - hits.get((host, day - timedelta(7)), 0)) for host, day, _, actual in rows)
     assert sum(abs(actual - predicted) for _, _, predicted, actual in rows) < 0.9 * last_week_error
-    blind = {row[:2]: row.predicted_hits for row in host_traffic_forecast(spark, log_until_cutoff).collect()}
+    blind = {row[:2]: row.predicted_hits for row in run(host_traffic_forecast, log_until_cutoff).collect()}
     assert blind == pytest.approx({row[:2]: row.predicted_hits for row in rows}, rel=1e-9)
 
 
-def test_win_chances_cover_the_latest_season(spark, data_dir):
+def test_win_chances_cover_the_latest_season(run, data_dir):
     games = [game for game in sql_rows(data_dir, "decided_games") if game["season"] is not None]
     latest = max((game["season"] for game in games), default=None)
-    rows = game_winner_model(spark, data_dir).collect()
+    rows = run(game_winner_model, data_dir).collect()
     assert {row.game_id: row.home_won for row in rows} == {
         game["game_id"]: game["home_team_wins"] == 1 for game in games if game["season"] == latest
     }
     assert all(0 <= row.home_win_probability <= 1 for row in rows)
 
 
-def test_win_chances_beat_home_advantage_without_seeing_results(spark, large_dir, tmp_path):
-    games, chances, won = map(np.array, zip(*game_winner_model(spark, large_dir).collect(), strict=True))
+def test_win_chances_beat_home_advantage_without_seeing_results(run, large_dir, tmp_path):
+    games, chances, won = map(np.array, zip(*run(game_winner_model, large_dir).collect(), strict=True))
     earlier = [game for game in sql_rows(large_dir, "decided_games") if (game["season"] or 2019) < 2019]
     home_share = np.mean([game["home_team_wins"] for game in earlier])
     assert np.mean((chances - won) ** 2) < 0.97 * np.mean((home_share - won) ** 2)
@@ -127,5 +127,5 @@ def test_win_chances_beat_home_advantage_without_seeing_results(spark, large_dir
             if(season = 2019, 2 * pts_home, pts_home) AS pts_home
         ) FROM games"""
     ).write_parquet(str(tmp_path / "games.parquet"))
-    reversed_results = game_winner_model(spark, str(tmp_path)).drop("home_won").collect()
+    reversed_results = run(game_winner_model, str(tmp_path)).drop("home_won").collect()
     assert dict(reversed_results) == pytest.approx(dict(zip(games, chances, strict=True)), abs=1e-9)

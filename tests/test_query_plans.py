@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from factloom.catalog import JOBS
+from factloom.operators.graph.adjacency import keyed_rows
+from factloom.operators.pairs import cooccurrences
 from factloom.operators.skew import with_group_totals
+from factloom.periods import Period
+from factloom.plans.web.arrays import hit_arrays
+from factloom.plans.web.model import distinct_visits, host_days, read_events
+from tests.sample_data import jan
 
 
 @pytest.fixture
@@ -85,3 +91,26 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(large_scale, plan
     joined = with_group_totals(rows, ["key"], size=F.count("*")).agg(F.max("size"), F.count("*"), F.max("value"))
     assert joined.collect()[0][:2] == (30_000, 90_000)
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_loop_shuffles_its_values_and_not_the_graph(large_scale, plan_of):
+    rows = large_scale.range(6_400).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS other")
+    with keyed_rows(rows, "key", min_rows_per_task=100) as keyed:
+        joined = keyed.attach(large_scale.range(10).toDF("key"))
+        joined.collect()
+        final_plan = plan_of(joined).partition("\n+- == Initial Plan")[0]
+    assert final_plan.count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_a_daily_array_load_scans_only_its_day(large_scale, medium_dir, plan_of):
+    daily = host_days(distinct_visits(read_events(large_scale, medium_dir)))
+    plan = plan_of(hit_arrays(daily, ["host"], Period(jan(9), jan(9))))
+    assert re.search(r"GreaterThanOrEqual\(event_time,2023-01-09T00:00\), LessThan\(event_time,2023-01-10T00:00", plan)
+
+
+def test_a_huge_group_and_a_member_of_every_group_are_paired_in_many_tasks(large_scale):
+    huge_group = large_scale.range(2_000).selectExpr("0 AS group", "id")
+    one_leader = large_scale.range(1, 30_000).selectExpr("id AS group", "explode(array(0L, id)) AS id")
+    for members in (huge_group, one_leader):
+        tasks = cooccurrences(members, ["group"], "id").groupBy(F.spark_partition_id()).count()
+        assert tasks.selectExpr("max(count) / sum(count)").first()[0] < 0.2

@@ -8,6 +8,7 @@ from factloom.sources import Warehouse
 from factloom.sources.feeds import read_feed
 from factloom.sources.inputs import SOURCE_SCHEMAS
 from factloom.streaming import events, watermarked
+from factloom.streaming.base import BatchId
 from factloom.streaming.edges import PlayerPairEdges
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.sample_data import detail, event, jan
@@ -29,8 +30,8 @@ def feed(frame):
     """Hands a model the given batches of source rows, numbered from ``first``."""
 
     def run(model, *batches, first=0):
-        for batch_id, rows in enumerate(batches, start=first):
-            model.apply_batch(frame(SOURCE_SCHEMAS[model.source], rows), batch_id)
+        for number, rows in enumerate(batches, start=first):
+            model.apply_batch(frame(SOURCE_SCHEMAS[model.source], rows), BatchId("test", number))
         return model
 
     return run
@@ -42,7 +43,7 @@ def test_a_batch_that_is_replayed_after_a_stop_changes_nothing(spark, awkward_di
 
     def stop_before_the_position_is_saved(model, batch, batch_id):
         apply_batch(model, batch, batch_id)
-        applied.append(batch_id)
+        applied.append(batch_id.number)
         if len(applied) == 1:
             raise InterruptedError
 
@@ -78,6 +79,15 @@ def test_a_model_follows_files_as_they_arrive(spark, frame, tmp_path):
     assert_rows(model.finish(), [("1", [jan(9), jan(5), jan(1)])])
 
 
+def test_another_feed_takes_over_from_a_replay_but_cannot_go_back(spark, sources, tmp_path, feed):
+    model = events.UserDailyHits(Warehouse(spark, tmp_path))
+    model.replay(sources(web_events=[event(1, 1)]), batches=1)
+    feed(model, [event(1, 1)], [event(1, 1)])
+    with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
+        feed(model, [event(1, 1)])
+    assert_rows(model.finish().select("num_site_hits"), [(3,)])
+
+
 def test_a_closed_day_never_changes(spark, tmp_path, feed):
     model = feed(events.HostDayClose(Warehouse(spark, tmp_path)), [event(1, 1), event(1, 1, received=2)])
     assert_rows(model.closed_days(), [])
@@ -103,7 +113,9 @@ def test_a_long_enough_horizon_stops_every_copy(spark, medium_dir):
     assert_matches_sql(filtered, medium_dir, "distinct_events")
 
 
-def test_state_is_freed_beyond_the_horizon(spark, sources):
+def test_state_is_freed_beyond_the_horizon_and_stays_with_its_feed(spark, sources, tmp_path):
     rows = [event(1, 1), event(1, 1, received=2), event(2, 20), event(1, 1, received=40)]
-    filtered = watermarked.stream_resend_filter(spark, sources(web_events=rows), horizon="3 days")
+    filtered = watermarked.stream_resend_filter(spark, sources(web_events=rows), tmp_path, horizon="3 days")
     assert_rows(filtered.selectExpr("int(user_id)"), [(1,), (1,), (2,)])
+    with pytest.raises(ValueError, match="belongs to feed replay"):
+        watermarked.ResendFilter(Warehouse(spark, tmp_path), "3 days").start(filtered)
