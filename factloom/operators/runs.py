@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factloom.operators.skew import hot_keys, lookup, with_salt_count
+from factloom.operators.skew import HOT_KEY_ROWS, lookup, split_hot
 from factloom.sources.scratch import materialize
 
-LONG_HISTORY_ROWS = 100_000
-
 
 def value_runs(
     rows: DataFrame,
@@ -17,24 +15,22 @@ def value_runs(
     value: str,
     day: str,
     then_by: Sequence[str],
-    long_history_rows: int = LONG_HISTORY_ROWS,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """One row per maximal run of an entity's rows with the same ``value``, ordered by ``day`` and ``then_by``.
 
     A run has its ``run_number`` from 1, ``first_date``, ``last_date``, ``num_rows``, and ``next_date``,
     the first date of the following run or null for the last.
 
-    A history of more than ``long_history_rows`` rows is not sorted in one task. Its runs are found day
+    A history of more than ``hot_key_rows`` rows is not sorted in one task. Its runs are found day
     by day, and then joined up and numbered through a summary that has one row per day.
     """
     history = materialize(rows.select(*dict.fromkeys([*keys, value, day, *then_by])), "history")
-    long_ones = hot_keys(history, keys, long_history_rows)
-    if long_ones.isEmpty():
-        return _runs_within(history, keys, value, day, then_by)
-    marked = with_salt_count(history, long_ones, keys)
-    short_runs = _runs_within(marked.where("num_salts = 1"), keys, value, day, then_by)
-    daily_runs = _runs_within(marked.where("num_salts > 1"), [*keys, day], value, day, then_by)
-    return short_runs.unionByName(_join_up(daily_runs, keys, value, day))
+    ordinary, hot = split_hot(history, keys, hot_key_rows)
+    runs = _runs_within(ordinary, keys, value, day, then_by)
+    if hot is None:
+        return runs
+    return runs.unionByName(_join_up(_runs_within(hot, [*keys, day], value, day, then_by), keys, value, day))
 
 
 def _runs_within(rows: DataFrame, keys: Sequence[str], value: str, day: str, then_by: Sequence[str]) -> DataFrame:

@@ -1,30 +1,49 @@
 """Sessions: an entity's events up to a pause that is longer than a given gap."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factloom.functions.dates import clock_seconds
+from factloom.operators.skew import HOT_KEY_ROWS, lookup, split_hot
+
+
+def sessionize(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap_minutes: int,
+    metrics: Mapping[str, Column],
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """A row per session with ``session_start``, ``session_end`` and the ``metrics`` of its distinct events.
+
+    A pause of exactly ``gap_minutes`` continues a session. An ordinary entity's events are shuffled
+    once, and deduplicated, ordered and totalled in the same task. Those of an entity with more than
+    ``hot_key_rows`` never meet: its sessions are found from a summary with one row per gap's length.
+    """
 
+    def totals(labelled: DataFrame) -> DataFrame:
+        aggregates = (metric.alias(name) for name, metric in metrics.items())
+        return labelled.groupBy(*keys, "session_start").agg(F.max(time).alias("session_end"), *aggregates)
 
-def time_slot(time: str, gap_minutes: int) -> Column:
-    """Number the stretches of ``gap_minutes``. An entity's events in one slot share a session."""
-    return F.floor(clock_seconds(F.col(time)) / (gap_minutes * 60)).alias("slot")
+    ordinary, hot = split_hot(events, keys, hot_key_rows)
+    sessions = totals(_with_session_start(ordinary.repartition(*keys).distinct(), keys, time, time, gap_minutes))
+    if hot is None:
+        return sessions
 
+    # Events within one slot are never further apart than the gap, so sessions only break between slots.
+    slotted = hot.withColumn("_slot", F.floor(clock_seconds(F.col(time)) / (gap_minutes * 60)))
+    slots = slotted.groupBy(*keys, "_slot").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    starts = _with_session_start(slots, keys, "_first", "_last", gap_minutes)
+    return sessions.unionByName(totals(lookup(slotted.distinct(), starts, [*keys, "_slot"])))
 
-def session_slots(events: DataFrame, keys: Sequence[str], time: str, gap_minutes: int) -> DataFrame:
-    """For each entity and ``slot`` with events, its ``session_start`` and its last time, ``slot_end``.
 
-    Sessions can only break between slots, so the window sees one row per slot, however busy the entity
-    is. A pause of exactly ``gap_minutes`` continues the session.
-    """
-    in_order = Window.partitionBy(*keys).orderBy("slot")
-    pause = F.col("slot_start") - F.lag("slot_end").over(in_order)
+def _with_session_start(spans: DataFrame, keys: Sequence[str], first: str, last: str, gap_minutes: int) -> DataFrame:
+    """Add ``session_start`` to rows that each cover the time from ``first`` to ``last``."""
+    in_order = Window.partitionBy(*keys).orderBy(first)
+    pause = F.col(first) - F.lag(last).over(in_order)
     continues = (pause <= F.expr(f"INTERVAL {gap_minutes} MINUTES")).eqNullSafe(True)
-    return (
-        events.groupBy(*keys, time_slot(time, gap_minutes))
-        .agg(F.min(time).alias("slot_start"), F.max(time).alias("slot_end"))
-        .withColumn("opens_at", F.when(~continues, F.col("slot_start")))
-        .select(*keys, "slot", F.max("opens_at").over(in_order).alias("session_start"), "slot_end")
-    )
+    opened = spans.withColumn("session_start", F.when(~continues, F.col(first)))
+    return opened.withColumn("session_start", F.max("session_start").over(in_order))

@@ -5,10 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factloom.sources.scratch import materialize_measured
+
 # The most keys that are split at once, and so the bound on the rows that ``with_salt_count`` broadcasts.
 # Every other key holds less than 1/10,000 of the rows and is joined unsplit.
 MAX_SPLIT_KEYS = 10_000
 
+# The most rows of one key that an ordered computation hands to a single task.
+HOT_KEY_ROWS = 100_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -49,6 +54,15 @@ def with_salt_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(F.broadcast(hot), list(keys), "left").fillna({"num_salts": 1})
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of keys with more than ``hot_key_rows``, or None if there is none."""
+    hot, measured = materialize_measured(hot_keys(rows, keys, hot_key_rows), "hot-keys", num_keys=F.count("*"))
+    if not measured["num_keys"]:
+        return rows, None
+    marked = with_salt_count(rows, hot, keys)
+    return marked.where("num_salts = 1").drop("num_salts"), marked.where("num_salts > 1").drop("num_salts")
+
+
 def salt_of(*columns: str) -> Column:
     """The piece of its key that a row goes to. It is a hash, so a retried task decides the same."""
     return F.pmod(F.xxhash64(*columns), "num_salts").cast("int")

@@ -9,7 +9,7 @@ from factloom.functions.bits import active_within
 from factloom.functions.dates import month_start
 from factloom.operators.activity import daily_timeline, hourly_timeline
 from factloom.operators.bitmaps import WEEK_DAYS, daily_bitmaps
-from factloom.operators.sessions import session_slots, time_slot
+from factloom.operators.sessions import sessionize
 from factloom.operators.skew import lookup
 from factloom.periods import Period
 from factloom.plans.web.model import (
@@ -103,16 +103,7 @@ def host_browser_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """A row per session, which ends when its user is idle for more than ``gap_minutes``."""
+    """A row per session, which ends when its user is idle for more than ``gap_minutes``. Resent rows count once."""
     events = read_events(spark, data_dir).where("user_id IS NOT NULL AND event_time IS NOT NULL")
-    slots = session_slots(events, ["user_id"], "event_time", gap_minutes)
-    hits = distinct_events(events).groupBy("user_id", time_slot("event_time", gap_minutes), "host").count()
-    return (
-        lookup(hits, slots, ["user_id", "slot"])
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("slot_end").alias("session_end"),
-            F.sum("count").alias("num_events"),
-            F.count_distinct("host").alias("num_hosts"),
-        )
-    )
+    metrics = {"num_events": F.count("*"), "num_hosts": F.count_distinct("host")}
+    return sessionize(events.drop("received_at"), ["user_id"], "event_time", gap_minutes, metrics)

@@ -1,15 +1,18 @@
-"""Deduplication, upserts, ranks, runs and pairs, against plain Python."""
+"""Deduplication, upserts, ranks, runs, sessions and pairs, against plain Python."""
 
+from datetime import datetime, timedelta
 from itertools import combinations, groupby
 
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from factloom.operators.dedup import dedup_by_key, dedup_exact, duplicate_keys
 from factloom.operators.merge import upsert
 from factloom.operators.pairs import both_directions, cooccurrences
 from factloom.operators.ranking import rank_descending
 from factloom.operators.runs import value_runs
+from factloom.operators.sessions import sessionize
 from tests.comparison import assert_rows
 from tests.sample_data import jan
 
@@ -57,7 +60,22 @@ def test_runs_of_short_and_long_histories(frame, history):
             following = runs[number][1][0] if number < len(runs) else None
             expected.append((key, number, value, days[0], days[-1], len(days), following))
     table = frame("key int, day date, position int, value int", rows)
-    assert_rows(value_runs(table, ["key"], "value", "day", ["position"], long_history_rows=12), expected)
+    assert_rows(value_runs(table, ["key"], "value", "day", ["position"], hot_key_rows=12), expected)
+
+
+@given(st.lists(st.tuples(st.integers(1, 2), st.integers(-15, 15), st.integers(-1, 1)), min_size=20))
+@example([(key, quarter, 0) for key, step in ((1, 2), (2, 6)) for quarter in range(-12, 13, step)])
+def test_sessions_of_ordinary_and_hot_entities(frame, hits):
+    gap = timedelta(minutes=30)
+    rows = [(key, datetime(1970, 1, 1) + quarter * gap / 2 + timedelta(microseconds=off)) for key, quarter, off in hits]
+    expected = []
+    for key, time in sorted(set(rows)):
+        if expected and expected[-1][0] == key and time - expected[-1][2] <= gap:
+            expected[-1] = (key, expected[-1][1], time, expected[-1][3] + 1)
+        else:
+            expected.append((key, time, time, 1))
+    events = frame("key int, time timestamp_ntz", rows)
+    assert_rows(sessionize(events, ["key"], "time", 30, {"events": F.count("*")}, hot_key_rows=9), expected)
 
 
 def test_a_tiled_group_gives_every_pair_once(frame):
