@@ -1,7 +1,7 @@
 """Fact, cumulative and graph data models as PySpark jobs.
 
 ``functions`` holds column expressions, ``operators`` general DataFrame transformations, ``sources``
-everything that reads or writes, ``plans`` the batch jobs and ``streaming`` the continuous ones.
+the input and output tables, ``plans`` the batch jobs and ``streaming`` the continuous ones.
 """
 
 from factloom.periods import Period

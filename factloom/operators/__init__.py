@@ -1 +1,5 @@
-"""General DataFrame transformations. Keys, time columns and periods are arguments."""
+"""General DataFrame transformations. Keys, time columns and periods are arguments.
+
+Most only build a plan. Those that iterate, or must measure their input to choose a method, run Spark jobs
+when they are called and keep intermediate results in the shared scratch folder.
+"""

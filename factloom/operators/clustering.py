@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.functions.bits import BITMAP_WIDTH
-from factloom.sources.scratch import materialize
+from factloom.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -7,14 +7,23 @@ from pyspark.sql import functions as F
 
 from factloom.operators.ranking import top_per_group
 
+MAX_BROADCAST_HASHES = 1_000_000
+
 
 def dedup_exact(rows: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
     """One copy of each row, without the ``ignoring`` columns. Copies are merged before the shuffle."""
     return rows.drop(*ignoring).distinct()
 
 
-def dedup_against(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """One copy of each row that is not among those ``seen``, in one shuffle where an anti-join takes three."""
+def dedup_against(rows: DataFrame, seen: DataFrame, num_rows: int) -> DataFrame:
+    """One copy of each of ``num_rows`` rows that is not among those ``seen``.
+
+    If the rows are few enough for their hashes to be broadcast, only the seen rows with such a hash are
+    shuffled, so a small batch costs no more than a scan of a long history. The comparison is exact either way.
+    """
+    if num_rows <= MAX_BROADCAST_HASHES:
+        row_hash = F.xxhash64(*rows.columns).alias("_hash")
+        seen = seen.select("*", row_hash).join(F.broadcast(rows.select(row_hash)), "_hash", "left_semi").drop("_hash")
     both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
     return both.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
 

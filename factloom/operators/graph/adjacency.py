@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from factloom.operators.skew import every_salt, hot_keys, salt_of, shuffle_partitions, with_salt_count
-from factloom.sources.scratch import materialize
+from factloom.scratch import materialize
 
 MIN_ROWS_PER_TASK = 40_000
 

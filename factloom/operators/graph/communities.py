@@ -8,7 +8,7 @@ from factloom.operators.graph.links import LinkGraph
 from factloom.operators.pairs import both_directions
 from factloom.operators.ranking import top_per_group
 from factloom.operators.skew import lookup
-from factloom.sources.scratch import materialize, release
+from factloom.scratch import materialize, release
 
 _STEPS_PER_WRITE = 5
 

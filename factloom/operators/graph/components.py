@@ -1,18 +1,13 @@
-"""Connected components, and dividing other algorithms' work along them."""
-
-import math
-from collections.abc import Callable, Sequence
+"""Connected components."""
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from factloom.operators.graph.kernels import least_connected, shares
-from factloom.operators.skew import lookup, shuffle_partitions, with_group_totals
-from factloom.sources.scratch import materialize, materialize_measured, release
+from factloom.operators.skew import lookup
+from factloom.scratch import materialize, materialize_measured, release
 
 # About the most edges or memberships that a task holds in memory at once.
 ROWS_PER_TASK = 1_000_000
@@ -63,11 +58,12 @@ def _choose_targets(edges: DataFrame, seed: int, rows_per_task: int) -> DataFram
     belong together are stored together.
     """
 
-    def contract(share: pa.Table) -> pa.RecordBatch:
+    def local_targets(share: pa.Table) -> pa.RecordBatch:
         ends = pa.concat_arrays(share["id"].chunks + share["neighbour"].chunks).dictionary_encode()
         codes = ends.indices.to_numpy()
         hashes = np.empty(len(ends.dictionary), dtype=np.int64)
         hashes[codes] = np.concatenate([share["id_hash"], share["neighbour_hash"]])
+        # With vertices numbered in the order of their hashes, the least connected one is the target.
         by_hash = np.argsort(hashes)
         roots = least_connected(*np.split(np.argsort(by_hash)[codes], 2), len(hashes))
         vertices = ends.dictionary.take(by_hash)
@@ -75,7 +71,7 @@ def _choose_targets(edges: DataFrame, seed: int, rows_per_task: int) -> DataFram
 
     return (
         edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_hash" for end in ("id", "neighbour")))
-        .mapInArrow(lambda batches: map(contract, shares(batches, rows_per_task)), edges.schema)
+        .mapInArrow(lambda batches: map(local_targets, shares(batches, rows_per_task)), edges.schema)
         .groupBy(F.expr("id AS vertex"))
         .agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS target"))
     )
@@ -85,49 +81,3 @@ def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the vertices in a column by those that they were merged into."""
     found = lookup(rows, merges.toDF(column, "_merged_into"), [column], "left")
     return found.withColumn(column, F.coalesce("_merged_into", column)).drop("_merged_into")
-
-
-def by_component(
-    vertices: DataFrame,
-    memberships: DataFrame,
-    inputs: Sequence[str],
-    result: StructField,
-    in_task: Callable[..., np.ndarray],
-    across_tasks: Callable[[DataFrame, DataFrame], DataFrame],
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """Add a ``result`` to ``vertices``, which have a ``component``, where components do not affect each other.
-
-    Components are measured first. Those of at most ``rows_per_task`` memberships are dealt out to tasks,
-    where ``in_task(members, groups, *inputs)`` iterates in memory; all of them together cost one shuffle.
-    Larger ones go to ``across_tasks(vertices, memberships)``, which must iterate with joins.
-    """
-    linked = memberships.select("id", "group").where("group IS NOT NULL")
-    counted = vertices.join(linked.groupBy("id").agg(F.count("*").alias("_rows")), "id", "left")
-    sized, measured = materialize_measured(
-        with_group_totals(counted.fillna({"_rows": 1}), ["component"], _size=F.sum("_rows")),
-        "sized-components",
-        largest=F.zeroifnull(F.max("_size")),
-        total=F.zeroifnull(F.sum("_rows")),
-    )
-    num_shares = max(shuffle_partitions(vertices.sparkSession), math.ceil(measured["total"] / rows_per_task))
-    columns = vertices.columns
-
-    def solve_share(own: pa.Table, links: pa.Table) -> pa.Table:
-        members = pc.index_in(links["id"], own["id"]).to_numpy()
-        groups = pc.index_in(links["group"], links["group"].unique()).to_numpy()
-        values = in_task(members, groups, *(own[name].to_numpy() for name in inputs))
-        return own.select(columns).append_column(result.name, pa.array(values))
-
-    is_small = F.col("_size") <= rows_per_task
-    small = sized.where(is_small).withColumn("_share", F.pmod(F.xxhash64("component"), F.lit(num_shares)))
-    small_links = linked.join(small.selectExpr("id", "_share AS _link_share"), "id")
-    solved = (
-        small.groupBy("_share")
-        .cogroup(small_links.groupBy("_link_share"))
-        .applyInArrow(solve_share, StructType([*sized.select(*columns).schema, result]))
-    )
-    if measured["largest"] <= rows_per_task:
-        return solved
-    large = sized.where(~is_small).select(*columns)
-    return solved.unionByName(across_tasks(large, materialize(linked.join(large, "id", "left_semi"), "links")))

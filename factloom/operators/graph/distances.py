@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField
 
 from factloom.operators.graph.adjacency import membership_graph
-from factloom.operators.graph.components import ROWS_PER_TASK, by_component
+from factloom.operators.graph.components import ROWS_PER_TASK
+from factloom.operators.graph.division import by_component
 from factloom.operators.graph.kernels import hops_from_sources
-from factloom.sources.scratch import materialize_measured
+from factloom.scratch import materialize_measured
 
 
 def with_hops(vertices: DataFrame, memberships: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

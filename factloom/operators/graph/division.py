@@ -1,0 +1,60 @@
+"""Dividing an iterative algorithm's work along the components of its graph."""
+
+import math
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from factloom.operators.skew import shuffle_partitions, with_group_totals
+from factloom.scratch import materialize, materialize_measured
+
+
+def by_component(
+    vertices: DataFrame,
+    memberships: DataFrame,
+    inputs: Sequence[str],
+    result: StructField,
+    in_task: Callable[..., np.ndarray],
+    across_tasks: Callable[[DataFrame, DataFrame], DataFrame],
+    rows_per_task: int,
+) -> DataFrame:
+    """Add a ``result`` to ``vertices``, which have a ``component``, where components do not affect each other.
+
+    Components are measured first. Those of at most ``rows_per_task`` memberships are dealt out to tasks,
+    where ``in_task(members, groups, *inputs)`` iterates in memory; all of them together cost one shuffle.
+    Larger ones go to ``across_tasks(vertices, memberships)``, which must iterate with joins.
+    """
+    linked = memberships.select("id", "group").where("group IS NOT NULL")
+    counted = vertices.join(linked.groupBy("id").agg(F.count("*").alias("_rows")), "id", "left")
+    sized, measured = materialize_measured(
+        with_group_totals(counted.fillna({"_rows": 1}), ["component"], _size=F.sum("_rows")),
+        "sized-components",
+        largest=F.zeroifnull(F.max("_size")),
+        total=F.zeroifnull(F.sum("_rows")),
+    )
+    num_shares = max(shuffle_partitions(vertices.sparkSession), math.ceil(measured["total"] / rows_per_task))
+    columns = vertices.columns
+
+    def solve_share(own: pa.Table, links: pa.Table) -> pa.Table:
+        members = pc.index_in(links["id"], own["id"]).to_numpy()
+        groups = pc.index_in(links["group"], links["group"].unique()).to_numpy()
+        values = in_task(members, groups, *(own[name].to_numpy() for name in inputs))
+        return own.select(columns).append_column(result.name, pa.array(values))
+
+    is_small = F.col("_size") <= rows_per_task
+    small = sized.where(is_small).withColumn("_share", F.pmod(F.xxhash64("component"), F.lit(num_shares)))
+    small_links = linked.join(small.selectExpr("id", "_share AS _link_share"), "id")
+    solved = (
+        small.groupBy("_share")
+        .cogroup(small_links.groupBy("_link_share"))
+        .applyInArrow(solve_share, StructType([*sized.select(*columns).schema, result]))
+    )
+    if measured["largest"] <= rows_per_task:
+        return solved
+    large = sized.where(~is_small).select(*columns)
+    return solved.unionByName(across_tasks(large, materialize(linked.join(large, "id", "left_semi"), "links")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factloom.operators.graph.adjacency import membership_graph
-from factloom.sources.scratch import materialize
+from factloom.scratch import materialize
 
 
 def embed_vertices(memberships: DataFrame, dimensions: int, hops: int = 2, seed: int = 0) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from factloom.operators.graph.adjacency import membership_graph
-from factloom.operators.graph.components import ROWS_PER_TASK, by_component, connected_components
+from factloom.operators.graph.components import ROWS_PER_TASK, connected_components
+from factloom.operators.graph.division import by_component
 from factloom.operators.graph.kernels import conjugate_gradients
 from factloom.operators.skew import with_group_totals
-from factloom.sources.scratch import materialize_measured, release
+from factloom.scratch import materialize_measured, release
 
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 1_000

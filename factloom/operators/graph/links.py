@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factloom.operators.pairs import cooccurrences
 from factloom.operators.ranking import top_per_group
 from factloom.operators.skew import lookup, with_group_totals
-from factloom.sources.scratch import materialize
+from factloom.scratch import materialize
 
 CROWD_SIZE = 256
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from factloom.operators.graph.links import LinkGraph
 from factloom.operators.pairs import both_directions
 from factloom.operators.skew import lookup, with_group_totals
-from factloom.sources.scratch import materialize
+from factloom.scratch import materialize
 
 
 def triangle_counts(graph: LinkGraph) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factloom.sources.scratch import materialize_measured
+from factloom.scratch import materialize_measured
 
 _RIDGE_PENALTY = 1e-3
 

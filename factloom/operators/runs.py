@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factloom.operators.skew import HOT_KEY_ROWS, lookup, split_hot
-from factloom.sources.scratch import materialize
+from factloom.scratch import materialize
 
 
 def value_runs(

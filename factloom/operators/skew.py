@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.sources.scratch import materialize_measured
+from factloom.scratch import materialize_measured
 
 # The most keys that are split at once, and so the bound on the rows that ``with_salt_count`` broadcasts.
 # Every other key holds less than 1/10,000 of the rows and is joined unsplit.
 MAX_SPLIT_KEYS = 10_000
 
-# The most rows of one key that an ordered computation hands to a single task.
+# A key with more rows than this is not ordered in a single task.
 HOT_KEY_ROWS = 100_000
 
 

@@ -15,8 +15,8 @@ from factloom.plans.games.model import (
     read_box_scores,
     read_facts,
 )
+from factloom.scratch import materialize
 from factloom.sources import Warehouse, read_source
-from factloom.sources.scratch import materialize
 
 
 def game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from factloom.operators.cumulative import cumulate_periods
 from factloom.operators.ranking import top_overall
 from factloom.operators.runs import value_runs
 from factloom.plans.games.model import ABSENCE_CODES, BOX_SCORE_KEY, read_facts
-from factloom.sources.scratch import materialize
+from factloom.scratch import materialize
 
 
 def player_absence_report(

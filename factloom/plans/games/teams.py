@@ -8,8 +8,8 @@ from factloom.operators.learning import fit_logistic
 from factloom.operators.ranking import rank_descending
 from factloom.operators.skew import lookup
 from factloom.plans.games.model import decided_games, one_row_per, team_results
+from factloom.scratch import materialize, materialize_measured
 from factloom.sources import read_source
-from factloom.sources.scratch import materialize, materialize_measured
 
 # A team's form counts each season this much of the one after it, and starts from this many even games.
 _SEASON_DECAY = 0.5

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from factloom.operators.graph.properties import EDGE_KEY, VERTEX_KEY, as_edges, as_vertices
 from factloom.operators.pairs import cooccurrences
 from factloom.plans.games.model import one_row_per
+from factloom.scratch import materialize
 from factloom.sources import TableSpec, read_source
-from factloom.sources.scratch import materialize
 
 # The graph's declared types.
 VERTEX_TYPES = ("player", "team", "game")

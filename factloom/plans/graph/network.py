@@ -17,8 +17,8 @@ from factloom.operators.ranking import top_per_group
 from factloom.operators.similarity import similar_sets
 from factloom.operators.skew import lookup, with_group_totals
 from factloom.plans.graph.model import appearances
+from factloom.scratch import materialize
 from factloom.sources import read_source
-from factloom.sources.scratch import materialize
 
 _SIDE = "concat(game_id, ':', team_abbreviation)"
 

@@ -10,9 +10,9 @@ from factloom.operators.merge import upsert
 from factloom.operators.quality import any_null, domain_violations, first_label
 from factloom.operators.skew import lookup
 from factloom.plans.graph.model import EDGES, VERTEX_TYPES, VERTICES, all_vertices, read_graph_sources
+from factloom.scratch import materialize
 from factloom.sources import TableSpec, Warehouse, read_source
 from factloom.sources.inputs import SOURCE_SCHEMAS
-from factloom.sources.scratch import materialize
 
 ACCEPTED_EDGES = TableSpec("accepted_edges", SOURCE_SCHEMAS["staged_edges"], EDGE_KEY, domains=EDGES.domains)
 REJECTED_EDGES = TableSpec("rejected_edges", f"{SOURCE_SCHEMAS['staged_edges']}, verdict string")

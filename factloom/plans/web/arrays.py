@@ -21,8 +21,8 @@ from factloom.plans.web.model import (
     user_days,
     visits,
 )
+from factloom.scratch import materialize_measured
 from factloom.sources import Table, Warehouse, read_source
-from factloom.sources.scratch import materialize_measured
 
 # The array in which each daily figure is stored.
 _ARRAY_OF = {"num_site_hits": "metric_array", "site_hits": "metric_array", "num_users": "user_array"}

@@ -7,7 +7,7 @@ from factloom.operators.graph.components import connected_components
 from factloom.operators.similarity import overlapping_sets
 from factloom.operators.skew import with_group_totals
 from factloom.plans.web.model import read_events, signed_in
-from factloom.sources.scratch import materialize
+from factloom.scratch import materialize
 
 
 def host_audience_overlap(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:

@@ -16,8 +16,8 @@ from factloom.operators.dedup import dedup_exact
 from factloom.operators.merge import upsert
 from factloom.operators.quality import first_label
 from factloom.plans.web.model import USER_DEVICES_CUMULATED, browser_activity, read_events, read_stored
+from factloom.scratch import materialize
 from factloom.sources import TableSpec, Warehouse, read_source, read_table
-from factloom.sources.scratch import materialize
 
 UNREADABLE_DEVICE_ACTIVITY = TableSpec(
     "unreadable_device_activity", USER_DEVICES_CUMULATED.schema, USER_DEVICES_CUMULATED.key

@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 from factloom.concurrency import run_together
 from factloom.functions.text import parse_digits, parse_timestamp
 from factloom.operators.quality import all_labels, conform
+from factloom.scratch import materialize
 from factloom.sources import Table, TableSpec, Warehouse, check_source, read_source
 from factloom.sources.inputs import SOURCE_SCHEMAS
-from factloom.sources.scratch import materialize
 
 # Line numbers start again in every export, so an export's name is part of the key.
 IMPORTED_EVENTS = TableSpec(

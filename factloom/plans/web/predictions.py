@@ -13,7 +13,7 @@ from factloom.operators.learning import fit_logistic
 from factloom.periods import ONE_DAY, Period
 from factloom.plans.web.engagement import user_bitmaps
 from factloom.plans.web.model import FIRST_MONTH_END, LOG_END, LOG_START, distinct_visits, read_events
-from factloom.sources.scratch import materialize
+from factloom.scratch import materialize
 
 _ONE_WEEK = WEEK_DAYS * ONE_DAY
 # The default cutoff holds back the log's last week, to compare the predictions with.

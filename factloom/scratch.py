@@ -11,7 +11,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from factloom.sources.files import Folder
+from factloom.files import Folder
 
 _LOCATIONS: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
 

@@ -1,4 +1,4 @@
-"""Reading the sources, writing the output tables, and keeping intermediate results."""
+"""Reading the sources and writing the output tables."""
 
 from factloom.sources.inputs import SchemaMismatch, check_source, read_source
 from factloom.sources.tables import LoadRefused, Table, TableSpec, Warehouse, read_table

@@ -5,8 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factloom.files import Folder
 from factloom.functions.dates import clock_seconds
-from factloom.sources.files import Folder
 from factloom.sources.inputs import SOURCE_SCHEMAS, read_source
 
 # The column that tells when a row arrived, for the sources that have one.

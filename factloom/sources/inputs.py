@@ -6,7 +6,7 @@ The raw sources have no keys: any column may be null and any row may repeat.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from factloom.sources.files import Folder
+from factloom.files import Folder
 
 # The counting statistics of a box score, in column order.
 STATISTICS = (

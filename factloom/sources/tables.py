@@ -25,9 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factloom.files import Folder
 from factloom.operators.quality import conform, key_violations
-from factloom.sources.files import Folder
-from factloom.sources.scratch import new_scratch_path
+from factloom.scratch import new_scratch_path
 
 PartitionValue = date | int | str | None
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from factloom.operators.skew import lookup
 from factloom.plans.graph.model import PAIR_KEY, PAIR_PROPERTIES, appearances, meetings
+from factloom.scratch import materialize, materialize_measured, release
 from factloom.sources import TableSpec, Warehouse
 from factloom.sources.inputs import SOURCE_SCHEMAS
-from factloom.sources.scratch import materialize, materialize_measured, release
 from factloom.streaming.base import BUCKETS, REPLAY_BATCHES, BatchId, StreamingModel, bucket_of, with_added
 
 # What a meeting adds to its edge. The games with points tell a sum of 0 from one that has become null.

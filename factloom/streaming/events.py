@@ -33,10 +33,10 @@ def append_unseen(table: Table, events: DataFrame) -> list[date | None]:
 
     Copies of an event share its day, so only those days are searched.
     """
-    days = table.partitions_of(events)
-    if days:
-        table.append(dedup_against(events.drop("received_at"), table.read(days)))
-    return days
+    rows_by_day = dict(events.groupBy("event_date").count().collect())
+    if rows_by_day:
+        table.append(dedup_against(events.drop("received_at"), table.read(rows_by_day), sum(rows_by_day.values())))
+    return list(rows_by_day)
 
 
 class EventDedup(StreamingModel):

@@ -3,11 +3,12 @@
 from datetime import datetime, timedelta
 from itertools import combinations, groupby
 
+import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from factloom.operators.dedup import dedup_by_key, dedup_exact, duplicate_keys
+from factloom.operators.dedup import MAX_BROADCAST_HASHES, dedup_against, dedup_by_key, dedup_exact, duplicate_keys
 from factloom.operators.merge import upsert
 from factloom.operators.pairs import both_directions, cooccurrences
 from factloom.operators.ranking import rank_descending
@@ -33,6 +34,14 @@ def test_copies_are_told_from_rows_that_disagree(frame):
     assert_rows(duplicate_keys(repeats, ["key"]), [(1, 5, 4), (None, 2, 1)])
 
 
+@pytest.mark.parametrize("num_rows", [len(REPEATS) + 1, MAX_BROADCAST_HASHES + 1])
+def test_rows_that_were_seen_are_dropped_but_not_those_that_merely_hash_alike(frame, num_rows):
+    schema = "key int, text string, number int"
+    seen = [(1, "B", 3), (None, "", 1), (9, "", 9), (None, None, 7)]
+    rows = [*REPEATS, (7, None, None)]
+    assert_rows(dedup_against(frame(schema, rows), frame(schema, seen), num_rows), list(set(rows) - set(seen)))
+
+
 def test_upsert_replaces_only_the_listed_columns_of_known_keys(frame):
     schema = "id int, a string, b string"
     target = frame(schema, [(1, "a", "b"), (2, None, None), (3, "a", None)])

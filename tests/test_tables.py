@@ -7,9 +7,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from factloom.files import Folder
+from factloom.scratch import materialize_measured, new_scratch_path, release
 from factloom.sources import LoadRefused, SchemaMismatch, TableSpec, Warehouse, check_source
-from factloom.sources.files import Folder
-from factloom.sources.scratch import materialize_measured, new_scratch_path, release
 from tests.comparison import assert_rows
 
 SCHEMA = "id int, kind string, value string"
