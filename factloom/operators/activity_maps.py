@@ -20,14 +20,14 @@ def activity_by_dimension(
     """Ascending ``dates_active`` per entity and value of a dimension's ``attribute``.
 
     ``num_matches`` counts the combinations of an active day of one ``on`` value with a distinct row of
-    the dimension. Events that the dimension does not list drop out. They are reduced to day masks
-    before the join, so its size does not depend on how busy an entity is.
+    the dimension. Events that the dimension does not list drop out. Both sides are reduced before the
+    join, so its size depends neither on how busy an entity is nor on how often a value is listed.
     """
-    listings = dedup_exact(dimension).select(on, attribute)
+    listings = dedup_exact(dimension).groupBy(on, attribute).agg(F.count("*").alias("_listings"))
     return (
         lookup(day_masks(events, [*keys, on], time), listings, [on])
         .groupBy(*keys, attribute, "block")
-        .agg(F.bit_or("mask").alias("mask"), F.sum(F.bit_count("mask")).alias("num_matches"))
+        .agg(F.bit_or("mask").alias("mask"), F.expr("sum(bit_count(mask) * _listings)").alias("num_matches"))
         .groupBy(*keys, attribute)
         .agg(
             F.sum("num_matches").alias("num_matches"),

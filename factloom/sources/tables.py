@@ -14,7 +14,7 @@ takes one writer at a time.
 
 import json
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import cached_property
@@ -131,16 +131,20 @@ class Table:
         *,
         rules: Mapping[str, Column] | None = None,
         progress: Mapping[str, Any] | None = None,
+        before_publishing: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Make the rows the content of the given partitions; those that get no row become empty.
 
-        ``rules`` are named conditions that every row must meet.
+        ``rules`` are named conditions that every row must meet. ``before_publishing`` gets the written
+        rows while the table still shows the old ones, for work that must be finished first.
         """
         version = self._current()
         emptied = {_partition_name(value): [] for value in partitions}
         staged = self._stage(rows, remaining=version.folders | emptied, rules=rules)
         if strays := staged.keys() - emptied:
             raise LoadRefused(f"table {self.spec.name}: rows for other partitions, {sorted(strays)}")
+        if before_publishing is not None:
+            before_publishing(self._scan(_Version(folders=staged).folders_of(staged)))
         self._publish(version, emptied | staged, progress)
 
     def append(self, rows: DataFrame, *, progress: Mapping[str, Any] | None = None) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from factloom.operators.skew import lookup
 from factloom.plans.graph.model import PAIR_KEY, PAIR_PROPERTIES, appearances, meetings
-from factloom.scratch import materialize, materialize_measured, release
+from factloom.scratch import materialize_measured, release
 from factloom.sources import TableSpec, Warehouse
 from factloom.sources.inputs import SOURCE_SCHEMAS
 from factloom.streaming.base import BUCKETS, REPLAY_BATCHES, BatchId, StreamingModel, bucket_of, with_added
@@ -69,12 +69,14 @@ class PlayerPairEdges(StreamingModel):
         rows = batch.dropna(subset=["game_id", "player_id"]).withColumn("bucket", bucket_of("game_id", self._buckets))
         touched = self.rosters.partitions_of(rows)
         old = self.rosters.read(touched)
-        new = materialize(appearances(old.unionByName(rows)), "rosters")
+
         # The edges go first: until the rosters are replaced, a retry can work out the same difference.
-        if not batch_id.is_in(self.table):
-            self._update_edges(old, new, rows.select("game_id").distinct(), batch_id)
-        self.rosters.replace_partitions(new, touched, progress=batch_id.progress)
-        release(new)
+        def update_edges(new: DataFrame) -> None:
+            if not batch_id.is_in(self.table):
+                self._update_edges(old, new, rows.select("game_id").distinct(), batch_id)
+
+        winners = appearances(old.unionByName(rows))
+        self.rosters.replace_partitions(winners, touched, progress=batch_id.progress, before_publishing=update_edges)
 
     def _update_edges(self, old: DataFrame, new: DataFrame, games: DataFrame, batch_id: BatchId) -> None:
         versions = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
