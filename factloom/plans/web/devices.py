@@ -47,7 +47,10 @@ def user_browser_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_devices_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Recreate table user_devices_cumulated: per user, a JSON map from browser to active dates."""
+    """Recreate table user_devices_cumulated: per user, a JSON map from browser to active dates.
+
+    The table is empty until the load is published. ``user_devices_upsert`` refreshes it without a gap.
+    """
     table = Warehouse(spark, output_dir).table(USER_DEVICES_CUMULATED)
     table.truncate()
     table.upsert(as_json_maps(_read_browser_activity(spark, data_dir)))

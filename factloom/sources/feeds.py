@@ -1,6 +1,6 @@
 """Streams of source rows: from a folder that files arrive in, or replayed from a stored table."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +26,30 @@ class Replay:
 
     Parts are equal stretches of arrival time, in order; a source without one is cut by a hash of its
     rows. The parts wait in ``path`` and are moved into the stream's inbox one by one, so a replay that
-    is stopped goes on where it was and delivers no row twice.
+    is stopped goes on where it was and delivers no row twice. They are a copy of the source, so name the
+    ``columns`` that the job needs if it does not need all.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, source: str, path: str, num_parts: int) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        source: str,
+        path: str,
+        num_parts: int,
+        columns: Sequence[str] = ("*",),
+    ) -> None:
+        if num_parts < 1:
+            raise ValueError(f"a replay needs at least one part, not {num_parts}")
         self._folder = Folder(spark, path)
         if not self._folder.exists("waiting"):
             rows = read_source(spark, data_dir, source)
             draft = self._folder.new_name("_draft-")
-            parts = rows.withColumn("part", F.format_string("%06d", _part_number(rows, source, num_parts)))
-            parts.write.partitionBy("part").parquet(self._folder.path_of(draft))
+            part = F.format_string("%06d", _part_number(rows, source, num_parts))
+            rows.select(*columns, part.alias("part")).write.partitionBy("part").parquet(self._folder.path_of(draft))
             self._folder.rename(draft, "waiting")
         self._folder.make("inbox")
-        self.stream = read_feed(spark, self._folder.path_of("inbox"), source)
+        self.stream = read_feed(spark, self._folder.path_of("inbox"), source).select(*columns)
 
     def deliveries(self) -> Iterator[str]:
         """Put the next part into the inbox each time the iterator is advanced.

@@ -38,7 +38,7 @@ class BatchId:
 
 
 class StreamingModel(ABC):
-    """Keeps the table ``spec`` current from a stream of the rows of ``source``.
+    """Keeps the table ``spec`` current from a stream of the rows of ``source``, of which it reads ``columns``.
 
     Spark saves the stream's position in the warehouse, and after a failure hands over the last batch
     again. ``apply_batch`` must therefore change nothing when it gets a batch a second time.
@@ -46,6 +46,7 @@ class StreamingModel(ABC):
 
     source: ClassVar[str]
     spec: ClassVar[TableSpec]
+    columns: ClassVar[tuple[str, ...]] = ("*",)
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -82,8 +83,10 @@ class StreamingModel(ABC):
         """Stream the whole stored source through the model in several batches, and return the result.
 
         The stream stops after each part and resumes for the next, so it never sees a part half delivered.
+        A warehouse gets its history once: calling this again only finishes a replay that was stopped.
         """
-        history = Replay(self.warehouse.spark, data_dir, self.source, f"{self._stream_path}/replay", batches)
+        path = f"{self._stream_path}/replay"
+        history = Replay(self.warehouse.spark, data_dir, self.source, path, batches, self.columns)
         for _ in history.deliveries():
             self.start(history.stream, "replay", availableNow=True).awaitTermination()
         return self.finish()

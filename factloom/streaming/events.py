@@ -56,6 +56,7 @@ class UserDailyHits(StreamingModel):
     """Keeps the hits per user and day in table user_daily_hits."""
 
     source = "web_events"
+    columns = ("user_id", "event_time")
     spec = TableSpec(
         name="user_daily_hits",
         schema="user_id decimal(20,0), event_date date, num_site_hits bigint",
@@ -165,6 +166,7 @@ class UserActivity(UserDateLists):
         partition_by="bucket",
         audited=False,
     )
+    columns = ("user_id", "event_time")
     newest_first = True
 
     def dates_in(self, batch: DataFrame) -> DataFrame:
@@ -181,6 +183,7 @@ class UserDevices(UserDateLists):
         partition_by="bucket",
         audited=False,
     )
+    columns = ("user_id", "device_id", "event_time")
     newest_first = False
 
     def __init__(self, warehouse: Warehouse, devices: DataFrame, buckets: int = BUCKETS) -> None:
