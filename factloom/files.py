@@ -20,6 +20,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def qualified_path(self) -> str:
+        """The folder's path with its scheme and host, which means the same on every machine."""
+        return self._fs.makeQualified(self._path_class(self.path)).toString()
+
     def _hadoop_path(self, name: str):
         return self._path_class(self.path_of(name))
 

@@ -1,5 +1,7 @@
 """Connected components."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factloom.operators.graph.kernels import least_connected, shares
 from factloom.operators.skew import lookup
-from factloom.scratch import materialize, materialize_measured, release
+from factloom.scratch import materialize, materialize_counted, release
 
 # About the most edges or memberships that a task holds in memory at once.
 ROWS_PER_TASK = 1_000_000
@@ -16,22 +18,31 @@ ROWS_PER_TASK = 1_000_000
 def connected_components(memberships: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Label each ``id`` with a ``component``: the id of one of the vertices connected to it.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Each group becomes a star around
-    its least member, and every iteration merges each vertex into the nearby one with the least hash.
-    That removes a constant share of the vertices whatever the graph's shape, so even a long chain takes
-    a logarithmic number of iterations, each smaller than the last.
+    Each group becomes a star around its least member, so its members are never paired.
     """
     linked = memberships.where("group IS NOT NULL")
     centres = linked.groupBy("group").agg(F.min("id").alias("neighbour"))
-    edges, num_edges = _store_edges(lookup(linked, centres, ["group"]))
+    labels = memberships.select("id").distinct().withColumn("component", F.col("id"))
+    return merge_components(labels, lookup(linked, centres, ["group"]), rows_per_task)
+
+
+def merge_components(labels: DataFrame, links: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Give one value to each set of ``component`` labels that links from ``id`` to ``neighbour`` connect.
+
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every iteration merges each vertex
+    into the nearby one with the least hash. That removes a constant share of the vertices whatever the
+    graph's shape, so even a long chain takes a logarithmic number of iterations, each smaller than the last.
+    """
+    edges, num_edges = _store_edges(links)
     merges = []
     while num_edges:
-        merges.append(materialize(_choose_targets(edges, len(merges), rows_per_task), "component-merges"))
+        # The more edges a task sees together, the further it contracts them.
+        packed = edges.coalesce(math.ceil(num_edges / rows_per_task))
+        merges.append(materialize(_choose_targets(packed, len(merges), rows_per_task), "component-merges"))
         contracted, num_edges = _store_edges(_follow(_follow(edges, "id", merges[-1]), "neighbour", merges[-1]))
         release(edges)
         edges = contracted
 
-    labels = memberships.select("id").distinct().withColumn("component", F.col("id"))
     if merges:
         final = merges[-1]
         for earlier in reversed(merges[:-1]):
@@ -47,8 +58,7 @@ def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     simple = edges.where("id != neighbour").selectExpr(
         "greatest(id, neighbour) AS id", "least(id, neighbour) AS neighbour"
     )
-    stored, measured = materialize_measured(simple.distinct(), "component-edges", num_edges=F.count("*"))
-    return stored, measured["num_edges"]
+    return materialize_counted(simple.distinct(), "component-edges")
 
 
 def _choose_targets(edges: DataFrame, seed: int, rows_per_task: int) -> DataFrame:

@@ -10,6 +10,7 @@ from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from factloom.files import Folder
 
@@ -59,3 +60,9 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return materialize(observed, label), observation.get
+
+
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """``materialize``, also returning the number of rows."""
+    stored, measured = materialize_measured(rows, label, num_rows=F.count("*"))
+    return stored, measured["num_rows"]
