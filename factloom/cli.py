@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factloom.catalog import JOBS, create_views
 from factloom.session import build_session
-from factloom.sources import Warehouse
 
 
 def sql(spark: SparkSession, query: str, data_dir: str | None = None, tables_dir: str | None = None) -> DataFrame:
@@ -20,14 +19,7 @@ def sql(spark: SparkSession, query: str, data_dir: str | None = None, tables_dir
     return spark.sql(query)
 
 
-def unused_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the folders of earlier loads that no table reads any more."""
-    tables = Warehouse(spark, tables_dir).tables()
-    paths = [(table.spec.name, path) for table in tables for path in table.unused_loads()]
-    return spark.createDataFrame(paths, "table_name string, path string")
-
-
-COMMANDS = {**JOBS, "sql": sql, "unused_loads": unused_loads}
+COMMANDS = {**JOBS, "sql": sql}
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

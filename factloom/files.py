@@ -60,6 +60,14 @@ class Folder:
         if self._fs.exists(destination) or not self._fs.rename(self._hadoop_path(source), destination):
             raise FileExistsError(f"cannot move {self.path_of(source)} to {self.path_of(target)}")
 
+    def move_into(self, source: str, target: str) -> None:
+        """Move an entry, if it is still there. Where the target is a folder already, the files are added to it."""
+        if self.exists(target):
+            for name in self.names_in(source):
+                self.rename(f"{source}/{name}", f"{target}/{name}")
+        elif self.exists(source):
+            self.rename(source, target)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(name))
         try:

@@ -1,8 +1,10 @@
 """Schemas, keys and value domains as data checks, since Parquet enforces none of them."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,6 +59,22 @@ def key_violations(
     )
 
 
+def suspect_hashes(rows: DataFrame, keys: Sequence[str], rules: Mapping[str, Column]) -> DataFrame:
+    """The ``key_hash`` of every key that may be among the ``key_violations``. Only the hashes are shuffled."""
+    is_broken = reduce(or_, (~rule.eqNullSafe(True) for rule in rules.values()), any_null(keys))
+    is_suspect = (F.count("*") > 1) | F.bool_or(is_broken)
+    return rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(is_suspect.alias("is_suspect")).where("is_suspect")
+
+
+def first_violation(rows: DataFrame, keys: Sequence[str], rules: Mapping[str, Column]) -> Row | None:
+    """One of the ``key_violations``, if there is any. Only the keys with ``suspect_hashes`` are compared exactly."""
+    suspects = suspect_hashes(rows, keys, rules)
+    if not suspects.count():
+        return None
+    suspected = rows.join(suspects, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
+    return key_violations(suspected, keys, rules).orderBy("violation").first()
+
+
 def domain_violations(rows: DataFrame, domains: Mapping[str, Sequence[str]]) -> DataFrame:
     """Count, in one scan, the values outside each column's domain. Null is outside every domain."""
     allowed = F.create_map(*(F.lit(part) for name, values in domains.items() for part in (name, list(values))))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.scratch import materialize_measured
+from factloom.scratch import materialize_counted
 
 # The most keys that are split at once, and so the bound on the rows that ``with_salt_count`` broadcasts.
 # Every other key holds less than 1/10,000 of the rows and is joined unsplit.
@@ -14,6 +14,9 @@ MAX_SPLIT_KEYS = 10_000
 # A key with more rows than this is not ordered in a single task.
 HOT_KEY_ROWS = 100_000
 
+# The most rows of ids and digests that ``join_listed`` broadcasts: about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -32,6 +35,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
+def join_listed(rows: DataFrame, listed: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many or wide rows to a narrow list with one row per key. Null matches null.
+
+    The list is counted. Up to ``MAX_BROADCAST_ROWS`` it is broadcast and the rows stay where they are;
+    beyond that both sides are shuffled.
+    """
+    stored, num_rows = materialize_counted(listed, "listed")
+    return lookup(rows, F.broadcast(stored) if num_rows <= MAX_BROADCAST_ROWS else stored, on, how)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group without bringing the group into one task, as a window would."""
     per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
@@ -56,8 +69,8 @@ def with_salt_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> Dat
 
 def split_hot(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of keys with more than ``hot_key_rows``, or None if there is none."""
-    hot, measured = materialize_measured(hot_keys(rows, keys, hot_key_rows), "hot-keys", num_keys=F.count("*"))
-    if not measured["num_keys"]:
+    hot, num_keys = materialize_counted(hot_keys(rows, keys, hot_key_rows), "hot-keys")
+    if not num_keys:
         return rows, None
     marked = with_salt_count(rows, hot, keys)
     return marked.where("num_salts = 1").drop("num_salts"), marked.where("num_salts > 1").drop("num_salts")

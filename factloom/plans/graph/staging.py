@@ -10,7 +10,7 @@ from factloom.operators.merge import upsert
 from factloom.operators.quality import any_null, domain_violations, first_label
 from factloom.operators.skew import lookup
 from factloom.plans.graph.model import EDGES, VERTEX_TYPES, VERTICES, all_vertices, read_graph_sources
-from factloom.scratch import materialize
+from factloom.scratch import materialize, release
 from factloom.sources import TableSpec, Warehouse, read_source
 from factloom.sources.inputs import SOURCE_SCHEMAS
 
@@ -97,6 +97,7 @@ def graph_vertices_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     judged = materialize(judge_vertices(read_source(spark, data_dir, "staged_vertices")), "judged-vertices")
     warehouse.table(REJECTED_VERTICES).replace(judged.where("reason IS NOT NULL"))
     corrections = judged.where("reason IS NULL").drop("reason").toDF(*VERTEX_KEY, "properties")
-    before = table.read()
+    merged = materialize(upsert(table.read(), corrections, VERTEX_KEY), "merged-vertices")
     table.upsert(corrections)
-    return upsert(before, corrections, VERTEX_KEY)
+    release(judged)
+    return merged

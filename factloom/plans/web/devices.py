@@ -16,7 +16,7 @@ from factloom.operators.dedup import dedup_exact
 from factloom.operators.merge import upsert
 from factloom.operators.quality import first_label
 from factloom.plans.web.model import USER_DEVICES_CUMULATED, browser_activity, read_events, read_stored
-from factloom.scratch import materialize
+from factloom.scratch import materialize, release
 from factloom.sources import TableSpec, Warehouse, read_source, read_table
 
 UNREADABLE_DEVICE_ACTIVITY = TableSpec(
@@ -49,11 +49,11 @@ def user_browser_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_devices_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recreate table user_devices_cumulated: per user, a JSON map from browser to active dates.
 
-    The table is empty until the load is published. ``user_devices_upsert`` refreshes it without a gap.
+    Each user's whole map is replaced, and users without a fresh one go; ``user_devices_upsert`` keeps them.
+    The old table stays until the new one has been written and audited.
     """
     table = Warehouse(spark, output_dir).table(USER_DEVICES_CUMULATED)
-    table.truncate()
-    table.upsert(as_json_maps(_read_browser_activity(spark, data_dir)))
+    table.replace(as_json_maps(_read_browser_activity(spark, data_dir)))
     return table.read()
 
 
@@ -67,9 +67,10 @@ def user_devices_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
     if not table.exists:
         table.replace(read_source(spark, data_dir, "stored_device_activity"))
     fresh = materialize(as_json_maps(_read_browser_activity(spark, data_dir)), "fresh-maps")
-    before = table.read()
+    merged = materialize(upsert(table.read(), fresh, table.spec.key), "merged-maps")
     table.upsert(fresh)
-    return upsert(before, fresh, table.spec.key)
+    release(fresh)
+    return merged
 
 
 def user_devices_history_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,6 +89,7 @@ def user_devices_history_merge(spark: SparkSession, data_dir: str, output_dir: s
     history = explode_activity_map(stored, ["user_id"], "browser_type")
     merged = merge_activity(history, _read_browser_activity(spark, data_dir), ["user_id", "browser_type"])
     table.replace(as_json_maps(merged))
+    release(stored)
     return from_json_maps(table.read())
 
 

@@ -1,7 +1,7 @@
 """Reading the sources and writing the output tables."""
 
 from factloom.sources.inputs import SchemaMismatch, check_source, read_source
-from factloom.sources.tables import LoadRefused, Table, TableSpec, Warehouse, read_table
+from factloom.sources.tables import LoadRefused, Table, TableSpec, Warehouse, loaded_table, read_table
 
 __all__ = [
     "LoadRefused",
@@ -10,6 +10,7 @@ __all__ = [
     "TableSpec",
     "Warehouse",
     "check_source",
+    "loaded_table",
     "read_source",
     "read_table",
 ]

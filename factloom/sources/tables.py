@@ -1,40 +1,39 @@
-"""Output tables on plain Parquet, loaded by writing, auditing and then publishing.
+"""Output tables: ordinary partitioned Parquet folders that any tool can read.
 
-Parquet has no keys or transactions, and Spark cannot overwrite a folder that it is reading. So each
-load goes to a folder of its own, is checked there, and becomes part of the table when a small version
-file names it::
+Parquet has no keys, and Spark cannot overwrite a folder that it is reading. So a load is written beside the
+table, audited there, and then moved in; what it replaces is moved out and kept::
 
-    <warehouse>/<table>/load=<id>/<partition column>=<value>/part-*.parquet
-    <warehouse>/<table>/_versions/0000000007.json
-    <warehouse>/<table>/_spec.json
+    <warehouse>/<table>/<partition column>=<value>/part-*.parquet
+    <warehouse>/<table>/_progress.json
+    <warehouse>/_loads/<table>/superseded-<id>/
 
-A job that stops at any point leaves the table as it was, and readers never see half a load. A table
-takes one writer at a time.
+A load that fails or is refused leaves the table as it was. One that is stopped while its files are being
+moved is finished by the next job that opens the table for writing. A table takes one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factloom.files import Folder
-from factloom.operators.quality import conform, key_violations
+from factloom.operators.quality import conform, first_violation
+from factloom.operators.skew import join_listed
 from factloom.scratch import new_scratch_path
 
 PartitionValue = date | int | str | None
 
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_VERSIONS = "_versions"
-_SPEC = "_spec.json"
+_PROGRESS = "_progress.json"
 
 _log = logging.getLogger(__name__)
 
@@ -58,71 +57,60 @@ class TableSpec:
     audited: bool = True
 
 
-@dataclass(frozen=True)
-class _Version:
-    """The folders that hold each partition, and what the loading job noted about its progress."""
-
-    number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    progress: dict[str, Any] = field(default_factory=dict)
-
-    def folders_of(self, partitions: Iterable[str]) -> list[str]:
-        return [folder for partition in partitions for folder in self.folders.get(partition, ())]
-
-
-def _version_file(number: int) -> str:
-    return f"{_VERSIONS}/{number:010d}.json"
-
-
 def _partition_name(value: PartitionValue) -> str:
     return _NULL_PARTITION if value is None else str(value)
 
 
+def _partition_of(entry: str) -> str:
+    """The partition that a folder holds. The files of an unpartitioned table count as the null partition."""
+    return unquote(entry.partition("=")[2]) or _NULL_PARTITION
+
+
 class Table:
-    """One table of a warehouse.
+    """One table of a warehouse, as its writer sees it.
 
     The loading methods take ``progress``, notes that are published together with the rows so that a
     restarted job can tell exactly what it has done.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
+    def __init__(self, spark: SparkSession, warehouse_path: str, spec: TableSpec) -> None:
         self.spec = spec
         self._spark = spark
-        self._folder = Folder(spark, path)
-        self._latest = _Version()
+        self._folder = Folder(spark, warehouse_path)
+        self._loads = f"_loads/{spec.name}"
+        self._pending = f"{self._loads}/pending"
+
+    @property
+    def is_being_published(self) -> bool:
+        """Whether a load's files are being moved in, or were when its job stopped."""
+        return self._folder.exists(self._pending)
 
     @property
     def exists(self) -> bool:
         """Whether any load, even an empty one, has been published."""
-        return self._current().number > 0
+        self._finish_publishing()
+        return self._folder.exists(f"{self.spec.name}/{_PROGRESS}")
 
     @property
     def progress(self) -> dict[str, Any]:
         """The latest value of every progress note since the table was last replaced in full."""
-        return self._current().progress
+        return json.loads(self._folder.read_text(f"{self.spec.name}/{_PROGRESS}")) if self.exists else {}
 
     def partitions(self) -> list[str]:
-        """The published non-null partition values, as sorted text."""
-        return sorted(self._current().folders.keys() - {_NULL_PARTITION})
+        """The non-null partition values that have been loaded, even without rows, as sorted text."""
+        return sorted(set(map(_partition_of, self._entries())) - {_NULL_PARTITION})
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
         """The partitions that the rows belong to."""
         return [value for (value,) in rows.select(self.spec.partition_by).distinct().collect()]
 
     def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
-        """The rows as of now, of all partitions or just the given ones. Later loads do not show in it."""
-        version = self._current()
-        names = version.folders if partitions is None else set(map(_partition_name, partitions))
-        return self._scan(version.folders_of(names))
+        """The rows of all partitions or just the given ones. They can be read until a load replaces them."""
+        return self._scan(self.spec.name, self._entries(partitions))
 
     def replace(self, rows: DataFrame, *, progress: Mapping[str, Any] | None = None) -> None:
         """Make the rows the table's whole content."""
-        staged = self._stage(rows)
-        self._publish(_Version(self._current().number), staged, progress)
-
-    def truncate(self) -> None:
-        """Make the table empty."""
-        self._publish(_Version(self._current().number), {}, None)
+        self._publish(self._stage(rows), self._entries(), progress or {})
 
     def replace_partitions(
         self,
@@ -131,115 +119,129 @@ class Table:
         *,
         rules: Mapping[str, Column] | None = None,
         progress: Mapping[str, Any] | None = None,
-        before_publishing: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Make the rows the content of the given partitions; those that get no row become empty.
 
-        ``rules`` are named conditions that every row must meet. ``before_publishing`` gets the written
-        rows while the table still shows the old ones, for work that must be finished first.
+        ``rules`` are named conditions that every row must meet.
         """
-        version = self._current()
-        emptied = {_partition_name(value): [] for value in partitions}
-        staged = self._stage(rows, remaining=version.folders | emptied, rules=rules)
-        if strays := staged.keys() - emptied:
-            raise LoadRefused(f"table {self.spec.name}: rows for other partitions, {sorted(strays)}")
-        if before_publishing is not None:
-            before_publishing(self._scan(_Version(folders=staged).folders_of(staged)))
-        self._publish(version, emptied | staged, progress)
+        names = set(map(_partition_name, partitions))
+        replaced = self._entries(names)
+        load = self._stage(rows, set(self._entries()) - set(replaced), rules)
+        written = self._partitions_in(load)
+        if strays := written - names:
+            self._refuse(load, f"rows for other partitions, {sorted(strays)}")
+        for name in names - written:
+            self._folder.make(f"{load}/rows/{self.spec.partition_by}={quote(name, safe='')}")
+        self._publish(load, replaced, self.progress | dict(progress or {}))
 
     def append(self, rows: DataFrame, *, progress: Mapping[str, Any] | None = None) -> None:
         """Add rows, whose keys must all be new."""
-        version = self._current()
-        staged = self._stage(rows, remaining=version.folders)
-        folders = {name: version.folders_of([name]) + added for name, added in staged.items()}
-        self._publish(version, folders, progress)
+        load = self._stage(rows, self._entries() if self._is_audited else ())
+        self._publish(load, [], self.progress | dict(progress or {}))
 
     def upsert(self, rows: DataFrame, *, progress: Mapping[str, Any] | None = None) -> None:
         """Insert rows with new keys and replace those with known ones, rewriting only their partitions."""
-        version = self._current()
-        staged = _Version(folders=self._stage(rows))
-        affected = list(staged.folders if self._partition_is_in_key else version.folders)
-        kept = {}
-        if stored := version.folders_of(affected):
-            updates = self._scan(staged.folders_of(staged.folders))
-            _, kept = self._write(self._scan(stored).join(updates, list(self.spec.key), "left_anti"))
-        folders = {name: kept.get(name, []) + staged.folders_of([name]) for name in {*affected, *staged.folders}}
-        self._publish(version, folders, progress)
+        load = self._stage(rows)
+        replaced = self._entries(self._partitions_in(load) if self._partition_is_in_key else None)
+        if replaced:
+            stored = self._scan(self.spec.name, replaced)
+            self._write(stored.join(self._rows_in(load), list(self.spec.key), "left_anti"), load)
+        self._publish(load, replaced, self.progress | dict(progress or {}))
+
+    def declare(self, partitions: Iterable[PartitionValue]) -> None:
+        """Count partitions as loaded even if they got no row, so that empty can be told from missing."""
+        if missing := set(map(_partition_name, partitions)).difference(self.partitions()):
+            self.replace_partitions(self.read([]), missing)
 
     def note(self, progress: Mapping[str, Any]) -> None:
         """Publish progress notes without changing any row."""
-        self._publish(self._current(), {}, progress)
-
-    def unused_loads(self) -> list[str]:
-        """Paths of the loads that the table no longer reads, for a retention job to remove."""
-        version = self._current()
-        used = {folder.partition("/")[0] for folder in version.folders_of(version.folders)}
-        return [self._folder.path_of(load) for load in self._folder.names_in(".") if load not in used]
+        self._publish(self._new_load(), [], self.progress | dict(progress))
 
     @cached_property
     def _schema(self) -> StructType:
         return StructType.fromDDL(self.spec.schema)
 
+    @property
+    def _is_audited(self) -> bool:
+        return bool(self.spec.key) and self.spec.audited
+
     @property
     def _partition_is_in_key(self) -> bool:
         return self.spec.partition_by is None or self.spec.partition_by in self.spec.key
 
-    def _current(self) -> _Version:
-        """The latest version. After the first call it probes onward, since a stream leaves too many to list."""
-        number = self._latest.number
-        if not number:
-            number = max((int(name.removesuffix(".json")) for name in self._folder.names_in(_VERSIONS)), default=0)
-        while self._folder.exists(_version_file(number + 1)):
-            number += 1
-        if number != self._latest.number:
-            self._latest = _Version(**json.loads(self._folder.read_text(_version_file(number))))
-        return self._latest
-
-    def _publish(self, base: _Version, folders: Mapping[str, list[str]], progress: Mapping[str, Any] | None) -> None:
-        if not self._folder.exists(_SPEC):
-            self._folder.write_text(_SPEC, json.dumps(asdict(self.spec)))
-        version = _Version(base.number + 1, {**base.folders, **folders}, {**base.progress, **(progress or {})})
-        self._folder.write_text(_version_file(version.number), json.dumps(asdict(version)))
-        self._latest = version
-        _log.info("published version %d of %s, changing %d partitions", version.number, self._folder.path, len(folders))
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self.spec.schema}, load string")
-        if folders:
-            reader = reader.option("basePath", self._folder.path)
-        return reader.parquet(*map(self._folder.path_of, folders)).selectExpr(*self._schema.names)
-
-    def _write(self, rows: DataFrame) -> tuple[str, dict[str, list[str]]]:
-        """Write a new load and return its folder and the folders of its partitions."""
-        load = self._folder.new_name("load=")
-        writer = conform(rows, self._schema).write
-        if self.spec.partition_by is None:
-            writer.parquet(self._folder.path_of(load))
-            return load, {_NULL_PARTITION: [load]}
-        writer.partitionBy(self.spec.partition_by).parquet(self._folder.path_of(load))
-        return load, {unquote(name.partition("=")[2]): [f"{load}/{name}"] for name in self._folder.names_in(load)}
-
-    def _stage(
-        self,
-        rows: DataFrame,
-        remaining: dict[str, list[str]] | None = None,
-        rules: Mapping[str, Column] | None = None,
-    ) -> dict[str, list[str]]:
-        """Write a load and audit it, together with the ``remaining`` stored rows that could share a key.
+    def _entries(self, partitions: Iterable[PartitionValue] | None = None) -> list[str]:
+        """The table's folders, or files, that hold all partitions or just the given ones."""
+        self._finish_publishing()
+        names = None if partitions is None else set(map(_partition_name, partitions))
+        entries = self._folder.names_in(self.spec.name)
+        return [entry for entry in entries if names is None or _partition_of(entry) in names]
+
+    def _scan(self, parent: str, entries: Iterable[str]) -> DataFrame:
+        paths = [self._folder.path_of(f"{parent}/{entry}") for entry in entries]
+        reader = self._spark.read.schema(self.spec.schema)
+        if paths and self.spec.partition_by is None:
+            paths = [self._folder.path_of(parent)]
+        elif paths:
+            reader = reader.option("basePath", self._folder.path_of(parent))
+        return reader.parquet(*paths).selectExpr(*self._schema.names)
+
+    def _new_load(self) -> str:
+        return self._folder.new_name(f"{self._loads}/staged-")
+
+    def _rows_in(self, load: str) -> DataFrame:
+        return self._scan(f"{load}/rows", self._folder.names_in(f"{load}/rows"))
+
+    def _partitions_in(self, load: str) -> set[str]:
+        return set(map(_partition_of, self._folder.names_in(f"{load}/rows")))
+
+    def _write(self, rows: DataFrame, load: str) -> None:
+        path = self._folder.path_of(f"{load}/rows")
+        conform(rows, self._schema).write.parquet(path, mode="append", partitionBy=self.spec.partition_by)
+
+    def _stage(self, rows: DataFrame, remaining: Iterable[str] = (), rules: Mapping[str, Column] | None = None) -> str:
+        """Write a load and audit it, together with the rows of the ``remaining`` entries that could share a key.
 
         Auditing the files costs a scan of the key columns, and the rows are computed only once.
         """
-        load, folders = self._write(rows)
-        if not (self.spec.key and self.spec.audited):
-            return folders
-        stored = _Version(folders=remaining or {})
-        beside = stored.folders_of(folders if self._partition_is_in_key else stored.folders)
+        load = self._new_load()
+        self._write(rows, load)
+        if not self._is_audited:
+            return load
+        audited, written = self._rows_in(load), self._partitions_in(load)
+        beside = [entry for entry in remaining if _partition_of(entry) in written or not self._partition_is_in_key]
+        if beside:
+            leading = list(self.spec.key[:1])
+            stored = self._scan(self.spec.name, beside)
+            audited = audited.union(join_listed(stored, audited.select(leading).distinct(), leading, "left_semi"))
         domains = {f"bad_{name}": F.col(name).isin(*values) for name, values in self.spec.domains.items()}
-        violations = key_violations(self._scan([load, *beside]), self.spec.key, {**domains, **(rules or {})})
-        if example := violations.orderBy("violation").first():
-            self._folder.discard(load)
-            raise LoadRefused(f"table {self.spec.name}: {example.asDict()}")
-        return folders
+        if example := first_violation(audited, self.spec.key, {**domains, **(rules or {})}):
+            self._refuse(load, str(example.asDict()))
+        return load
+
+    def _refuse(self, load: str, reason: str) -> None:
+        self._folder.discard(load)
+        raise LoadRefused(f"table {self.spec.name}: {reason}")
+
+    def _publish(self, load: str, replaced: list[str], progress: Mapping[str, Any]) -> None:
+        """Once the load is renamed to ``pending`` it counts, and whoever finds it there completes the moves."""
+        self._folder.write_text(f"{load}/rows/{_PROGRESS}", json.dumps(progress))
+        self._folder.write_text(f"{load}/_replaces.json", json.dumps([*replaced, _PROGRESS]))
+        self._folder.rename(load, self._pending)
+        self._finish_publishing()
+        _log.info("published a load of %s", self._folder.path_of(self.spec.name))
+
+    def _finish_publishing(self) -> None:
+        if not self.is_being_published:
+            return
+        folder, table, pending = self._folder, self.spec.name, self._pending
+        if folder.exists(f"{pending}/rows"):
+            for entry in json.loads(folder.read_text(f"{pending}/_replaces.json")):
+                if folder.exists(f"{table}/{entry}"):
+                    folder.rename(f"{table}/{entry}", f"{pending}/{entry}")
+            folder.rename(f"{pending}/rows", f"{pending}/_incoming")
+        for entry in (*folder.names_in(f"{pending}/_incoming"), _PROGRESS):
+            folder.move_into(f"{pending}/_incoming/{entry}", f"{table}/{entry}")
+        folder.rename(pending, folder.new_name(f"{self._loads}/superseded-"))
 
 
 class Warehouse:
@@ -250,20 +252,27 @@ class Warehouse:
         self.path = new_scratch_path(spark, "warehouse") if path is None else str(path).rstrip("/")
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.path}/{spec.name}", spec)
+        return Table(self.spark, self.path, spec)
 
-    def tables(self) -> list[Table]:
-        """Every table that has been loaded here."""
+    def table_names(self) -> list[str]:
+        """The tables here that hold any file of rows."""
         folder = Folder(self.spark, self.path)
-        spec_files = filter(folder.exists, (f"{name}/{_SPEC}" for name in folder.names_in(".")))
-        return [self.table(TableSpec(**json.loads(folder.read_text(name)))) for name in spec_files]
+        loaded = (name for name in folder.names_in(".") if folder.exists(f"{name}/{_PROGRESS}"))
+        return [name for name in loaded if any(folder.names_in(f"{name}/{entry}") for entry in folder.names_in(name))]
 
 
-def read_table(
-    spark: SparkSession, tables_dir: str, spec: TableSpec, partitions: Iterable[PartitionValue] | None = None
-) -> DataFrame:
-    """Read a table that must have been loaded, so that a wrong folder is not taken for an empty table."""
+def loaded_table(spark: SparkSession, tables_dir: str, spec: TableSpec) -> Table:
+    """A table to read from. It must have been loaded, so that a wrong folder is not taken for an empty table."""
     table = Warehouse(spark, tables_dir).table(spec)
+    if table.is_being_published:
+        raise BlockingIOError(f"a load of table {spec.name} is being moved in; wait for it, or rerun it if it stopped")
     if not table.exists:
         raise FileNotFoundError(f"table {spec.name} has not been loaded in {tables_dir}")
-    return table.read(partitions)
+    return table
+
+
+def read_table(
+    spark: SparkSession, tables_dir: str, spec: TableSpec, partitions: Iterable[PartitionValue] | None = None
+) -> DataFrame:
+    """The rows of a ``loaded_table``."""
+    return loaded_table(spark, tables_dir, spec).read(partitions)

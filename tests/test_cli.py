@@ -40,11 +40,3 @@ def test_sql_sees_sources_and_loaded_tables(spark, awkward_dir, tmp_path):
     query = "SELECT count(DISTINCT identifier) AS n FROM vertices JOIN games ON identifier = string(home_team_id)"
     cli.main(["sql", "--query", query, "--data-dir", awkward_dir, "--tables-dir", tables, "--save-to", result])
     assert spark.read.parquet(result).first().n == 2
-
-
-def test_a_replaced_load_is_listed_as_unused(spark, awkward_dir, tmp_path):
-    first = JOBS["team_vertices_load"](spark, awkward_dir, tmp_path)
-    JOBS["team_vertices_load"](spark, awkward_dir, tmp_path)
-    ((table_name, path),) = cli.unused_loads(spark, tmp_path).collect()
-    assert table_name == "vertices"
-    assert all(path in file for file in first.inputFiles())

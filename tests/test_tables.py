@@ -4,12 +4,13 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from factloom.files import Folder
 from factloom.scratch import materialize_measured, new_scratch_path, release
-from factloom.sources import LoadRefused, SchemaMismatch, TableSpec, Warehouse, check_source
+from factloom.sources import LoadRefused, SchemaMismatch, TableSpec, Warehouse, check_source, read_table
 from tests.comparison import assert_rows
 
 SCHEMA = "id int, kind string, value string"
@@ -35,7 +36,6 @@ def test_replace_binds_by_name_and_drops_everything_else(table, frame):
     table.replace(frame("extra int, value int, kind string, id bigint", [(0, 5, "c d=/", 9)]))
     assert_rows(table.read(["c d=/"]), [(9, "c d=/", "5")])
     assert (table.partitions(), table.progress) == (["c d=/"], {})
-    assert len(table.unused_loads()) == 1
 
 
 def test_replacing_a_partition_with_nothing_empties_just_that(table, frame):
@@ -45,12 +45,43 @@ def test_replacing_a_partition_with_nothing_empties_just_that(table, frame):
 
 
 def test_upsert_lets_null_win_and_rewrites_only_its_partitions(table, frame):
-    earlier, untouched = table.read(), table.read(["b"]).inputFiles()
+    untouched = table.read(["b"]).inputFiles()
     for _ in range(2):
         table.upsert(frame(SCHEMA, [(2, "a", None), (3, "a", "new")]))
         assert_rows(table.read(), [(1, "a", "old"), (2, "a", None), (3, "a", "new"), (1, "b", "old")])
     assert table.read(["b"]).inputFiles() == untouched
-    assert earlier.count() == 3
+
+
+def test_a_plain_reader_sees_neither_superseded_nor_unpublished_rows(spark, table, frame, stop_before_publishing, tmp_path):
+    table.replace(table.read())
+    table.upsert(frame(SCHEMA, [(2, "a", "new")]))
+    stop_before_publishing("things")
+    with pytest.raises(InterruptedError):
+        table.append(frame(SCHEMA, [(3, "a", "unpublished")]))
+    expected = [(1, "a", "old"), (1, "b", "old"), (2, "a", "new")]
+    assert_rows(spark.read.parquet(f"{tmp_path}/things").select("id", "kind", "value"), expected)
+    assert duckdb.sql(f"SELECT id, kind, value FROM '{tmp_path}/things/**/*.parquet' ORDER BY ALL").fetchall() == expected
+
+
+@pytest.mark.parametrize("moves_made", range(7))
+def test_a_load_that_stops_between_two_moves_is_finished_by_the_next_writer(
+    spark, table, frame, monkeypatch, tmp_path, moves_made
+):
+    rename, allowed = Folder.rename, iter(range(moves_made))
+
+    def stopping(folder, source, target):
+        if "pending" in source + target.removesuffix("pending") and next(allowed, None) is None:
+            raise InterruptedError
+        rename(folder, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", stopping)
+        table.replace(frame(SCHEMA, [(7, "a", "new")]), progress={"step": 2})
+    with pytest.raises(BlockingIOError, match="being moved in"):
+        read_table(spark, str(tmp_path), BY_KIND)
+    reopened = Warehouse(spark, tmp_path).table(BY_KIND)
+    assert reopened.progress == {"step": 2}
+    assert_rows(read_table(spark, str(tmp_path), BY_KIND), [(7, "a", "new")])
 
 
 @pytest.mark.parametrize(
