@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factloom.operators.graph.adjacency import keyed_rows
-from factloom.operators.graph.links import LinkGraph
+from factloom.operators.graph.links import Crowds, LinkGraph
 from factloom.operators.pairs import both_directions
 from factloom.operators.ranking import top_per_group
-from factloom.operators.skew import lookup
+from factloom.operators.skew import lookup, with_group_totals
 from factloom.scratch import materialize, release
 
 _STEPS_PER_WRITE = 5
@@ -17,7 +17,7 @@ def closest_neighbours(graph: LinkGraph, k: int) -> DataFrame:
     """Each ``id`` with its ``k`` heaviest links: ``neighbour``, ``weight`` and ``place``. Ties go to the least."""
     votes = both_directions(graph.links, ("id", "neighbour")).withColumnRenamed("neighbour", "label")
     if graph.crowds is not None:
-        votes = _add_crowd_votes(votes, graph.crowds.withColumn("label", F.col("id")), k)
+        votes = _add_crowd_votes(votes, graph.crowds, graph.crowds.members.selectExpr("id", "id AS label"), k)
     return top_per_group(votes, ["id"], [F.desc("weight"), "label"], k, "place").withColumnRenamed("label", "neighbour")
 
 
@@ -34,7 +34,7 @@ def propagate_labels(graph: LinkGraph, steps: int) -> DataFrame:
             received = senders.attach(labels).groupBy(F.expr("neighbour AS id"), "label")
             votes = received.agg(F.sum("weight").alias("weight"))
             if graph.crowds is not None:
-                votes = _add_crowd_votes(votes, graph.crowds.join(labels, "id"), k=1)
+                votes = _add_crowd_votes(votes, graph.crowds, labels, k=1)
             labels = votes.groupBy("id").agg(F.expr("min(struct(-weight, label)).label AS label"))
             # With crowds a step reads the labels several times, so steps cannot be chained in one plan.
             if graph.crowds is not None or step % _STEPS_PER_WRITE == 0 or step == steps:
@@ -43,20 +43,35 @@ def propagate_labels(graph: LinkGraph, steps: int) -> DataFrame:
     return graph.vertices.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
 
 
-def _add_crowd_votes(votes: DataFrame, members: DataFrame, k: int) -> DataFrame:
+def _add_crowd_votes(votes: DataFrame, crowds: Crowds, labels: DataFrame, k: int) -> DataFrame:
     """Add the crowds' share to the ``weight`` that each ``id`` gets for each ``label``, as far as the top ``k``.
 
-    A label that only the crowd votes for can be among a member's top ``k`` only if it is among the
-    crowd's top ``k + 1``, the extra one making up for the member's own vote. So each member needs just
-    those and the labels that it has other votes for.
+    All members of a crowd get the same votes from large groups, but for their own. So a label with no other
+    votes can be among a member's top ``k`` only if it is among its crowd's top ``k + 1``, and each member
+    needs just those and the labels that it has other votes for.
     """
-    tally = members.groupBy("crowd", "label").agg(F.count("*").alias("holders"))
-    leading = top_per_group(tally, ["crowd"], [F.desc("holders"), "label"], k + 1, "place")
-    offered = lookup(members.drop("label"), leading, ["crowd"]).selectExpr("id", "label", "0L AS weight")
-    candidates = votes.unionByName(offered).groupBy("id", "label").agg(F.sum("weight").alias("weight"))
-    placed = lookup(candidates, members.withColumnRenamed("label", "own_label"), ["id"], "left")
-    return (
-        lookup(placed, tally, ["crowd", "label"], "left")
-        .selectExpr("id", "label", "weight + coalesce(holders - int(label = own_label), 0) AS weight")
-        .where("weight > 0")
+    members = crowds.members.join(labels, "id")
+    counts = members.groupBy(F.expr("crowd AS other_crowd"), "label").agg(F.count("*").alias("holders"))
+    holders = materialize(with_group_totals(counts, ["label"], num_crowds=F.count("*")), "label-holders")
+    offered = lookup(crowds.members, _leading_labels(crowds, holders, k + 1), ["crowd"])
+    candidates = votes.unionByName(offered.selectExpr("id", "label", "0L AS weight"))
+    summed = candidates.groupBy("id", "label").agg(F.sum("weight").alias("weight"))
+    placed = materialize(lookup(summed, members.withColumnRenamed("label", "own_label"), ["id"], "left"), "candidates")
+
+    asked = lookup(placed.select("crowd", "label").dropna().distinct(), holders, ["label"])
+    tally = lookup(asked, crowds.links, ["crowd", "other_crowd"]).groupBy("crowd", "label").agg(
+        F.expr("sum(weight * holders) AS from_crowds"), F.expr("sum(if(crowd = other_crowd, weight, 0)) AS from_self")
     )
+    weight = "weight + zeroifnull(from_crowds - if(label = own_label, from_self, 0)) AS weight"
+    return lookup(placed, tally, ["crowd", "label"], "left").selectExpr("id", "label", weight).where("weight > 0")
+
+
+def _leading_labels(crowds: Crowds, holders: DataFrame, k: int) -> DataFrame:
+    """The ``k`` labels that each ``crowd`` gets most votes for from large groups.
+
+    Labels that are held in one crowd alone rank the same wherever they are heard, so it sends on only ``k``.
+    """
+    local = top_per_group(holders.where("num_crowds = 1"), ["other_crowd"], [F.desc("holders"), "label"], k, "place")
+    heard = lookup(crowds.links, local.drop("place").union(holders.where("num_crowds > 1")), ["other_crowd"])
+    tally = heard.groupBy("crowd", "label").agg(F.expr("sum(weight * holders) AS votes"))
+    return top_per_group(tally, ["crowd"], [F.desc("votes"), "label"], k, "place")

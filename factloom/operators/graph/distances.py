@@ -2,34 +2,23 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField
 
 from factloom.operators.graph.adjacency import membership_graph
-from factloom.operators.graph.components import ROWS_PER_TASK
-from factloom.operators.graph.division import by_component
-from factloom.operators.graph.kernels import hops_from_sources
-from factloom.scratch import materialize_measured
+from factloom.scratch import materialize_counted
 
 
-def with_hops(vertices: DataFrame, memberships: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Add ``hops``, the distance from the nearest source, to rows of ``id``, ``component`` and ``is_source``.
+def with_hops(vertices: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Add ``hops``, the distance from the nearest source, to rows of ``id`` and ``is_source``.
 
-    There is no limit on the distance. It is null in a component without a source.
+    There is no limit on the distance, and it is null where no source can be reached. The search goes a level
+    at a time. Links run both ways, so only the last two levels can be met again.
     """
-    hops = StructField("hops", IntegerType())
-    return by_component(vertices, memberships, ["is_source"], hops, hops_from_sources, _by_levels, rows_per_task)
-
-
-def _by_levels(vertices: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Search a level at a time. Links run both ways, so only the last two levels can be met again."""
     reached = vertices.where("is_source")
     levels = []
     with membership_graph(memberships) as graph:
         while True:
-            level, measured = materialize_measured(
-                reached.select("id", F.lit(len(levels)).alias("hops")), "level", size=F.count("*")
-            )
-            if not measured["size"]:
+            level, size = materialize_counted(reached.select("id", F.lit(len(levels)).alias("hops")), "level")
+            if not size:
                 break
             known = level.union(levels[-1]) if levels else level
             reached = graph.neighbourhood(level).join(known, "id", "left_anti")

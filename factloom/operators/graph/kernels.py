@@ -1,8 +1,4 @@
-"""What a single task does with its bounded share of a graph, in NumPy.
-
-Vertices and groups are numbered from 0 within the share. ``members`` and ``groups`` are the two columns
-of its memberships.
-"""
+"""Contracting a task's bounded share of a graph's edges, whose vertices are numbered from 0 within it."""
 
 import sys
 from collections.abc import Iterable, Iterator
@@ -38,34 +34,3 @@ def least_connected(left: np.ndarray, right: np.ndarray, num_vertices: int) -> n
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
     return root
-
-
-def hops_from_sources(members: np.ndarray, groups: np.ndarray, is_source: np.ndarray) -> np.ndarray:
-    """Each vertex's distance from the nearest source, masked where there is no way."""
-    hops = np.where(is_source, 0, -1)
-    opened = np.zeros(len(groups), dtype=bool)
-    level = 0
-    while (frontier := hops[members] == level).any():
-        opened[groups[frontier]] = True
-        inside = opened[groups]
-        level += 1
-        hops[members[inside & (hops[members] < 0)]] = level
-        members, groups = members[~inside], groups[~inside]
-    return np.ma.masked_less(hops.astype(np.int32), 0)
-
-
-def conjugate_gradients(
-    members: np.ndarray, groups: np.ndarray, own_weight: np.ndarray, constant: np.ndarray, max_residual: float
-) -> np.ndarray:
-    """The ``x`` for which ``own_weight * x``, less the sum of ``x`` over each of its groups, is ``constant``."""
-    x, residual = np.zeros(len(constant)), constant
-    heading = residual / own_weight
-    norm = np.sum(residual * heading)
-    while np.abs(residual).max() > max_residual:
-        sums = np.bincount(members, np.bincount(groups, heading[members])[groups], len(x))
-        effect = own_weight * heading - sums
-        step = norm / np.sum(heading * effect)
-        x, residual = x + step * heading, residual - step * effect
-        previous_norm, norm = norm, np.sum(residual**2 / own_weight)
-        heading = residual / own_weight + norm / previous_norm * heading
-    return x

@@ -1,15 +1,9 @@
 """Vertex scores that solve a sparse linear system: PageRank and Colley ratings."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
 
 from factloom.operators.graph.adjacency import membership_graph
-from factloom.operators.graph.components import ROWS_PER_TASK, connected_components
-from factloom.operators.graph.division import by_component
-from factloom.operators.graph.kernels import conjugate_gradients
 from factloom.operators.skew import with_group_totals
 from factloom.scratch import materialize_measured, release
 
@@ -17,9 +11,7 @@ TOLERANCE = 1e-10
 MAX_ITERATIONS = 1_000
 
 
-def pagerank(
-    memberships: DataFrame, damping: float = 0.85, tolerance: float = TOLERANCE, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = TOLERANCE) -> DataFrame:
     """The PageRank ``score``, averaging 1, of each ``id`` with a link; a link weighs its shared groups.
 
     On an undirected graph, score / strength solves a symmetric system, which takes a fraction of the
@@ -35,10 +27,10 @@ def pagerank(
         .selectExpr("id", "strength", f"strength / {damping}D + num_groups AS own_weight", f"{constant}D AS constant")
         .where("strength > 0")
     )
-    return solve(system, memberships, tolerance * constant, rows_per_task).selectExpr("id", "x * strength AS score")
+    return solve(system, memberships, tolerance * constant).selectExpr("id", "x * strength AS score")
 
 
-def colley_ratings(results: DataFrame, tolerance: float = TOLERANCE, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def colley_ratings(results: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Rate competitors from memberships with a flag ``won``, each group being a game between two.
 
     The ``rating`` is a smoothed win rate that credits strong opposition (Colley, 2002). It is within
@@ -50,30 +42,17 @@ def colley_ratings(results: DataFrame, tolerance: float = TOLERANCE, rows_per_ta
         .agg(F.count_if("won").alias("wins"), F.expr("count_if(NOT won) AS losses"))
         .selectExpr("*", "2D + 2 * (wins + losses) AS own_weight", "1 + (wins - losses) / 2 AS constant")
     )
-    return solve(system, results, 2 * tolerance, rows_per_task).selectExpr("id", "wins", "losses", "x AS rating")
+    return solve(system, results, 2 * tolerance).selectExpr("id", "wins", "losses", "x AS rating")
 
 
-def solve(system: DataFrame, memberships: DataFrame, max_residual: float, rows_per_task: int) -> DataFrame:
+def solve(system: DataFrame, memberships: DataFrame, max_residual: float) -> DataFrame:
     """Add the ``x`` for which ``own_weight * x - group sums of x = constant`` holds for every ``id``.
 
     The group sums run over all members of all the vertex's groups, so they hold the vertex itself once
     per group and ``own_weight`` must make up for that. The system must be positive definite.
-    """
-    return by_component(
-        system.join(connected_components(memberships, rows_per_task), "id"),
-        memberships,
-        inputs=["own_weight", "constant"],
-        result=StructField("x", DoubleType()),
-        in_task=partial(conjugate_gradients, max_residual=max_residual),
-        across_tasks=partial(_solve_by_joins, max_residual=max_residual),
-        rows_per_task=rows_per_task,
-    )
-
-
-def _solve_by_joins(system: DataFrame, memberships: DataFrame, max_residual: float) -> DataFrame:
-    """Conjugate gradients in the form of Chronopoulos and Gear (1989).
 
-    Both inner products are taken while the state is written, so an iteration is a single action.
+    The method is conjugate gradients in the form of Chronopoulos and Gear (1989). Both inner products are
+    taken while the state is written, so an iteration is a single action.
     """
     state = system.selectExpr("*", "0D AS x", "constant AS residual", "0D AS heading", "0D AS effect")
     previous = previous_norm = step = None
@@ -86,7 +65,7 @@ def _solve_by_joins(system: DataFrame, memberships: DataFrame, max_residual: flo
                 "solver",
                 norm=F.expr("sum(residual * scaled)"),
                 curvature=F.expr("sum(product * scaled)"),
-                worst=F.expr("max(abs(residual))"),
+                worst=F.expr("zeroifnull(max(abs(residual)))"),
             )
             if totals["worst"] <= max_residual:
                 return stored.select(*system.columns, "x")

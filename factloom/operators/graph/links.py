@@ -1,46 +1,69 @@
-"""Weighted links from memberships, for the algorithms that need them, without pairing up a crowd."""
+"""Weighted links from memberships, for the algorithms that need them, without pairing up large groups."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factloom.operators.pairs import cooccurrences
-from factloom.operators.ranking import top_per_group
+from factloom.operators.pairs import both_directions, cooccurrences
 from factloom.operators.skew import lookup, with_group_totals
-from factloom.scratch import materialize
+from factloom.scratch import materialize, materialize_counted
 
-CROWD_SIZE = 256
+LARGE_GROUP_SIZE = 256
+
+
+@dataclass(frozen=True)
+class Crowds:
+    """The links that large groups make. A crowd is all the vertices that are in exactly the same large groups.
+
+    ``members`` has each ``id`` with its ``crowd``. ``links`` has each ``crowd`` and ``other_crowd`` that
+    share large groups, both ways and also a crowd with itself, and their number as ``weight``. Every member
+    of the one is linked to every member of the other with that weight.
+    """
+
+    members: DataFrame
+    links: DataFrame
 
 
 @dataclass(frozen=True)
 class LinkGraph:
     """An undirected graph in which a link weighs the number of groups that its ends share.
 
-    ``vertices`` has each ``id``, and ``links`` each pair once as ``id``, ``neighbour`` and ``weight``.
-    ``crowds``, if there are any, has the ``id`` and ``crowd`` of the members of very large groups. These
-    groups are left out of ``links``: any two members of a crowd are linked with 1 more weight than is
-    listed. A vertex is in one crowd at most.
+    ``vertices`` has each ``id``. ``links`` has each pair that shares small groups once, as ``id``,
+    ``neighbour`` and ``weight``. The weight from large groups, if there are any, is in ``crowds``.
     """
 
     vertices: DataFrame
     links: DataFrame
-    crowds: DataFrame | None
+    crowds: Crowds | None
 
 
-def link_graph(memberships: DataFrame, crowd_size: int = CROWD_SIZE) -> LinkGraph:
-    """The graph of stored memberships. A group is a crowd if it exceeds ``crowd_size`` and all it overlaps."""
+def link_graph(memberships: DataFrame, large_group_size: int = LARGE_GROUP_SIZE) -> LinkGraph:
+    """The graph of stored memberships. In a group above ``large_group_size``, crowds are paired and not members."""
     linked = memberships.select("id", "group").where("group IS NOT NULL")
-    large = linked.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > crowd_size)
+    sizes = linked.groupBy("group").count()
+    large, num_large = materialize_counted(sizes.where(F.col("count") > large_group_size), "large-groups")
     crowds = None
-    if not large.isEmpty():
-        largest = top_per_group(lookup(linked, large, ["group"]), ["id"], [F.desc("size"), "group"], 1, "place")
-        whole = with_group_totals(largest, ["group"], chosen_by=F.count("*")).where("chosen_by = size")
-        crowds = materialize(whole.selectExpr("id", "group AS crowd"), "crowds")
-        linked = lookup(linked, crowds.selectExpr("crowd AS group").distinct(), ["group"], "left_anti")
-    links = (
-        cooccurrences(linked, ["group"], "id")
+    if num_large:
+        crowds = _crowds(lookup(linked, large, ["group"], "left_semi"))
+        linked = lookup(linked, large, ["group"], "left_anti")
+    return LinkGraph(memberships.select("id").distinct(), _links(linked), crowds)
+
+
+def _links(memberships: DataFrame) -> DataFrame:
+    return (
+        cooccurrences(memberships, ["group"], "id")
         .groupBy(F.expr("subject.id AS id"), F.expr("object.id AS neighbour"))
         .agg(F.count("*").alias("weight"))
     )
-    return LinkGraph(memberships.select("id").distinct(), links, crowds)
+
+
+def _crowds(memberships: DataFrame) -> Crowds:
+    """A crowd is named after its least member, who stands for it when crowds are paired."""
+    own_groups = memberships.groupBy("id").agg(F.sort_array(F.collect_list("group")).alias("groups"))
+    digests = own_groups.select("id", F.sha2(F.to_json("groups"), 256).alias("digest"))
+    members = materialize(with_group_totals(digests, ["digest"], crowd=F.min("id")).drop("digest"), "crowds")
+    representatives = materialize(memberships.join(members.where("id = crowd"), "id", "left_semi"), "crowd-groups")
+    own = representatives.groupBy("id").count().selectExpr("id", "id AS neighbour", "count AS weight")
+    links = both_directions(_links(representatives), ("id", "neighbour")).union(own)
+    return Crowds(members, materialize(links.toDF("crowd", "other_crowd", "weight"), "crowd-links"))

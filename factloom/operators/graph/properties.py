@@ -1,10 +1,13 @@
 """Property graphs: a table of typed vertices and one of typed edges, each with JSON properties."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.functions.json_text import json_field, json_object
 from factloom.operators.pairs import both_directions
+from factloom.operators.quality import first_label
 from factloom.operators.skew import lookup
 
 VERTEX_KEY = ("identifier", "type")
@@ -75,3 +78,17 @@ def typed_neighbours(
 def type_counts(rows: DataFrame, type_column: str) -> DataFrame:
     """The ``num_rows`` of each vertex or edge type."""
     return rows.groupBy(type_column).agg(F.count("*").alias("num_rows"))
+
+
+def typed_degrees(vertices: DataFrame, edges: DataFrame, edge_types: Sequence[str]) -> DataFrame:
+    """For each vertex or end of an edge, its ``num_<type>`` edges in either direction and a ``status``.
+
+    The status is ``missing_vertex``, ``isolated`` or ``ok``. Ends are counted before the one shuffle.
+    """
+    ends = both_directions(edges.select(*EDGE_KEY), *zip(SUBJECT, OBJECT, strict=True))
+    mentions = vertices.selectExpr(*VERTEX_KEY, "NULL AS edge_type", "true AS is_vertex").union(
+        ends.selectExpr(*SUBJECT, "edge_type", "false")
+    )
+    status = first_label({"missing_vertex": ~F.bool_or("is_vertex"), "isolated": F.every("is_vertex")}, "ok")
+    counts = (F.count_if(F.col("edge_type") == name).alias(f"num_{name}") for name in edge_types)
+    return mentions.groupBy(*VERTEX_KEY).agg(*counts, status.alias("status"))

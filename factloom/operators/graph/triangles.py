@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factloom.operators.graph.links import LinkGraph
+from factloom.operators.graph.links import Crowds, LinkGraph
 from factloom.operators.pairs import both_directions
 from factloom.operators.skew import lookup, with_group_totals
 from factloom.scratch import materialize
@@ -16,10 +16,13 @@ def triangle_counts(graph: LinkGraph) -> DataFrame:
     if graph.crowds is None:
         links = materialize(links, "links")
     else:
-        links = lookup(links, graph.crowds, ["id"], "left")
-        links = lookup(links, graph.crowds.toDF("neighbour", "other_crowd"), ["neighbour"], "left")
-        links = materialize(links.where("(crowd = other_crowd) IS NOT TRUE"), "links")
-        counts = counts.unionByName(_counts_with_crowds(links, graph.crowds))
+        links = lookup(links, graph.crowds.members, ["id"], "left")
+        links = lookup(links, graph.crowds.members.toDF("neighbour", "other_crowd"), ["neighbour"], "left")
+        # From here on a pair is linked either through crowds or by a listed link, never both.
+        links = materialize(lookup(links, graph.crowds.links, ["crowd", "other_crowd"], "left_anti"), "links")
+        arrows = both_directions(links, ("id", "neighbour"), ("crowd", "other_crowd")).where("other_crowd IS NOT NULL")
+        counts = counts.unionByName(_counts_with_one_crowd_link(arrows, graph.crowds))
+        counts = counts.unionByName(_counts_with_more_crowd_links(arrows, graph.crowds))
     return (
         counts.unionByName(_counts_of_links(links.select("id", "neighbour")))
         .groupBy("id")
@@ -49,19 +52,35 @@ def _counts_of_links(links: DataFrame) -> DataFrame:
     return triangles.unionByName(degrees.withColumn("num_triangles", F.lit(0)))
 
 
-def _counts_with_crowds(links: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Partial counts per vertex of the links inside crowds and of the triangles that have such a link.
+def _counts_with_one_crowd_link(arrows: DataFrame, crowds: Crowds) -> DataFrame:
+    """Partial counts per vertex of the triangles in which two listed neighbours of a vertex meet through crowds."""
+    contacts = arrows.groupBy("id", "other_crowd").agg(F.count("*").alias("contacts"))
+    onward = lookup(contacts.toDF("id", "crowd", "reached"), crowds.links, ["crowd"])
+    reached = onward.groupBy("id", "other_crowd").agg((F.sum("reached") - 1).alias("partners"))
+    closing = contacts.join(reached, ["id", "other_crowd"])
+    as_apex = closing.groupBy("id").agg(F.expr("sum(contacts * partners) div 2 AS num_triangles"))
+    as_contact = lookup(arrows, closing, ["id", "other_crowd"]).select("neighbour", "partners")
+    return as_apex.union(as_contact).withColumn("degree", F.lit(0))
 
-    They follow from sizes alone: any three members of a crowd make a triangle, and so does an outsider
-    with any two members that it is linked to.
+
+def _counts_with_more_crowd_links(arrows: DataFrame, crowds: Crowds) -> DataFrame:
+    """Partial counts per vertex of the links through crowds, and of the triangles that have two or three.
+
+    Such a triangle is a linked pair and any member of a crowd next to both of theirs, so sizes are enough.
     """
-    inside = with_group_totals(crowds, ["crowd"], others=F.count("*") - 1).selectExpr(
-        "id", "others AS degree", "others * (others - 1) div 2 AS num_triangles"
-    )
-    inward = both_directions(links, ("id", "neighbour"), ("crowd", "other_crowd")).where("other_crowd IS NOT NULL")
-    contacts = inward.groupBy("id", "other_crowd").agg(F.count("*").alias("contacts"))
-    as_outsider = contacts.selectExpr("id", "0L AS degree", "contacts * (contacts - 1) div 2 AS num_triangles")
-    as_contact = lookup(inward, contacts, ["id", "other_crowd"]).selectExpr(
-        "neighbour AS id", "0L AS degree", "contacts - 1 AS num_triangles"
+    pair = ["crowd", "other_crowd"]
+    sizes = crowds.members.groupBy(F.expr("crowd AS other_crowd")).agg(F.count("*").alias("size"))
+    sized = lookup(crowds.links, sizes, ["other_crowd"]).select(*pair, "size")
+    listed = arrows.dropna(subset="crowd").groupBy(*pair).agg(F.count("*").alias("num_arrows"))
+    pairs = sized.unionByName(listed, allowMissingColumns=True)
+    next_to_one = lookup(pairs, sized.toDF("crowd", "third", "third_size"), ["crowd"])
+    next_to_both = lookup(next_to_one, sized.toDF("other_crowd", "third", "_"), ["other_crowd", "third"], "left_semi")
+    common = next_to_both.groupBy(*pair, "size").agg(F.sum("third_size").alias("common"))
+
+    # Ordered pairs within a vertex's reach, less those of one vertex twice and those that hold the vertex itself.
+    within = common.dropna(subset="size").groupBy("crowd").agg(
+        F.expr("sum(size) - 1 AS degree"), F.expr("(sum(size * common) - 3 * sum(size) + 2) div 2 AS num_triangles")
     )
-    return inside.unionByName(as_outsider).unionByName(as_contact)
+    as_third = next_to_both.dropna(subset="num_arrows").groupBy("third").agg(F.lit(0), F.expr("sum(num_arrows) div 2"))
+    of_members = lookup(crowds.members, within.union(as_third), ["crowd"]).drop("crowd")
+    return of_members.union(lookup(arrows, common, pair).selectExpr("id", "0", "common"))

@@ -1,4 +1,4 @@
-"""The graph operators against brute force, with limits so low that the paths for huge graphs are taken."""
+"""The graph operators against brute force, with limits so low that small groups count as large."""
 
 import random
 from itertools import combinations
@@ -44,16 +44,16 @@ def test_components_of_a_long_shuffled_chain(frame):
     assert sorted(sorted(ids) for _, ids in found) == sorted(map(sorted, expected))
 
 
-def test_hops_in_large_and_small_components(frame):
+def test_hops_stay_within_components(frame):
     memberships = frame(MEMBERSHIPS, MIXED)
     vertices = connected_components(memberships).withColumn("is_source", F.col("id").isin(3, 31, 50))
     links = brute_force.links_of(MIXED)
     expected = {40: None, 50: 0, **brute_force.distances(links, 3), **brute_force.distances(links, 31)}
-    assert_rows(with_hops(vertices, memberships, rows_per_task=5).select("id", "hops"), list(expected.items()))
+    assert_rows(with_hops(vertices, memberships).select("id", "hops"), list(expected.items()))
 
 
-def test_pagerank_in_large_and_small_components(frame):
-    scores = dict(pagerank(frame(MEMBERSHIPS, MIXED), rows_per_task=10).collect())
+def test_pagerank_over_several_components(frame):
+    scores = dict(pagerank(frame(MEMBERSHIPS, MIXED)).collect())
     assert scores == pytest.approx(brute_force.pagerank(brute_force.links_of(MIXED)), rel=1e-9)
 
 
@@ -73,19 +73,29 @@ def test_a_hot_key_is_spread_over_tasks_and_still_joins_whole(spark, frame):
 
 
 def crowded_memberships():
-    """Small groups at random, two separate crowds, and a large group that overlaps the first crowd."""
+    """Small groups at random, and large ones that overlap in a ring, lie within each other, repeat or stand apart."""
     rng = random.Random(3)
-    groups = [rng.sample(range(5, 45), 3) for _ in range(25)] + [range(15), range(30, 40), range(12, 20)]
+    large = [range(15), range(30, 40), range(12, 20), [*range(18, 25), 0], range(6, 14), range(30, 40)]
+    groups = [rng.sample(range(5, 45), 3) for _ in range(25)] + large
     return [(member, group) for group, members in enumerate(groups) for member in members] + [(99, None)]
 
 
 @pytest.fixture(scope="module")
 def crowded_graph(frame):
-    graph = link_graph(frame(MEMBERSHIPS, crowded_memberships()), crowd_size=5)
-    assert_rows(graph.crowds.groupBy("crowd").count(), [(25, 15), (26, 10)])
+    graph = link_graph(frame(MEMBERSHIPS, crowded_memberships()), large_group_size=5)
+    sizes = [(0, 1), (1, 5), (6, 6), (12, 2), (14, 1), (15, 3), (18, 2), (20, 5), (30, 10)]
+    assert_rows(graph.crowds.members.groupBy("crowd").count(), sizes)
     return graph
 
 
+def test_large_groups_with_a_shared_member_are_not_paired(frame):
+    graph = link_graph(frame(MEMBERSHIPS, [(group * 1999 + n, group) for group in (0, 1) for n in range(2000)]))
+    assert (graph.links.count(), graph.crowds.members.count(), graph.crowds.links.count()) == (0, 3999, 7)
+    within = 1999 * 1998 // 2
+    counts = triangle_counts(graph).groupBy("degree", "num_triangles").count()
+    assert_rows(counts, [(1999, within, 3998), (3998, 2 * within, 1)])
+
+
 def test_closest_neighbours_count_the_crowd(crowded_graph):
     expected = [
         (vertex, neighbour, own[neighbour], place)
