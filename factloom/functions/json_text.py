@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from factloom.functions.text import parse_date
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
 def json_object(*fields: Column | str) -> Column:
@@ -30,9 +31,23 @@ def is_json_object(text: Column | str) -> Column:
     return F.array_size(in_array).eqNullSafe(1) & in_field["v"].isNotNull()
 
 
-def object_entries(text: Column | str) -> Column:
-    """The fields of a JSON object as structs of ``key`` and variant ``value``; null for other text."""
-    return F.when(is_json_object(text), F.map_entries(F.from_json(text, "map<string,variant>")))
+def date_list_entries(text: Column | str) -> Column:
+    """The fields of a JSON object as structs of ``key`` and ``dates``; null for other text.
+
+    ``dates`` is null for a value that is no list, and has a null for any element but a real date. Values
+    are first taken as text, in which a list and a string that spells one would look alike. So every string
+    gets a leading mark, which keeps it from being read as a list.
+    """
+    marked = F.regexp_replace(text, _STRING_LITERAL, '"_$1"')
+
+    def unmarked(string: Column) -> Column:
+        return F.substr(string, F.lit(2))
+
+    def typed(entry: Column) -> Column:
+        dates = F.transform(F.from_json(entry["value"], "array<string>"), lambda day: parse_date(unmarked(day)))
+        return F.struct(unmarked(entry["key"]).alias("key"), dates.alias("dates"))
+
+    return F.when(is_json_object(text), F.transform(F.map_entries(F.from_json(marked, "map<string,string>")), typed))
 
 
 def last_entry_per_key(entries: Column) -> Column:
@@ -42,8 +57,3 @@ def last_entry_per_key(entries: Column) -> Column:
         F.array_distinct(entries["key"]),
         lambda key: F.element_at(entries, -F.array_position(keys_backwards, key).cast("int")),
     )
-
-
-def date_list(value: Column) -> Column:
-    """A variant as an array of dates: null if it is no list, with a null for anything but a real date."""
-    return F.transform(F.try_variant_get(value, "$", "array<string>"), parse_date)

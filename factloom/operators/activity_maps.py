@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factloom.functions.dates import date_key
-from factloom.functions.json_text import date_list, last_entry_per_key, object_entries
-from factloom.operators.activity import collect_mask_dates, day_masks
+from factloom.functions.json_text import date_list_entries, last_entry_per_key
+from factloom.operators.activity import active_dates, collect_mask_dates, day_masks
 from factloom.operators.dedup import dedup_exact
 from factloom.operators.skew import lookup
 
@@ -28,6 +28,8 @@ def activity_by_dimension(
         lookup(day_masks(events, [*keys, on], time), listings, [on])
         .groupBy(*keys, attribute, "block")
         .agg(F.bit_or("mask").alias("mask"), F.expr("sum(bit_count(mask) * _listings)").alias("num_matches"))
+        # An entity now has few rows. With them together, neither its lists nor its map need another shuffle.
+        .repartition(*keys)
         .groupBy(*keys, attribute)
         .agg(
             F.sum("num_matches").alias("num_matches"),
@@ -36,11 +38,14 @@ def activity_by_dimension(
     )
 
 
-def merge_activity(
-    first: DataFrame, second: DataFrame, keys: Sequence[str], newest_first: bool = False
-) -> DataFrame:
-    """The distinct, sorted ``dates_active`` that either side has for a key. Each side has a key once."""
-    dates = F.sort_array(F.array_distinct(F.flatten(F.collect_list("dates_active"))), asc=not newest_first)
+def united_dates(lists: DataFrame, keys: Sequence[str], newest_first: bool = False) -> DataFrame:
+    """The distinct, sorted ``dates_active`` of all the lists that a key has, however many they are."""
+    return active_dates(lists.select(*keys, F.explode("dates_active").alias("day")), keys, "day", newest_first)
+
+
+def merge_activity(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct, ascending ``dates_active`` that either side has for a key. Each side has a key once."""
+    dates = F.sort_array(F.array_distinct(F.flatten(F.collect_list("dates_active"))))
     both = first.unionByName(second).where(F.size("dates_active") > 0)
     return both.groupBy(*keys).agg(dates.alias("dates_active"))
 
@@ -80,14 +85,10 @@ def parse_activity_maps(rows: DataFrame, text: str) -> DataFrame:
     It is null unless the text is an object whose values are all lists of real dates. Of a repeated key
     only the last counts.
     """
-    typed = F.transform(
-        last_entry_per_key(F.col("_entries")),
-        lambda entry: F.struct(entry["key"].alias("key"), date_list(entry["value"]).alias("dates")),
-    )
     readable = F.expr("forall(_typed, entry -> forall(entry.dates, day -> day IS NOT NULL))")
     return (
-        rows.withColumn("_entries", object_entries(text))
-        .withColumn("_typed", typed)
+        rows.withColumn("_entries", date_list_entries(text))
+        .withColumn("_typed", last_entry_per_key(F.col("_entries")))
         .withColumn("activity", F.when(readable, F.map_from_entries("_typed")))
         .drop("_entries", "_typed")
     )

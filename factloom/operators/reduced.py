@@ -102,6 +102,16 @@ def sum_arrays(reduced: DataFrame, by: Sequence[str], array: str, slots: int = M
     )
 
 
+def add_up_arrays(partial: DataFrame, keys: Sequence[str], through: date) -> DataFrame:
+    """One row per key, month included, whose arrays sum those of its rows and reach up to ``through``."""
+
+    def total(array: str) -> Column:
+        sums = ", ".join(f"coalesce(sum(get(`{array}`, {index})), 0)" for index in range(MAX_SLOTS))
+        return F.slice(F.expr(f"array({sums})"), 1, slots_through(through)).alias(array)
+
+    return partial.groupBy(*keys).agg(*(total(name) for name in partial.columns if name not in keys))
+
+
 def unpivot_array(reduced: DataFrame, array: str, value: str) -> DataFrame:
     """Replace an array by a row per element, with its ``slot`` from 1 and its ``daily_date``."""
     others = [name for name in reduced.columns if name != array]

@@ -21,7 +21,7 @@ from factloom.plans.web.model import (
     user_days,
     visits,
 )
-from factloom.scratch import materialize_measured
+from factloom.scratch import materialize_measured, release
 from factloom.sources import Table, Warehouse, read_source
 
 # The array in which each daily figure is stored.
@@ -35,8 +35,12 @@ def _as_hits(arrays: DataFrame) -> DataFrame:
 
 def hit_arrays(daily: DataFrame, entity: Sequence[str], period: Period) -> DataFrame:
     """The rows that loading a period of ``user_days`` or ``host_days`` would give an empty array table."""
-    values = daily.where(period.covers("event_date")).withColumnsRenamed(_ARRAY_OF)
-    return _as_hits(reduce_months(values, entity, period.end))
+    return hit_arrays_through(daily.where(period.covers("event_date")), entity, period.end)
+
+
+def hit_arrays_through(daily: DataFrame, entity: Sequence[str], last_day: date) -> DataFrame:
+    """Like ``hit_arrays``, for all days up to the last."""
+    return _as_hits(reduce_months(daily.withColumnsRenamed(_ARRAY_OF), entity, last_day))
 
 
 class HitArrays:
@@ -67,9 +71,12 @@ class HitArrays:
         """Load or reload all days of a period."""
         self._upsert(daily.where(period.covers("event_date")), period.days(), reloaded=period)
 
-    def update(self, daily: DataFrame, days: list[date]) -> None:
-        """Set the slots that ``daily``, whose rows lie on ``days``, has a value for."""
-        self._upsert(daily, days, reloaded=None)
+    def update(self, daily: DataFrame, through: date | None = None) -> None:
+        """Set the slots that ``daily`` has a value for, and count all days up to ``through`` as loaded."""
+        stored, measured = materialize_measured(daily, "daily-values", dates=F.collect_set("event_date"))
+        if days := [*measured["dates"], *filter(None, [through])]:
+            self._upsert(stored, days, reloaded=None)
+        release(stored)
 
     def patch(self, daily: DataFrame) -> None:
         """Correct days that are already loaded, upserting only the rows that they fall in."""
@@ -133,12 +140,10 @@ def user_hit_arrays_daily_upsert(
     start: date = LOG_START,
     daily_from: date = FIRST_MONTH_END,
     end: date = date(2023, 2, 2),
-    replays: int = 1,
 ) -> DataFrame:
     """Bring table array_metrics up to date: in bulk before ``daily_from``, then a day at a time.
 
-    A new table starts from the stored months before ``start``. The last day's load is repeated ``replays``
-    times, as a retried job would do, so the returned table also shows that a replay changes nothing.
+    A new table starts from the stored months before ``start``. Loading a day again changes nothing.
     """
     arrays = HitArrays(Warehouse(spark, output_dir).table(ARRAY_METRICS))
     if not arrays.table.exists:
@@ -146,7 +151,7 @@ def user_hit_arrays_daily_upsert(
         arrays.start_from(stored.where(F.col("month_start") < start), through=start - ONE_DAY)
     bulk = [Period(start, daily_from - ONE_DAY)] if start < daily_from else []
     daily = user_days(read_events(spark, data_dir))
-    for period in (*bulk, *Period(daily_from, end).split(1), *[Period(end, end)] * replays):
+    for period in (*bulk, *Period(daily_from, end).split(1)):
         arrays.load(daily, period)
     return arrays.table.read()
 
@@ -174,24 +179,28 @@ def host_arrays_late_repair(
 ) -> DataFrame:
     """Fold late events into table hosts_reduced_activity, and report the days of hosts that they change.
 
-    A new table is first loaded as nightly runs would have left it, without the events that arrived
-    after their day. Distinct users cannot be added up, so a day with late events is counted afresh.
+    The months and the latest days that the table lacks, if any, are first loaded as nightly runs would have
+    left them, without the events that arrived after their day. Distinct users cannot be added up, so a day
+    with late events is counted afresh.
     With ``since``, only the events from that day on are read.
     """
     events = read_events(spark, data_dir)
     if since is not None:
         events = events.where(F.to_date("event_time") >= since)
-    days, measured = materialize_measured(host_days_by_arrival(events), "host-days", dates=F.collect_set("event_date"))
+    days, measured = materialize_measured(host_days_by_arrival(events), "host-days", latest=F.max("event_date"))
     changed = days.where("hits_after > hits_before")
-    if not measured["dates"]:
+    if measured["latest"] is None:
         return changed
 
     def figures(rows: DataFrame, when: str) -> DataFrame:
         return rows.selectExpr("host", "event_date", f"users_{when} AS num_users", f"hits_{when} AS site_hits")
 
     arrays = HitArrays(Warehouse(spark, output_dir).table(HOSTS_REDUCED_ACTIVITY))
-    if arrays.loaded_through() is None:
-        arrays.update(figures(days.where("hits_before > 0"), "before"), list(measured["dates"]))
-    changed = changed.where(F.col("event_date") <= arrays.loaded_through())
+    missing = days
+    if loaded_through := arrays.loaded_through():
+        months = [date.fromisoformat(month) for month in arrays.table.partitions()]
+        missing = days.where((F.col("event_date") > loaded_through) | ~month_start("event_date").isin(months))
+    if not missing.isEmpty():
+        arrays.update(figures(missing.where("hits_before > 0"), "before"), through=measured["latest"])
     arrays.patch(figures(changed, "after"))
     return changed

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep the tables current.
 
-The models in ``events`` and ``edges`` take rows however late they come. They keep their state in
-partitioned tables, of which a batch reads only the partitions that it touches. ``watermarked`` has
-operators with bounded state for feeds whose delay has a known limit.
+The models in ``events`` and ``edges`` take rows however late they come. They keep their state in tables,
+to which a batch adds only what it changes. ``watermarked`` has operators with bounded state for feeds whose
+delay has a known limit.
 """

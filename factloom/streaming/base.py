@@ -4,18 +4,17 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factloom.sources import Table, TableSpec, Warehouse
 from factloom.sources.feeds import Replay
-from factloom.sources.tables import PartitionValue
 
 REPLAY_BATCHES = 3
 
-# The partitions of a new table that is bucketed by an id. An existing table keeps the number it began with.
-BUCKETS = 8
+# How often an accumulating table is measured to see whether it is due for compaction.
+BATCHES_PER_SIZE_CHECK = 16
 
 
 @dataclass(frozen=True)
@@ -92,19 +91,46 @@ class StreamingModel(ABC):
         return self.finish()
 
 
-def bucket_of(column: str, buckets: int) -> Column:
-    """The partition of a bucketed table that an id belongs to, whether it is held as a number or as text."""
-    return F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(buckets)).cast("int")
+class AccumulatingModel(StreamingModel):
+    """A model whose row for a key is the combination, such as the sum, of what every batch brought for it.
 
+    A batch appends one partial row per key that it changes, exactly once, so it costs what it holds and
+    not what the table holds. ``current`` combines them on reading. The table is compacted to a row per key
+    whenever it has doubled, which adds a constant cost per row, and at the end of a replay.
+    """
 
-def with_added(table: Table, partitions: list[PartitionValue], amounts: DataFrame) -> DataFrame:
-    """The rows of some partitions after adding ``amounts`` to every column outside the key."""
-    sums = (F.sum(name).alias(name) for name in amounts.columns if name not in table.spec.key)
-    return table.read(partitions).unionByName(amounts).groupBy(*table.spec.key).agg(*sums)
+    key: ClassVar[tuple[str, ...]]
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """One row per key from partial rows. By default every other column is summed."""
+        sums = (F.sum(name).alias(name) for name in rows.columns if name not in self.key)
+        return rows.groupBy(*self.key).agg(*sums)
+
+    def current(self) -> DataFrame:
+        """The table as of the latest batch, with a row per key."""
+        rows = self.table.read()
+        return rows if self._is_compact else self.combine(rows)
+
+    def add(self, changes: DataFrame, batch_id: BatchId, **progress: Any) -> None:
+        """Append a batch's partial rows, unless the table has them already."""
+        if batch_id.is_in(self.table):
+            return
+        num_batches = self.table.progress.get("loose_batches", 0) + 1
+        self.table.append(changes, progress={**batch_id.progress, **progress, "loose_batches": num_batches})
+        is_due = num_batches % BATCHES_PER_SIZE_CHECK == 0
+        if is_due and self.table.read().count() >= 2 * self.table.progress.get("compacted_rows", 0):
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table with one row per key, which is the form that other tools should read."""
+        if not self._is_compact:
+            self.table.replace(self.current(), progress=self.table.progress | {"loose_batches": 0})
+            self.table.note({"compacted_rows": self.table.read().count()})
 
+    def finish(self) -> DataFrame:
+        self.compact()
+        return self.table.read()
 
-def add_counts(table: Table, counts: DataFrame, batch_id: BatchId, **progress: Any) -> None:
-    """Add a batch's counts to a partitioned table's, exactly once. Only their partitions are rewritten."""
-    if not batch_id.is_in(table):
-        touched = table.partitions_of(counts)
-        table.replace_partitions(with_added(table, touched, counts), touched, progress=batch_id.progress | progress)
+    @property
+    def _is_compact(self) -> bool:
+        return not self.table.progress.get("loose_batches")

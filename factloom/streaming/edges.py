@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.operators.skew import lookup
+from factloom.operators.skew import join_listed
 from factloom.plans.graph.model import PAIR_KEY, PAIR_PROPERTIES, appearances, meetings
-from factloom.scratch import materialize_measured, release
+from factloom.scratch import materialize, materialize_measured, release
 from factloom.sources import TableSpec, Warehouse
 from factloom.sources.inputs import SOURCE_SCHEMAS
-from factloom.streaming.base import BUCKETS, REPLAY_BATCHES, BatchId, StreamingModel, bucket_of, with_added
+from factloom.streaming.base import REPLAY_BATCHES, AccumulatingModel, BatchId
 
 # What a meeting adds to its edge. The games with points tell a sum of 0 from one that has become null.
 _CONTRIBUTIONS = {
@@ -32,73 +32,58 @@ def _edge_changes(rosters: DataFrame) -> DataFrame:
     )
 
 
-class PlayerPairEdges(StreamingModel):
+def _compare_rosters(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each appearance, as far as edges depend on it, with whether it is ``in_old`` and ``in_new``."""
+    return (
+        old.withColumn("is_new", F.lit(False))
+        .unionByName(new.withColumn("is_new", F.lit(True)))
+        .groupBy("game_id", "player_id", "team_abbreviation", "pts")
+        .agg(F.expr("bool_or(NOT is_new) AS in_old"), F.expr("bool_or(is_new) AS in_new"))
+    )
+
+
+class PlayerPairEdges(AccumulatingModel):
     """Keeps the totals of each pair of players in table player_pair_totals.
 
-    Table appearances holds the winning row of each player and game. Only the games in a batch are
-    paired again, and only the meetings that a new row makes or a replaced row undoes reach the edges.
+    Table appearances holds every row that has been the winning one of its player and game. Only the games
+    in a batch are paired again, and only the meetings that a new row makes or a replaced row undoes reach
+    the edges, as signed amounts. An edge whose games add up to none is gone.
     """
 
     source = "game_details"
     spec = TableSpec(
         name="player_pair_totals",
         schema=(
-            "subject_id bigint, object_id bigint, edge_type string, bucket int, "
+            "subject_id bigint, object_id bigint, edge_type string, "
             + ", ".join(f"{name} bigint" for name in _CONTRIBUTIONS)
         ),
-        key=("bucket", *PAIR_KEY),
-        partition_by="bucket",
-        audited=False,
-    )
-    rosters_spec = TableSpec(
-        name="appearances",
-        schema=f"{SOURCE_SCHEMAS['game_details']}, bucket int",
-        key=("bucket", "game_id", "player_id"),
-        partition_by="bucket",
-        audited=False,
     )
-
-    def __init__(self, warehouse: Warehouse, buckets: int = BUCKETS) -> None:
-        super().__init__(warehouse)
-        self.rosters = warehouse.table(self.rosters_spec)
-        self._buckets = self.table.progress.get("buckets", buckets)
+    key = PAIR_KEY
+    rosters_spec = TableSpec("appearances", SOURCE_SCHEMAS["game_details"])
 
     def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
-        if batch_id.is_in(self.rosters):
-            return
-        rows = batch.dropna(subset=["game_id", "player_id"]).withColumn("bucket", bucket_of("game_id", self._buckets))
-        touched = self.rosters.partitions_of(rows)
-        old = self.rosters.read(touched)
-
-        # The edges go first: until the rosters are replaced, a retry can work out the same difference.
-        def update_edges(new: DataFrame) -> None:
-            if not batch_id.is_in(self.table):
-                self._update_edges(old, new, rows.select("game_id").distinct(), batch_id)
-
-        winners = appearances(old.unionByName(rows))
-        self.rosters.replace_partitions(winners, touched, progress=batch_id.progress, before_publishing=update_edges)
-
-    def _update_edges(self, old: DataFrame, new: DataFrame, games: DataFrame, batch_id: BatchId) -> None:
-        versions = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-        rosters, measured = materialize_measured(
-            lookup(versions, games, ["game_id"], "left_semi")
-            .groupBy("game_id", "player_id", "team_abbreviation", "pts")
-            .agg(F.expr("bool_or(NOT is_new) AS in_old"), F.expr("bool_or(is_new) AS in_new")),
-            "changed-rosters",
-            touched=F.collect_set(bucket_of("player_id", self._buckets)),
-        )
-        touched = list(measured["touched"])
-        changes = _edge_changes(rosters).withColumn("bucket", bucket_of("subject_id", self._buckets))
-        totals = with_added(self.table, touched, changes).where("num_games > 0")
-        self.table.replace_partitions(totals, touched, progress=batch_id.progress | {"buckets": self._buckets})
-        release(rosters)
+        rosters = self.warehouse.table(self.rosters_spec)
+        rows, games = materialize_measured(appearances(batch), "batch", first=F.min("game_id"), last=F.max("game_id"))
+        # The range lets Parquet skip the files of other games.
+        nearby = rosters.read().where(F.col("game_id").between(games["first"], games["last"]))
+        stored = join_listed(nearby, rows.select("game_id").distinct(), ["game_id"], "left_semi")
+        old = materialize(appearances(stored), "old-rosters")
+        new = appearances(old.unionByName(rows))
+        compared = materialize(_compare_rosters(old, new), "changed-rosters")
+        # The edges go first: until the new rows are stored, a retry works out the same difference.
+        self.add(super().combine(_edge_changes(compared)), batch_id)
+        rosters.append(new.subtract(old))
+        release(rows, old, compared)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return super().combine(rows).where("num_games > 0")
 
     def finish(self) -> DataFrame:
         points = {
             f"{side}_points": F.expr(f"if({side}_scored_games > 0, {side}_points, NULL)")
             for side in ("subject", "object")
         }
-        return self.table.read().withColumns(points).select(*PAIR_KEY, *PAIR_PROPERTIES)
+        return super().finish().withColumns(points).select(*PAIR_KEY, *PAIR_PROPERTIES)
 
 
 def stream_player_pair_edges(

@@ -8,35 +8,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.operators.activity import active_dates, daily_metrics, dated_events
-from factloom.operators.activity_maps import merge_activity
+from factloom.operators.activity_maps import united_dates
 from factloom.operators.dedup import dedup_against
+from factloom.operators.reduced import add_up_arrays
 from factloom.periods import ONE_DAY
-from factloom.plans.web.arrays import HitArrays
+from factloom.plans.web.arrays import hit_arrays_through
 from factloom.plans.web.model import (
+    ARRAY_METRICS,
     HOSTS_REDUCED_ACTIVITY,
     browser_activity,
-    host_days,
     signed_in,
     user_days,
     visits,
     with_text_user_id,
 )
+from factloom.scratch import materialize_counted, materialize_measured, release
 from factloom.sources import Table, TableSpec, Warehouse, read_source
 from factloom.sources.inputs import SOURCE_SCHEMAS
-from factloom.streaming.base import BUCKETS, REPLAY_BATCHES, BatchId, StreamingModel, add_counts, bucket_of
+from factloom.streaming.base import REPLAY_BATCHES, AccumulatingModel, BatchId, StreamingModel
 
 EVENT_SCHEMA = SOURCE_SCHEMAS["web_events"].removesuffix(", received_at timestamp_ntz")
 
 
-def append_unseen(table: Table, events: DataFrame) -> list[date | None]:
-    """Append the distinct events that a table partitioned by day lacks, and return the batch's days.
+def _split_by_seen(table: Table, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct events that a table partitioned by day lacks, and its rows of their days.
 
     Copies of an event share its day, so only those days are searched.
     """
     rows_by_day = dict(events.groupBy("event_date").count().collect())
-    if rows_by_day:
-        table.append(dedup_against(events.drop("received_at"), table.read(rows_by_day), sum(rows_by_day.values())))
-    return list(rows_by_day)
+    seen = table.read(rows_by_day)
+    return dedup_against(events.drop("received_at"), seen, sum(rows_by_day.values())), seen
 
 
 class EventDedup(StreamingModel):
@@ -46,27 +47,23 @@ class EventDedup(StreamingModel):
     spec = TableSpec("unique_events", f"{EVENT_SCHEMA}, event_date date", partition_by="event_date")
 
     def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
-        append_unseen(self.table, batch.withColumn("event_date", F.to_date("event_time")))
+        unseen, _ = _split_by_seen(self.table, batch.withColumn("event_date", F.to_date("event_time")))
+        self.table.append(unseen)
 
     def finish(self) -> DataFrame:
         return self.table.read().drop("event_date")
 
 
-class UserDailyHits(StreamingModel):
+class UserDailyHits(AccumulatingModel):
     """Keeps the hits per user and day in table user_daily_hits."""
 
     source = "web_events"
     columns = ("user_id", "event_time")
-    spec = TableSpec(
-        name="user_daily_hits",
-        schema="user_id decimal(20,0), event_date date, num_site_hits bigint",
-        key=("user_id", "event_date"),
-        partition_by="event_date",
-        audited=False,
-    )
+    spec = TableSpec("user_daily_hits", "user_id decimal(20,0), event_date date, num_site_hits bigint")
+    key = ("user_id", "event_date")
 
     def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
-        add_counts(self.table, user_days(batch), batch_id)
+        self.add(user_days(batch), batch_id)
 
 
 class HostDayClose(StreamingModel):
@@ -111,7 +108,10 @@ class HostDayClose(StreamingModel):
             self.late_table.append(rows.where(is_late), progress=batch_id.progress)
         counts = daily_metrics(rows.where(~is_late), ["host"], "event_date", site_hits=F.count("*"))
         closed = max(self.closed_through, today - self.OPEN_DAYS * ONE_DAY)
-        add_counts(self.table, counts, batch_id, closed_through=str(closed))
+        open_days = self.table.partitions_of(counts)
+        both = self.table.read(open_days).unionByName(counts)
+        totals = both.groupBy(*self.spec.key).agg(F.sum("site_hits").alias("site_hits"))
+        self.table.replace_partitions(totals, open_days, progress=batch_id.progress | {"closed_through": str(closed)})
 
     def _is_closed(self) -> Column:
         return F.expr(f"event_date <= DATE '{self.closed_through}'")
@@ -121,94 +121,129 @@ class HostDayClose(StreamingModel):
         return self.table.read().where(self._is_closed())
 
     def finish(self) -> DataFrame:
-        """Close the days that are still open, and return each day's hits beside its number of late rows."""
-        self.table.note({"closed_through": max([str(self.closed_through), *self.table.partitions()])})
-        late = daily_metrics(self.late_table.read(), ["host"], "event_time", late_rows=F.count("*"))
-        return self.closed_days().join(late, ["host", "event_date"], "full").fillna(0)
+        """Each day's hits beside its number of late rows, with the open days as they stand.
 
+        The stored clock is left alone, so another feed can go on counting them.
+        """
+        late = daily_metrics(self.late_table.read(), ["host"], "event_time", late_rows=F.count("*"))
+        return self.table.read().join(late, ["host", "event_date"], "full").fillna(0)
 
-class UserDateLists(StreamingModel):
-    """Upserts ``dates_active`` into a table that is bucketed by user, merging them with the stored ones.
 
-    A union of dates is the same however often and in whatever order it is taken. Only the buckets of a
-    batch's users are read and rewritten.
-    """
+class DateLists(AccumulatingModel):
+    """Keeps the distinct ``dates_active`` of each key; a day that comes late is merged into its place."""
 
     source = "web_events"
-    newest_first: ClassVar[bool]
-
-    def __init__(self, warehouse: Warehouse, buckets: int = BUCKETS) -> None:
-        super().__init__(warehouse)
-        self._buckets = self.table.progress.get("buckets", buckets)
+    newest_first: ClassVar[bool] = True
 
     @abstractmethod
     def dates_in(self, batch: DataFrame) -> DataFrame:
         """The batch's own date lists."""
 
     def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
-        bucket = bucket_of("user_id", self._buckets)
-        touched = self.table.partitions_of(signed_in(batch).withColumn("bucket", bucket))
-        changes = self.dates_in(batch).withColumn("bucket", bucket)
-        merged = merge_activity(self.table.read(touched), changes, self.spec.key, self.newest_first)
-        self.table.replace_partitions(merged, touched, progress={"buckets": self._buckets})
+        self.add(self.dates_in(batch), batch_id)
 
-    def finish(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return united_dates(rows, self.key, self.newest_first)
 
 
-class UserActivity(UserDateLists):
-    """Keeps each user's active dates in table user_active_dates; a late day is merged into its place."""
+class UserActivity(DateLists):
+    """Keeps each user's active dates in table user_active_dates."""
 
-    spec = TableSpec(
-        name="user_active_dates",
-        schema="user_id string, dates_active array<date>, bucket int",
-        key=("bucket", "user_id"),
-        partition_by="bucket",
-        audited=False,
-    )
+    spec = TableSpec("user_active_dates", "user_id string, dates_active array<date>")
+    key = ("user_id",)
     columns = ("user_id", "event_time")
-    newest_first = True
 
     def dates_in(self, batch: DataFrame) -> DataFrame:
-        return with_text_user_id(active_dates(batch, ["user_id"], "event_time"))
+        return with_text_user_id(active_dates(batch, self.key, "event_time"))
+
+
+class HostActivity(DateLists):
+    """Keeps the dates on which each host had a signed-in visitor in table host_active_dates."""
+
+    spec = TableSpec("host_active_dates", "host string, dates_active array<date>")
+    key = ("host",)
+    columns = ("user_id", "host", "event_time")
+
+    def dates_in(self, batch: DataFrame) -> DataFrame:
+        return active_dates(signed_in(batch), self.key, "event_time")
 
 
-class UserDevices(UserDateLists):
+class UserDevices(DateLists):
     """Keeps each user's active dates per browser in table user_browser_dates."""
 
-    spec = TableSpec(
-        name="user_browser_dates",
-        schema="user_id decimal(20,0), browser_type string, dates_active array<date>, bucket int",
-        key=("bucket", "user_id", "browser_type"),
-        partition_by="bucket",
-        audited=False,
-    )
+    spec = TableSpec("user_browser_dates", "user_id decimal(20,0), browser_type string, dates_active array<date>")
+    key = ("user_id", "browser_type")
     columns = ("user_id", "device_id", "event_time")
     newest_first = False
 
-    def __init__(self, warehouse: Warehouse, devices: DataFrame, buckets: int = BUCKETS) -> None:
-        super().__init__(warehouse, buckets)
+    def __init__(self, warehouse: Warehouse, devices: DataFrame) -> None:
+        super().__init__(warehouse)
         self._devices = devices
 
     def dates_in(self, batch: DataFrame) -> DataFrame:
         return browser_activity(batch, self._devices)
 
 
-class HostReducedActivity(StreamingModel):
-    """Keeps table hosts_reduced_activity current.
+class MonthlyArrays(AccumulatingModel):
+    """Keeps arrays per ``entity`` and month, which have a slot for each day up to the latest one counted."""
+
+    source = "web_events"
+    entity: ClassVar[str]
 
-    Neither distinct users nor distinct events can be added across batches. So the distinct visits are
-    kept by day in table unique_visits, and each day that a batch touches is counted afresh.
+    @property
+    def key(self) -> tuple[str, ...]:
+        return self.entity, "month_start", "metric_name"
+
+    @property
+    def latest_day(self) -> date:
+        return date.fromisoformat(self.table.progress.get("latest_day", str(date.min)))
+
+    def add_days(self, daily: DataFrame, batch_id: BatchId) -> None:
+        """Add a batch's figures per entity and ``event_date`` to their slots."""
+        days, measured = materialize_measured(daily, "batch-days", latest=F.max("event_date"))
+        if measured["latest"]:
+            latest = max(self.latest_day, measured["latest"])
+            self.add(hit_arrays_through(days, [self.entity], latest), batch_id, latest_day=str(latest))
+        release(days)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return add_up_arrays(rows, self.key, self.latest_day)
+
+
+class UserHitArrays(MonthlyArrays):
+    """Keeps the users' daily hits in table user_hit_arrays. Every row counts, also a repeated one."""
+
+    spec = TableSpec("user_hit_arrays", ARRAY_METRICS.schema, partition_by="month_start")
+    entity = "user_id"
+    columns = ("user_id", "event_time")
+
+    def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
+        self.add_days(user_days(batch), batch_id)
+
+
+class HostReducedActivity(MonthlyArrays):
+    """Keeps the hosts' daily distinct users and distinct events in table host_hit_arrays.
+
+    Distinct counts cannot be added across batches, but first occurrences can. So the visits seen so far are
+    kept by day in table unique_visits, and a batch adds only its new events and its hosts' new users.
     """
 
-    source = "web_events"
-    spec = HOSTS_REDUCED_ACTIVITY
+    spec = TableSpec("host_hit_arrays", HOSTS_REDUCED_ACTIVITY.schema, partition_by="month_start")
+    entity = "host"
     visits_spec = TableSpec("unique_visits", EventDedup.spec.schema, partition_by="event_date")
 
     def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
-        seen = self.warehouse.table(self.visits_spec)
-        if days := append_unseen(seen, visits(batch)):
-            HitArrays(self.table).update(host_days(seen.read(days)), days)
+        stored_visits = self.warehouse.table(self.visits_spec)
+        unseen, seen = _split_by_seen(stored_visits, visits(batch))
+        new_visits, num_new = materialize_counted(unseen, "new-visits")
+        visitor = ["host", "event_date", "user_id"]
+        new_users = dedup_against(new_visits.select(visitor), seen.select(visitor), num_new)
+        firsts = new_visits.selectExpr(*visitor, "true AS is_hit").union(new_users.selectExpr(*visitor, "false"))
+        counts = {"num_users": F.count_if(~F.col("is_hit")), "site_hits": F.count_if("is_hit")}
+        # The counts go first: until the visits are stored, a retry finds the same ones new.
+        self.add_days(daily_metrics(firsts, ["host"], "event_date", **counts), batch_id)
+        stored_visits.append(new_visits)
+        release(new_visits)
 
 
 def stream_event_dedup(
@@ -239,6 +274,13 @@ def stream_user_activity(
     return UserActivity(Warehouse(spark, output_dir)).replay(data_dir, batches)
 
 
+def stream_host_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream the log and keep each host's active dates current, newest first."""
+    return HostActivity(Warehouse(spark, output_dir)).replay(data_dir, batches)
+
+
 def stream_user_devices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
@@ -247,6 +289,13 @@ def stream_user_devices(
     return UserDevices(Warehouse(spark, output_dir), devices).replay(data_dir, batches)
 
 
+def stream_user_hit_arrays(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream the log and keep the users' monthly arrays of daily hits current."""
+    return UserHitArrays(Warehouse(spark, output_dir)).replay(data_dir, batches)
+
+
 def stream_host_reduced_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:

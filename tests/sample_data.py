@@ -193,6 +193,7 @@ AWKWARD_SOURCES = {
         (Decimal(26), "{}"),
         (Decimal(27), "[]"),
         (Decimal(28), ""),
+        (Decimal(30), '{"A":{"x":1,"x":2},"A":["2022-01-01"],"\\\\":[],"":["2022-01-02"]}'),
         (Decimal(29), '{"\\ud83d\\udc26":["2022-12-01"]}'),
     ],
     "staged_vertices": [

@@ -1,5 +1,7 @@
 """Streams survive a stop at the worst moment, and treat late and corrected rows as they promise."""
 
+from uuid import uuid4
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,7 +9,7 @@ from factloom.catalog import JOBS
 from factloom.sources import Warehouse
 from factloom.sources.feeds import read_feed
 from factloom.sources.inputs import SOURCE_SCHEMAS
-from factloom.streaming import events, watermarked
+from factloom.streaming import base, events, watermarked
 from factloom.streaming.base import BatchId
 from factloom.streaming.edges import PlayerPairEdges
 from tests.comparison import assert_matches_sql, assert_rows
@@ -18,6 +20,8 @@ MODELS = {
     "stream_user_daily_hits": events.UserDailyHits,
     "stream_host_day_close": events.HostDayClose,
     "stream_user_activity": events.UserActivity,
+    "stream_host_activity": events.HostActivity,
+    "stream_user_hit_arrays": events.UserHitArrays,
     "stream_user_devices": events.UserDevices,
     "stream_host_reduced_activity": events.HostReducedActivity,
     "stream_player_pair_edges": PlayerPairEdges,
@@ -58,7 +62,7 @@ def test_a_batch_that_is_replayed_after_a_stop_changes_nothing(spark, awkward_di
     ("name", "second_table"),
     [
         ("stream_host_day_close", "host_daily_hits"),
-        ("stream_host_reduced_activity", "hosts_reduced_activity"),
+        ("stream_host_reduced_activity", "unique_visits"),
         ("stream_player_pair_edges", "appearances"),
     ],
 )
@@ -101,6 +105,46 @@ def test_a_closed_day_never_changes(spark, tmp_path, feed):
     assert_rows(model.finish(), [("a", jan(1), 2, 2), ("a", jan(3), 1, 0)])
 
 
+def test_a_device_clock_in_the_future_closes_no_day(spark, sources, tmp_path, feed):
+    model = events.HostDayClose(Warehouse(spark, tmp_path))
+    model.replay(sources(web_events=[event(1, 400, received=4)]), batches=1)
+    assert_rows(feed(model, [event(2, 5)]).finish(), [("a", jan(5), 1, 0), ("a", jan(400), 1, 0)])
+
+
+def rows_moved(spark, action):
+    """How many rows the jobs of an action shuffle or write."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    stages = map(context._jsc.sc().statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("name", [name for name, model in MODELS.items() if issubclass(model, base.AccumulatingModel)])
+def test_a_small_batch_moves_few_rows_however_large_the_state(spark, frame, tmp_path, feed, name):
+    listed = [frame(SOURCE_SCHEMAS["devices"], [(10, "A", None, None)])] if name == "stream_user_devices" else []
+    model = MODELS[name](Warehouse(spark, tmp_path), *listed)
+    if model.source == "web_events":
+        rows = [event(user, 1 + user % 2, host=f"h{user % 5000}") for user in range(10_001)]
+    else:
+        rows = [detail(player % 5000, 1, player) for player in range(10_001)]
+    feed(model, rows[1:])
+    assert 0 < rows_moved(spark, lambda: feed(model, rows[:2], first=1)) < 100
+
+
+def test_partial_rows_are_compacted_once_the_table_has_doubled(spark, tmp_path, feed, monkeypatch):
+    monkeypatch.setattr(base, "BATCHES_PER_SIZE_CHECK", 1)
+    model, sizes = events.UserHitArrays(Warehouse(spark, tmp_path)), []
+    for number, batch in enumerate([[event(1, 30), event(2, 30)], [event(1, 33)], [event(1, 30)], [event(1, 32)]]):
+        sizes.append(feed(model, batch, first=number).table.read().count())
+    assert sizes == [2, 3, 3, 4]
+    expected = [(1, [0.0] * 29 + [2.0, 0.0]), (2, [0.0] * 29 + [1.0, 0.0]), (1, [1.0, 1.0])]
+    assert_rows(model.current().selectExpr("int(user_id)", "metric_array"), expected)
+
+
 def test_a_correction_moves_a_pair_to_its_other_edge(spark, tmp_path, feed):
     model = feed(PlayerPairEdges(Warehouse(spark, tmp_path)), [detail(1, 1, 7, pts=10), detail(1, 2, 8, pts=5)])
     assert_rows(model.finish(), [(8, 7, "plays_against", 1, 5, 10)])
@@ -108,8 +152,9 @@ def test_a_correction_moves_a_pair_to_its_other_edge(spark, tmp_path, feed):
     assert_rows(model.finish(), [(8, 7, "shares_team", 1, None, 10)])
 
 
-def test_a_long_enough_horizon_stops_every_copy(spark, medium_dir):
-    filtered = watermarked.stream_resend_filter(spark, medium_dir, horizon="60 days")
+@pytest.mark.parametrize("options", [{}, {"horizon": "60 days"}], ids=["default", "long"])
+def test_a_long_enough_horizon_stops_every_copy(spark, medium_dir, options):
+    filtered = watermarked.stream_resend_filter(spark, medium_dir, **options)
     assert_matches_sql(filtered, medium_dir, "distinct_events")
 
 
