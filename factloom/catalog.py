@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from factloom.plans.games import audits, facts, players, teams
-from factloom.plans.graph import loads, lookups, network, staging
+from factloom.plans.graph import increments, loads, lookups, network, staging
 from factloom.plans.web import (
     array_reports,
     arrays,
@@ -17,6 +17,7 @@ from factloom.plans.web import (
     full_run,
     imports,
     predictions,
+    reconciliation,
     snapshots,
     traffic,
 )
@@ -27,9 +28,9 @@ from factloom.streaming import edges, events, watermarked
 Job = Callable[..., DataFrame]
 
 _GAME_MODULES = (facts, players, teams, audits)
-_WEB_TABLE_MODULES = (snapshots, engagement, arrays, array_reports, devices, full_run)
+_WEB_TABLE_MODULES = (snapshots, engagement, arrays, array_reports, devices, reconciliation, full_run)
 _WEB_LOG_MODULES = (traffic, audiences, estimates, predictions, imports)
-_GRAPH_MODULES = (loads, lookups, staging, network)
+_GRAPH_MODULES = (loads, increments, lookups, staging, network)
 _STREAM_MODULES = (events, edges, watermarked)
 
 
@@ -52,5 +53,5 @@ def create_views(spark: SparkSession, data_dir: str | None = None, tables_dir: s
         for name in sources_in(spark, data_dir):
             read_source(spark, data_dir, name).createOrReplaceTempView(name)
     if tables_dir is not None:
-        for table in Warehouse(spark, tables_dir).tables():
-            table.read().createOrReplaceTempView(table.spec.name)
+        for name in Warehouse(spark, tables_dir).table_names():
+            spark.read.parquet(f"{tables_dir}/{name}").createOrReplaceTempView(name)

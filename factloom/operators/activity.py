@@ -9,6 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factloom.functions.dates import clock_seconds
+from factloom.operators.ranking import with_totals_before
+
+PAGE_SIZE = 100_000
+
 
 def dated_events(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """The events that have an entity and a time, with their ``event_date``."""
@@ -73,24 +78,39 @@ def activity_streaks(events: DataFrame, keys: Sequence[str], time: str) -> DataF
     )
 
 
-def hourly_timeline(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """All event times per entity, ``event_date`` and ``event_hour``, ascending, repeats kept."""
+def hourly_timeline(events: DataFrame, keys: Sequence[str], time: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """All event times per entity, ``event_date`` and ``event_hour``, ascending, repeats kept, in pages.
+
+    Every ``page`` of an hour but its last holds exactly ``page_size`` times; they are numbered from 1. Equal
+    times travel as one count and may fill several pages, so even a stuck clock makes no large group.
+    """
+    if page_size < 1:
+        raise ValueError(f"a page holds at least one time, not {page_size}")
+    hour = [*keys, "event_date", "event_hour"]
+    instants = dated_events(events, keys, time).withColumn("event_hour", F.hour(time)).groupBy(*hour, time).count()
+    pages = f"sequence(earlier div {page_size} + 1, (earlier + count - 1) div {page_size} + 1)"
+    on_page = f"least(earlier + count, page * {page_size}) - greatest(earlier, (page - 1) * {page_size})"
     return (
-        dated_events(events, keys, time)
-        .groupBy(*keys, "event_date", F.hour(time).alias("event_hour"))
-        .agg(F.sort_array(F.collect_list(time)).alias("activity_list"))
+        with_totals_before(instants, hour, clock_seconds(F.col(time)), [time], earlier=F.col("count"))
+        .withColumn("page", F.explode(F.expr(pages)))
+        .withColumn("repeats", F.expr(on_page).cast("int"))
+        .repartition(*hour, "page")
+        .groupBy(*hour, "page")
+        .agg(F.sort_array(F.flatten(F.collect_list(F.array_repeat(time, "repeats")))).alias("activity_list"))
     )
 
 
 def daily_timeline(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """All event times per entity and ``event_date``, ascending, repeats kept.
 
-    A busy day is gathered and sorted an hour per task, and the packed hours are then put end to end.
-    The day must still fit in one row; where it cannot, use ``hourly_timeline``.
+    A busy day is gathered and sorted an hour per task, and the packed hours are then looked up in order and
+    put end to end. The day must still fit in one row; where it cannot, use ``hourly_timeline``.
     """
-    hours = F.sort_array(F.collect_list(F.struct("event_hour", "activity_list")))
     return (
-        hourly_timeline(events, keys, time)
+        dated_events(events, keys, time)
+        .groupBy(*keys, "event_date", F.hour(time).alias("hour"))
+        .agg(F.sort_array(F.collect_list(time)).alias("times"))
         .groupBy(*keys, "event_date")
-        .agg(F.flatten(hours["activity_list"]).alias("activity_list"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "times"))).alias("hours"))
+        .selectExpr(*keys, "event_date", "flatten(transform(sort_array(map_keys(hours)), h -> hours[h])) activity_list")
     )

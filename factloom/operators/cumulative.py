@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factloom.operators.activity import active_dates
-from factloom.operators.quality import all_labels
+from factloom.operators.quality import all_labels, first_label
 from factloom.periods import Period
 
 
@@ -122,3 +122,23 @@ def snapshot_problems(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
             "previous_list": F.lag("dates_active").over(chain),
         }
     ).select(*keys, "snapshot_date", F.explode(found).alias("problem"))
+
+
+def repair_snapshots(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The snapshots without any of the ``snapshot_problems``, each ``inserted``, ``kept`` or ``rewritten``.
+
+    An entity was active on every date that any of its lists holds, unless that list is older than the date.
+    It gets a row for each day of the table's span from the first such date on, and none without one.
+    """
+    listed = snapshots.select(*keys, "snapshot_date", F.explode("dates_active").alias("day"))
+    span = snapshots.agg(F.struct(F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last")))
+    stored = snapshots.select(*keys, "snapshot_date", F.struct("dates_active").alias("stored"))
+    actions = {"inserted": F.isnull("stored"), "kept": F.expr("stored.dates_active = dates_active")}
+    return (
+        active_dates(listed.where("day <= snapshot_date"), keys, "day")
+        .withColumn("span", span.scalar())
+        .selectExpr("*", "explode(sequence(greatest(array_min(dates_active), span.first), span.last)) AS snapshot_date")
+        .withColumn("dates_active", F.expr("filter(dates_active, day -> day <= snapshot_date)"))
+        .join(stored, [*keys, "snapshot_date"], "left")
+        .select(*keys, "snapshot_date", "dates_active", first_label(actions, "rewritten").alias("action"))
+    )

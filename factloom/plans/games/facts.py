@@ -15,7 +15,6 @@ from factloom.plans.games.model import (
     read_box_scores,
     read_facts,
 )
-from factloom.scratch import materialize
 from factloom.sources import Warehouse, read_source
 
 
@@ -49,13 +48,12 @@ def season_facts(details: DataFrame, headers: DataFrame, season: int) -> DataFra
 
 
 def fact_incremental_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int | None = None, replays: int = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int | None = None
 ) -> DataFrame:
     """Load one season, by default the newest, into table fact_game_details, and total the table by season.
 
-    A new table is first loaded with the other seasons. The load is repeated ``replays`` times, as a
-    retried job would do, so the totals also show that a rerun adds nothing. It is refused if one of its
-    keys is stored under another season.
+    A new table is first loaded with the other seasons. Loading a season again adds nothing. A load is
+    refused if one of its keys is stored under another season.
     """
     table = Warehouse(spark, output_dir).table(FACT_GAME_DETAILS)
     details = read_source(spark, data_dir, "game_details")
@@ -66,9 +64,7 @@ def fact_incremental_load(
         other_games = headers.where(F.isnull("season") | (F.col("season") != season))
         table.replace(as_facts(box_scores(details, other_games)))
     if season is not None:
-        facts = materialize(season_facts(details, headers, season), "season-facts")
-        for _ in range(1 + replays):
-            table.replace_partitions(facts, [season])
+        table.replace_partitions(season_facts(details, headers, season), [season])
     return (
         table.read()
         .groupBy("dim_season")

@@ -10,6 +10,7 @@ from factloom.concurrency import run_together
 from factloom.operators.graph.properties import type_counts
 from factloom.plans.graph import model
 from factloom.plans.graph.model import EDGES, VERTICES
+from factloom.scratch import release
 from factloom.sources import Table, TableSpec, Warehouse, read_source
 
 
@@ -36,6 +37,11 @@ def player_vertices_load(
     return _load_types(vertices, output_dir, VERTICES, "player")
 
 
+def player_vertices_deduplicated(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a vertex for each player whose games, points and teams agree with the player's plays_in edges."""
+    return player_vertices_load(spark, data_dir, output_dir, dedup=True)
+
+
 def team_vertices_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a vertex for each team."""
     vertices = model.team_vertices(read_source(spark, data_dir, "teams"))
@@ -60,16 +66,32 @@ def player_pair_edges_load(spark: SparkSession, data_dir: str, output_dir: str |
     return _load_types(edges, output_dir, EDGES, *model.PAIR_TYPES)
 
 
-def graph_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild tables vertices and edges in full, and count what was written by type."""
+def graph_build(spark: SparkSession, data_dir: str, output_dir: str | None = None, plays_on: bool = False) -> DataFrame:
+    """Rebuild tables vertices and edges in full, and count what was written by type.
+
+    The edges from players to their teams, which ``team_rosters`` needs, are written only with ``plays_on``.
+    """
     games, details, teams = model.read_graph_sources(spark, data_dir)
-    vertices, edges = map(Warehouse(spark, output_dir).table, (VERTICES, EDGES))
-    run_together(
-        spark,
-        lambda: vertices.replace(model.all_vertices(games, details, teams)),
-        lambda: edges.replace(model.all_edges(details)),
-    )
-    return _written_counts(vertices).unionByName(_written_counts(edges))
+    warehouse = Warehouse(spark, output_dir)
+    write_graph(warehouse, games, details, teams, plays_on)
+    return _written_counts(warehouse.table(VERTICES)).unionByName(_written_counts(warehouse.table(EDGES)))
+
+
+def write_graph(warehouse: Warehouse, games: DataFrame, details: DataFrame, teams: DataFrame, plays_on: bool) -> None:
+    """Make tables vertices and edges the graph of the given source rows."""
+
+    def write_vertices() -> None:
+        warehouse.table(VERTICES).replace(model.all_vertices(games, details, teams))
+
+    def write_edges() -> None:
+        listed = model.stored_appearances(details)
+        edges = model.appearance_edges(listed)
+        warehouse.table(EDGES).replace(edges.unionByName(model.plays_on_edges(details)) if plays_on else edges)
+        release(listed)
+
+    run_together(warehouse.spark, write_vertices, write_edges)
+    if plays_on:
+        warehouse.table(EDGES).declare(["plays_on"])
 
 
 def _written_counts(table: Table) -> DataFrame:

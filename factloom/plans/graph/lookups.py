@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.functions.json_text import json_field
-from factloom.operators.graph.properties import max_edge_property, type_counts, typed_neighbours, with_subject
+from factloom.operators.graph.properties import (
+    max_edge_property,
+    type_counts,
+    typed_degrees,
+    typed_neighbours,
+    with_subject,
+)
 from factloom.operators.pairs import both_directions
 from factloom.operators.skew import lookup
 from factloom.plans.graph import model
-from factloom.sources import read_source, read_table
+from factloom.plans.graph.loads import graph_build
+from factloom.sources import Warehouse, loaded_table, read_source, read_table
 
 
 class _DerivedGraph:
@@ -19,7 +26,7 @@ class _DerivedGraph:
         self._details = read_source(spark, data_dir, "game_details")
 
     def edges(self) -> DataFrame:
-        return model.all_edges(self._details)
+        return model.appearance_edges(model.stored_appearances(self._details))
 
     def plays_in(self) -> DataFrame:
         return model.plays_in_edges(model.appearances(self._details, model.PLAYS_IN_PROPERTIES))
@@ -36,7 +43,8 @@ class _LoadedGraph:
 
     def __init__(self, spark: SparkSession, tables_dir: str) -> None:
         self.vertices = read_table(spark, tables_dir, model.VERTICES)
-        self._edges = read_table(spark, tables_dir, model.EDGES)
+        self._table = loaded_table(spark, tables_dir, model.EDGES)
+        self._edges = self._table.read()
 
     def edges(self) -> DataFrame:
         return self._edges.where("edge_type != 'plays_on'")
@@ -45,7 +53,9 @@ class _LoadedGraph:
         return self._edges.where("edge_type = 'plays_in'")
 
     def plays_on(self) -> DataFrame:
-        return self._edges.where("edge_type = 'plays_on'")
+        if "plays_on" not in self._table.partitions():
+            raise FileNotFoundError("the plays_on edges have not been loaded; build the graph with plays_on")
+        return self._table.read(["plays_on"])
 
     def pair_totals(self) -> DataFrame:
         return self._edges.where(F.col("edge_type").isin(*model.PAIR_TYPES)).select(
@@ -108,3 +118,16 @@ def team_rosters(spark: SparkSession, data_dir: str, tables_dir: str | None = No
         "object_identifier AS player_identifier",
         "edge_properties",
     )
+
+
+def graph_integrity_audit(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Count each vertex's edges of all four types, and find isolated vertices and edge ends without a vertex.
+
+    The written tables are audited and left as they are. Without ``tables_dir``, a trial graph is built first.
+    """
+    if tables_dir is None:
+        tables_dir = Warehouse(spark).path
+        graph_build(spark, data_dir, tables_dir, plays_on=True)
+    graph = _LoadedGraph(spark, tables_dir)
+    edges = graph.edges().unionByName(graph.plays_on())
+    return typed_degrees(graph.vertices, edges, ["plays_in", "plays_on", "shares_team", "plays_against"])

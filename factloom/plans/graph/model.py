@@ -137,7 +137,6 @@ def stored_appearances(details: DataFrame) -> DataFrame:
     return materialize(appearances(details, PLAYS_IN_PROPERTIES), "appearances")
 
 
-def all_edges(details: DataFrame) -> DataFrame:
-    """The edges from players to games and between players."""
-    listed = stored_appearances(details)
+def appearance_edges(listed: DataFrame) -> DataFrame:
+    """The edges from players to games and between players, from ``stored_appearances``."""
     return plays_in_edges(listed).unionByName(pair_edges(listed))

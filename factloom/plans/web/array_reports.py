@@ -9,11 +9,10 @@ from factloom.functions.bits import count_days_of_month
 from factloom.functions.dates import days_in_month
 from factloom.operators.reduced import array_length_profile, sum_arrays, unpivot_array
 from factloom.periods import ONE_DAY, Period
-from factloom.plans.web.arrays import hit_arrays
+from factloom.plans.web.arrays import HitArrays, hit_arrays
 from factloom.plans.web.model import (
     ARRAY_METRICS,
     HOSTS_REDUCED_ACTIVITY,
-    LOG_END,
     LOG_START,
     SITE_HITS,
     distinct_visits,
@@ -22,7 +21,7 @@ from factloom.plans.web.model import (
     read_stored,
     user_days,
 )
-from factloom.sources import read_table
+from factloom.sources import Warehouse, read_table
 
 
 def first_days_hit_totals(
@@ -38,15 +37,18 @@ def first_days_hit_totals(
     return unpivot_array(totals, "metric_array", "total_daily_hits").drop("num_rows", "slot")
 
 
-def host_array_length_profile(
-    spark: SparkSession, data_dir: str, tables_dir: str | None = None, start: date = LOG_START, end: date = LOG_END
-) -> DataFrame:
-    """Count the hosts' rows of each month by the lengths of their two arrays, which should all be equal."""
-    period = Period(start, end)
+def host_array_length_profile(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Count the rows of table hosts_reduced_activity by month and by the lengths of their two arrays.
+
+    A sound month has a single line, with equal lengths. Without ``tables_dir``, the whole log is first
+    loaded into a trial table.
+    """
     if tables_dir is None:
-        arrays = hit_arrays(host_days(distinct_visits(read_events(spark, data_dir))), ["host"], period)
+        trial = HitArrays(Warehouse(spark).table(HOSTS_REDUCED_ACTIVITY))
+        trial.update(host_days(distinct_visits(read_events(spark, data_dir))))
+        arrays = trial.table.read()
     else:
-        arrays = read_table(spark, tables_dir, HOSTS_REDUCED_ACTIVITY, {day.replace(day=1) for day in period.days()})
+        arrays = read_table(spark, tables_dir, HOSTS_REDUCED_ACTIVITY)
     return array_length_profile(arrays, ["month_start"], user_slots="user_array", hit_slots="metric_array")
 
 

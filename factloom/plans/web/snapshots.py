@@ -1,7 +1,9 @@
 """The cumulative user and host tables: backfills, daily steps, and checks of stored snapshots."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from factloom.operators.cumulative import (
     cumulate_step,
     explode_dates,
     last_snapshot,
+    repair_snapshots,
     snapshot_counts,
     snapshot_problems,
 )
@@ -27,6 +30,7 @@ from factloom.plans.web.model import (
     signed_in,
     with_text_user_id,
 )
+from factloom.scratch import materialize
 from factloom.sources import Table, Warehouse, read_source
 
 _log = logging.getLogger(__name__)
@@ -37,9 +41,9 @@ def user_snapshots(events: DataFrame, period: Period, seed: DataFrame | None = N
     return cumulate_range(with_text_user_id(events), ["user_id"], "event_time", period, seed)
 
 
-def host_snapshots(events: DataFrame, period: Period) -> DataFrame:
-    """The rows of table hosts_cumulated for a period, starting from nothing."""
-    return cumulate_range(signed_in(events), ["host"], "event_time", period)
+def host_snapshots(events: DataFrame, period: Period, seed: DataFrame | None = None) -> DataFrame:
+    """The rows of table hosts_cumulated for a period, starting from nothing or from a ``seed``."""
+    return cumulate_range(signed_in(events), ["host"], "event_time", period, seed)
 
 
 def advance(table: Table, events: DataFrame, day: date) -> DataFrame:
@@ -52,9 +56,12 @@ def advance(table: Table, events: DataFrame, day: date) -> DataFrame:
     return table.read([day])
 
 
-def catch_up(table: Table, events: DataFrame, through: date, days_per_load: int = 31) -> None:
-    """Add every snapshot after the last one in table user_cumulated, up to ``through``.
+def catch_up(
+    table: Table, snapshots: Callable[[Period, DataFrame], DataFrame], through: date, days_per_load: int = 31
+) -> None:
+    """Add every snapshot after the last one in a cumulative table, up to ``through``.
 
+    ``snapshots`` gives the rows of a period from the snapshot of the day before it.
     A load is published whole or not at all, so the last date in the table is always a complete day and
     a stop loses at most ``days_per_load`` days of work.
     """
@@ -65,7 +72,7 @@ def catch_up(table: Table, events: DataFrame, through: date, days_per_load: int
         return
     for period in Period(first, through).split(days_per_load):
         seed = table.read([period.start - ONE_DAY])
-        table.replace_partitions(user_snapshots(events, period, seed), period.days())
+        table.replace_partitions(snapshots(period, seed), period.days())
 
 
 def user_activity_backfill(
@@ -91,6 +98,7 @@ def host_activity_backfill(
     """Upsert into table hosts_cumulated a snapshot per host and day; history survives idle days."""
     table = Warehouse(spark, output_dir).table(HOSTS_CUMULATED)
     table.upsert(host_snapshots(read_events(spark, data_dir), Period(start, end)))
+    table.declare([end])
     return table.read()
 
 
@@ -132,12 +140,11 @@ def user_activity_resume(
     output_dir: str | None = None,
     start: date = LOG_START,
     end: date = LOG_END,
-    stop_after: date = date(2023, 1, 20),
 ) -> DataFrame:
     """Catch table user_cumulated up through ``end``, and return that day's snapshot.
 
-    A new table starts from the stored snapshot of the day before ``start``. The work is done in two
-    sittings, the first ending with ``stop_after``; the second learns from the table where to go on.
+    A new table starts from the stored snapshot of the day before ``start``. An existing one, also
+    after a stop, goes on from its last complete day.
     """
     period = Period(start, end)
     table = Warehouse(spark, output_dir).table(USER_CUMULATED)
@@ -145,11 +152,26 @@ def user_activity_resume(
         eve = period.start - ONE_DAY
         stored = read_source(spark, data_dir, "stored_user_snapshots")
         table.replace_partitions(stored.where(F.col("snapshot_date") == eve), [eve])
-    for through in (min(stop_after, end), end):
-        catch_up(table, read_events(spark, data_dir), through)
+    catch_up(table, partial(user_snapshots, read_events(spark, data_dir)), end)
     return table.read([end])
 
 
+def host_activity_resume(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, end: date = LOG_END
+) -> DataFrame:
+    """Continue table hosts_cumulated from its last snapshot through ``end``, and return the whole table.
+
+    Only that snapshot and the new days' events are read, and no host's history restarts. Where there is no
+    table yet, ``host_activity_backfill`` runs first.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    table = warehouse.table(HOSTS_CUMULATED)
+    if not table.partitions():
+        host_activity_backfill(spark, data_dir, warehouse.path, end=min(end, FIRST_MONTH_END))
+    catch_up(table, partial(host_snapshots, read_events(spark, data_dir)), end)
+    return table.read()
+
+
 def host_activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day on which a host was active, its current run of consecutive active days."""
     return activity_streaks(signed_in(read_events(spark, data_dir)), ["host"], "event_time")
@@ -170,3 +192,16 @@ def user_snapshot_counts(spark: SparkSession, data_dir: str, tables_dir: str | N
 def snapshot_chain_audit(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Find stored snapshots whose list is unsound, that follow a gap, or that lost earlier history."""
     return snapshot_problems(read_stored(spark, data_dir, tables_dir, USER_CUMULATED), ["user_id"])
+
+
+def snapshot_chain_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make table user_cumulated sound from what its own lists hold, and return it with each row's ``action``.
+
+    This is for history whose events are gone. A new table starts from the stored snapshots.
+    """
+    table = Warehouse(spark, output_dir).table(USER_CUMULATED)
+    if not table.exists:
+        table.replace(read_source(spark, data_dir, "stored_user_snapshots"))
+    repaired = materialize(repair_snapshots(table.read(), ["user_id"]), "repaired-snapshots")
+    table.replace(repaired)
+    return repaired

@@ -1,9 +1,3 @@
-SELECT month_start, slots AS user_slots, slots AS hit_slots, count(*) AS num_rows
-FROM (
-    SELECT host, month_start, count(*)::INT AS slots
-    FROM $host_month_slots
-    WHERE event_date BETWEEN '2023-01-01' AND '2023-02-14'
-    GROUP BY ALL
-    HAVING sum(hits) > 0
-)
+SELECT month_start, len(user_array)::INT AS user_slots, len(metric_array)::INT AS hit_slots, count(*) AS num_rows
+FROM $stream_host_reduced_activity
 GROUP BY ALL

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factloom.functions.bits import active_within
 from factloom.functions.dates import month_start
-from factloom.operators.activity import daily_timeline, hourly_timeline
+from factloom.operators.activity import PAGE_SIZE, daily_timeline, hourly_timeline
 from factloom.operators.bitmaps import WEEK_DAYS, daily_bitmaps
 from factloom.operators.sessions import sessionize
 from factloom.operators.skew import lookup
@@ -40,9 +40,9 @@ def host_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_timeline(read_events(spark, data_dir), ["host"], "event_time")
 
 
-def host_hourly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All event times of each host in order, an hour per row, for hosts whose day is too long for a row."""
-    return hourly_timeline(read_events(spark, data_dir), ["host"], "event_time")
+def host_hourly_timeline(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """All event times of each host in order, by hour and in pages, for hosts whose day is too long for a row."""
+    return hourly_timeline(read_events(spark, data_dir), ["host"], "event_time", page_size)
 
 
 def host_rolling_week(

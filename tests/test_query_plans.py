@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factloom.catalog import JOBS
 from factloom.operators.graph.adjacency import keyed_rows
 from factloom.operators.pairs import cooccurrences
+from factloom.operators.quality import suspect_hashes
 from factloom.operators.skew import with_group_totals
 from factloom.periods import Period
 from factloom.plans.web.arrays import hit_arrays
@@ -51,6 +52,8 @@ def large_scale(spark):
         ("user_activity_calendar", 1),
         ("user_activity_flags", 2),
         ("host_activity_streaks", 2),
+        ("stored_activity_reconciliation", 2),
+        ("user_devices_datelist_int", 6),
     ],
 )
 def test_number_of_shuffles(large_scale, medium_dir, plan_of, name, shuffles):
@@ -85,6 +88,11 @@ def test_repeated_keys_are_cut_down_before_the_shuffle(large_scale, medium_dir,
     assert len(re.findall(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)) == 2
 
 
+def test_a_key_audit_shuffles_hashes_and_not_keys(large_scale, medium_dir, plan_of):
+    plan = plan_of(suspect_hashes(read_events(large_scale, medium_dir), ["host", "url"], {}))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+L, 64\)", plan) == ["_groupingexpression"]
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(large_scale, plan_of):
     numbers = large_scale.range(90_000, numPartitions=8)
     rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")

@@ -9,8 +9,8 @@ from factloom.catalog import JOBS
 from factloom.concurrency import run_together
 from factloom.plans.web import model
 from factloom.sources import Warehouse
-from tests.comparison import assert_matches_sql
-from tests.sample_data import AWKWARD_SOURCES
+from tests.comparison import assert_matches_sql, assert_rows
+from tests.sample_data import AWKWARD_SOURCES, jan
 
 REPORTS = [name for name, job in JOBS.items() if "tables_dir" in inspect.signature(job).parameters]
 
@@ -23,6 +23,7 @@ ON_STORED_ROWS = {
     "snapshot_bitmaps",
     "snapshot_chain_audit",
     "snapshot_dates_explode",
+    "stored_activity_reconciliation",
     "user_month_over_month",
     "user_snapshot_counts",
 }
@@ -31,9 +32,9 @@ ON_STORED_ROWS = {
 @pytest.fixture(scope="module")
 def loaded_dir(spark, awkward_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("loaded"))
-    loads = ("fact_game_details_load", "graph_build", "activity_models_run")
-    run_together(spark, *(partial(JOBS[name], spark, awkward_dir, folder) for name in loads))
-    JOBS["plays_on_edges_load"](spark, awkward_dir, folder)
+    loads = JOBS["fact_game_details_load"], partial(JOBS["graph_build"], plays_on=True), JOBS["activity_models_run"]
+    run_together(spark, *(partial(load, spark, awkward_dir, folder) for load in loads))
+    JOBS["host_arrays_late_repair"](spark, awkward_dir, folder)
     return folder
 
 
@@ -55,3 +56,21 @@ def test_a_report_reads_its_table_and_not_the_sources(spark, sources, awkward_di
 def test_a_folder_without_the_table_is_an_error(spark, awkward_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="fact_game_details"):
         JOBS["player_absence_report"](spark, awkward_dir, str(tmp_path))
+
+
+def test_edges_that_were_never_loaded_are_an_error_and_none_at_all_are_not(spark, awkward_dir, empty_dir, tmp_path):
+    JOBS["graph_build"](spark, awkward_dir, tmp_path)
+    for name in ("team_rosters", "edge_type_counts", "graph_integrity_audit"):
+        with pytest.raises(FileNotFoundError, match="plays_on"):
+            JOBS[name](spark, awkward_dir, str(tmp_path))
+    JOBS["graph_build"](spark, empty_dir, tmp_path, plays_on=True)
+    assert_rows(JOBS["team_rosters"](spark, awkward_dir, str(tmp_path)), [])
+
+
+def test_a_ragged_host_row_is_reported_in_any_month(spark, frame, empty_dir, tmp_path):
+    lengths = [("a", jan(1), 2, 2), ("b", jan(1), 2, 2), ("a", jan(152), 3, 3), ("b", jan(152), 3, 4)]
+    rows = [(host, month, "site_hits", [1.0] * users, [1.0] * hits) for host, month, users, hits in lengths]
+    spec = model.HOSTS_REDUCED_ACTIVITY
+    Warehouse(spark, tmp_path).table(spec).replace(frame(spec.schema, rows))
+    profile = JOBS["host_array_length_profile"](spark, empty_dir, str(tmp_path))
+    assert_rows(profile, [(jan(1), 2, 2, 2), (jan(152), 3, 3, 1), (jan(152), 3, 4, 1)])

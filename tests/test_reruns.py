@@ -1,19 +1,22 @@
 """Jobs that write tables can be rerun, stopped and resumed, and leave alone what is not theirs."""
 
+from pathlib import Path
+
 import pytest
 
 from factloom import Period
 from factloom.catalog import JOBS
 from factloom.operators.reduced import reduce_months
+from factloom.plans import drills
 from factloom.plans.games.facts import fact_incremental_load
 from factloom.plans.games.model import FACT_GAME_DETAILS
-from factloom.plans.graph import loads, staging
-from factloom.plans.graph.model import VERTICES
+from factloom.plans.graph import increments, loads, staging
+from factloom.plans.graph.model import EDGES, VERTICES
 from factloom.plans.web import arrays, devices, imports, model, snapshots
 from factloom.plans.web.full_run import activity_models_run
 from factloom.sources import SchemaMismatch, Warehouse
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
-from tests.sample_data import event, jan
+from tests.sample_data import detail, event, game, jan
 
 
 @pytest.fixture
@@ -33,6 +36,74 @@ def test_a_rerun_leaves_the_same_table(spark, awkward_dir, tmp_path, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir, tmp_path), awkward_dir, name)
 
 
+@pytest.mark.parametrize(
+    ("drill", "name"),
+    [
+        (drills.fact_season_loaded_twice, "fact_incremental_load"),
+        (drills.graph_season_loaded_twice, "graph_incremental_load"),
+        (drills.hit_arrays_with_a_replayed_day, "user_hit_arrays_daily_upsert"),
+        (drills.user_activity_after_a_stop, "user_activity_resume"),
+    ],
+)
+def test_a_drill_returns_what_its_job_does(spark, awkward_dir, drill, name):
+    assert_matches_sql(drill(spark, awkward_dir), awkward_dir, name)
+
+
+def test_a_failed_reload_of_the_browser_maps_keeps_the_old_ones(spark, awkward_dir, sources, tmp_path, table):
+    devices.user_devices_load(spark, awkward_dir, tmp_path)
+    broken_dir = sources()
+    Path(broken_dir, "web_events.parquet").write_text("a file that is broken for this test")
+    with pytest.raises(Exception, match="web_events"):
+        devices.user_devices_load(spark, broken_dir, tmp_path)
+    assert_matches_sql(table(model.USER_DEVICES_CUMULATED).read(), awkward_dir, "user_devices_load")
+
+
+def test_february_continues_january_from_the_table_alone(spark, sources, tmp_path, table):
+    january = [event(1, 30, host="idle"), event(1, 29, host="back")]
+    february = [event(1, 33, host="back"), event(1, 32, host="new")]
+    snapshots.host_activity_backfill(spark, sources(web_events=january), tmp_path)
+    files = files_of(table(model.HOSTS_CUMULATED).read())
+    whole = rows_of(snapshots.host_activity_backfill(spark, sources(web_events=january + february), end=jan(34)))
+    for _ in range(2):
+        resumed = snapshots.host_activity_resume(spark, sources(web_events=february), tmp_path, end=jan(34))
+        assert rows_of(resumed) == whole
+    last = [("idle", jan(34), [jan(30)]), ("back", jan(34), [jan(33), jan(29)]), ("new", jan(34), [jan(32)])]
+    assert_rows(table(model.HOSTS_CUMULATED).read([jan(34)]), last)
+    assert set(files) < set(files_of(resumed))
+
+
+def test_a_season_joins_the_graph_once_despite_a_stop(spark, sources, tmp_path, table, stop_before_publishing):
+    old = dict(games=[game(1, 1)], game_details=[detail(1, 1, 7, pts=3), detail(1, None, 8), detail(None, 1, 7, pts=1)])
+    new = dict(games=[game(2, 400, season=2023)], game_details=[detail(2, 2, 7, pts=4, name="Z"), detail(2, 3, 8)] * 2)
+    loads.graph_build(spark, sources(**old), tmp_path, plays_on=True)
+    stop_before_publishing("edges")
+    with pytest.raises(InterruptedError):
+        increments.graph_incremental_load(spark, sources(**new), tmp_path)
+    changes = increments.graph_incremental_load(spark, sources(**new), tmp_path)
+    pair = '{"num_games":2,"subject_points":null,"object_points":7}'
+    assert_rows(changes.where("action = 'updated'").select("identifier", "properties"), [("8", pair)])
+
+    rebuilt = Warehouse(spark)
+    loads.graph_build(spark, sources(**{name: old[name] + new[name] for name in old}), rebuilt.path, plays_on=True)
+    for spec in (VERTICES, EDGES):
+        assert rows_of(table(spec).read()) == rows_of(rebuilt.table(spec).read())
+
+
+def test_repaired_snapshots_pass_the_audit_and_need_no_second_repair(spark, sources, tmp_path, table):
+    stored = [("a", [jan(1), None, jan(9)], jan(2)), ("a", [jan(4)], jan(4)), ("b", None, jan(3)), ("c", [jan(4)], jan(4))]
+    data_dir = sources(stored_user_snapshots=stored)
+    expected = [
+        ("a", jan(2), [jan(1)], "rewritten"),
+        ("a", jan(3), [jan(1)], "inserted"),
+        ("a", jan(4), [jan(4), jan(1)], "rewritten"),
+        ("c", jan(4), [jan(4)], "kept"),
+    ]
+    assert_rows(snapshots.snapshot_chain_repair(spark, data_dir, tmp_path), expected)
+    assert_rows(snapshots.snapshot_chain_audit(spark, data_dir, str(tmp_path)), [])
+    assert_rows(snapshots.snapshot_chain_repair(spark, data_dir, tmp_path), [(*row[:3], "kept") for row in expected])
+    assert_rows(table(model.USER_CUMULATED).read(), [row[:3] for row in expected])
+
+
 def test_vertex_loads_share_a_table(spark, awkward_dir, tmp_path, table):
     for vertex_type in ("game", "player", "team", "game"):
         JOBS[f"{vertex_type}_vertices_load"](spark, awkward_dir, tmp_path)
@@ -96,11 +167,14 @@ def test_reloading_a_day_does_not_shorten_arrays_that_came_from_elsewhere(spark,
     assert_rows(result.select("metric_array"), [([1.0, 5.0, 6.0],)])
 
 
-def test_a_repaired_table_equals_a_rebuild(spark, medium_dir, tmp_path, table):
+@pytest.mark.parametrize("loaded_days", [0, 20, 31])
+def test_a_repaired_table_equals_a_rebuild(spark, medium_dir, tmp_path, table, loaded_days):
+    if loaded_days:
+        arrays.host_reduced_activity_load(spark, medium_dir, tmp_path, end=jan(loaded_days))
     daily = model.host_days(model.distinct_events(model.visits(model.read_events(spark, medium_dir))))
     rebuilt = rows_of(reduce_months(daily, ["host"], jan(45)))
     for _ in range(2):
-        arrays.host_arrays_late_repair(spark, medium_dir, tmp_path)
+        assert_matches_sql(arrays.host_arrays_late_repair(spark, medium_dir, tmp_path), medium_dir, "host_arrays_late_repair")
         assert rows_of(table(model.HOSTS_REDUCED_ACTIVITY).read().drop("metric_name")) == rebuilt
 
 
