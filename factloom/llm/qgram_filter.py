@@ -49,7 +49,7 @@ class PassageIndex:
         self._budgets = np.minimum((self._lengths * error_rate + 1e-9).astype(int), self._lengths // q - 1)
         self._bounds = self._lengths + 1 - (self._budgets + 1) * q
         self._band_step = int(self._budgets.max()) + 1
-        self._reach = int(self._lengths.max()) + 2 * self._band_step
+        self._reach = int(self._lengths.max()) + 3 * self._band_step
         self._codes = np.zeros((len(passages), self._lengths.max()), np.int32)
         joined = np.frombuffer("".join(passages).replace(" ", "\0").encode("utf-32-le"), np.int32)
         owners, offsets = expand(self._lengths)
@@ -99,7 +99,11 @@ class PassageIndex:
             yield from (bands[:, first : first + _BANDS_AT_ONCE] for first in range(0, bands.shape[1], _BANDS_AT_ONCE))
 
     def _count_in_bands(self, positions: np.ndarray, entries: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        """A band is two adjacent strips of k + 1 diagonals, so any k + 1 adjacent diagonals lie within one."""
+        """A band is two adjacent strips of k + 1 diagonals, so any k + 1 adjacent diagonals lie within one.
+
+        Only bands whose first strip has a hit are counted. The strip before it is aligned as well, since an
+        alignment can stray there with edits alone.
+        """
         shape = len(self._lengths), owners[-1] + 1, (len(owners) + self._reach) // self._band_step + 2
         strips = (positions - self._offsets[entries] + self._reach) // self._band_step
         cells = np.ravel_multi_index((self._passages[entries], owners[positions], strips), shape)
@@ -107,7 +111,7 @@ class PassageIndex:
         hits[:-1] += np.where(np.diff(cells) == 1, hits[1:], 0)
         enough = hits >= self._bounds[cells // (shape[1] * shape[2])]
         passages, numbers, strips = np.unravel_index(cells[enough], shape)
-        return np.array([passages, numbers, strips * self._band_step - self._reach])
+        return np.array([passages, numbers, (strips - 1) * self._band_step - self._reach])
 
     def _align(
         self, codes: np.ndarray, owners: np.ndarray, passages: np.ndarray, numbers: np.ndarray, diagonals: np.ndarray
@@ -116,7 +120,7 @@ class PassageIndex:
 
         All bands advance together, a character of the passage at a time. Other texts' characters match nothing.
         """
-        width, lengths = 2 * self._band_step, self._lengths[passages]
+        width, lengths = 3 * self._band_step, self._lengths[passages]
         text_starts, text_ends = np.searchsorted(owners, numbers), np.searchsorted(owners, numbers, "right")
         positions = diagonals + np.arange(self._reach)[:, None]
         inside = (positions >= text_starts) & (positions < text_ends)
