@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factloom.llm.frames import packed, uniform_hash, unpacked, with_position, with_totals_before
+from factloom.llm.frames import packed, uniform_hash, unpacked
+from factloom.operators.ranking import with_position, with_totals_before
 from factloom.operators.skew import lookup
 from factloom.scratch import materialize, materialize_measured, release
 

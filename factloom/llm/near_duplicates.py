@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factloom.llm.dart_minhash import shingle_counts, signatures
-from factloom.llm.frames import digest_of, join_listed, packed, uniform_hash, unpacked
+from factloom.llm.frames import digest_of, packed, uniform_hash, unpacked
 from factloom.llm.text import expand, lists_by_owner, lists_of, map_texts, mix
 from factloom.operators.graph.components import merge_components
-from factloom.operators.skew import lookup, with_group_totals
+from factloom.operators.skew import join_listed, lookup, with_group_totals
 from factloom.scratch import materialize, materialize_counted, release
 
 _FIRST_PIVOTS = 32

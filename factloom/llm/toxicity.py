@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factloom.llm.frames import bounded_sample, join_listed, text_of
+from factloom.llm.frames import bounded_sample, text_of
 from factloom.llm.text import (
     expand,
     lists_by_owner,
@@ -31,6 +31,7 @@ from factloom.llm.text import (
     stretches,
     word_spans,
 )
+from factloom.operators.skew import join_listed
 from factloom.scratch import materialize, materialize_measured, release
 
 _SHORTEST_PREFIX, _LONGEST_PREFIX = 3, 7
@@ -126,7 +127,8 @@ def fit_toxicity_model(
         sampled.select("text", "label").distinct(), "toxicity-examples", share=F.zeroifnull(F.avg("label"))
     )
     vocabulary, log_ratios = _choose_terms(examples, num_terms)
-    bias, weights, factors = _logit(sample["share"]), np.zeros(len(vocabulary)), np.zeros((len(vocabulary), num_factors))
+    bias = _logit(sample["share"])
+    weights, factors = np.zeros(len(vocabulary)), np.zeros((len(vocabulary), num_factors))
     if len(vocabulary) and 0 < sample["share"] < 1:
         discounts = _TELLING_PENALTY + logistic(6 * (_TELLING_LOG_RATIO - log_ratios))
         bias, weights, factors = _descend(*_encode(examples, vocabulary), discounts, num_factors, penalty, num_steps)
@@ -215,11 +217,11 @@ def _descend(
 
         mean += (1 - _MEAN_DECAY) * (gradient - mean)
         mean_square += (1 - _SQUARE_DECAY) * (np.square(gradient) - mean_square)
-        mean_square[:, 1:] = mean_square[:, 1:].mean(axis=1, keepdims=True)
+        mean_square[:, 1:] = mean_square[:, 1:].sum(axis=1, keepdims=True) / max(num_factors, 1)
         rates = base_rates * (1 - step / num_steps) / (np.sqrt(mean_square / (1 - _SQUARE_DECAY ** (step + 1))) + 1e-5)
         parameters -= rates * mean
 
-        weight_rates, factor_rates = rates[:-1, 0], rates[:-1, 1]
+        weight_rates, factor_rates = rates[:-1, 0], rates[:-1, -1]
         weights[:] = np.maximum(weights - weight_rates * penalties * discounts, 0)
         weights /= 1 + weight_rates * _RIDGE / len(labels)
         shrinkage = factor_rates * penalties * min(2 * step / num_steps, 1)
