@@ -41,8 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The copies of a document keep its id, and rows that were repeated already get equally many.
     """
-    keyed = packed(docs, source=F.col("source"), size=word_count("text"), id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-    plan = plan_mix(keyed, cycled_weights(docs, SOURCE_WEIGHTS), F.col("size"), ["id", "text_hash"])
+    keyed = packed(docs, source=F.col("source"))
+    identity = ["row.doc_id", F.xxhash64("row.text")]
+    plan = plan_mix(keyed, cycled_weights(docs, SOURCE_WEIGHTS), word_count("row.text"), identity)
     return unpacked(repeat_rows(plan))
 
 
