@@ -69,7 +69,7 @@ def suspect_hashes(rows: DataFrame, keys: Sequence[str], rules: Mapping[str, Col
 def first_violation(rows: DataFrame, keys: Sequence[str], rules: Mapping[str, Column]) -> Row | None:
     """One of the ``key_violations``, if there is any. Only the keys with ``suspect_hashes`` are compared exactly."""
     suspects = suspect_hashes(rows, keys, rules)
-    if not suspects.count():
+    if suspects.orderBy("key_hash").first() is None:
         return None
     suspected = rows.join(suspects, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
     return key_violations(suspected, keys, rules).orderBy("violation").first()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factloom.functions.dates import clock_seconds
 from factloom.operators.skew import HOT_KEY_ROWS, lookup, split_hot
+from factloom.scratch import materialize
 
 
 def sessionize(
@@ -34,10 +35,11 @@ def sessionize(
         return sessions
 
     # Events within one slot are never further apart than the gap, so sessions only break between slots.
-    slotted = hot.withColumn("_slot", F.floor(clock_seconds(F.col(time)) / (gap_minutes * 60)))
+    slot = F.floor(clock_seconds(F.col(time)) / (gap_minutes * 60))
+    slotted = materialize(hot.distinct(), "hot-events").withColumn("_slot", slot)
     slots = slotted.groupBy(*keys, "_slot").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
     starts = _with_session_start(slots, keys, "_first", "_last", gap_minutes)
-    return sessions.unionByName(totals(lookup(slotted.distinct(), starts, [*keys, "_slot"])))
+    return sessions.unionByName(totals(lookup(slotted, starts, [*keys, "_slot"])))
 
 
 def _with_session_start(spans: DataFrame, keys: Sequence[str], first: str, last: str, gap_minutes: int) -> DataFrame:

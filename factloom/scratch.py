@@ -4,6 +4,8 @@ A written table outlives any executor, cuts the lineage of iterative jobs, and g
 size to choose joins by.
 """
 
+import atexit
+import shutil
 import tempfile
 from typing import Any
 from uuid import uuid4
@@ -24,7 +26,9 @@ def _scratch_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="factloom-"))
+    own_folder = tempfile.mkdtemp(prefix="factloom-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

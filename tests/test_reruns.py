@@ -90,8 +90,8 @@ def test_a_season_joins_the_graph_once_despite_a_stop(spark, sources, tmp_path,
 
 
 def test_repaired_snapshots_pass_the_audit_and_need_no_second_repair(spark, sources, tmp_path, table):
-    stored = [("a", [jan(1), None, jan(9)], jan(2)), ("a", [jan(4)], jan(4)), ("b", None, jan(3)), ("c", [jan(4)], jan(4))]
-    data_dir = sources(stored_user_snapshots=stored)
+    stored = [("a", [jan(1), None, jan(9)], jan(2)), ("a", [jan(4)], jan(4))]
+    data_dir = sources(stored_user_snapshots=[*stored, ("b", None, jan(3)), ("c", [jan(4)], jan(4))])
     expected = [
         ("a", jan(2), [jan(1)], "rewritten"),
         ("a", jan(3), [jan(1)], "inserted"),
@@ -174,7 +174,8 @@ def test_a_repaired_table_equals_a_rebuild(spark, medium_dir, tmp_path, table, l
     daily = model.host_days(model.distinct_events(model.visits(model.read_events(spark, medium_dir))))
     rebuilt = rows_of(reduce_months(daily, ["host"], jan(45)))
     for _ in range(2):
-        assert_matches_sql(arrays.host_arrays_late_repair(spark, medium_dir, tmp_path), medium_dir, "host_arrays_late_repair")
+        changed = arrays.host_arrays_late_repair(spark, medium_dir, tmp_path)
+        assert_matches_sql(changed, medium_dir, "host_arrays_late_repair")
         assert rows_of(table(model.HOSTS_REDUCED_ACTIVITY).read().drop("metric_name")) == rebuilt
 
 

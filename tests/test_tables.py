@@ -52,7 +52,7 @@ def test_upsert_lets_null_win_and_rewrites_only_its_partitions(table, frame):
     assert table.read(["b"]).inputFiles() == untouched
 
 
-def test_a_plain_reader_sees_neither_superseded_nor_unpublished_rows(spark, table, frame, stop_before_publishing, tmp_path):
+def test_a_plain_reader_sees_no_superseded_or_unpublished_row(spark, table, frame, stop_before_publishing, tmp_path):
     table.replace(table.read())
     table.upsert(frame(SCHEMA, [(2, "a", "new")]))
     stop_before_publishing("things")
@@ -60,7 +60,8 @@ def test_a_plain_reader_sees_neither_superseded_nor_unpublished_rows(spark, tabl
         table.append(frame(SCHEMA, [(3, "a", "unpublished")]))
     expected = [(1, "a", "old"), (1, "b", "old"), (2, "a", "new")]
     assert_rows(spark.read.parquet(f"{tmp_path}/things").select("id", "kind", "value"), expected)
-    assert duckdb.sql(f"SELECT id, kind, value FROM '{tmp_path}/things/**/*.parquet' ORDER BY ALL").fetchall() == expected
+    every_file = duckdb.sql(f"SELECT id, kind, value FROM '{tmp_path}/things/**/*.parquet' ORDER BY ALL")
+    assert every_file.fetchall() == expected
 
 
 @pytest.mark.parametrize("moves_made", range(7))
