@@ -3,13 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factloom.catalog import JOBS, create_views
+from factloom.catalog import JOBS, Job, create_views
 from factloom.session import build_session
 
 
@@ -34,11 +34,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Job] = COMMANDS) -> argparse.ArgumentParser:
     """The parser, derived from the commands' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="factloom", description="Run a data-modelling job on Spark.")
+    parser = argparse.ArgumentParser(prog="factloom", description="Run a job on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, function in COMMANDS.items():
+    for name, function in commands.items():
         description = inspect.getdoc(function).replace("``", "")
         command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
@@ -47,12 +47,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Job] = COMMANDS) -> None:
     """Run the command that the arguments name, and show or save its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(commands).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("factloom").setLevel(logging.INFO)
-    command, save_to = COMMANDS[arguments.pop("command")], arguments.pop("save_to")
+    command, save_to = commands[arguments.pop("command")], arguments.pop("save_to")
     result = command(build_session(), **arguments)
     if save_to is None:
         result.show(truncate=120)
