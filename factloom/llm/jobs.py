@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from factloom.llm.corpus import Holdout, read_corpus
 from factloom.llm.decontamination import find_leaks
+from factloom.llm.fingerprints import OnePermutationMinHash
 from factloom.llm.frames import text_of
 from factloom.llm.language import fit_language_model
 from factloom.llm.mixing import cycled_weights, plan_mix
@@ -98,6 +99,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of 128 bytes for each document, from which its likeness to any other can be estimated."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return docs.select("doc_id", OnePermutationMinHash().fingerprint("text").alias("fingerprint"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being of good quality, learnt from the labels that are not held out."""
     docs = read_corpus(spark, data_dir, "documents")

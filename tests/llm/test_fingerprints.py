@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from factloom.llm import jobs
 from factloom.llm.fingerprints import OnePermutationMinHash, as_hex
 from tests.comparison import assert_rows
 from tests.llm.samples import prose, shingles, words
@@ -44,14 +45,15 @@ def test_a_filled_bin_holds_the_low_bits_of_its_least_hash(texts_frame):
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     fingerprint = as_hex(OnePermutationMinHash().fingerprint("text"))
     shouting = odd_docs.withColumn("text", F.upper(F.replace("text", F.lit(" "), F.lit(" \n"))))
-    found = {(frozenset(shingles(text)), value) for text, value in odd_docs.union(shouting).select("text", fingerprint).collect()}
+    rows = odd_docs.union(shouting).select("text", fingerprint).collect()
+    found = {(frozenset(shingles(text)), value) for text, value in rows}
     assert len(found) == len(dict(found)) == len(set(dict(found).values())) == 7
     assert {len(value) for _, value in found} == {256}
     assert_rows(no_docs.select(fingerprint), [])
 
 
 def test_the_plan_has_neither_python_nor_a_shuffle(spark, medium_dir, capsys):
-    spark.read.parquet(f"{medium_dir}/documents.parquet").select(OnePermutationMinHash().fingerprint("text")).explain()
+    jobs.document_fingerprints(spark, medium_dir).explain()
     plan = capsys.readouterr().out
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Exchange"))
 

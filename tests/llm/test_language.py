@@ -65,7 +65,8 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
 def test_the_job_is_accurate_on_languages_that_it_never_reads(spark, stored, corpus):
     truth = {row["doc_id"]: row["lang"] for row in stored("documents")}
     held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 4 == 2}
-    documents = [tuple((row | {"lang": "xx"} if row["doc_id"] in held_out else row).values()) for row in stored("documents")]
+    misleading = (row | {"lang": "xx"} if row["doc_id"] in held_out else row for row in stored("documents"))
+    documents = [tuple(row.values()) for row in misleading]
     rows = jobs.language_predictions(spark, corpus(documents=documents)).collect()
     assert len(rows) == len(truth) and {row.doc_id for row in rows if row.held_out} == held_out
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98

@@ -1,6 +1,7 @@
 """Targets follow the weights, and the sample follows the targets and the inclusion probabilities."""
 
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ def assert_meets_targets(rows, weights):
 
 def test_weights_cycle_by_code_point_with_null_last(frame):
     docs = frame("source string", [(name,) for name in (None, "b", "😀", "B", "￮", "", "b")])
-    assert_rows(cycled_weights(docs, (5, 2, 1)), [("", 5.0), ("B", 2.0), ("b", 1.0), ("￮", 5.0), ("😀", 2.0), (None, 1.0)])
+    expected = [("", 5.0), ("B", 2.0), ("b", 1.0), ("￮", 5.0), ("😀", 2.0), (None, 1.0)]
+    assert_rows(cycled_weights(docs, (5, 2, 1)), expected)
 
 
 def test_the_excess_of_capped_sources_is_shared_again(frame):
@@ -47,9 +49,8 @@ def test_the_excess_of_capped_sources_is_shared_again(frame):
     rows = [(f"{source}{n}", source, 1 + n * 37 % 90) for source, count in counts.items() for n in range(count)]
     weights = {"tiny": 5.0, "small": 1.0, "hot": 1.0, None: 2.0}
     docs = frame("id string, source string, words long", rows)
-    first, second = (
-        plan_mix(docs.repartition(count), frame(WEIGHTS, list(weights.items())), F.col("words"), ["id"]) for count in (1, 5)
-    )
+    listed = frame(WEIGHTS, list(weights.items()))
+    first, second = (plan_mix(docs.repartition(count), listed, F.col("words"), ["id"]) for count in (1, 5))
     assert_meets_targets(first.collect(), weights | {"unlisted": 0})
     assert_rows(first.where("source IN ('tiny', 'small')").select("copies").distinct(), [(3,)])
     assert rows_of(first) == rows_of(second)
@@ -59,7 +60,8 @@ def test_with_unit_sizes_it_is_the_classical_pareto_sample(spark, frame):
     # 3,000 of 8,000: the most preferred quarter is certain, and the others share the remaining 1,000.
     probabilities = {1: 0.05, 3: 0.15, 6: 0.3, 100: 1.0}
     docs = spark.range(8000).selectExpr("id", "'a' AS source", "array(1, 3, 6, 100)[int(id % 4)] AS liking")
-    plan = plan_mix(docs, frame(WEIGHTS, [("a", 1.0)]), F.lit(1), ["id"], preference=F.col("liking"), budget_share=1.375)
+    weights = frame(WEIGHTS, [("a", 1.0)])
+    plan = plan_mix(docs, weights, F.lit(1), ["id"], preference=F.col("liking"), budget_share=1.375)
     rows = plan.withColumn("u", uniform_hash(F.lit(0), "id")).collect()
 
     def rank(row):
@@ -84,6 +86,7 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
 
 def test_the_job_mixes_words(spark, medium_dir, stored):
     rows = jobs.source_mix(spark, medium_dir).collect()
-    assert {row.doc_id: row.size for row in rows} == {d["doc_id"]: len(d["text"].encode().split()) for d in stored("documents")}
+    sizes = {row["doc_id"]: len(row["text"].encode().split()) for row in stored("documents")}
+    assert {row.doc_id: row.size for row in rows} == sizes
     assert all(row.taken == row.size * row.copies for row in rows)
-    assert_meets_targets(rows, {source: (5, 2, 1)[n % 3] for n, source in enumerate(sorted({row.source for row in rows}))})
+    assert_meets_targets(rows, dict(zip(sorted({row.source for row in rows}), cycle((5, 2, 1)))))

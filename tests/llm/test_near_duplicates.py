@@ -15,6 +15,11 @@ from tests.comparison import assert_rows
 from tests.llm.samples import LONG_TEXT, ODD_DOCUMENTS, prose, shingles, words
 
 
+def is_similar(one, other):
+    shared = (one & other).total()
+    return shared / (one.total() + other.total() - shared) >= 0.8
+
+
 def plain_classes(texts):
     """The least position in each text's class, from comparing every pair that shares a shingle."""
     counts, holders = [shingles(text) for text in texts], defaultdict(list)
@@ -24,7 +29,7 @@ def plain_classes(texts):
     classes = list(range(len(texts)))
     for one, other in {pair for numbers in set(map(tuple, holders.values())) for pair in combinations(numbers, 2)}:
         low, high = sorted((classes[one], classes[other]))
-        if low != high and 9 * (counts[one] & counts[other]).total() >= 4 * (counts[one].total() + counts[other].total()):
+        if low != high and is_similar(counts[one], counts[other]):
             classes = [low if label == high else label for label in classes]
     return classes
 
@@ -38,7 +43,13 @@ def variant(base, seed, changes):
 
 @pytest.mark.parametrize(
     ("one", "other"),
-    [([1] * 300, [1] * 200 + [0] * 100), ([1], [4]), ([900, 1, 30], [100, 7, 30]), ([0.3, 2.5], [1.7, 2.0]), ([5, 0], [0, 5])],
+    [
+        ([1] * 300, [1] * 200 + [0] * 100),
+        ([1], [4]),
+        ([900, 1, 30], [100, 7, 30]),
+        ([0.3, 2.5], [1.7, 2.0]),
+        ([5, 0], [0, 5]),
+    ],
 )
 def test_coordinates_agree_as_often_as_the_weights_do(one, other):
     weights = np.array([one, other], float)

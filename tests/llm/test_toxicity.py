@@ -43,8 +43,8 @@ def test_pairs_of_terms_decide_what_no_weights_can(fit, scores):
 
 
 def test_a_stem_is_caught_in_new_forms_at_the_end_of_a_long_text(fit, scores):
-    examples = [(f"{prose(n, 30)} xwhj{prose(n + 5000, 1)}", 1) if n % 8 == 0 else (prose(n, 30), 0) for n in range(3000)]
-    model = fit(examples, examples_per_label=400)
+    insulting = [(f"{prose(n, 30)} xwhj{prose(n + 5000, 1)}", 1) for n in range(0, 3000, 8)]
+    model = fit(insulting + [(prose(n, 30), 0) for n in range(3000) if n % 8], examples_per_label=400)
     toxic, clean = scores(model, [f"{' '.join(FILLER) * 400} XWHJuuu!", " ".join(FILLER) * 400])
     assert toxic > 0.5 > clean
 

@@ -94,7 +94,8 @@ def test_odd_pages_survive_the_round_trip(spark, frame, tmp_path):
     assert_rows(stored, [("same",), (TRICKY,), ("",), (LONG_TEXT,), (prose(1),)])
     index = capture_index(records).where(F.col("payload_digest") == digest("same"))
     revisits = [(page_id, 4, "revisit", "2") for page_id in ("2", "5", "9", None)]
-    assert_rows(index.select("page_id", "payload_bytes", "record_type", "refers_to"), [("2", 4, "response", None), *revisits])
+    expected = [("2", 4, "response", None), *revisits]
+    assert_rows(index.select("page_id", "payload_bytes", "record_type", "refers_to"), expected)
     assert records.selectExpr("headers['warc-record-id']").distinct().count() == pages.count()
 
     plain = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*.warc.gz"))
