@@ -17,6 +17,7 @@ from factloom.llm.text import expand, is_visible, mix, span_hashes, stretches, t
 
 # The chance that an area of size one holds at most 0, 1, 2 and so on darts.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(18)])
+_ELEMENTS_AT_ONCE = 1 << 14
 
 
 def shingle_counts(texts: list[str], shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,16 +40,17 @@ def signatures(owners: np.ndarray, elements: np.ndarray, weights: np.ndarray, nu
     """A row of dart hashes for each of the sets 0, 1, 2 and so on, given their elements with positive weights."""
     totals = np.bincount(owners, weights)
     winners = np.zeros(len(totals) * num_coordinates, np.uint64)
+    earliest = np.full(len(winners), np.inf)
     unfilled = totals > 0
     num_darts = num_coordinates * (math.log(num_coordinates) + 2)
     while unfilled.any():
-        chosen = np.flatnonzero(unfilled[owners])
-        hit, darts, ranks = _throw(elements[chosen], weights[chosen], num_darts / totals[owners[chosen]])
-        cells = owners[chosen[hit]] * num_coordinates + (darts % num_coordinates).view(np.int64)
-        earliest = np.full(len(winners), np.inf)
-        np.minimum.at(earliest, cells, ranks)
-        first = ranks == earliest[cells]
-        winners[cells[first]] = darts[first]
+        waiting = np.flatnonzero(unfilled[owners])
+        for chosen in np.array_split(waiting, math.ceil(len(waiting) / _ELEMENTS_AT_ONCE)):
+            hit, darts, ranks = _throw(elements[chosen], weights[chosen], num_darts / totals[owners[chosen]])
+            cells = owners[chosen[hit]] * num_coordinates + (darts % num_coordinates).view(np.int64)
+            np.minimum.at(earliest, cells, ranks)
+            first = ranks == earliest[cells]
+            winners[cells[first]] = darts[first]
         unfilled &= np.isinf(earliest).reshape(-1, num_coordinates).any(axis=1)
         num_darts *= 2
     return winners.reshape(-1, num_coordinates)
