@@ -7,9 +7,10 @@ connected components of all such links, yet the members of a bucket are not simp
 1. Equal texts become one node.
 2. The members of each bucket are compared with one of them. That settles buckets of near copies, however
    large, with one comparison a member.
-3. A bucket that still spans classes, as a common passage makes it, loses the members that provably share too
-   little with other classes. The rest are compared with pivots of other classes, the pivots leave, and this
-   repeats with ever more pivots until no bucket spans two classes. Nothing is capped or skipped.
+3. The texts of buckets that still span classes, as a common passage or a loose family of copies leaves them,
+   are dealt into finer buckets by their rarest shingles, which separates no similar pair.
+4. There the members are compared with a few pivots of other classes, the pivots leave, and this repeats with
+   ever more pivots until no bucket can link two classes. Nothing is capped or skipped.
 """
 
 from dataclasses import dataclass
@@ -20,15 +21,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factloom.llm.dart_minhash import shingle_counts, signatures
-from factloom.llm.frames import digest_of, packed, uniform_hash, unpacked
+from factloom.llm.frames import digest_of, packed, unpacked
 from factloom.llm.text import expand, lists_by_owner, lists_of, map_texts, mix
 from factloom.operators.graph.components import merge_components
+from factloom.operators.ranking import top_per_group
 from factloom.operators.skew import join_listed, lookup, with_group_totals
 from factloom.scratch import materialize, materialize_counted, release
 
-_FIRST_PIVOTS = 32
+_FIRST_PIVOTS = 8
 _PIVOT_GROWTH = 8
 
+# Only such a member can be the lighter of a similar pair in its bucket, so only these need to be pivots.
+_CAN_LEAD = "heaviest_partner >= weight"
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -113,10 +118,10 @@ def drop_near_duplicates(
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` in each ``bucket`` that holds several, with the least of them as ``pivot``."""
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return lookup(members, buckets.where("size > 1").drop("size"), ["bucket"])
+    """Each ``node`` in each ``bucket`` that holds several, with one of them, drawn by its text, as ``pivot``."""
+    members = nodes.select("node", F.xxhash64("text_digest").alias("draw"), F.explode("buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.min_by("node", "draw").alias("pivot"), F.count("*").alias("size"))
+    return lookup(members.drop("draw"), buckets.where("size > 1").drop("size"), ["bucket"])
 
 
 def _shingles_of(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -128,76 +133,79 @@ def _shingles_of(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> Data
 
 def _link_buckets(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
     """The ``component`` of each ``node`` under all links within buckets."""
-    stars = members.where("node != pivot").selectExpr("node", "pivot", "node AS id", "pivot AS neighbour")
+    others = members.where("node != pivot")
+    stars = others.selectExpr("node", "pivot", "node AS id", "pivot AS neighbour")
     labels = merge_components(shingles.selectExpr("node", "node AS component"), _links(stars, shingles, threshold))
-    spanning, num_spanning = _spanning_classes(members.where("node != pivot"), labels)
+    unsettled = _spanning_classes(lookup(others, labels, ["node"])).select("node", "component").distinct()
+    texts = materialize(join_listed(shingles, unsettled, ["node"]), "unsettled-texts")
+
+    waiting, num_waiting = _able_to_link(_prefix_buckets(texts, threshold))
     num_pivots = _FIRST_PIVOTS
-    while num_spanning:
-        hopeful = materialize(_choose_pivots(spanning, shingles, threshold, num_pivots), "bucket-pivots")
-        merged = merge_components(labels, _links(_pivot_pairs(hopeful), shingles, threshold))
-        release(spanning, labels)
-        spanning, num_spanning = _spanning_classes(hopeful.where("NOT is_pivot"), merged)
-        release(hopeful)
-        labels, num_pivots = merged, num_pivots * _PIVOT_GROWTH
-    release(spanning)
+    while num_waiting:
+        lightest_first = top_per_group(waiting.where(_CAN_LEAD), ["bucket"], ["turn"], num_pivots, "place")
+        pivots = materialize(lightest_first, "pivots")
+        merged = merge_components(labels, _links(_pivot_pairs(waiting, pivots), texts, threshold))
+        rest = waiting.join(pivots, ["bucket", "node"], "anti").drop("component")
+        remaining, num_waiting = _able_to_link(lookup(rest, merged, ["node"]))
+        release(waiting, pivots, labels)
+        waiting, labels, num_pivots = remaining, merged, num_pivots * _PIVOT_GROWTH
+    release(waiting, texts)
     return labels
 
 
 def _links(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
     """The pairs of ``node`` and ``pivot`` that are similar enough. Each is compared once, whatever it shares."""
-    with_own = lookup(pairs.distinct(), shingles, ["node"])
-    with_both = lookup(with_own, shingles.toDF("pivot", "pivot_shingles", "pivot_weight"), ["pivot"])
+    pivots = shingles.selectExpr("node AS pivot", "shingles AS pivot_shingles", "weight AS pivot_weight")
+    with_both = lookup(lookup(pairs.distinct(), shingles, ["node"]), pivots, ["pivot"])
     shared = F.size(F.array_intersect("shingles", "pivot_shingles"))
-    return with_both.where(shared * (1 + threshold) >= (F.col("weight") + F.col("pivot_weight")) * threshold - 1e-9)
+    return with_both.where(F.col("pivot_weight") <= _heaviest_partner(shared, threshold))
 
 
-def _spanning_classes(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, int]:
-    """The members, with their ``component``, of the buckets that hold more than one; and their number."""
-    labelled = lookup(members.select("bucket", "node"), labels, ["node"])
-    spanning = lookup(labelled, _in_several_classes(labelled, "bucket"), ["bucket"], "semi")
-    return materialize_counted(spanning, "spanning-buckets")
+def _heaviest_partner(shared: Column, threshold: float) -> Column:
+    """The greatest weight that a text may have to be similar to one of ``weight`` with which it shares so much."""
+    return shared * ((1 + threshold) / threshold) - F.col("weight") + 1e-6
 
 
-def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.expr("min(component) != max(component) AS several")).where("several")
+def _spanning_classes(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold more than one ``component``."""
+    buckets = members.groupBy("bucket").agg(F.expr("min(component) != max(component) AS spans")).where("spans")
+    return lookup(members, buckets, ["bucket"], "semi")
 
 
-def _choose_pivots(members: DataFrame, shingles: DataFrame, threshold: float, num_pivots: int) -> DataFrame:
-    """The members that could still be linked, with ``is_pivot`` for about ``num_pivots`` of each bucket.
+def _prefix_buckets(texts: DataFrame, threshold: float) -> DataFrame:
+    """Each text in a ``bucket`` for every shingle that can be the rarest that it shares with a similar text.
 
-    A text shares with one of another class at most those of its shingles that occur in any other class.
-    That bounds the weight of a partner from above, and rules the text out if the bound is too low. The text
-    that shares most, often the original of the others, is always a pivot.
+    This is prefix and positional filtering (Xiao and others, 2008). Two texts share nothing rarer than their
+    rarest common shingle, so the shingles from there on bound what they share, and thus the partner's weight.
     """
-    texts = lookup(shingles, members.select("node", "component").distinct(), ["node"])
-    occurrences = texts.select("node", "component", "weight", F.explode("shingles").alias("shingle"))
-    bounds = (
-        lookup(occurrences.drop("component"), _in_several_classes(occurrences, "shingle"), ["shingle"], "semi")
-        .groupBy("node", "weight")
-        .agg((F.count("*") * (1 + threshold) / threshold - F.col("weight") + 1e-6).alias("heaviest_partner"))
+    occurrences = texts.select("node", "component", "weight", F.explode("shingles").alias("bucket"))
+    repeated = occurrences.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1")
+    from_here_on = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "bucket"))
+    return (
+        lookup(occurrences, repeated, ["bucket"])
+        .withColumn("heaviest_partner", _heaviest_partner(from_here_on, threshold))
         .where(F.col("heaviest_partner") >= F.col("weight") * threshold)
-    )
-    in_buckets = with_group_totals(
-        lookup(members, bounds, ["node"]),
-        ["bucket"],
-        size=F.count("*"),
-        lightest=F.min("weight"),
-        most_shared=F.expr("max(struct(heaviest_partner / weight, node)).node"),
-    )
-    drawn = uniform_hash("node", F.lit(num_pivots)) * F.col("size") < num_pivots
-    return in_buckets.where("size > 1 AND heaviest_partner >= lightest").select(
-        *members.columns, "weight", "heaviest_partner", (drawn | F.expr("node = most_shared")).alias("is_pivot")
+        .withColumn("turn", F.expr("struct(weight, -heaviest_partner, node)"))
+        .drop("holders")
     )
 
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """Each member with its buckets' pivots of other classes, where both weights allow a link."""
-    pivots = members.where("is_pivot").selectExpr(
-        "bucket", "node AS pivot", "component AS neighbour", "weight AS other_weight", "heaviest_partner AS other_limit"
-    )
+def _able_to_link(members: DataFrame) -> tuple[DataFrame, int]:
+    """The members whose weights and classes still allow a new link in their bucket, and their number."""
+    stored = materialize(members, "prefix-buckets")
+    leaders = stored.where(_CAN_LEAD).groupBy("bucket").agg(F.min("weight").alias("lightest"))
+    fitting = lookup(stored, leaders, ["bucket"]).where("heaviest_partner >= lightest").drop("lightest")
+    able = materialize_counted(_spanning_classes(fitting), "open-buckets")
+    release(stored)
+    return able
+
+
+def _pivot_pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Each member with the earlier pivots of other classes in its buckets, where both weights allow a link."""
+    described = pivots.select("bucket", F.struct(*members.columns).alias("other"))
     return (
-        lookup(members, pivots, ["bucket"])
-        .where("component != neighbour AND (NOT is_pivot OR node > pivot)")
-        .where("other_weight <= heaviest_partner AND weight <= other_limit")
-        .selectExpr("node", "pivot", "component AS id", "neighbour")
+        lookup(members, described, ["bucket"])
+        .where("component != other.component AND turn > other.turn")
+        .where("other.weight <= heaviest_partner AND weight <= other.heaviest_partner")
+        .selectExpr("node", "other.node AS pivot", "component AS id", "other.component AS neighbour")
     )
