@@ -173,7 +173,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int | None = None, sk
 
     return (
         files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(step))))
-        .repartition(math.ceil((measured["total"] + 1) / max(step, _MIN_RANGE_BYTES)))
+        .repartitionByRange(math.ceil((measured["total"] + 1) / max(step, _MIN_RANGE_BYTES)), "path", "start")
         .mapInArrow(read, from_arrow_schema(_RECORD))
     )
 
