@@ -4,74 +4,95 @@ No begin or end tokens are added, nothing is truncated or padded, and special st
 treated as the library treats them by default. Each library is needed only for its own kind of file.
 """
 
+import os
 import re
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import SparkContext
 
 
-class Tokens(NamedTuple):
-    """A text's tokens: ids, start offsets in characters, and whether each begins a word.
+class WordStarts(NamedTuple):
+    """Where words begin in a text: the offset in characters, the first token, and the number of tokens before.
 
     A word is a unit that the tokenizer encodes on its own: no token reaches across its edges.
     """
 
-    ids: np.ndarray
-    starts: np.ndarray
-    begins_word: np.ndarray
+    offsets: np.ndarray
+    tokens: np.ndarray
+    tokens_before: np.ndarray
+
+
+def _word_starts(ids: list[int], spans: list[tuple[int, int]], begins_word: np.ndarray) -> tuple[int, WordStarts]:
+    offsets = np.array([start for start, _ in spans], np.int64)
+    firsts = np.flatnonzero(begins_word & (np.diff(offsets, prepend=-1) > 0))
+    return len(ids), WordStarts(offsets[firsts], np.array(ids, np.int64)[firsts], firsts)
 
 
 class JsonEncoder:
-    """A tokenizer of the ``tokenizers`` library."""
+    """A tokenizer of the ``tokenizers`` library.
 
-    _MAX_KNOWN_WORDS = 500_000
-    _LONGEST_KNOWN_WORD = 32
-    _BEFORE_SPACES = re.compile(r"(?<=\S)(?= )")
+    The byte-level pattern always ends a word where a space or line break follows something visible. With
+    that pattern, each worker remembers how many tokens the pieces between such gaps have, as most recur.
+    """
 
-    def __init__(self, path: str) -> None:
+    _GAP = re.compile(r"(?=[ \n])(?<=\S)")
+    _MAX_KNOWN_PIECES = 600_000
+    _LONGEST_KNOWN_PIECE = 32
+
+    def __init__(self, context: SparkContext, path: str) -> None:
         from tokenizers import Tokenizer, pre_tokenizers
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        splitter = self._tokenizer.pre_tokenizer
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        added, splitter = tokenizer.get_added_tokens_decoder().values(), tokenizer.pre_tokenizer
         self.longest_special = max((len(token.content) for token in added), default=0)
-        self._cuts_before_spaces = (
+        self._ends_words_at_gaps = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
-            and self._tokenizer.normalizer is None
-            and not any(token.rstrip or " " in token.content for token in added)
+            and not splitter.add_prefix_space
+            and tokenizer.normalizer is None
+            and not any(token.rstrip or re.search(r"\s", token.content) for token in added)
         )
-        self._known_words: dict[str, int] = {}
-
-    def encode(self, text: str) -> Tokens:
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        starts = np.array([start for start, _ in encoding.offsets], np.int64)
-        return Tokens(np.array(encoding.ids, np.int64), starts, np.diff(encoding.word_ids, prepend=-1) != 0)
+        self._tokenizer, self._known_pieces = context.broadcast(tokenizer), context.broadcast({})
 
     def count(self, texts: list[str]) -> list[int]:
-        """The number of tokens of each text.
-
-        The byte-level pattern always ends a word where a space follows something visible. With it, the
-        pieces between such places are encoded once and remembered, as most of them come up again.
-        """
-        if not self._cuts_before_spaces:
+        """The number of tokens of each text."""
+        if not self._ends_words_at_gaps:
             return self._lengths(texts)
-        known = self._known_words
-        if len(known) > self._MAX_KNOWN_WORDS:
+        known = self._known_pieces.value
+        if len(known) > self._MAX_KNOWN_PIECES:
             known.clear()
-        pieces = [self._BEFORE_SPACES.split(text) for text in texts]
+        pieces = [self._GAP.split(text) for text in texts]
         unknown = list(set().union(*pieces).difference(known))
         known.update(zip(unknown, self._lengths(unknown), strict=True))
-        counts = [sum(map(known.__getitem__, words)) for words in pieces]
-        for word in unknown:
-            if len(word) > self._LONGEST_KNOWN_WORD:
-                del known[word]
+        counts = [sum(map(known.__getitem__, own)) for own in pieces]
+        for piece in unknown:
+            if len(piece) > self._LONGEST_KNOWN_PIECE:
+                del known[piece]
         return counts
 
+    def encode(self, text: str, middle: range) -> tuple[int, WordStarts]:
+        """A text's number of tokens and its word starts. Offsets are costly, so the ``middle`` may lack them."""
+        first = self._ends_words_at_gaps and self._GAP.search(text, middle.start, middle.stop)
+        if not first:
+            return self._encode(text)
+        last = (self._GAP.search(text, max(middle.stop - 100, first.start()), middle.stop) or first).start()
+        num_head, head = self._encode(text[: first.start()])
+        num_tail, tail = self._encode(text[last:])
+        before_tail = num_head + self.count([text[first.start() : last]])[0]
+        moved = tail.offsets + last, tail.tokens, tail.tokens_before + before_tail
+        return before_tail + num_tail, WordStarts(*map(np.append, head, moved))
+
+    def _encode(self, text: str) -> tuple[int, WordStarts]:
+        encoding = self._tokenizer.value.encode(text, add_special_tokens=False)
+        return _word_starts(encoding.ids, encoding.offsets, np.diff(encoding.word_ids, prepend=-1) != 0)
+
     def _lengths(self, texts: list[str]) -> list[int]:
-        return [len(encoding) for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # A task has one core, which the library's own threads would only compete for.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return list(map(len, self._tokenizer.value.encode_batch_fast(texts, add_special_tokens=False)))
 
 
 class PieceEncoder:
@@ -79,35 +100,36 @@ class PieceEncoder:
 
     _SPACE = "▁"
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, context: SparkContext, path: str) -> None:
         from sentencepiece import SentencePieceProcessor
 
-        self._model = SentencePieceProcessor(model_file=path)
-        pieces = self._model.id_to_piece(list(range(len(self._model))))
+        model = SentencePieceProcessor(model_file=path)
+        pieces = model.id_to_piece(list(range(len(model))))
         if any(self._SPACE in piece.lstrip(self._SPACE) for piece in pieces):
             raise ValueError(f"{path} has pieces that span words, so no boundary in a text is stable")
         self.longest_special = max(map(len, pieces))
         self._opens = np.array([piece.startswith(self._SPACE) for piece in pieces])
         self._is_blank = np.array([piece.endswith(self._SPACE) for piece in pieces])
-
-    def encode(self, text: str) -> Tokens:
-        encoding = self._model.encode(text, return_type="offset_mapping")
-        ids = np.array(encoding["ids"], np.int64)
-        starts = np.array([start for start, _ in encoding["offsets"]], np.int64)
-        return Tokens(ids, starts, self._opens[ids] & ~np.roll(self._is_blank[ids], 1))
+        self._model = context.broadcast(model)
 
     def count(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text."""
-        return [len(ids) for ids in self._model.encode(texts, num_threads=1)]
+        return list(map(len, self._model.value.encode(texts, num_threads=1)))
+
+    def encode(self, text: str, middle: range) -> tuple[int, WordStarts]:
+        """A text's number of tokens and its word starts, those in the ``middle`` too."""
+        encoding = self._model.value.encode(text, return_type="offset_mapping")
+        ids = encoding["ids"]
+        return _word_starts(ids, encoding["offsets"], self._opens[ids] & ~np.roll(self._is_blank[ids], 1))
 
 
 Encoder = JsonEncoder | PieceEncoder
 
 
-def load_encoder(path: str) -> Encoder:
-    """Load a vocabulary file. The encoder travels with the tasks, so executors do not need the file."""
+def load_encoder(context: SparkContext, path: str) -> Encoder:
+    """Load a vocabulary file and broadcast it, so executors do not need the file."""
     if path.endswith(".json"):
-        return JsonEncoder(path)
+        return JsonEncoder(context, path)
     if path.endswith(".model"):
-        return PieceEncoder(path)
+        return PieceEncoder(context, path)
     raise ValueError(f"{path} is neither a .json nor a .model vocabulary")

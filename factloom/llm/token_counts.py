@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from factloom.llm.encoders import Encoder, Tokens, load_encoder
+from factloom.llm.encoders import Encoder, WordStarts, load_encoder
 from factloom.llm.frames import text_of
 from factloom.llm.text import map_texts
 from factloom.operators.skew import shuffle_partitions
@@ -50,7 +50,7 @@ def count_tokens(
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError("overlap must be positive and at most chunk_chars")
-    encoder = load_encoder(tokenizer_path)
+    encoder = load_encoder(docs.sparkSession.sparkContext, tokenizer_path)
     text = text_of(text_column)
     texts = docs.select(id_column, F.octet_length(text).cast("long"), text).toDF("id", "n_bytes", "text")
     fits = F.length("text") <= chunk_chars + overlap
@@ -82,15 +82,14 @@ def _encode_chunks(texts: DataFrame, encoder: Encoder, chunk_chars: int, overlap
     def cut(block: list[str]) -> pa.Array:
         return pa.array(map(chunks, block), pa.list_(pa.string()))
 
-    def boundaries(tokens: Tokens, overlap_start: int) -> list[tuple[tuple[int, int], int]]:
-        offsets = tokens.starts - overlap_start
-        is_new_offset = np.diff(tokens.starts, prepend=-1) > 0
-        usable = tokens.begins_word & is_new_offset & (offsets >= margin) & (offsets <= overlap - margin)
-        return [((offsets[index], tokens.ids[index]), index) for index in np.flatnonzero(usable)]
+    def boundaries(words: WordStarts, overlap_start: int) -> list[tuple[tuple[int, int], int]]:
+        found = np.column_stack([words.offsets - overlap_start, words.tokens, words.tokens_before])
+        usable = found[(found[:, 0] >= margin) & (found[:, 0] <= overlap - margin)]
+        return [((offset, token), tokens_before) for offset, token, tokens_before in usable.tolist()]
 
     def summary(text: pa.StringScalar) -> tuple:
-        tokens = encoder.encode(text.as_py())
-        return len(tokens.ids), boundaries(tokens, 0), boundaries(tokens, chunk_chars)
+        num_tokens, words = encoder.encode(text.as_py(), middle=range(overlap, chunk_chars))
+        return num_tokens, boundaries(words, 0), boundaries(words, chunk_chars)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
