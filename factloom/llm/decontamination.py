@@ -1,7 +1,6 @@
 """Finding and removing documents that hold passages of a benchmark, verbatim or lightly edited."""
 
 import math
-from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
@@ -9,73 +8,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.llm.frames import digest_of, packed, unpacked
-from factloom.llm.qgram_filter import PassageIndex, normalised
+from factloom.llm.qgram_filter import LeakRule, PassageIndex, normalised
 from factloom.llm.text import map_texts
 from factloom.operators.skew import join_listed
-from factloom.scratch import materialize, materialize_counted, release
+from factloom.scratch import materialize, materialize_measured, release
 
 _LEAK = pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int32())])
 _LEAKS = "array<struct<item_id: long, start: long, end: long, edits: int>>"
 
 
-@dataclass(frozen=True)
-class LeakRule:
-    """What counts as a leak: a passage of an item that occurs with edits to at most ``error_rate`` of it.
-
-    Case, punctuation and spacing are ignored. An item's passages are ``passage_chars`` long, about thirteen
-    words, and begin every ``stride`` characters, with one more that ends with the item. A shorter item is
-    one passage. Items under ``shortest_item`` characters, null and empty ones too, occur by chance and so
-    have none. ``q`` is the length of the q-grams that the filter counts.
-    """
-
-    passage_chars: int = 80
-    stride: int = 16
-    error_rate: float = 0.1
-    shortest_item: int = 32
-    q: int = 8
-
-    def __post_init__(self) -> None:
-        if not 0 < self.q <= self.shortest_item <= self.passage_chars or not 0 <= self.error_rate * self.q < 1:
-            raise ValueError("need 0 < q <= shortest_item <= passage_chars, and an error_rate below 1 / q")
-
-    def passages(self, item: str) -> list[str]:
-        text = normalised(item)
-        last = max(len(text) - self.passage_chars, 0)
-        starts = [*range(0, last, self.stride), last] if len(text) >= self.shortest_item else []
-        return [text[start : start + self.passage_chars] for start in starts]
-
-
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
     rule: LeakRule = LeakRule(),
-    passages_per_block: int = 16_384,
+    chars_per_block: int = 500_000,
 ) -> DataFrame:
     """The spans of whole texts that leak an item of ``benchmark``, which has an integer ``item_id`` and a ``text``.
 
     A row has the document's id and ``text_digest``, the ``item_id``, the ``start`` and ``end`` of the span
     in characters, and the ``edits`` of its closest passage. Overlapping passages of an item are one span.
 
-    Documents are never shuffled: the benchmark is sent to them, about ``passages_per_block`` passages (60 MB)
-    for each scan. Null and empty texts leak nothing, null ids are kept on both sides, a repeated document
-    is reported each time and a repeated item once. Other columns are ignored; an empty table gives no rows.
+    Documents are never shuffled: the benchmark is sent to them, about ``chars_per_block`` characters (an index
+    of 40 MB) for each scan.
+
+    Null and empty texts leak nothing, null ids are kept on both sides, a repeated document is reported each
+    time and a repeated item once. Other columns are ignored; an empty table gives no rows.
     """
-    cut = map_texts("text", lambda items: pa.array(map(rule.passages, items), pa.list_(pa.string())), "array<string>")
-    listed = benchmark.select(
-        F.col("item_id").cast("long"), F.xxhash64("text").alias("item"), F.explode(cut).alias("passage")
+    plain = map_texts("text", lambda texts: pa.array(map(normalised, texts), pa.string()), "string")
+    listed = benchmark.select(F.col("item_id").cast("long"), plain.alias("text"))
+    items, measured = materialize_measured(
+        listed.where(F.length("text") >= rule.shortest_item).distinct(), "items", chars=F.sum(F.length("text"))
     )
-    passages, num_passages = materialize_counted(listed.distinct(), "benchmark-passages")
-    num_blocks = max(math.ceil(num_passages / passages_per_block), 1)
+    num_blocks = math.ceil((measured["chars"] or 1) / chars_per_block)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = []
     for block in range(num_blocks):
-        held = passages.where(F.pmod("item", F.lit(num_blocks)) == block).toArrow()
+        held = items.where(F.pmod(F.xxhash64("text"), F.lit(num_blocks)) == block).toArrow()
         # The outer explode keeps Spark from searching each text a second time for an inferred filter.
         spans = texts.select("id", "text", F.inline_outer(_leaks("text", held, rule))).where("edits IS NOT NULL")
         found.append(materialize(spans.withColumn("text", digest_of("text")), "leaks"))
-    release(passages)
+    release(items)
     return reduce(DataFrame.union, found).toDF(id_column, "text_digest", *_LEAK.names)
 
 
@@ -92,16 +66,16 @@ def drop_contaminated(
     return unpacked(join_listed(keyed, leaking.select("id", "text_digest").distinct(), ["id", "text_digest"], "anti"))
 
 
-def _leaks(text: str, passages: pa.Table, rule: LeakRule) -> Column:
-    if not len(passages):
+def _leaks(text: str, items: pa.Table, rule: LeakRule) -> Column:
+    if not len(items):
         return F.lit(None).cast(_LEAKS)
-    index = PassageIndex(passages["passage"].to_pylist(), rule.q, rule.error_rate)
-    item_ids = passages["item_id"].to_pylist()
+    index = PassageIndex(items["text"].to_pylist(), rule)
+    item_ids = items["item_id"].to_pylist()
 
     def search(texts: list[str]) -> pa.Array:
         leaks, latest = [[] for _ in texts], {}
         for match in sorted(index.matches(texts), key=lambda match: match.start):
-            item_id = item_ids[match.passage]
+            item_id = item_ids[match.item]
             span = latest.get((match.text, item_id))
             if span and match.start <= span["end"]:
                 span.update(end=max(span["end"], match.end), edits=min(span["edits"], match.edits))

@@ -7,6 +7,7 @@ text less the position in the passage. Shared q-grams are counted in overlapping
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -18,15 +19,17 @@ _HITS_AT_ONCE = 1 << 21
 _BANDS_AT_ONCE = 1 << 12
 
 _NO_CHARACTER = -1
+_ROWS_PER_PRUNING = 8
+_ITEM_SPACING = 1_000_003
 # A cell of the alignment holds its edits times this, plus the diagonal on which its path began.
 _EDIT = 1 << 12
 
 
 class Match(NamedTuple):
-    """A passage found between two character offsets of a text, both given by their number."""
+    """A passage of an item, found between two character offsets of a text. Both are given by their number."""
 
     text: int
-    passage: int
+    item: int
     start: int
     end: int
     edits: int
@@ -37,101 +40,148 @@ def normalised(text: str) -> str:
     return " ".join("".join(character.casefold()[0] if character.isalnum() else " " for character in text).split())
 
 
+@dataclass(frozen=True)
+class LeakRule:
+    """What counts as a leak: a passage of an item that occurs with edits to at most ``error_rate`` of it.
+
+    Case, punctuation and spacing are ignored. An item's passages are ``passage_chars`` long, about thirteen
+    words, and begin every ``stride`` characters, with one more that ends with the item. A shorter item is
+    one passage. Items under ``shortest_item`` characters, null and empty ones too, occur by chance and so
+    have none. No passage may have more edits than leave one of its q-grams, of length ``q``, intact.
+    """
+
+    passage_chars: int = 80
+    stride: int = 16
+    error_rate: float = 0.1
+    shortest_item: int = 32
+    q: int = 8
+
+    def __post_init__(self) -> None:
+        if not 0 < self.q <= self.shortest_item <= self.passage_chars or not 0 <= self.error_rate * self.q < 1:
+            raise ValueError("need 0 < q <= shortest_item <= passage_chars, and an error_rate below 1 / q")
+
+    def passages(self, item_chars: int) -> list[tuple[int, int]]:
+        """The start and length of each passage of an item."""
+        length = min(item_chars, self.passage_chars)
+        return [(start, length) for start in (*range(0, item_chars - length, self.stride), item_chars - length)]
+
+
 class PassageIndex:
-    """The q-grams of normalised passages, of at least ``q`` characters, in a hash table.
+    """The q-grams of items, normalised and long enough for the rule, in a hash table.
 
-    A passage may differ by ``error_rate`` of its length, but by no more than leaves one q-gram intact.
+    The items are laid end to end, so a q-gram is listed once however many passages overlap it.
     """
 
-    def __init__(self, passages: Sequence[str], q: int, error_rate: float) -> None:
-        self._q = q
-        self._lengths = np.array([len(passage) for passage in passages])
-        self._budgets = np.minimum((self._lengths * error_rate + 1e-9).astype(int), self._lengths // q - 1)
+    def __init__(self, items: Sequence[str], rule: LeakRule) -> None:
+        self._q = q = rule.q
+        self._codes = np.frombuffer("".join(items).replace(" ", "\0").encode("utf-32-le"), np.int32)
+        sizes = np.array([len(item) for item in items])
+        passages = [(number, *span) for number, item in enumerate(items) for span in rule.passages(len(item))]
+        self._items, starts, self._lengths = np.array(passages).T
+        self._starts = (np.cumsum(sizes) - sizes)[self._items] + starts
+        self._budgets = np.minimum((self._lengths * rule.error_rate + 1e-9).astype(int), self._lengths // q - 1)
         self._bounds = self._lengths + 1 - (self._budgets + 1) * q
-        self._band_step = int(self._budgets.max()) + 1
-        self._reach = int(self._lengths.max()) + 3 * self._band_step
-        self._codes = np.zeros((len(passages), self._lengths.max()), np.int32)
-        joined = np.frombuffer("".join(passages).replace(" ", "\0").encode("utf-32-le"), np.int32)
-        owners, offsets = expand(self._lengths)
-        self._codes[owners, offsets] = joined
-
-        whole = np.flatnonzero(offsets + q <= self._lengths[owners])
-        grams = window_hashes(joined.astype(np.uint64), q)[whole]
-        order = np.argsort(grams)
-        self._grams = grams[order]
-        self._passages, self._offsets = owners[whole[order]].astype(np.int32), offsets[whole[order]].astype(np.int32)
-        self._slot_shift = 62 - len(grams).bit_length()
-        per_slot = np.bincount((self._grams >> self._slot_shift).view(np.int64), minlength=1 << 64 - self._slot_shift)
-        self._slot_starts = np.append(0, np.cumsum(per_slot)).astype(np.int32)
+        self._strip = int(self._budgets.max()) + 1
+        self._reach = int(self._lengths.max()) + 3 * self._strip
+
+        self._item_at, offsets = expand(sizes)
+        whole = np.flatnonzero(offsets + q <= sizes[self._item_at])
+        grams = window_hashes(self._codes.astype(np.uint64), q)[whole]
+        self._grams, self._places = np.sort(grams), whole[np.argsort(grams)]
+        self._slot_shift = 61 - len(grams).bit_length()
+        per_slot = np.bincount((grams >> self._slot_shift).view(np.int64), minlength=1 << 64 - self._slot_shift)
+        self._is_used, self._slot_starts = per_slot > 0, np.append(0, np.cumsum(per_slot)).astype(np.int32)
 
     def matches(self, texts: list[str]) -> Iterator[Match]:
         """The best match of each band that has one. Neighbouring bands may report the same place."""
-        # Rows: code, text and offset of each character. The end of one stretch is searched again with the next.
-        carried = np.zeros((3, 0), np.int64)
+        # The end of one stretch is searched again with the next.
+        carried = [np.zeros(0, np.int64)] * 3
         for stretch in stretches(texts):
             folded = stretch.folded(str.isalnum)
             kept = single_gaps(folded)
-            codes, owners, offsets = characters = np.hstack(
-                [carried, [folded[kept].view(np.int64), stretch.owners[kept], stretch.offsets(kept)]]
-            )
-            carried = characters[:, -self._reach :]
+            new = folded[kept].view(np.int64), stretch.owners[kept], stretch.start + kept
+            codes, owners, origins = characters = [np.concatenate(parts) for parts in zip(carried, new, strict=True)]
+            carried = [values[-self._reach :] for values in characters]
             for passages, numbers, diagonals in self._promising_bands(codes, owners):
-                edits, starts, ends = self._align(codes, owners, passages, numbers, diagonals)
-                found = edits <= self._budgets[passages]
-                span = offsets[starts[found]], offsets[ends[found] - 1] + 1
-                fields = numbers[found], passages[found], *span, edits[found]
+                found, edits, starts, ends = self._align(codes, owners, passages, numbers, diagonals)
+                numbers, text_starts = numbers[found], stretch.text_starts[numbers[found]]
+                span = origins[starts] - text_starts, origins[ends - 1] + 1 - text_starts
+                fields = numbers, self._items[passages[found]], *span, edits
                 yield from map(Match, *(field.tolist() for field in fields))
 
     def _promising_bands(self, codes: np.ndarray, owners: np.ndarray) -> Iterator[np.ndarray]:
         """The passage, text and lowest diagonal of the bands that meet the lemma's bound, some at a time."""
-        grams = window_hashes(codes.view(np.uint64), self._q)
-        slots = (grams >> self._slot_shift).view(np.int64)
-        firsts = self._slot_starts[slots]
-        counts = self._slot_starts[slots + 1] - firsts
-        num_parts = int(counts.sum()) // _HITS_AT_ONCE + 1
-        step = max(len(grams) // num_parts + 1, self._reach)
-        for start in range(0, len(grams), step):
-            positions = start + np.flatnonzero(counts[start : start + step + self._reach])
-            which, number = expand(counts[positions])
-            positions, entries = positions[which], firsts[positions][which] + number
-            shared = grams[positions] == self._grams[entries]
-            bands = self._count_in_bands(positions[shared], entries[shared], owners)
+        for positions, places in self._shared_grams(codes):
+            bands = self._count_in_bands(*self._clustered(positions, places), owners)
             yield from (bands[:, first : first + _BANDS_AT_ONCE] for first in range(0, bands.shape[1], _BANDS_AT_ONCE))
 
-    def _count_in_bands(self, positions: np.ndarray, entries: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    def _shared_grams(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions in the text and places in the items of equal q-grams, in overlapping parts."""
+        grams = window_hashes(codes.view(np.uint64), self._q)
+        slots = (grams >> self._slot_shift).view(np.int64)
+        used = np.flatnonzero(self._is_used[slots])
+        firsts = self._slot_starts[slots[used]]
+        counts = self._slot_starts[slots[used] + 1] - firsts
+        step = max(len(used) // (int(counts.sum()) // _HITS_AT_ONCE + 1) + 1, self._reach)
+        for start in range(0, len(used), step):
+            which, number = expand(counts[start : start + step + self._reach])
+            positions, entries = used[start + which], firsts[start + which] + number
+            shared = np.flatnonzero(grams[positions] == self._grams[entries])
+            yield positions[shared], self._places[entries[shared]]
+
+    def _clustered(self, positions: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Drop the many hits whose bands miss the bound even over their whole item.
+
+        Items share counters here, which needs no sorting and can only make a count too high.
+        """
+        num_counters = 2 << len(positions).bit_length()
+        counters = ((positions - places) // self._strip + self._item_at[places] * _ITEM_SPACING) & num_counters - 1
+        hits = np.bincount(counters, minlength=num_counters)
+        best = hits[counters] + np.maximum(hits[counters - 1], hits.take(counters + 1, mode="wrap"))
+        enough = np.flatnonzero(best >= self._bounds.min())
+        return positions[enough], places[enough]
+
+    def _count_in_bands(self, positions: np.ndarray, places: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """A band is two adjacent strips of k + 1 diagonals, so any k + 1 adjacent diagonals lie within one.
 
         Only bands whose first strip has a hit are counted. The strip before it is aligned as well, since an
         alignment can stray there with edits alone.
         """
-        shape = len(self._lengths), owners[-1] + 1, (len(owners) + self._reach) // self._band_step + 2
-        strips = (positions - self._offsets[entries] + self._reach) // self._band_step
-        cells = np.ravel_multi_index((self._passages[entries], owners[positions], strips), shape)
-        cells, hits = np.unique(cells, return_counts=True)
+        first_passages = np.searchsorted(self._starts + self._lengths, places + self._q)
+        which, number = expand(np.searchsorted(self._starts, places, "right") - first_passages)
+        positions, passages = positions[which], first_passages[which] + number
+        strips = (positions - (places[which] - self._starts[passages]) + self._reach) // self._strip
+        shape = len(self._lengths), owners[-1] + 1, (len(owners) + self._reach) // self._strip + 2
+        cells, hits = np.unique(np.ravel_multi_index((passages, owners[positions], strips), shape), return_counts=True)
         hits[:-1] += np.where(np.diff(cells) == 1, hits[1:], 0)
-        enough = hits >= self._bounds[cells // (shape[1] * shape[2])]
-        passages, numbers, strips = np.unravel_index(cells[enough], shape)
-        return np.array([passages, numbers, (strips - 1) * self._band_step - self._reach])
+        passages, numbers, strips = np.unravel_index(cells, shape)
+        bands = np.array([passages, numbers, (strips - 1) * self._strip - self._reach])
+        return bands[:, hits >= self._bounds[passages]]
 
     def _align(
         self, codes: np.ndarray, owners: np.ndarray, passages: np.ndarray, numbers: np.ndarray, diagonals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Within each band, the least edits from its passage to any part of its text, and that part's span.
+    ) -> tuple[np.ndarray, ...]:
+        """The bands in which some part of the text is within the passage's budget, with its edits and span.
 
-        All bands advance together, a character of the passage at a time. Other texts' characters match nothing.
+        All bands advance together, a character of the passage at a time, and drop out once they are over
+        budget. The characters of other texts match nothing.
         """
-        width, lengths = 3 * self._band_step, self._lengths[passages]
+        width, lengths, budgets = 3 * self._strip, self._lengths[passages], self._budgets[passages]
         text_starts, text_ends = np.searchsorted(owners, numbers), np.searchsorted(owners, numbers, "right")
-        positions = diagonals + np.arange(self._reach)[:, None]
-        inside = (positions >= text_starts) & (positions < text_ends)
-        window = np.where(inside, codes.take(positions, mode="clip"), _NO_CHARACTER).astype(np.int32)
         lanes = np.arange(width, dtype=np.int32)[:, None]
-        cells = final = np.repeat(lanes, len(passages), axis=1)
-        for row, characters in enumerate(self._codes[passages].T):
-            reached = cells + (window[row : row + width] != characters) * np.int32(_EDIT)
-            np.minimum(reached[:-1], cells[1:] + _EDIT, out=reached[:-1])
-            cells = np.minimum.accumulate(reached - lanes * _EDIT) + lanes * _EDIT
-            final = np.where(lengths == row + 1, cells, final)
-        edits, first_lane = np.divmod(final.min(axis=0), _EDIT)
-        ends = diagonals + lengths + final.argmin(axis=0)
-        return edits, np.maximum(diagonals + first_lane, text_starts), np.minimum(ends, text_ends)
+        cells, live = np.repeat(lanes, len(passages), axis=1), np.arange(len(passages))
+        for first_row in range(0, lengths.max(), _ROWS_PER_PRUNING):
+            positions = diagonals[live] + first_row + np.arange(_ROWS_PER_PRUNING + width)[:, None]
+            inside = (positions >= text_starts[live]) & (positions < text_ends[live])
+            window = np.where(inside, codes.take(positions, mode="clip"), _NO_CHARACTER).astype(np.int32)
+            for step, row in enumerate(range(first_row, first_row + _ROWS_PER_PRUNING)):
+                characters = self._codes.take(self._starts[passages[live]] + row, mode="clip")
+                reached = cells + (window[step : step + width] != characters) * np.int32(_EDIT)
+                np.minimum(reached[:-1], cells[1:] + _EDIT, out=reached[:-1])
+                reached = np.minimum.accumulate(reached - lanes * _EDIT) + lanes * _EDIT
+                cells = np.where(row < lengths[live], reached, cells)
+            within = cells.min(axis=0) // _EDIT <= budgets[live]
+            cells, live = cells.compress(within, axis=1), live[within]
+        edits, first_lane = np.divmod(cells.min(axis=0), _EDIT)
+        starts, ends = diagonals[live] + first_lane, (diagonals + lengths)[live] + cells.argmin(axis=0)
+        return live, edits, np.maximum(starts, text_starts[live]), np.minimum(ends, text_ends[live])

@@ -46,14 +46,15 @@ def blocks(texts: pa.Array) -> Iterator[list[str]]:
 class Stretch:
     """Consecutive characters of a block in which a line break follows each text.
 
-    ``owners`` gives the number of the text that each character belongs to.
+    ``owners`` gives the number of the text that each character belongs to. ``start`` and ``text_starts``
+    are where the stretch and the texts begin in the block.
     """
 
-    def __init__(self, characters: str, offset: int, text_starts: np.ndarray) -> None:
+    def __init__(self, characters: str, start: int, text_starts: np.ndarray) -> None:
         self._codes = np.frombuffer(characters.encode("utf-32-le"), np.uint32).astype(np.intp)
         self._alphabet = np.flatnonzero(np.bincount(self._codes))
-        self._text_starts = text_starts - offset
-        lengths = np.diff(np.clip(self._text_starts, 0, len(characters)))
+        self.start, self.text_starts = start, text_starts
+        lengths = np.diff(np.clip(text_starts - start, 0, len(characters)))
         self.owners = np.repeat(np.arange(len(lengths)), lengths)
 
     def each(self, function: Callable[[str], int], dtype: type) -> np.ndarray:
@@ -66,10 +67,6 @@ class Stretch:
         """The case-folded code point of every character that passes a test, and 0 for the others."""
         return self.each(lambda character: ord(character.casefold()[0]) if is_kept(character) else 0, np.uint64)
 
-    def offsets(self, positions: np.ndarray) -> np.ndarray:
-        """Where the characters at these positions stand in their own texts."""
-        return positions - self._text_starts[self.owners[positions]]
-
 
 def stretches(texts: list[str]) -> Iterator[Stretch]:
     """A block as one stretch, or a very long text as several, cut after white space where there is some."""

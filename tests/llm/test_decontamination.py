@@ -38,13 +38,14 @@ def test_filter_and_bands_agree_with_full_alignment(monkeypatch, syllables, hits
     monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", hits_at_once)
     draw = random.Random(0)
     passages = [prose(n, 40, syllables)[:length].strip() for n, length in enumerate((80, 80, 61, 40))]
+    leaks = [edited(draw.choice(passages), n % 13, draw) for n in range(250)]
     texts = [
-        f"{prose(n + 9, n % 4 * 6, syllables)} {edited(draw.choice(passages), n % 13, draw)} {prose(n + 999, n % 3, syllables)}"
-        for n in range(250)
+        f"{prose(n + 9, n % 4 * 6, syllables)} {leak} {prose(n + 999, n % 3, syllables)}"
+        for n, leak in enumerate(leaks)
     ]
     found = {}
-    for match in PassageIndex(passages, q=8, error_rate=0.1).matches(texts):
-        found[match.text, match.passage] = min(match.edits, found.get((match.text, match.passage), 99))
+    for match in PassageIndex(passages, LeakRule()).matches(texts):
+        found[match.text, match.item] = min(match.edits, found.get((match.text, match.item), 99))
     expected = {
         (number, which): edits
         for number, text in enumerate(texts)
@@ -54,21 +55,21 @@ def test_filter_and_bands_agree_with_full_alignment(monkeypatch, syllables, hits
     assert found == expected and 100 < len(expected) < 250
 
 
-@pytest.mark.parametrize("passages_per_block", [16_384, 12])
-def test_spans_point_into_the_original_text(frame, texts_frame, passages_per_block):
+@pytest.mark.parametrize("chars_per_block", [500_000, 250])
+def test_spans_point_into_the_original_text(frame, texts_frame, chars_per_block):
     items = [prose(seed, 40) for seed in (11, 12, 13)]
     shouted = items[1].upper().replace(" ", " ,\n")
     typos = "".join("x" if at % 20 == 10 else letter for at, letter in enumerate(items[2]))
     texts = [f"😀 {items[0]}. {prose(20)} {shouted}!", typos, f"{prose(21)} {items[0][:50]} {prose(22)}", prose(23)]
     benchmark = frame(BENCHMARK, list(enumerate(items)))
-    leaks = find_leaks(texts_frame(texts), benchmark, passages_per_block=passages_per_block).collect()
+    leaks = find_leaks(texts_frame(texts), benchmark, chars_per_block=chars_per_block).collect()
     found = sorted((row.doc_id, row.item_id, texts[row.doc_id][row.start : row.end], row.edits) for row in leaks)
     assert found == [(0, 0, items[0], 0), (0, 1, shouted, 0), (1, 2, typos, 4)]
 
 
 def test_a_leak_is_found_across_stretches_but_not_across_texts():
     passage = prose(7, 30)[:80].strip()
-    index, start = PassageIndex([passage], q=8, error_rate=0.1), BLOCK_BYTES + BLOCK_ROWS - 40
+    index, start = PassageIndex([passage], LeakRule()), BLOCK_BYTES + BLOCK_ROWS - 40
     matches = index.matches([f"{LONG_TEXT[: start - 1]} {passage} {LONG_TEXT}"])
     assert {(match.start, match.end) for match in matches if not match.edits} == {(start, start + len(passage))}
     assert not list(index.matches([passage[:40], passage[40:]]))
@@ -82,7 +83,8 @@ def test_a_rule_that_the_lemma_cannot_serve_is_refused():
 def test_odd_rows_and_no_rows(frame, odd_docs, no_docs):
     items = [(1, prose(2, 20)), (1, prose(2, 20)), (None, prose(5, 9)), (3, prose(4, 30)), (4, LONG_TEXT[-200:])]
     benchmark = frame(BENCHMARK, [*items, (5, None), (6, ""), (7, "12 + 34")])
-    assert_rows(find_leaks(odd_docs, benchmark).select("doc_id", "item_id"), [(1, 1), (1, 1), (2, 1), (None, None), (3, 3), (-8, 4)])
+    leaks = find_leaks(odd_docs, benchmark).select("doc_id", "item_id")
+    assert_rows(leaks, [(1, 1), (1, 1), (2, 1), (None, None), (3, 3), (-8, 4)])
     kept = drop_contaminated(odd_docs, benchmark)
     assert kept.columns == odd_docs.columns
     assert_rows(kept.select(no_docs.columns), [ODD_DOCUMENTS[3], *ODD_DOCUMENTS[6:11]])
