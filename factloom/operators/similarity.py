@@ -87,13 +87,14 @@ def similar_sets(
     signatures = sets.groupBy("owner").agg(
         F.count("*").alias("size"), F.expr(f"array({', '.join(map(band, range(num_bands)))}) AS bands")
     )
-    buckets = materialize(signatures, "signatures").select("owner", "size", F.explode("bands").alias("band"))
+    buckets = materialize(signatures, "signatures").withColumn("band", F.explode("bands"))
     candidates = (
         cooccurrences(buckets, ["band"], "owner")
+        # Only the least of a pair's common bands passes it on, so no pair is shuffled twice.
+        .where("band = array_min(array_intersect(subject.bands, object.bands))")
         .select("subject.owner", "object.owner", "subject.size", "object.size")
         .toDF(*_PAIR)
         .where(F.expr("least(subject_size, object_size) / greatest(subject_size, object_size)") >= min_jaccard)
-        .distinct()
     )
     pairs = (
         candidates.join(sets.toDF("subject", "element"), "subject")

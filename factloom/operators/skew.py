@@ -14,7 +14,7 @@ MAX_SPLIT_KEYS = 10_000
 # A key with more rows than this is not ordered in a single task.
 HOT_KEY_ROWS = 100_000
 
-# The most rows of ids and digests that ``join_listed`` broadcasts: about 100 MB.
+# The most rows of ids and digests that are broadcast: about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -35,14 +35,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
-def join_listed(rows: DataFrame, listed: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many or wide rows to a narrow list with one row per key. Null matches null.
+def broadcast_if_few(listed: DataFrame, num_rows: int) -> DataFrame:
+    """Up to ``MAX_BROADCAST_ROWS``, a join with the list moves only the list; beyond, it shuffles both sides."""
+    return F.broadcast(listed) if num_rows <= MAX_BROADCAST_ROWS else listed
 
-    The list is counted. Up to ``MAX_BROADCAST_ROWS`` it is broadcast and the rows stay where they are;
-    beyond that both sides are shuffled.
-    """
-    stored, num_rows = materialize_counted(listed, "listed")
-    return lookup(rows, F.broadcast(stored) if num_rows <= MAX_BROADCAST_ROWS else stored, on, how)
+
+def join_listed(rows: DataFrame, listed: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many or wide rows to a narrow list with one row per key, which is counted first. Null matches null."""
+    return lookup(rows, broadcast_if_few(*materialize_counted(listed, "listed")), on, how)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.operators.skew import join_listed
+from factloom.operators.skew import broadcast_if_few, lookup
 from factloom.plans.graph.model import PAIR_KEY, PAIR_PROPERTIES, appearances, meetings
 from factloom.scratch import materialize, materialize_measured, release
 from factloom.sources import TableSpec, Warehouse
@@ -63,11 +63,13 @@ class PlayerPairEdges(AccumulatingModel):
 
     def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
         rosters = self.warehouse.table(self.rosters_spec)
-        rows, games = materialize_measured(appearances(batch), "batch", first=F.min("game_id"), last=F.max("game_id"))
+        rows, measured = materialize_measured(
+            appearances(batch), "batch", size=F.count("*"), first=F.min("game_id"), last=F.max("game_id")
+        )
         # The range lets Parquet skip the files of other games.
-        nearby = rosters.read().where(F.col("game_id").between(games["first"], games["last"]))
-        stored = join_listed(nearby, rows.select("game_id").distinct(), ["game_id"], "left_semi")
-        old = materialize(appearances(stored), "old-rosters")
+        nearby = rosters.read().where(F.col("game_id").between(measured["first"], measured["last"]))
+        games = broadcast_if_few(rows.select("game_id").distinct(), measured["size"])
+        old = materialize(appearances(lookup(nearby, games, ["game_id"], "left_semi")), "old-rosters")
         new = appearances(old.unionByName(rows))
         compared = materialize(_compare_rosters(old, new), "changed-rosters")
         # The edges go first: until the new rows are stored, a retry works out the same difference.
