@@ -5,12 +5,12 @@ linear. Its normal equations are sums over rows, so each partition adds up its o
 fixed size is solved. Isotonic regression then turns ridge scores into probabilities.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.llm.text import (
@@ -40,7 +40,8 @@ STATISTICS = (
 
 _SHORT_WORD_CHARS = 3
 _PHRASE_WORDS = 3
-_ROWS_AT_ONCE = 2048
+_ROWS_AT_ONCE = 1024
+_FINAL_SUMS = 8
 _CALIBRATION_BINS = 1024
 # A statistic that hardly varies in training is not blown up, and an outlier stays within the kernel's reach.
 _LEAST_SPREAD = 0.05
@@ -201,15 +202,21 @@ def _slices(rows: pa.Array | pa.RecordBatch) -> Iterator:
 def _sum_over_rows(
     rows: DataFrame, term: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of ``term(statistics, labels)``: within each partition first, then over a tree of tasks."""
+    """The sum of ``term(statistics, labels)``: within each partition, then in a few tasks, and last of those few."""
 
-    def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+    def one_total(terms: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"total": [sum(terms, np.zeros(shape)).tobytes()]})
+
+    def terms_of(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for part in (part for batch in batches for part in _slices(batch)):
-            total += term(matrix_of(part["statistics"]).astype(float), part["label"].cast("double").to_numpy())
-        yield pa.record_batch({"total": [total.tobytes()]})
+            yield term(matrix_of(part["statistics"]).astype(float), part["label"].cast("double").to_numpy())
 
-    def add_partition(total: np.ndarray, partition: Row) -> np.ndarray:
-        return total + np.frombuffer(partition.total).reshape(shape)
+    def totals_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (np.frombuffer(total.as_py()).reshape(shape) for batch in batches for total in batch["total"])
 
-    return rows.mapInArrow(partition_sum, "total binary").rdd.treeAggregate(np.zeros(shape), add_partition, np.add)
+    totals = (
+        rows.mapInArrow(lambda batches: one_total(terms_of(batches)), "total binary")
+        .repartition(_FINAL_SUMS)
+        .mapInArrow(lambda batches: one_total(totals_in(batches)), "total binary")
+    )
+    return sum(totals_in(totals.toArrow().to_batches()), np.zeros(shape))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.llm.frames import text_of
@@ -15,6 +15,7 @@ from factloom.llm.frames import text_of
 BLOCK_ROWS = 256
 BLOCK_BYTES = 1 << 18
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WHITE_SPACE = re.compile(r"\s")
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -23,7 +24,14 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def map_texts(text: Column | str, function: Callable[[list[str]], pa.Array], return_type: str) -> Column:
-    """A column computed by a function from a block of texts to an array of their results."""
+    """A column computed by a function from a block of texts to an array of their results.
+
+    Spark's default Arrow batches would hold several copies of 64 MB of text in every task, though it reads
+    a block at a time. So the session gets a smaller limit, unless it has set its own.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, 16 * BLOCK_BYTES)
 
     @F.arrow_udf(return_type)
     def over_texts(texts: pa.Array) -> pa.Array:
