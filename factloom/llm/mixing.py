@@ -48,7 +48,8 @@ def plan_mix(
     The draw is a hash of ``seed`` and the ``identity`` columns, so reruns and retried tasks agree, and
     repeated rows are drawn or passed over together. Null is a source like any other. A null size or
     preference is 0, and such a row gets the whole copies only. Other columns are kept, except any named
-    like the four results. No rows give none.
+    like the four results. A very long document is never cut, so its source may miss the target by half of
+    it. No rows give none.
     """
     keyed = packed(
         docs,

@@ -75,7 +75,7 @@ def near_duplicate_classes(
     The first document of a class is that with the least id, nulls last, then the least digest; its id is the
     ``class_id``. Null, empty and blank texts are all one class, and a text of fewer words than a shingle is
     like only those with the same words. Repeated rows and null ids each keep their row, other columns are
-    ignored, and no rows give none. Partitioning does not affect the result.
+    ignored, and no rows give none. Very long texts are compared whole. Partitioning does not affect the result.
     """
     texts = docs.select(id_column, digest_of(text_column), text_column).toDF("id", "text_digest", "text")
     banded = texts.select("id", "text_digest", likeness.buckets("text").alias("buckets"))

@@ -51,7 +51,7 @@ _MOST_SPREADS = 4.0
 def document_statistics(text: Column | str) -> Column:
     """The ``STATISTICS`` of a whole text as an array: logarithms of two sizes, and otherwise shares.
 
-    Null and empty texts have all zeros.
+    Null and empty texts have all zeros. A very long text is counted whole, a stretch at a time.
     """
     return map_texts(text, lambda block: lists_of(_statistics(block).astype(np.float32)), "array<float>")
 
@@ -147,7 +147,8 @@ def fit_quality_model(
     """Fit on every example whose ``label`` is 0 or 1 and whose ``statistics`` are not null; none is sampled.
 
     ``bandwidth`` is the kernel's width in standard deviations. A repeated row counts as often as it occurs.
-    If all labels are alike, every score is that label, and without examples every score is 0.5.
+    If all labels are alike, every score is that label, and without examples every score is 0.5. Rows that
+    tie in their statistics get one score, and other columns are ignored.
     """
     labelled = examples.select(statistics, label).toDF("statistics", "label")
     rows = materialize(labelled.where("statistics IS NOT NULL AND int(label) IN (0, 1)"), "quality-examples")

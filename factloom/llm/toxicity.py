@@ -80,7 +80,7 @@ class FactorizationMachine:
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. Null and empty texts get that of the bias alone.
 
-        Every row gets its own score, from its text alone.
+        Every row, also a repeated one, gets its own score from its text alone, however long that is.
         """
 
         def probabilities(texts: list[str]) -> pa.Array:
@@ -115,7 +115,7 @@ def fit_toxicity_model(
 
     Labels that are not 0 or 1, or whose id is null or has no document, are ignored. A null text is empty,
     and equal texts are one example per label. Without both labels every text gets the same score, which
-    is above 0.5 only if all labels are 1.
+    is above 0.5 only if all labels are 1; so it is with empty tables. Other columns are ignored.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     labelled, population = materialize_measured(

@@ -59,7 +59,7 @@ def page_records(
     Among pages with equal payloads the least id, then the least URL, is the ``response``, nulls last. The
     others, repeats of that row included, are ``revisit`` records that refer to it. A null page is an empty
     payload and a null URL is ``about:blank``. The id goes into a field ``Page-ID`` unless it is null.
-    Other columns are ignored, and no pages give no records.
+    A very long page is one record like any other. Other columns are ignored, and no pages give no records.
     """
     date = F.lit(captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     payload = text_of(html_column).cast("binary")
