@@ -6,6 +6,7 @@ treated as the library treats them by default. Each library is needed only for i
 
 import os
 import re
+from itertools import chain, filterfalse
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +38,7 @@ class JsonEncoder:
     """
 
     _GAP = re.compile(r"(?=[ \n])(?<=\S)")
-    _MAX_KNOWN_PIECES = 600_000
+    _MAX_KNOWN_PIECES = 1_000_000
     _LONGEST_KNOWN_PIECE = 32
 
     def __init__(self, context: SparkContext, path: str) -> None:
@@ -63,9 +64,11 @@ class JsonEncoder:
             return self._lengths(texts)
         known = self._known_pieces.value
         if len(known) > self._MAX_KNOWN_PIECES:
-            known.clear()
+            # Frequent pieces turn up early, so the later half makes room.
+            while 2 * len(known) > self._MAX_KNOWN_PIECES:
+                known.popitem()
         pieces = [self._GAP.split(text) for text in texts]
-        unknown = list(set().union(*pieces).difference(known))
+        unknown = list(set(filterfalse(known.__contains__, chain.from_iterable(pieces))))
         known.update(zip(unknown, self._lengths(unknown), strict=True))
         counts = [sum(map(known.__getitem__, own)) for own in pieces]
         for piece in unknown:
@@ -78,7 +81,8 @@ class JsonEncoder:
         first = self._ends_words_at_gaps and self._GAP.search(text, middle.start, middle.stop)
         if not first:
             return self._encode(text)
-        last = (self._GAP.search(text, max(middle.stop - 100, first.start()), middle.stop) or first).start()
+        near_end = max(min(middle.stop, len(text)) - self._LONGEST_KNOWN_PIECE, first.start())
+        last = (self._GAP.search(text, near_end, middle.stop) or first).start()
         num_head, head = self._encode(text[: first.start()])
         num_tail, tail = self._encode(text[last:])
         before_tail = num_head + self.count([text[first.start() : last]])[0]
