@@ -1,11 +1,14 @@
 """Column expressions and DataFrame steps that several corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factloom.operators.ranking import with_totals_before
 from factloom.operators.skew import lookup
 from factloom.scratch import materialize
 
+_SAMPLE_CELLS = 256
+
 
 def text_of(column: Column | str) -> Column:
     """The text as every operator reads it: null is empty, and bytes that are not UTF-8 are replaced."""
@@ -34,11 +37,14 @@ def unpacked(rows: DataFrame, *results: str) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
-    """Up to ``per_label`` rows of each label, chosen by a hash of ``key`` and given a ``rank`` from 1.
+    """Up to ``per_label`` distinct rows of each label, chosen by a hash of ``key`` and given a ``rank`` from 1.
 
-    The labels are counted first, so that little more than the sample is shuffled and sorted.
+    Labels must not be null. Their keys are counted first, so that little more than the sample is shuffled.
     """
-    rates = rows.groupBy(label).agg(((1.1 * per_label + 100) / F.count("*")).alias("_rate"))
-    likely = lookup(rows, materialize(rates, "sample-rates"), [label]).where(uniform_hash(key) < F.col("_rate"))
-    rank = F.row_number().over(Window.partitionBy(label).orderBy(uniform_hash(key)))
-    return likely.select(*rows.columns, rank.alias("rank")).where(F.col("rank") <= per_label)
+    rate = F.least(F.try_divide(F.lit(1.1 * per_label + 100), F.approx_count_distinct(key, 0.02)), F.lit(1.0))
+    rates = materialize(rows.groupBy(label).agg(rate.alias("_rate")), "sample-rates")
+    drawn = lookup(rows, rates, [label]).withColumn("_draw", uniform_hash(key))
+    likely = materialize(drawn.where("_draw < _rate").distinct(), "sample-candidates")
+    cell = F.floor(F.col("_draw") / F.col("_rate") * _SAMPLE_CELLS)
+    ranked = with_totals_before(likely, [label], cell, ["_draw"], _earlier=F.lit(1))
+    return ranked.where(F.col("_earlier") < per_label).select(*rows.columns, (F.col("_earlier") + 1).alias("rank"))

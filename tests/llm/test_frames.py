@@ -11,7 +11,7 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
 
 
 def test_a_sample_is_bounded_per_label_and_the_same_on_any_partitioning(spark):
-    rows = spark.range(5000).selectExpr("id", "if(id < 7, 'rare', 'common') AS label")
+    rows = spark.range(5000).selectExpr("greatest(id, 1000) AS id", "if(id < 1007, 'rare', 'common') AS label")
     first, second = (frames.bounded_sample(rows.repartition(count), "label", "id", 50) for count in (1, 6))
     assert_rows(first.groupBy("label").count(), [("rare", 7), ("common", 50)])
     assert rows_of(first) == rows_of(second)
