@@ -10,11 +10,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.llm.frames import bounded_sample, text_of
-from factloom.llm.text import lists_of, logistic, map_texts, matrix_of, single_gaps, stretches, window_hashes
+from factloom.llm.text import lists_of, logistic, map_texts, single_gaps, stretches, window_hashes
 from factloom.scratch import materialize, release
 
 UNDETERMINED = "und"
@@ -59,12 +60,12 @@ def _features(texts: list[str]) -> np.ndarray:
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
+def fit_svm(features: Sequence[np.ndarray], signs: np.ndarray, cost: float) -> np.ndarray:
     """The weights of a linear SVM with hinge loss, by dual coordinate descent (Hsieh and others, 2008).
 
     Rows are unit vectors, ``signs`` are 1 or -1, and the plane passes through the origin.
     """
-    weights, duals = np.zeros(features.shape[1], features.dtype), np.zeros(len(signs))
+    weights, duals = np.zeros_like(features[0]), np.zeros(len(signs))
     random = np.random.default_rng(0)
     for _ in range(_MAX_PASSES):
         before = duals.copy()
@@ -130,7 +131,7 @@ def fit_language_model(
     """Train all machines side by side, each in one task on at most ``examples_per_side`` whole texts a side.
 
     The sample is chosen by a hash of the text, and a family's side is shared equally by its languages.
-    Rows with a null language or without a letter teach nothing, and a repeated row may be sampled repeatedly.
+    Rows with a null language or without a letter teach nothing, and copies of a text count once.
     """
     labelled = examples.select(text_of(text_column).alias("text"), F.col(language_column).alias("language"))
     usable = labelled.where(F.isnotnull("language") & F.col("text").rlike(r"\p{L}"))
@@ -165,8 +166,9 @@ def _train(sample: DataFrame, duels: list[tuple[list[str], list[str]]], per_side
     ]
 
     def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("language", "ascending"), ("rank", "ascending")])
-        weights = fit_svm(matrix_of(rows["features"]), rows["sign"].to_numpy(), cost)
+        order = pc.sort_indices(rows, [("language", "ascending"), ("rank", "ascending")]).to_pylist()
+        features = [rows["features"][number].values.to_numpy() for number in order]
+        weights = fit_svm(features, rows["sign"].to_numpy()[order], cost)
         return pa.table({"machine": rows["machine"][:1], "weights": [weights.tobytes()]})
 
     sides = sample.sparkSession.createDataFrame(parts, "machine int, language string, sign int, quota int")
