@@ -156,3 +156,103 @@ def test_each_way_in_which_a_score_and_its_box_score_can_disagree(job):
             (5, None, None, "no_game"),
         ],
     )
+
+
+def test_a_daily_step_puts_its_day_in_front_and_carries_idle_hosts(job):
+    hits = [event(1, 31), event(1, 32), event(1, 33), event(1, 5, host="")]
+    stepped = job("host_activity_daily_step", web_events=hits)
+    assert_rows(stepped, [("a", jan(32), [jan(32), jan(31)]), ("", jan(32), [jan(5)])])
+
+
+def test_flags_of_finished_days_begin_with_yesterday(job):
+    flags = job("user_activity_flags_finished_days", web_events=[event(day, day) for day in (31, 30, 24, 23)])
+    expected = [("31", False, False), ("30", True, True), ("24", False, True), ("23", False, False)]
+    assert_rows(flags.select("user_id", "daily_active", "weekly_active"), expected)
+
+
+def test_totals_of_the_first_three_days(job):
+    totals = job("first_days_hit_totals", web_events=[event(1, day) for day in (0, 1, 3, 3, 4)] + [event(2, 3)])
+    assert_rows(totals.select("daily_date", "total_daily_hits"), [(jan(1), 1.0), (jan(2), 0.0), (jan(3), 3.0)])
+
+
+def test_a_timeline_breaks_at_midnight_and_keeps_repeats(job):
+    times = [datetime(2023, 1, 1, 2), datetime(2023, 1, 1, 2), datetime(2023, 1, 1, 23, 59, 59), datetime(2023, 1, 2)]
+    timeline = job("host_event_timeline", web_events=[event(None, str(time)) for time in reversed(times)])
+    assert_rows(timeline, [("a", jan(1), times[:3]), ("a", jan(2), times[3:])])
+
+
+def test_a_device_that_is_listed_twice_doubles_its_days(job):
+    rows = {
+        "web_events": [event(1, 1), event(1, 1, url="/b"), event(1, 2), event(None, 2), event(1, 2, device=11)],
+        "devices": [(10, "A", "x", None), (10, "A", "x", None), (10, "A", "y", None), (12, None, None, None)],
+    }
+    assert_rows(job("user_browser_activity", **rows).drop("user_id"), [("A", 4, [jan(1), jan(2)])])
+    coverage = [(10, "matched", 4, 2, 1), (11, "unlisted", 1, 0, 0), (12, "unused", 0, 1, 0)]
+    assert_rows(job("device_join_coverage", **rows), coverage)
+
+
+def test_days_on_which_the_user_tables_disagree(job):
+    disagreements = job(
+        "stored_activity_reconciliation",
+        stored_user_snapshots=[("1", [jan(9)], jan(40)), ("1", [jan(59), None, jan(32)], jan(41))],
+        stored_metric_arrays=[(1, jan(32), "site_hits", [1.0, float("nan"), 2.0, *[0.0] * 25, 5.0])],
+        stored_device_activity=[(1, '{"A":{"x":1,"x":2},"A":["2023-02-01","2023-02-03"]}')],
+    )
+    assert_rows(disagreements, [("1", jan(34), False, True, True), ("1", jan(59), True, False, False)])
+
+
+def test_a_career_of_stints_absences_and_splits(job):
+    rows = {
+        "games": [game(number, number) for number in (1, 2, 3, 4)],
+        "game_details": [
+            detail(1, 1, 7, 10, fgm=1, fga=4),
+            detail(2, 1, 7, comment="DNP"),
+            detail(3, 2, 7, comment="NWT"),
+            detail(4, 1, 7, 5, comment="dnp", fgm=3, fga=4),
+        ],
+    }
+    assert_rows(job("player_absence_spells", **rows), [(7, 1, jan(2), jan(3), 2, False)])
+    stints = [(7, 1, 1, jan(1), jan(3), 2), (7, 2, 2, jan(3), jan(4), 1), (7, 3, 1, jan(4), None, 1)]
+    assert_rows(job("player_team_stints", **rows), stints)
+    splits = [("home", 3, 2, 15, 7.5, 0.5), ("away", 1, 0, None, None, None), ("all", 4, 2, 15, 7.5, 0.5)]
+    assert_rows(job("player_season_splits", **rows).drop("player_id", "season"), splits)
+
+
+def test_copies_versions_and_two_games_on_one_day(job):
+    details = [detail(1, 1, 7, 4), detail(1, 1, 7, 4), detail(1, 1, 7, 3), detail(2, 1, 7, 1), detail(2, None, 8)]
+    rows = {"games": [game(1, 1), game(2, 1)], "game_details": details}
+    assert_rows(job("game_details_dedup", **rows), details[1:])
+    assert_rows(job("game_details_duplicate_keys", **rows), [(1, 1, 7, 3, 2)])
+    violations = [(jan(1), 1, 7, "duplicate_key", 2), (jan(1), None, 8, "null_key", 1)]
+    assert_rows(job("fact_key_violations", **rows), violations)
+    assert_rows(
+        job("player_vertices_deduplicated", **rows),
+        [
+            ("7", "player", '{"player_name":"P7","number_of_games":2,"total_points":4,"teams":[1]}'),
+            ("8", "player", '{"player_name":"P8","number_of_games":1,"total_points":null,"teams":[null]}'),
+        ],
+    )
+
+
+def test_a_game_a_team_and_a_player_may_share_a_number(job):
+    rows = {"games": [game(1, 1, points=(None, None), home_wins=None)], "game_details": [detail(1, 1, 1, 6)] * 2}
+    unscored = '{"pts_home":null,"pts_away":null,"winning_team":2}'
+    assert_rows(job("game_vertices_load", **rows), [("1", "game", unscored)])
+    assert_rows(job("plays_on_edges_load", **rows), [("1", "player", "1", "team", "plays_on", '{"num_games":1}')])
+    career = '{"player_name":"P1","number_of_games":2,"total_points":12,"teams":[1]}'
+    assert_rows(job("edges_with_subject", **rows).select("edge_type", "subject_properties"), [("plays_in", career)])
+
+
+def test_types_compare_exactly(job):
+    vertices = [("1", kind, "{}") for kind in ("team", "Team", "Team", None)]
+    found = job("graph_type_violations", staged_vertices=vertices, staged_edges=[("1", "game", "2", "game ", "", "{}")])
+    expected = [("vertex_type", "Team", 2), ("vertex_type", None, 1), ("object_type", "game ", 1), ("edge_type", "", 1)]
+    assert_rows(found.drop("table_name"), expected)
+
+
+def test_a_triangle_of_teammates_from_different_games(job):
+    sides = [(1, 2), (2, 3), (1, 3), (1, 3), (1, 4), (1, 5)]
+    rows = {"game_details": [detail(number, 1, player) for number, side in enumerate(sides) for player in side]}
+    assert_rows(job("top_teammates", **rows).where("player_id = 1"), [(1, 1, 3, 2), (1, 2, 2, 1), (1, 3, 4, 1)])
+    counts = [(1, 4, 1, 1 / 6), (2, 2, 1, 1.0), (3, 2, 1, 1.0), (4, 1, 0, 0.0), (5, 1, 0, 0.0)]
+    assert_rows(job("teammate_triangles", **rows), counts)
