@@ -1,15 +1,17 @@
 """Finding and removing documents that hold passages of a benchmark, verbatim or lightly edited."""
 
 import math
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factloom.llm.frames import digest_of, packed, unpacked
-from factloom.llm.qgram_filter import LeakRule, PassageIndex, normalised
-from factloom.llm.text import map_texts
+from factloom.llm.frames import digest_of, packed, text_of, unpacked
+from factloom.llm.qgram_filter import LeakRule, Match, PassageIndex, normalised
+from factloom.llm.text import blocks, limit_arrow_batches, map_texts
 from factloom.operators.skew import join_listed
 from factloom.scratch import materialize, materialize_measured, release
 
@@ -24,14 +26,16 @@ def find_leaks(
     text_column: str = "text",
     rule: LeakRule = LeakRule(),
     chars_per_block: int = 500_000,
+    blocks_per_scan: int = 64,
 ) -> DataFrame:
     """The spans of whole texts that leak an item of ``benchmark``, which has an integer ``item_id`` and a ``text``.
 
     A row has the document's id and ``text_digest``, the ``item_id``, the ``start`` and ``end`` of the span
     in characters, and the ``edits`` of its closest passage. Overlapping passages of an item are one span.
 
-    Documents are never shuffled: the benchmark is sent to them, about ``chars_per_block`` characters (an index
-    of 40 MB) for each scan.
+    Documents are never shuffled: the benchmark is sent to them, in blocks of about ``chars_per_block``
+    characters. One scan of the documents serves ``blocks_per_scan`` blocks, by default 32 million characters.
+    A task holds these as plain text, and the index of one block (40 MB) at a time.
 
     Null and empty texts leak nothing, null ids are kept on both sides, a repeated document is reported each
     time and a repeated item once. Other columns are ignored; an empty table gives no rows.
@@ -44,8 +48,9 @@ def find_leaks(
     num_blocks = math.ceil((measured["chars"] or 1) / chars_per_block)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = []
-    for block in range(num_blocks):
-        held = items.where(F.pmod(F.xxhash64("text"), F.lit(num_blocks)) == block).toArrow()
+    in_blocks = items.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(num_blocks)))
+    for first in range(0, num_blocks, blocks_per_scan):
+        held = in_blocks.where(F.col("block").between(first, first + blocks_per_scan - 1)).toArrow()
         # The outer explode keeps Spark from searching each text a second time for an inferred filter.
         spans = texts.select("id", "text", F.inline_outer(_leaks("text", held, rule))).where("edits IS NOT NULL")
         found.append(materialize(spans.withColumn("text", digest_of("text")), "leaks"))
@@ -67,22 +72,40 @@ def drop_contaminated(
 
 
 def _leaks(text: str, items: pa.Table, rule: LeakRule) -> Column:
-    if not len(items):
-        return F.lit(None).cast(_LEAKS)
-    index = PassageIndex(items["text"].to_pylist(), rule)
-    item_ids = items["item_id"].to_pylist()
-
-    def search(texts: list[str]) -> pa.Array:
-        leaks, latest = [[] for _ in texts], {}
-        for match in sorted(index.matches(texts), key=lambda match: match.start):
-            item_id = item_ids[match.item]
-            span = latest.get((match.text, item_id))
-            if span and match.start <= span["end"]:
-                span.update(end=max(span["end"], match.end), edits=min(span["edits"], match.edits))
-            else:
-                span = {"item_id": item_id, "start": match.start, "end": match.end, "edits": match.edits}
-                latest[match.text, item_id] = span
-                leaks[match.text].append(span)
-        return pa.array(leaks, pa.list_(_LEAK))
-
-    return map_texts(text, search, _LEAKS)
+    """The spans of a text that leak the items. Each batch of texts is searched for one ``block`` after another."""
+    limit_arrow_batches()
+
+    @F.arrow_udf(_LEAKS)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=1)
+        def indexed(block: int) -> tuple[PassageIndex, list[int | None]]:
+            members = items.filter(pc.equal(items["block"], block))
+            return PassageIndex(members["text"].to_pylist(), rule), members["item_id"].to_pylist()
+
+        block_numbers = items["block"].unique().to_pylist()
+        for batch in batches:
+            leaks = [[] for _ in range(len(batch))]
+            for index, item_ids in map(indexed, block_numbers):
+                first_text = 0
+                for texts in blocks(batch):
+                    for number, span in _spans(index.matches(texts), item_ids):
+                        leaks[first_text + number].append(span)
+                    first_text += len(texts)
+            yield pa.array(leaks, pa.list_(_LEAK))
+
+    return search(text_of(text))
+
+
+def _spans(matches: Iterable[Match], item_ids: list[int | None]) -> list[tuple[int, dict]]:
+    """Each text's number with a span for every run of overlapping matches of one item."""
+    spans, latest = [], {}
+    for match in sorted(matches, key=lambda match: match.start):
+        item_id = item_ids[match.item]
+        span = latest.get((match.text, item_id))
+        if span and match.start <= span["end"]:
+            span.update(end=max(span["end"], match.end), edits=min(span["edits"], match.edits))
+        else:
+            span = {"item_id": item_id, "start": match.start, "end": match.end, "edits": match.edits}
+            latest[match.text, item_id] = span
+            spans.append((match.text, span))
+    return spans

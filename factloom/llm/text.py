@@ -23,16 +23,20 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def map_texts(text: Column | str, function: Callable[[list[str]], pa.Array], return_type: str) -> Column:
-    """A column computed by a function from a block of texts to an array of their results.
+def limit_arrow_batches() -> None:
+    """Give the session a smaller limit on Arrow batches, unless it has set its own.
 
-    Spark's default Arrow batches would hold several copies of 64 MB of text in every task, though it reads
-    a block at a time. So the session gets a smaller limit, unless it has set its own.
+    Spark's default would hold several copies of 64 MB of text in every task, though it reads a block at a time.
     """
     settings = SparkSession.active().conf
     if settings.get(_ARROW_BATCH_SETTING, None) is None:
         settings.set(_ARROW_BATCH_SETTING, 16 * BLOCK_BYTES)
 
+
+def map_texts(text: Column | str, function: Callable[[list[str]], pa.Array], return_type: str) -> Column:
+    """A column computed by a function from a block of texts to an array of their results."""
+    limit_arrow_batches()
+
     @F.arrow_udf(return_type)
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(block) for block in blocks(texts)])

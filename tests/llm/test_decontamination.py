@@ -67,6 +67,16 @@ def test_spans_point_into_the_original_text(frame, texts_frame, chars_per_block)
     assert found == [(0, 0, items[0], 0), (0, 1, shouted, 0), (1, 2, typos, 4)]
 
 
+@pytest.mark.parametrize(("blocks_per_scan", "num_scans"), [(64, 1), (4, 2)])
+def test_one_scan_serves_many_blocks_of_the_benchmark(frame, texts_frame, blocks_per_scan, num_scans):
+    items = [prose(seed, 40)[:99] + "a" for seed in range(100, 124)]
+    docs = texts_frame([LONG_TEXT, *(f"{prose(n + 200)} {item}" for n, item in enumerate(items))])
+    benchmark = frame(BENCHMARK, list(enumerate(items)))
+    leaks = find_leaks(docs, benchmark, chars_per_block=300, blocks_per_scan=blocks_per_scan)
+    assert_rows(leaks.select("doc_id", "item_id"), [(n + 1, n) for n in range(len(items))])
+    assert len({path.rpartition("/")[0] for path in leaks.inputFiles()}) == num_scans
+
+
 def test_a_leak_is_found_across_stretches_but_not_across_texts():
     passage = prose(7, 30)[:80].strip()
     index, start = PassageIndex([passage], LeakRule()), BLOCK_BYTES + BLOCK_ROWS - 40
