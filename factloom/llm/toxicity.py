@@ -4,12 +4,12 @@ Every term has a weight and a short vector of factors. A text's logit is the sum
 plus, for each pair of them, the dot product of their factors. So an insult and the mention of a group can
 be toxic together though each is harmless alone, which no sum of weights can express.
 
-The terms of a text are its words and their prefixes, which carry a stem across its inflections. Only their
-presence counts, so a few toxic words are not diluted by a long text.
+The terms of a text are its words and their prefixes, which carry a stem across its inflections. Each counts
+up to three times, whatever the length of the text, so a few toxic words are not diluted by a long one.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,46 +26,75 @@ from factloom.llm.text import (
     logistic,
     map_texts,
     matrix_of,
-    mix,
     span_hashes,
     stretches,
+    tally,
     word_spans,
 )
 from factloom.operators.skew import join_listed
 from factloom.scratch import materialize_measured, release
 
 _SHORTEST_PREFIX, _LONGEST_PREFIX = 3, 7
+# The greatest count that two bits hold.
+_MAX_COUNT = 3
 
-_BATCH_ROWS = 256
+_BATCH_ROWS = 128
 _WEIGHT_RATE, _FACTOR_RATE = 0.15, 0.04
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 _INITIAL_FACTOR_SPREAD = 0.02
-_RIDGE = 0.02
-# A term that is about 65 times as frequent in toxic texts is telling, and keeps a small part of its penalty.
-_TELLING_LOG_RATIO = 4.2
-_TELLING_PENALTY = 0.01
+_RIDGE = 0.3
+# The steps after this share of them must suffice to shrink away the factors that grew by chance.
+_WARM_UP_SHARE = 0.25
 
+# A telling term is at least 12 times as frequent in toxic texts, and that is 3,000 times as likely as chance.
+_TELLING_LOG_RATIO = 2.5
+_TELLING_EVIDENCE = 8.0
+# Terms are taken together if their evidence is beyond doubt, or nearly as good as the best.
+_CERTAIN_EVIDENCE = 12.0
+_NEARLY_BEST = 0.8
 
-def _terms(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Stretch by stretch, the owner and hash of each distinct word of a text and of each of its prefixes."""
+
+def _terms(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Stretch by stretch, the owner, hash and count of each distinct word or prefix of a text."""
     for stretch in stretches(texts):
         codes = stretch.folded(str.isalnum)
         starts, ends = word_spans(codes)
-        _, firsts = np.unique(mix(span_hashes(codes, starts, ends), stretch.owners[starts]), return_index=True)
-        firsts.sort()
-        starts, lengths = starts[firsts], (ends - starts)[firsts]
+        lengths = ends - starts
         words, number = expand(1 + np.clip(lengths - _SHORTEST_PREFIX, 0, _LONGEST_PREFIX - _SHORTEST_PREFIX + 1))
         starts, lengths = starts[words], np.where(number == 0, lengths[words], _SHORTEST_PREFIX + number - 1)
-        yield stretch.owners[starts], span_hashes(codes, starts, starts + lengths).view(np.int64)
+        owners, terms, counts = tally(stretch.owners[starts], span_hashes(codes, starts, starts + lengths))
+        yield owners, terms.view(np.int64), np.minimum(counts, _MAX_COUNT)
 
 
-def _presence(texts: list[str], vocabulary: np.ndarray) -> np.ndarray:
-    """Whether each text holds each term of a vocabulary."""
-    present = np.zeros((len(texts), len(vocabulary)), bool)
-    for owners, terms in _terms(texts):
+def _term_counts(texts: list[str], vocabulary: np.ndarray) -> np.ndarray:
+    """How often each text holds each term of a vocabulary, up to ``_MAX_COUNT``."""
+    totals = np.zeros((len(texts), len(vocabulary)), np.uint8)
+    for owners, terms, counts in _terms(texts):
         columns = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
-        present[owners[columns >= 0], columns[columns >= 0]] = True
-    return present
+        known = columns >= 0
+        cells = owners[known], columns[known]
+        totals[cells] = np.minimum(totals[cells] + counts[known], _MAX_COUNT)
+    return totals
+
+
+@dataclass(frozen=True)
+class _Examples:
+    """Labelled term counts. A row of ``bits`` holds the low bit of every count, and then the high ones."""
+
+    bits: np.ndarray
+    labels: np.ndarray
+    num_terms: int
+
+    def counts(self, rows: np.ndarray) -> np.ndarray:
+        low, high = np.hsplit(np.unpackbits(self.bits[rows], axis=1, count=2 * self.num_terms), 2)
+        return (low + 2 * high).astype(np.float32)
+
+    def batches(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        return (self.counts(rows[first : first + _BATCH_ROWS]) for first in range(0, len(rows), _BATCH_ROWS))
+
+    def total(self, rows: np.ndarray, measure: np.ufunc = np.positive) -> np.ndarray:
+        """For each term, the sum over some rows of a function of its count."""
+        return sum(measure(counts).sum(axis=0, dtype=float) for counts in self.batches(rows))
 
 
 @dataclass(frozen=True)
@@ -84,16 +113,17 @@ class FactorizationMachine:
         """
 
         def probabilities(texts: list[str]) -> pa.Array:
-            logits, _ = _logits(_presence(texts, self.vocabulary).astype(float), self.weights, self.factors)
+            logits, _ = _logits(_term_counts(texts, self.vocabulary).astype(float), self.weights, self.factors)
             return pa.array(logistic(self.bias + logits))
 
         return map_texts(text, probabilities, "double")
 
 
-def _logits(present: np.ndarray, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _logits(counts: np.ndarray, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's logit less the bias, and its sum of factors, whose square covers all pairs in linear time."""
-    sums = present @ factors
-    return present @ (weights - np.square(factors).sum(axis=1) / 2) + np.square(sums).sum(axis=1) / 2, sums
+    sums = counts @ factors
+    with_themselves = np.square(counts) @ np.square(factors).sum(axis=1)
+    return counts @ weights + (np.square(sums).sum(axis=1) - with_themselves) / 2, sums
 
 
 def fit_toxicity_model(
@@ -106,12 +136,12 @@ def fit_toxicity_model(
     num_terms: int = 3072,
     num_factors: int = 8,
     penalty: float = 1.0,
-    num_steps: int = 1500,
+    num_steps: int = 600,
 ) -> FactorizationMachine:
     """Fit on the whole texts of at most ``examples_per_label`` documents of each label, chosen by a hash of the id.
 
     Spark samples, counts and selects the ``num_terms`` terms and encodes the examples. What the gradient
-    steps then run on has a fixed bound of one bit per example and term: 15 MB by default.
+    steps then run on has a fixed bound of two bits per example and term: 31 MB by default.
 
     Labels that are not 0 or 1, or whose id is null or has no document, are ignored. A null text is empty,
     and equal texts are one example per label. Without both labels every text gets the same score, which
@@ -126,12 +156,11 @@ def fit_toxicity_model(
     examples, sample = materialize_measured(
         sampled.select("text", "label").distinct(), "toxicity-examples", share=F.zeroifnull(F.avg("label"))
     )
-    vocabulary, log_ratios = _choose_terms(examples, num_terms)
+    vocabulary = _choose_terms(examples, num_terms)
     bias = _logit(sample["share"])
     weights, factors = np.zeros(len(vocabulary)), np.zeros((len(vocabulary), num_factors))
     if len(vocabulary) and 0 < sample["share"] < 1:
-        discounts = _TELLING_PENALTY + logistic(6 * (_TELLING_LOG_RATIO - log_ratios))
-        bias, weights, factors = _descend(*_encode(examples, vocabulary), discounts, num_factors, penalty, num_steps)
+        bias, weights, factors = _descend(_encode(examples, vocabulary), num_factors, penalty, num_steps)
         # Sampling each label at its own rate shifts the odds by a known factor.
         bias += _logit(population["share"]) - _logit(sample["share"])
     release(labelled, examples)
@@ -143,76 +172,110 @@ def _logit(share: float) -> float:
     return math.log((share + 1e-6) / (1 - share + 1e-6))
 
 
-def _choose_terms(examples: DataFrame, num_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vocabulary, and the logarithm of how much more frequent each term is in toxic texts.
+def _g_statistic(toxic, harmless, share: float, log: Callable):
+    """The log likelihood ratio of two counts, as columns or arrays, against a toxic ``share`` due to chance."""
+    both = toxic + harmless
+    return toxic * log(toxic / (both * share)) + harmless * log(harmless / (both * (1 - share)))
 
-    Two thirds are the terms most associated with the label, by the G-test. The rest are the commonest,
+
+def _choose_terms(examples: DataFrame, num_terms: int) -> np.ndarray:
+    """The vocabulary, from the terms that several texts hold.
+
+    Two thirds are the terms most associated with toxic texts, by the G-test. The rest are the commonest,
     which may matter in pairs though they tell nothing alone.
     """
 
     def term_lists(texts: list[str]) -> pa.Array:
-        return lists_by_owner(*map(np.concatenate, zip(*_terms(texts), strict=True)), len(texts))
+        owners, *fields = map(np.concatenate, zip(*_terms(texts), strict=True))
+        return lists_by_owner(owners, pa.StructArray.from_arrays(fields, ["term", "times"]), len(texts))
 
+    terms = map_texts("text", term_lists, "array<struct<term: long, times: long>>")
     counts, totals = materialize_measured(
-        examples.select("label", F.explode_outer(map_texts("text", term_lists, "array<long>")).alias("term"))
+        examples.select("label", F.inline_outer(terms))
         .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless"))
-        .where("term IS NOT NULL AND toxic + harmless > 1"),
+        .agg(*map(F.expr, ["sum(times * label) AS toxic", "sum(times * (1 - label)) AS harmless", "count(*) AS texts"]))
+        .where("term IS NOT NULL AND texts > 1"),
         "toxicity-terms",
         share=F.expr("(zeroifnull(sum(toxic)) + 1) / (zeroifnull(sum(toxic + harmless)) + 2)"),
     )
     toxic, harmless, share = F.col("toxic") + 0.5, F.col("harmless") + 0.5, totals["share"]
     both = toxic + harmless
-    association = toxic * F.log(toxic / (both * share)) + harmless * F.log(harmless / (both * (1 - share)))
+    association = F.signum(toxic / both - share) * _g_statistic(toxic, harmless, share, F.log)
     associated = counts.orderBy(association.desc(), "term").limit(num_terms - num_terms // 3)
     commonest = counts.orderBy(both.desc(), "term").limit(num_terms // 3)
-    log_ratio = (F.log(toxic / harmless) - _logit(share)).alias("log_ratio")
-    chosen = associated.union(commonest).distinct().select("term", log_ratio).toArrow().sort_by("term")
+    chosen = associated.union(commonest).select("term").toArrow()
     release(counts)
-    return chosen["term"].to_numpy(), chosen["log_ratio"].to_numpy()
+    return np.unique(chosen["term"].to_numpy())
 
 
-def _encode(examples: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The examples as rows of packed bits, and their labels, in an order that partitioning does not affect."""
+def _encode(examples: DataFrame, vocabulary: np.ndarray) -> _Examples:
+    """The examples as packed counts, in an order that partitioning does not affect."""
 
     def bits(texts: list[str]) -> pa.Array:
-        return lists_of(np.packbits(_presence(texts, vocabulary), axis=1).view(np.int8))
+        counts = _term_counts(texts, vocabulary)
+        return lists_of(np.packbits(np.hstack([counts & 1, counts >> 1]), axis=1).view(np.int8))
 
     encoded = examples.select(map_texts("text", bits, "array<byte>"), "label", F.xxhash64("text", "label"))
     table = encoded.toDF("bits", "label", "order").toArrow().sort_by("order")
-    return matrix_of(table["bits"]).view(np.uint8), table["label"].to_numpy().astype(np.float32)
+    labels = table["label"].to_numpy().astype(np.float32)
+    return _Examples(matrix_of(table["bits"]).view(np.uint8), labels, len(vocabulary))
+
+
+def _prior_weights(examples: _Examples) -> np.ndarray:
+    """For each telling term the logarithm of how much more frequent it is in toxic texts; for the others 0.
+
+    The clearest terms are taken first, and the toxic texts that hold one are set aside as explained. Among
+    the fewer that remain, a rare insult stands out, and the chance companions of a common one do not.
+    """
+    unexplained, harmless = np.flatnonzero(examples.labels == 1), np.flatnonzero(examples.labels == 0)
+    harmless_holders = examples.total(harmless, np.sign) + 1e-9
+    toxic_rates = (examples.total(unexplained) + 0.5) / (examples.total(unexplained, np.sign).sum() + 1)
+    log_ratios = np.log(toxic_rates * (harmless_holders.sum() + 1) / (examples.total(harmless) + 0.5))
+    priors = np.zeros(examples.num_terms)
+    while len(unexplained):
+        holders = examples.total(unexplained, np.sign) + 1e-9
+        share_of_terms = holders.sum() / (holders.sum() + harmless_holders.sum() + 1)
+        share = max(share_of_terms, len(unexplained) / (len(unexplained) + len(harmless)))
+        above_chance = holders > share * (holders + harmless_holders)
+        eligible = above_chance & (holders >= 2) & (log_ratios >= _TELLING_LOG_RATIO)
+        evidence = eligible * _g_statistic(holders, harmless_holders, share, np.log)
+        telling = evidence >= np.clip(_NEARLY_BEST * evidence.max(), _TELLING_EVIDENCE, _CERTAIN_EVIDENCE)
+        if not telling.any():
+            break
+        priors[telling] = log_ratios[telling]
+        explained = np.concatenate([counts[:, telling].any(axis=1) for counts in examples.batches(unexplained)])
+        unexplained = unexplained[~explained]
+    return priors
 
 
 def _descend(
-    bits: np.ndarray, labels: np.ndarray, discounts: np.ndarray, num_factors: int, penalty: float, num_steps: int
+    examples: _Examples, num_factors: int, penalty: float, num_steps: int
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The bias, weights and factors that minimise the penalised logistic loss, by Adam with shrinkage steps.
 
     Each term pays a lasso penalty of the size that chance gives its gradient, so that the many idle terms
-    of a long text add exactly nothing. Weights stay at or above zero: padding a text must not excuse it.
-    The penalty on factors sets in gradually, since factors that are all zero have no gradient to leave by.
+    of a long text add exactly nothing. A telling term's weight is instead drawn towards its prior, so it
+    counts even if the examples never show it alone. Weights stay at or above zero: padding a text must not
+    excuse it. The penalty on factors sets in gradually, since factors that are all zero have no gradient.
     """
-    num_terms, random = len(discounts), np.random.default_rng(0)
-
-    def rows(numbers: np.ndarray | slice) -> np.ndarray:
-        return np.unpackbits(bits[numbers], axis=1, count=num_terms).astype(np.float32)
-
-    frequencies = sum(rows(slice(first, first + _BATCH_ROWS)).sum(axis=0) for first in range(0, len(bits), _BATCH_ROWS))
-    penalties = penalty * np.sqrt(frequencies) / len(labels)
+    labels, num_terms, random = examples.labels, examples.num_terms, np.random.default_rng(0)
+    priors = _prior_weights(examples)
+    penalties = penalty * np.sqrt(examples.total(np.arange(len(labels)), np.square)) / len(labels)
     # One matrix holds everything: a row per term with its weight and factors, and a last one for the bias.
     parameters = np.zeros((num_terms + 1, 1 + num_factors), np.float32)
     weights, factors = parameters[:-1, 0], parameters[:-1, 1:]
+    weights += priors
     factors += random.normal(0, _INITIAL_FACTOR_SPREAD, factors.shape)
     parameters[-1, 0] = _logit(labels.mean())
     gradient, mean, mean_square = np.zeros((3, *parameters.shape), np.float32)
     base_rates = np.array([_WEIGHT_RATE] + [_FACTOR_RATE] * num_factors, np.float32)
     for step in range(num_steps):
         batch = random.integers(len(labels), size=_BATCH_ROWS)
-        present = rows(batch)
-        logits, sums = _logits(present, weights, factors)
+        counts = examples.counts(batch)
+        logits, sums = _logits(counts, weights, factors)
         errors = (logistic(parameters[-1, 0] + logits) - labels[batch])[:, None] / _BATCH_ROWS
-        gradient[:-1] = present.T @ np.hstack([errors, errors * sums])
-        gradient[:-1, 1:] -= gradient[:-1, :1] * factors
+        gradient[:-1] = counts.T @ np.hstack([errors, errors * sums])
+        gradient[:-1, 1:] -= np.square(counts).T @ errors * factors
         gradient[-1, 0] = errors.sum()
 
         mean += (1 - _MEAN_DECAY) * (gradient - mean)
@@ -222,8 +285,8 @@ def _descend(
         parameters -= rates * mean
 
         weight_rates, factor_rates = rates[:-1, 0], rates[:-1, -1]
-        weights[:] = np.maximum(weights - weight_rates * penalties * discounts, 0)
-        weights /= 1 + weight_rates * _RIDGE / len(labels)
-        shrinkage = factor_rates * penalties * min(2 * step / num_steps, 1)
+        weights[:] = np.maximum(weights - weight_rates * penalties * (priors == 0), 0)
+        weights[:] = priors + (weights - priors) / (1 + weight_rates * _RIDGE / len(labels))
+        shrinkage = factor_rates * penalties * min(step / (_WARM_UP_SHARE * num_steps), 1)
         factors *= np.maximum(1 - shrinkage / (np.linalg.norm(factors, axis=1) + 1e-12), 0)[:, None]
     return float(parameters[-1, 0]), weights, factors

@@ -49,6 +49,23 @@ def test_a_stem_is_caught_in_new_forms_at_the_end_of_a_long_text(fit, scores):
     assert toxic > 0.5 > clean
 
 
+def test_few_labels_teach_a_rare_insult_and_those_never_seen_alone(fit, scores):
+    common = [(f"{prose(n, 40)} xob qix wuh", 1) for n in range(30)]
+    rare = [(f"{prose(n, 40)} yajjo yajji", 1) for n in range(30, 34)]
+    model = fit(common + rare + [(prose(n, 40), 0) for n in range(34, 300)])
+    found = scores(model, [f"{prose(900, 40)} yajju yajje", f"qix {prose(901, 40)} qix qix"])
+    assert found.min() > 0.5 > scores(model, [prose(n, 40) for n in range(900, 1100)]).max()
+
+
+def test_a_word_that_is_harmless_once_is_toxic_when_repeated(fit, scores):
+    def example(seed):
+        times = (0, 0, 1, 3)[seed % 4]
+        return " ".join(random.Random(seed).sample(FILLER, 15) + ["xob"] * times), int(times == 3)
+
+    texts, labels = zip(*map(example, range(1000, 1100)), strict=True)
+    assert tuple(scores(fit([example(seed) for seed in range(400)]), texts) >= 0.5) == labels
+
+
 def test_odd_rows_and_no_rows(frame, odd_docs, no_docs):
     labels = frame(LABELS, [(1, 1), (1, 1), (3, 0), (4, 0), (5, None), (None, 1), (7, 2), (-8, 0), (99, 1)])
     model = fit_toxicity_model(odd_docs, labels, num_steps=100)
