@@ -52,6 +52,8 @@ _TELLING_EVIDENCE = 8.0
 # Terms are taken together if their evidence is beyond doubt, or nearly as good as the best.
 _CERTAIN_EVIDENCE = 12.0
 _NEARLY_BEST = 0.8
+# Beyond this many toxic examples the priors fade: the words of a much copied text look telling too.
+_FEW_TOXIC_EXAMPLES = 100
 
 
 def _terms(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -245,7 +247,7 @@ def _prior_weights(examples: _Examples) -> np.ndarray:
         priors[telling] = log_ratios[telling]
         explained = np.concatenate([counts[:, telling].any(axis=1) for counts in examples.batches(unexplained)])
         unexplained = unexplained[~explained]
-    return priors
+    return priors * min(_FEW_TOXIC_EXAMPLES / examples.labels.sum(), 1)
 
 
 def _descend(
