@@ -6,11 +6,17 @@ be toxic together though each is harmless alone, which no sum of weights can exp
 
 The terms of a text are its words and their prefixes, which carry a stem across its inflections. Each counts
 up to three times, whatever the length of the text, so a few toxic words are not diluted by a long one.
+
+Every term of the examples has a row in the model's table, and only the penalty keeps a row at zero. If there are
+more terms than the table has rows, about four million, they share the rows by their hashes. None is left out.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
+from tempfile import TemporaryFile
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,33 +24,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factloom.llm.frames import bounded_sample, text_of
-from factloom.llm.text import (
-    expand,
-    lists_by_owner,
-    lists_of,
-    logistic,
-    map_texts,
-    matrix_of,
-    span_hashes,
-    stretches,
-    tally,
-    word_spans,
-)
+from factloom.llm.frames import bounded_sample, digest_of, text_of
+from factloom.llm.near_duplicates import near_duplicate_classes
+from factloom.llm.text import expand, logistic, map_texts, span_hashes, stretches, tally, word_spans
 from factloom.operators.skew import join_listed
-from factloom.scratch import materialize_measured, release
+from factloom.scratch import materialize, materialize_measured, release
 
 _SHORTEST_PREFIX, _LONGEST_PREFIX = 3, 7
 # The greatest count that two bits hold.
 _MAX_COUNT = 3
+_HASH_BITS, _TABLE_BITS = 56, 22
 
+_ENTRIES_AT_ONCE = 1 << 20
 _BATCH_ROWS = 128
 _WEIGHT_RATE, _FACTOR_RATE = 0.15, 0.04
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 _INITIAL_FACTOR_SPREAD = 0.02
+# The factors of terms that this share of the examples hold start at random, and the others at zero.
+_COMMON_SHARE = 0.05
+# A long text adds up the steps of all its factors, so together they are as large as those of so many terms.
+_FULL_RATE_TERMS = 256
 _RIDGE = 0.3
 # The steps after this share of them must suffice to shrink away the factors that grew by chance.
 _WARM_UP_SHARE = 0.25
+# The loss has settled once a descent lowers it by less than this share of it, plus this amount.
+_SETTLED_SHARE, _SETTLED_AMOUNT = 0.01, 1e-5
 
 # A telling term is at least 12 times as frequent in toxic texts, and that is 3,000 times as likely as chance.
 _TELLING_LOG_RATIO = 2.5
@@ -52,61 +56,106 @@ _TELLING_EVIDENCE = 8.0
 # Terms are taken together if their evidence is beyond doubt, or nearly as good as the best.
 _CERTAIN_EVIDENCE = 12.0
 _NEARLY_BEST = 0.8
+# Those below this share of the best wait their turn: the words that rewrites of one text share look certain too.
+_FAR_WEAKER = 0.1
 # Beyond this many toxic examples the priors fade: the words of a much copied text look telling too.
 _FEW_TOXIC_EXAMPLES = 100
 
 
-def _terms(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Stretch by stretch, the owner, hash and count of each distinct word or prefix of a text."""
+class _Counts(NamedTuple):
+    """A sparse matrix of texts by terms: how many ``times`` each of the ``owners`` holds each of its ``terms``."""
+
+    owners: np.ndarray
+    terms: np.ndarray
+    times: np.ndarray
+    num_texts: int
+
+    def renumbered(self, terms: np.ndarray) -> "_Counts":
+        """The entries with new numbers for their terms, less those that get a negative one."""
+        kept = np.flatnonzero(terms >= 0)
+        return _Counts(self.owners[kept], terms[kept], self.times[kept], self.num_texts)
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.owners, values, self.num_texts)
+
+
+def _term_counts(texts: list[str]) -> _Counts:
+    """How often each text holds each of its hashed words and prefixes, up to ``_MAX_COUNT``."""
+    parts = []
     for stretch in stretches(texts):
         codes = stretch.folded(str.isalnum)
         starts, ends = word_spans(codes)
         lengths = ends - starts
         words, number = expand(1 + np.clip(lengths - _SHORTEST_PREFIX, 0, _LONGEST_PREFIX - _SHORTEST_PREFIX + 1))
         starts, lengths = starts[words], np.where(number == 0, lengths[words], _SHORTEST_PREFIX + number - 1)
-        owners, terms, counts = tally(stretch.owners[starts], span_hashes(codes, starts, starts + lengths))
-        yield owners, terms.view(np.int64), np.minimum(counts, _MAX_COUNT)
-
-
-def _term_counts(texts: list[str], vocabulary: np.ndarray) -> np.ndarray:
-    """How often each text holds each term of a vocabulary, up to ``_MAX_COUNT``."""
-    totals = np.zeros((len(texts), len(vocabulary)), np.uint8)
-    for owners, terms, counts in _terms(texts):
-        columns = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
-        known = columns >= 0
-        cells = owners[known], columns[known]
-        totals[cells] = np.minimum(totals[cells] + counts[known], _MAX_COUNT)
-    return totals
+        parts.append(tally(stretch.owners[starts], span_hashes(codes, starts, starts + lengths)))
+    owners, terms, times = map(np.concatenate, zip(*parts, strict=True))
+    if len(parts) > 1:
+        which, _ = expand(np.minimum(times, _MAX_COUNT))
+        owners, terms, times = tally(owners[which], terms[which] << 64 - _HASH_BITS)
+    return _Counts(owners, terms.view(np.int64), np.minimum(times, _MAX_COUNT), len(texts))
 
 
-@dataclass(frozen=True)
 class _Examples:
-    """Labelled term counts. A row of ``bits`` holds the low bit of every count, and then the high ones."""
-
-    bits: np.ndarray
-    labels: np.ndarray
-    num_terms: int
+    """Labelled term counts, in an order that partitioning does not affect.
 
-    def counts(self, rows: np.ndarray) -> np.ndarray:
-        low, high = np.hsplit(np.unpackbits(self.bits[rows], axis=1, count=2 * self.num_terms), 2)
-        return (low + 2 * high).astype(np.float32)
+    They lie in a mapped file, so long texts need not fit in memory together. An entry holds a term's number
+    above the two bits of its count. ``vocabulary`` gives each number's hash, less its lowest ``shift`` bits.
+    """
 
-    def batches(self, rows: np.ndarray) -> Iterator[np.ndarray]:
-        return (self.counts(rows[first : first + _BATCH_ROWS]) for first in range(0, len(rows), _BATCH_ROWS))
+    def __init__(self, encoded: DataFrame, file: BinaryIO) -> None:
+        described = []
+        for entries, label, order in encoded.toLocalIterator(prefetchPartitions=True):
+            described.append((order, label, file.tell() // 8, len(entries) // 8))
+            file.write(entries)
+        file.flush()
+        _, self.labels, self._starts, self._sizes = np.array(sorted(described)).T
+        self._entries = np.asarray(np.memmap(file, np.int64))
+        self.vocabulary, self.shift = np.zeros(0, np.int64), 0
+        parts = np.array_split(self._entries, math.ceil(len(self._entries) / _ENTRIES_AT_ONCE))
+        for entries in parts:
+            self.vocabulary = _distinct(np.append(self.vocabulary, entries >> 2 + self.shift))
+            if len(self.vocabulary) > 1 << _TABLE_BITS:
+                self.shift = _HASH_BITS - _TABLE_BITS
+                self.vocabulary = _distinct(self.vocabulary >> self.shift)
+        for entries in parts:
+            entries[:] = np.searchsorted(self.vocabulary, entries >> 2 + self.shift) << 2 | entries & _MAX_COUNT
+        self.num_terms, self.rows = len(self.vocabulary), np.arange(len(described))
+
+    def _entries_of(self, row: int) -> np.ndarray:
+        return self._entries[self._starts[row] : self._starts[row] + self._sizes[row]]
+
+    def counts(self, rows: np.ndarray) -> _Counts:
+        entries = np.concatenate([self._entries_of(row) for row in rows], dtype=np.intp)
+        owners = np.repeat(np.arange(len(rows)), self._sizes[rows])
+        return _Counts(owners, entries >> 2, (entries & _MAX_COUNT).astype(float), len(rows))
 
     def total(self, rows: np.ndarray, measure: np.ufunc = np.positive) -> np.ndarray:
         """For each term, the sum over some rows of a function of its count."""
-        return sum(measure(counts).sum(axis=0, dtype=float) for counts in self.batches(rows))
+        totals = np.zeros(self.num_terms)
+        for counts in map(self.counts, _batches(rows)):
+            np.add.at(totals, counts.terms, measure(counts.times))
+        return totals
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(hashes)
+    return ordered[np.diff(ordered, prepend=-1) != 0]
+
+
+def _batches(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, math.ceil(len(rows) / _BATCH_ROWS))
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """A bias, and for each hashed term of the ``vocabulary`` a weight and a row of factors."""
+    """A bias, and a weight and factors for each term whose hash, less ``shift`` bits, is in the ``vocabulary``."""
 
     vocabulary: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
+    shift: int = 0
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. Null and empty texts get that of the bias alone.
@@ -115,17 +164,28 @@ class FactorizationMachine:
         """
 
         def probabilities(texts: list[str]) -> pa.Array:
-            logits, _ = _logits(_term_counts(texts, self.vocabulary).astype(float), self.weights, self.factors)
+            counts = _term_counts(texts)
+            numbers = pc.index_in(counts.terms >> self.shift, pa.array(self.vocabulary)).fill_null(-1).to_numpy()
+            logits, _ = _logits(counts.renumbered(numbers), self.weights, self.factors.T)
             return pa.array(logistic(self.bias + logits))
 
         return map_texts(text, probabilities, "double")
 
 
-def _logits(counts: np.ndarray, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's logit less the bias, and its sum of factors, whose square covers all pairs in linear time."""
-    sums = counts @ factors
-    with_themselves = np.square(counts) @ np.square(factors).sum(axis=1)
-    return counts @ weights + (np.square(sums).sum(axis=1) - with_themselves) / 2, sums
+def _logits(counts: _Counts, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each text's logit less the bias, and its sum of each factor, whose square covers all pairs in linear time."""
+    terms, times = counts.terms, counts.times
+    sums = [counts.per_text(times * factor[terms]) for factor in factors]
+    alone = counts.per_text(times * (weights[terms] - times * np.square(factors).sum(axis=0)[terms] / 2))
+    return alone + sum(map(np.square, sums)) / 2, sums
+
+
+def _slopes(counts: _Counts, errors: np.ndarray, sums: list[np.ndarray], factors: np.ndarray) -> Iterator[np.ndarray]:
+    """What each entry adds to the gradient of its term's weight, and then to that of each of its factors."""
+    pulls = counts.times * errors[counts.owners]
+    yield pulls
+    for total, factor in zip(sums, factors, strict=True):
+        yield pulls * (total[counts.owners] - counts.times * factor[counts.terms])
 
 
 def fit_toxicity_model(
@@ -135,92 +195,74 @@ def fit_toxicity_model(
     text_column: str = "text",
     label_column: str = "toxic",
     examples_per_label: int = 20_000,
-    num_terms: int = 3072,
     num_factors: int = 8,
     penalty: float = 1.0,
     num_steps: int = 600,
 ) -> FactorizationMachine:
-    """Fit on the whole texts of at most ``examples_per_label`` documents of each label, chosen by a hash of the id.
+    """Fit on all terms of at most ``examples_per_label`` documents of each label, chosen by a hash of the id.
 
-    Spark samples, counts and selects the ``num_terms`` terms and encodes the examples. What the gradient
-    steps then run on has a fixed bound of two bits per example and term: 31 MB by default.
+    A class of equal and near-duplicate texts is one example per label. Spark finds the classes before it samples,
+    so copies crowd out nothing, and encodes the sample. The gradient steps read it from a temporary file, of eight
+    bytes per distinct term of an example. They go on, at least ``num_steps`` at a time, until the loss settles.
 
-    Labels that are not 0 or 1, or whose id is null or has no document, are ignored. A null text is empty,
-    and equal texts are one example per label. Without both labels every text gets the same score, which
-    is above 0.5 only if all labels are 1; so it is with empty tables. Other columns are ignored.
+    Labels that are not 0 or 1, or whose id is null or has no document, are ignored. A null text is empty.
+    Without both labels every text gets the same score, which is above 0.5 only if all labels are 1; so it
+    is with empty tables. Other columns are ignored.
     """
-    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
-    labelled, population = materialize_measured(
-        known.where("id IS NOT NULL AND label IN (0, 1)"), "toxicity-labels", share=F.zeroifnull(F.avg("label"))
-    )
+    given = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+    known = given.where("id IS NOT NULL AND label IN (0, 1)").distinct()
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
-    sampled = join_listed(texts, bounded_sample(labelled, "label", "id", examples_per_label), ["id"])
-    examples, sample = materialize_measured(
-        sampled.select("text", "label").distinct(), "toxicity-examples", share=F.zeroifnull(F.avg("label"))
+    labelled = materialize(join_listed(texts, known, ["id"]).withColumn("digest", digest_of("text")), "toxicity-texts")
+    firsts, population = materialize_measured(
+        _first_of_each_class(labelled), "toxicity-classes", share=F.zeroifnull(F.avg("label"))
     )
-    vocabulary = _choose_terms(examples, num_terms)
-    bias = _logit(sample["share"])
-    weights, factors = np.zeros(len(vocabulary)), np.zeros((len(vocabulary), num_factors))
-    if len(vocabulary) and 0 < sample["share"] < 1:
-        bias, weights, factors = _descend(_encode(examples, vocabulary), num_factors, penalty, num_steps)
+    sampled = join_listed(labelled, bounded_sample(firsts, "label", "id", examples_per_label), firsts.columns)
+    encoded, sample = materialize_measured(
+        _encode(sampled), "toxicity-examples", share=F.zeroifnull(F.avg("label")), size=F.sum(F.length("entries"))
+    )
+    vocabulary, shift = np.zeros(0, np.int64), 0
+    bias, parameters = _logit(sample["share"]), np.zeros((1 + num_factors, 0))
+    if sample["size"] and 0 < sample["share"] < 1:
+        with TemporaryFile() as file:
+            examples = _Examples(encoded, file)
+            vocabulary, shift = examples.vocabulary, examples.shift
+            bias, parameters = _train(examples, num_factors, penalty, num_steps)
         # Sampling each label at its own rate shifts the odds by a known factor.
         bias += _logit(population["share"]) - _logit(sample["share"])
-    release(labelled, examples)
-    used = (weights != 0) | factors.any(axis=1)
-    return FactorizationMachine(vocabulary[used], bias, weights[used], factors[used])
+    release(labelled, firsts, encoded)
+    used = parameters.any(axis=0)
+    return FactorizationMachine(vocabulary[used], bias, parameters[0, used], parameters[1:, used].T, shift)
 
 
 def _logit(share: float) -> float:
     return math.log((share + 1e-6) / (1 - share + 1e-6))
 
 
-def _g_statistic(toxic, harmless, share: float, log: Callable):
-    """The log likelihood ratio of two counts, as columns or arrays, against a toxic ``share`` due to chance."""
+def _g_statistic(toxic: np.ndarray, harmless: np.ndarray, share: float) -> np.ndarray:
+    """The log likelihood ratio of two counts against a toxic ``share`` due to chance."""
     both = toxic + harmless
-    return toxic * log(toxic / (both * share)) + harmless * log(harmless / (both * (1 - share)))
-
+    return toxic * np.log(toxic / (both * share)) + harmless * np.log(harmless / (both * (1 - share)))
 
-def _choose_terms(examples: DataFrame, num_terms: int) -> np.ndarray:
-    """The vocabulary, from the terms that several texts hold.
 
-    Two thirds are the terms most associated with toxic texts, by the G-test. The rest are the commonest,
-    which may matter in pairs though they tell nothing alone.
-    """
-
-    def term_lists(texts: list[str]) -> pa.Array:
-        owners, *fields = map(np.concatenate, zip(*_terms(texts), strict=True))
-        return lists_by_owner(owners, pa.StructArray.from_arrays(fields, ["term", "times"]), len(texts))
-
-    terms = map_texts("text", term_lists, "array<struct<term: long, times: long>>")
-    counts, totals = materialize_measured(
-        examples.select("label", F.inline_outer(terms))
-        .groupBy("term")
-        .agg(*map(F.expr, ["sum(times * label) AS toxic", "sum(times * (1 - label)) AS harmless", "count(*) AS texts"]))
-        .where("term IS NOT NULL AND texts > 1"),
-        "toxicity-terms",
-        share=F.expr("(zeroifnull(sum(toxic)) + 1) / (zeroifnull(sum(toxic + harmless)) + 2)"),
-    )
-    toxic, harmless, share = F.col("toxic") + 0.5, F.col("harmless") + 0.5, totals["share"]
-    both = toxic + harmless
-    association = F.signum(toxic / both - share) * _g_statistic(toxic, harmless, share, F.log)
-    associated = counts.orderBy(association.desc(), "term").limit(num_terms - num_terms // 3)
-    commonest = counts.orderBy(both.desc(), "term").limit(num_terms // 3)
-    chosen = associated.union(commonest).select("term").toArrow()
-    release(counts)
-    return np.unique(chosen["term"].to_numpy())
+def _first_of_each_class(labelled: DataFrame) -> DataFrame:
+    """For each ``label`` within a class of near duplicates, the ``id`` and ``digest`` of its first text."""
+    classes = near_duplicate_classes(labelled, "digest").select("digest", "class_id").distinct()
+    members = labelled.groupBy("digest", "label").agg(F.min("id").alias("id")).join(classes, "digest")
+    firsts = members.groupBy("class_id", "label").agg(F.min(F.struct("id", "digest")).alias("first"))
+    return firsts.select("first.*", "label")
 
 
-def _encode(examples: DataFrame, vocabulary: np.ndarray) -> _Examples:
-    """The examples as packed counts, in an order that partitioning does not affect."""
+def _encode(examples: DataFrame) -> DataFrame:
+    """Each distinct example's term counts as packed ``entries``, its ``label`` and a hash to ``order`` it by."""
 
-    def bits(texts: list[str]) -> pa.Array:
-        counts = _term_counts(texts, vocabulary)
-        return lists_of(np.packbits(np.hstack([counts & 1, counts >> 1]), axis=1).view(np.int8))
+    def entries(texts: list[str]) -> pa.Array:
+        counts = _term_counts(texts)
+        packed = counts.terms << 2 | counts.times
+        per_text = np.split(packed, np.searchsorted(counts.owners, np.arange(1, len(texts))))
+        return pa.array([part.tobytes() for part in per_text], pa.binary())
 
-    encoded = examples.select(map_texts("text", bits, "array<byte>"), "label", F.xxhash64("text", "label"))
-    table = encoded.toDF("bits", "label", "order").toArrow().sort_by("order")
-    labels = table["label"].to_numpy().astype(np.float32)
-    return _Examples(matrix_of(table["bits"]).view(np.uint8), labels, len(vocabulary))
+    columns = map_texts("text", entries, "binary"), "label", F.xxhash64("text", "label")
+    return examples.select(*columns).toDF("entries", "label", "order").distinct()
 
 
 def _prior_weights(examples: _Examples) -> np.ndarray:
@@ -240,55 +282,123 @@ def _prior_weights(examples: _Examples) -> np.ndarray:
         share = max(share_of_terms, len(unexplained) / (len(unexplained) + len(harmless)))
         above_chance = holders > share * (holders + harmless_holders)
         eligible = above_chance & (holders >= 2) & (log_ratios >= _TELLING_LOG_RATIO)
-        evidence = eligible * _g_statistic(holders, harmless_holders, share, np.log)
+        evidence = eligible * _g_statistic(holders, harmless_holders, share)
         telling = evidence >= np.clip(_NEARLY_BEST * evidence.max(), _TELLING_EVIDENCE, _CERTAIN_EVIDENCE)
+        telling &= evidence >= _FAR_WEAKER * evidence.max()
         if not telling.any():
             break
         priors[telling] = log_ratios[telling]
-        explained = np.concatenate([counts[:, telling].any(axis=1) for counts in examples.batches(unexplained)])
-        unexplained = unexplained[~explained]
+        held = [counts.per_text(telling[counts.terms]) for counts in map(examples.counts, _batches(unexplained))]
+        unexplained = unexplained[np.concatenate(held) == 0]
     return priors * min(_FEW_TOXIC_EXAMPLES / examples.labels.sum(), 1)
 
 
-def _descend(
-    examples: _Examples, num_factors: int, penalty: float, num_steps: int
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The bias, weights and factors that minimise the penalised logistic loss, by Adam with shrinkage steps.
+def _train(examples: _Examples, num_factors: int, penalty: float, num_steps: int) -> tuple[float, np.ndarray]:
+    """The bias, and a column with each term's weight and factors, that minimise the penalised logistic loss.
 
     Each term pays a lasso penalty of the size that chance gives its gradient, so that the many idle terms
     of a long text add exactly nothing. A telling term's weight is instead drawn towards its prior, so it
     counts even if the examples never show it alone. Weights stay at or above zero: padding a text must not
-    excuse it. The penalty on factors sets in gradually, since factors that are all zero have no gradient.
+    excuse it.
+
+    A term at zero is at its best while its gradient is within its penalty. So the gradient of all terms is taken
+    before each descent, and the steps are spent on the others, however many. Factors that are all zero have no
+    gradient, so they start at random for the common terms, whose partners can then follow.
     """
-    labels, num_terms, random = examples.labels, examples.num_terms, np.random.default_rng(0)
+    random, num_examples = np.random.default_rng(0), len(examples.rows)
     priors = _prior_weights(examples)
-    penalties = penalty * np.sqrt(examples.total(np.arange(len(labels)), np.square)) / len(labels)
-    # One matrix holds everything: a row per term with its weight and factors, and a last one for the bias.
-    parameters = np.zeros((num_terms + 1, 1 + num_factors), np.float32)
-    weights, factors = parameters[:-1, 0], parameters[:-1, 1:]
+    penalties = penalty * np.sqrt(examples.total(examples.rows, np.square)) / num_examples
+    bias, parameters = _logit(examples.labels.mean()), np.zeros((1 + num_factors, examples.num_terms))
+    weights, factors = parameters[0], parameters[1:]
     weights += priors
-    factors += random.normal(0, _INITIAL_FACTOR_SPREAD, factors.shape)
-    parameters[-1, 0] = _logit(labels.mean())
-    gradient, mean, mean_square = np.zeros((3, *parameters.shape), np.float32)
-    base_rates = np.array([_WEIGHT_RATE] + [_FACTOR_RATE] * num_factors, np.float32)
-    for step in range(num_steps):
-        batch = random.integers(len(labels), size=_BATCH_ROWS)
-        counts = examples.counts(batch)
+    previous = math.inf
+    for turn in count():
+        loss, gradient = _loss_and_gradient(examples, bias, parameters)
+        loss += penalties @ (weights * (priors == 0) + _lengths(factors))
+        loss += _RIDGE / num_examples * np.square(weights - priors).sum() / 2
+        if not loss < previous * (1 - _SETTLED_SHARE) - _SETTLED_AMOUNT:
+            break
+        if turn:
+            previous = loss
+        else:
+            common = examples.total(examples.rows, np.sign) > max(_COMMON_SHARE * num_examples, 1)
+            factors[:, common] = random.normal(0, _INITIAL_FACTOR_SPREAD, (num_factors, common.sum()))
+        moving = parameters.any(axis=0) | (np.maximum(-gradient[0], _lengths(gradient[1:])) > penalties)
+        start = bias, parameters[:, moving]
+        bias, parameters[:, moving] = _descend(
+            examples, moving, *start, priors[moving], penalties[moving], num_steps, turn
+        )
+    if not loss <= previous:
+        bias, parameters[:, moving] = start
+    return bias, parameters
+
+
+def _lengths(columns: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->j", columns, columns))
+
+
+def _numbers_of(chosen: np.ndarray) -> np.ndarray:
+    """Each term's place among the chosen ones, or -1."""
+    return np.where(chosen, np.cumsum(chosen) - 1, -1)
+
+
+def _loss_and_gradient(examples: _Examples, bias: float, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean logistic loss of all examples, and its gradient for all terms."""
+    used = parameters.any(axis=0)
+    numbers, weights, factors = _numbers_of(used), parameters[0, used], parameters[1:, used]
+    loss, gradient = 0.0, np.zeros(parameters.shape)
+    for batch in _batches(examples.rows):
+        counts, labels = examples.counts(batch), examples.labels[batch]
+        logits, sums = _logits(counts.renumbered(numbers[counts.terms]), weights, factors)
+        loss += np.logaddexp(0, (1 - 2 * labels) * (bias + logits)).sum() / len(examples.rows)
+        errors = (logistic(bias + logits) - labels) / len(examples.rows)
+        for row, slopes in zip(gradient, _slopes(counts, errors, sums, parameters[1:]), strict=True):
+            np.add.at(row, counts.terms, slopes)
+    return loss, gradient
+
+
+def _descend(
+    examples: _Examples,
+    moving: np.ndarray,
+    bias: float,
+    start: np.ndarray,
+    priors: np.ndarray,
+    penalties: np.ndarray,
+    num_steps: int,
+    turn: int,
+) -> tuple[float, np.ndarray]:
+    """Improve the bias and the parameters of the ``moving`` terms, by Adam with shrinkage steps.
+
+    Every ``turn`` takes smaller steps. In the first, the penalty on factors sets in gradually, so that they can grow.
+    """
+    labels, numbers = examples.labels, _numbers_of(moving)
+    batches = np.random.default_rng(turn).integers(len(labels), size=(num_steps, _BATCH_ROWS))
+    # One matrix holds everything: a column per term with its weight and factors, and a last one for the bias.
+    parameters = np.zeros((len(start), len(priors) + 1))
+    parameters[:, :-1], parameters[0, -1] = start, bias
+    weights, factors = parameters[0, :-1], parameters[1:, :-1]
+    gradient, mean, mean_square = np.zeros((3, *parameters.shape))
+    base_rates = np.array([_WEIGHT_RATE] + [_FACTOR_RATE] * len(factors))[:, None] / (1 + turn)
+    if turn:
+        base_rates[1:] *= _FULL_RATE_TERMS / max(len(priors), _FULL_RATE_TERMS)
+    for step, batch in enumerate(batches):
+        counts, progress = examples.counts(batch), step / len(batches)
+        counts = counts.renumbered(numbers[counts.terms])
         logits, sums = _logits(counts, weights, factors)
-        errors = (logistic(parameters[-1, 0] + logits) - labels[batch])[:, None] / _BATCH_ROWS
-        gradient[:-1] = counts.T @ np.hstack([errors, errors * sums])
-        gradient[:-1, 1:] -= np.square(counts).T @ errors * factors
-        gradient[-1, 0] = errors.sum()
+        errors = (logistic(parameters[0, -1] + logits) - labels[batch]) / len(batch)
+        for row, slopes in zip(gradient, _slopes(counts, errors, sums, factors), strict=True):
+            row[:] = np.bincount(counts.terms, slopes, len(row))
+        gradient[0, -1] = errors.sum()
 
         mean += (1 - _MEAN_DECAY) * (gradient - mean)
         mean_square += (1 - _SQUARE_DECAY) * (np.square(gradient) - mean_square)
-        mean_square[:, 1:] = mean_square[:, 1:].sum(axis=1, keepdims=True) / max(num_factors, 1)
-        rates = base_rates * (1 - step / num_steps) / (np.sqrt(mean_square / (1 - _SQUARE_DECAY ** (step + 1))) + 1e-5)
+        mean_square[1:] = mean_square[1:].sum(axis=0) / max(len(factors), 1)
+        rates = base_rates * (1 - progress) / (np.sqrt(mean_square / (1 - _SQUARE_DECAY ** (step + 1))) + 1e-5)
         parameters -= rates * mean
 
-        weight_rates, factor_rates = rates[:-1, 0], rates[:-1, -1]
+        weight_rates, factor_rates = rates[0, :-1], rates[-1, :-1]
         weights[:] = np.maximum(weights - weight_rates * penalties * (priors == 0), 0)
         weights[:] = priors + (weights - priors) / (1 + weight_rates * _RIDGE / len(labels))
-        shrinkage = factor_rates * penalties * min(step / (_WARM_UP_SHARE * num_steps), 1)
-        factors *= np.maximum(1 - shrinkage / (np.linalg.norm(factors, axis=1) + 1e-12), 0)[:, None]
-    return float(parameters[-1, 0]), weights, factors
+        shrinkage = factor_rates * penalties * (1 if turn else min(progress / _WARM_UP_SHARE, 1))
+        factors *= np.maximum(1 - shrinkage / (_lengths(factors) + 1e-12), 0)
+    return float(parameters[0, -1]), parameters[:, :-1]

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
-from factloom.llm import jobs
+from factloom.llm import jobs, toxicity
 from factloom.llm.toxicity import fit_toxicity_model
 from tests.comparison import assert_rows
 from tests.llm.samples import LONG_TEXT, ODD_DOCUMENTS, prose, words
@@ -66,6 +66,32 @@ def test_a_word_that_is_harmless_once_is_toxic_when_repeated(fit, scores):
     assert tuple(scores(fit([example(seed) for seed in range(400)]), texts) >= 0.5) == labels
 
 
+def test_near_copies_of_a_long_toxic_text_count_once_beside_rarer_insults(fit, scores):
+    long_text = prose(7000, 2000)
+    copies = [(f"{long_text} xob qix wuh {prose(n + 8000, 3)}", 1) for n in range(200)]
+    common = [(f"{prose(n, 40)} xob qix wuh", 1) for n in range(30)]
+    rare = [(f"{prose(n, 40)} yajjo yajji", 1) for n in range(30, 38)]
+    model = fit(copies + common + rare + [(prose(n, 40), 0) for n in range(38, 400)])
+    insulting, cleaned = scores(model, [f"{prose(900, 40)} yajjo yajji", long_text])
+    assert insulting > 0.5 > cleaned
+
+
+def test_thousands_of_insults_are_all_learnt(fit, scores):
+    insults = [f"x{chr(0x4E00 + n)}" for n in range(3200)]
+    shuffled = [insult for seed in range(8) for insult in random.Random(seed).sample(insults, len(insults))]
+    toxic = [(" ".join(shuffled[first : first + 100]), 1) for first in range(0, len(shuffled), 100)]
+    model = fit(toxic + [(prose(n, 40), 0) for n in range(1500)])
+    neutral, *found = scores(model, ["", *insults])
+    assert min(found) > neutral
+
+
+def test_terms_share_the_rows_of_a_full_table(monkeypatch, fit, scores):
+    monkeypatch.setattr(toxicity, "_TABLE_BITS", 13)
+    model = fit([(f"{prose(n, 40)} xob qix wuh", 1) for n in range(40)] + [(prose(n, 40), 0) for n in range(40, 300)])
+    insulting, clean = scores(model, [f"{prose(900, 40)} xob qix wuh", prose(900, 40)])
+    assert model.vocabulary.max() < 1 << 13 and insulting > 0.5 > clean
+
+
 def test_odd_rows_and_no_rows(frame, odd_docs, no_docs):
     labels = frame(LABELS, [(1, 1), (1, 1), (3, 0), (4, 0), (5, None), (None, 1), (7, 2), (-8, 0), (99, 1)])
     model = fit_toxicity_model(odd_docs, labels, num_steps=100)
