@@ -58,8 +58,6 @@ _CERTAIN_EVIDENCE = 12.0
 _NEARLY_BEST = 0.8
 # Those below this share of the best wait their turn: the words that rewrites of one text share look certain too.
 _FAR_WEAKER = 0.1
-# Beyond this many toxic examples the priors fade: the words of a much copied text look telling too.
-_FEW_TOXIC_EXAMPLES = 100
 
 
 class _Counts(NamedTuple):
@@ -290,7 +288,19 @@ def _prior_weights(examples: _Examples) -> np.ndarray:
         priors[telling] = log_ratios[telling]
         held = [counts.per_text(telling[counts.terms]) for counts in map(examples.counts, _batches(unexplained))]
         unexplained = unexplained[np.concatenate(held) == 0]
-    return priors * min(_FEW_TOXIC_EXAMPLES / examples.labels.sum(), 1)
+    return priors * _fitting_scale(examples, priors)
+
+
+def _fitting_scale(examples: _Examples, weights: np.ndarray) -> float:
+    """The largest factor on the weights, up to 1, that the labels do not clearly speak against.
+
+    A word and its prefixes tell the same thing, so together their weights can be too high.
+    """
+    batches = map(examples.counts, _batches(examples.rows))
+    sums = np.concatenate([counts.per_text(counts.times * weights[counts.terms]) for counts in batches])
+    signs, scales, biases = 1 - 2 * examples.labels, np.geomspace(1, 1 / 256, 17), np.linspace(-15, 5, 41)
+    losses = np.min([[np.logaddexp(0, signs * (bias + scale * sums)).sum() for scale in scales] for bias in biases], 0)
+    return scales[losses <= losses.min() + _TELLING_EVIDENCE].max()
 
 
 def _train(examples: _Examples, num_factors: int, penalty: float, num_steps: int) -> tuple[float, np.ndarray]:
@@ -357,6 +367,12 @@ def _loss_and_gradient(examples: _Examples, bias: float, parameters: np.ndarray)
     return loss, gradient
 
 
+def _schedule(rows: np.ndarray, num_steps: int, random: np.random.Generator) -> list[np.ndarray]:
+    """The batches of as many whole passes over the rows as give at least ``num_steps``."""
+    num_passes = math.ceil(num_steps / len(_batches(rows)))
+    return [batch for _ in range(num_passes) for batch in _batches(random.permutation(rows))]
+
+
 def _descend(
     examples: _Examples,
     moving: np.ndarray,
@@ -372,7 +388,7 @@ def _descend(
     Every ``turn`` takes smaller steps. In the first, the penalty on factors sets in gradually, so that they can grow.
     """
     labels, numbers = examples.labels, _numbers_of(moving)
-    batches = np.random.default_rng(turn).integers(len(labels), size=(num_steps, _BATCH_ROWS))
+    batches = _schedule(examples.rows, num_steps, np.random.default_rng(turn))
     # One matrix holds everything: a column per term with its weight and factors, and a last one for the bias.
     parameters = np.zeros((len(start), len(priors) + 1))
     parameters[:, :-1], parameters[0, -1] = start, bias

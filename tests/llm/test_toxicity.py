@@ -92,6 +92,18 @@ def test_terms_share_the_rows_of_a_full_table(monkeypatch, fit, scores):
     assert model.vocabulary.max() < 1 << 13 and insulting > 0.5 > clean
 
 
+def test_many_labels_still_teach_an_insult_never_seen_alone(fit, scores):
+    toxic = [(f"{prose(n, 20)} xob qix wuh xeb qux wah xub qex", 1) for n in range(1000)]
+    model = fit(toxic + [(prose(n, 20), 0) for n in range(1000, 3000)])
+    insulting, clean = scores(model, [f"qix {prose(5000, 20)} qix", prose(5000, 20)])
+    assert insulting > 0.5 > clean
+
+
+def test_every_example_enters_the_steps_equally_often():
+    batches = toxicity._schedule(np.arange(40_000), 600, np.random.default_rng(0))
+    assert len(batches) >= 600 and np.bincount(np.concatenate(batches)).tolist() == [2] * 40_000
+
+
 def test_odd_rows_and_no_rows(frame, odd_docs, no_docs):
     labels = frame(LABELS, [(1, 1), (1, 1), (3, 0), (4, 0), (5, None), (None, 1), (7, 2), (-8, 0), (99, 1)])
     model = fit_toxicity_model(odd_docs, labels, num_steps=100)
