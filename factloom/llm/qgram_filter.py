@@ -4,6 +4,10 @@ If a passage of length n occurs with at most k edits, at least n + 1 - (k + 1) q
 unchanged (the q-gram lemma), and on at most k + 1 adjacent diagonals, a diagonal being the position in the
 text less the position in the passage. Shared q-grams are counted in overlapping bands of diagonals
 (Rasmussen, Stoye and Myers, 2006). Only bands that reach the bound are aligned, and no match is lost.
+
+A passage begins at every character of an item. Neighbouring ones are filtered as a group: q-grams are counted
+over all that they cover, and the part that they share is aligned first. No passage has more q-grams than the one
+or fewer edits than the other, so only in the bands that pass both is each passage aligned by itself.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,6 +22,7 @@ from factloom.llm.text import expand, single_gaps, stretches, window_hashes
 _HITS_AT_ONCE = 1 << 21
 _BANDS_AT_ONCE = 1 << 12
 
+_PASSAGES_PER_GROUP = 16
 _NO_CHARACTER = -1
 _ROWS_PER_PRUNING = 8
 _ITEM_SPACING = 1_000_003
@@ -45,13 +50,12 @@ class LeakRule:
     """What counts as a leak: a passage of an item that occurs with edits to at most ``error_rate`` of it.
 
     Case, punctuation and spacing are ignored. An item's passages are ``passage_chars`` long, about thirteen
-    words, and begin every ``stride`` characters, with one more that ends with the item. A shorter item is
-    one passage. Items under ``shortest_item`` characters, null and empty ones too, occur by chance and so
-    have none. No passage may have more edits than leave one of its q-grams, of length ``q``, intact.
+    words, and begin at any character. A shorter item is one passage. Items under ``shortest_item``
+    characters, null and empty ones too, occur by chance and so have none. No passage may have more edits
+    than leave one of its q-grams, of length ``q``, intact.
     """
 
     passage_chars: int = 80
-    stride: int = 16
     error_rate: float = 0.1
     shortest_item: int = 32
     q: int = 8
@@ -60,10 +64,11 @@ class LeakRule:
         if not 0 < self.q <= self.shortest_item <= self.passage_chars or not 0 <= self.error_rate * self.q < 1:
             raise ValueError("need 0 < q <= shortest_item <= passage_chars, and an error_rate below 1 / q")
 
-    def passages(self, item_chars: int) -> list[tuple[int, int]]:
-        """The start and length of each passage of an item."""
+    def passage_groups(self, item_chars: int) -> list[tuple[int, int, int]]:
+        """All passages of an item in groups of neighbours: the start of the first, their length and their number."""
         length = min(item_chars, self.passage_chars)
-        return [(start, length) for start in (*range(0, item_chars - length, self.stride), item_chars - length)]
+        num_passages, size = item_chars - length + 1, min(_PASSAGES_PER_GROUP, length)
+        return [(start, length, min(size, num_passages - start)) for start in range(0, num_passages, size)]
 
 
 class PassageIndex:
@@ -76,13 +81,14 @@ class PassageIndex:
         self._q = q = rule.q
         self._codes = np.frombuffer("".join(items).replace(" ", "\0").encode("utf-32-le"), np.int32)
         sizes = np.array([len(item) for item in items])
-        passages = [(number, *span) for number, item in enumerate(items) for span in rule.passages(len(item))]
-        self._items, starts, self._lengths = np.array(passages).T
+        groups = [(number, *group) for number, item in enumerate(items) for group in rule.passage_groups(len(item))]
+        self._items, starts, self._lengths, self._group_sizes = np.array(groups).T
         self._starts = (np.cumsum(sizes) - sizes)[self._items] + starts
+        self._ends = self._starts + self._group_sizes - 1 + self._lengths
         self._budgets = np.minimum((self._lengths * rule.error_rate + 1e-9).astype(int), self._lengths // q - 1)
         self._bounds = self._lengths + 1 - (self._budgets + 1) * q
         self._strip = int(self._budgets.max()) + 1
-        self._reach = int(self._lengths.max()) + 3 * self._strip
+        self._reach = int((self._ends - self._starts).max()) + 3 * self._strip
 
         self._item_at, offsets = expand(sizes)
         whole = np.flatnonzero(offsets + q <= sizes[self._item_at])
@@ -93,7 +99,7 @@ class PassageIndex:
         self._is_used, self._slot_starts = per_slot > 0, np.append(0, np.cumsum(per_slot)).astype(np.int32)
 
     def matches(self, texts: list[str]) -> Iterator[Match]:
-        """The best match of each band that has one. Neighbouring bands may report the same place."""
+        """The best match of each passage in each band. Neighbouring bands may report the same place."""
         # The end of one stretch is searched again with the next.
         carried = [np.zeros(0, np.int64)] * 3
         for stretch in stretches(texts):
@@ -102,15 +108,25 @@ class PassageIndex:
             new = folded[kept].view(np.int64), stretch.owners[kept], stretch.start + kept
             codes, owners, origins = characters = [np.concatenate(parts) for parts in zip(carried, new, strict=True)]
             carried = [values[-self._reach :] for values in characters]
-            for passages, numbers, diagonals in self._promising_bands(codes, owners):
-                found, edits, starts, ends = self._align(codes, owners, passages, numbers, diagonals)
-                numbers, text_starts = numbers[found], stretch.text_starts[numbers[found]]
+            for bands, shifts in self._promising_passages(codes, owners):
+                found, edits, starts, ends = self._align(codes, owners, bands, shifts, self._lengths[bands[0]])
+                groups, numbers, _ = bands[:, found]
+                text_starts = stretch.text_starts[numbers]
                 span = origins[starts] - text_starts, origins[ends - 1] + 1 - text_starts
-                fields = numbers, self._items[passages[found]], *span, edits
+                fields = numbers, self._items[groups], *span, edits
                 yield from map(Match, *(field.tolist() for field in fields))
 
+    def _promising_passages(self, codes: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The band and place in its group of each passage whose group's shared part is within the budget."""
+        for bands in self._promising_bands(codes, owners):
+            last = self._group_sizes[bands[0]] - 1
+            found, *_ = self._align(codes, owners, bands, last, self._lengths[bands[0]] - last)
+            which, shifts = expand(last[found] + 1)
+            for first in range(0, len(which), _BANDS_AT_ONCE):
+                yield bands[:, found[which[first : first + _BANDS_AT_ONCE]]], shifts[first : first + _BANDS_AT_ONCE]
+
     def _promising_bands(self, codes: np.ndarray, owners: np.ndarray) -> Iterator[np.ndarray]:
-        """The passage, text and lowest diagonal of the bands that meet the lemma's bound, some at a time."""
+        """The group, text and lowest diagonal of the bands that meet the lemma's bound, some at a time."""
         for positions, places in self._shared_grams(codes):
             bands = self._count_in_bands(*self._clustered(positions, places), owners)
             yield from (bands[:, first : first + _BANDS_AT_ONCE] for first in range(0, bands.shape[1], _BANDS_AT_ONCE))
@@ -147,41 +163,46 @@ class PassageIndex:
         Only bands whose first strip has a hit are counted. The strip before it is aligned as well, since an
         alignment can stray there with edits alone.
         """
-        first_passages = np.searchsorted(self._starts + self._lengths, places + self._q)
-        which, number = expand(np.searchsorted(self._starts, places, "right") - first_passages)
-        positions, passages = positions[which], first_passages[which] + number
-        strips = (positions - (places[which] - self._starts[passages]) + self._reach) // self._strip
+        first_groups = np.searchsorted(self._ends, places + self._q)
+        which, number = expand(np.searchsorted(self._starts, places, "right") - first_groups)
+        positions, groups = positions[which], first_groups[which] + number
+        strips = (positions - (places[which] - self._starts[groups]) + self._reach) // self._strip
         shape = len(self._lengths), owners[-1] + 1, (len(owners) + self._reach) // self._strip + 2
-        cells, hits = np.unique(np.ravel_multi_index((passages, owners[positions], strips), shape), return_counts=True)
+        cells, hits = np.unique(np.ravel_multi_index((groups, owners[positions], strips), shape), return_counts=True)
         hits[:-1] += np.where(np.diff(cells) == 1, hits[1:], 0)
-        passages, numbers, strips = np.unravel_index(cells, shape)
-        bands = np.array([passages, numbers, (strips - 1) * self._strip - self._reach])
-        return bands[:, hits >= self._bounds[passages]]
+        groups, numbers, strips = np.unravel_index(cells, shape)
+        bands = np.array([groups, numbers, (strips - 1) * self._strip - self._reach])
+        return bands[:, hits >= self._bounds[groups]]
 
     def _align(
-        self, codes: np.ndarray, owners: np.ndarray, passages: np.ndarray, numbers: np.ndarray, diagonals: np.ndarray
+        self, codes: np.ndarray, owners: np.ndarray, bands: np.ndarray, shifts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, ...]:
         """The bands in which some part of the text is within the passage's budget, with its edits and span.
 
-        All bands advance together, a character of the passage at a time, and drop out once they are over
-        budget. The characters of other texts match nothing.
+        What is aligned are ``lengths`` characters, from ``shifts`` after the start of the band's group. All bands
+        advance together, a character at a time, and drop out once they are over budget. The characters of other
+        texts match nothing.
         """
-        width, lengths, budgets = 3 * self._strip, self._lengths[passages], self._budgets[passages]
+        groups, numbers, diagonals = bands
+        places, diagonals = self._starts[groups] + shifts, diagonals + shifts
+        width, budgets = 3 * self._strip, self._budgets[groups]
         text_starts, text_ends = np.searchsorted(owners, numbers), np.searchsorted(owners, numbers, "right")
         lanes = np.arange(width, dtype=np.int32)[:, None]
-        cells, live = np.repeat(lanes, len(passages), axis=1), np.arange(len(passages))
+        cells, live = np.repeat(lanes, len(groups), axis=1), np.arange(len(groups))
         for first_row in range(0, lengths.max(), _ROWS_PER_PRUNING):
             positions = diagonals[live] + first_row + np.arange(_ROWS_PER_PRUNING + width)[:, None]
             inside = (positions >= text_starts[live]) & (positions < text_ends[live])
             window = np.where(inside, codes.take(positions, mode="clip"), _NO_CHARACTER).astype(np.int32)
             for step, row in enumerate(range(first_row, first_row + _ROWS_PER_PRUNING)):
-                characters = self._codes.take(self._starts[passages[live]] + row, mode="clip")
+                characters = self._codes.take(places[live] + row, mode="clip")
                 reached = cells + (window[step : step + width] != characters) * np.int32(_EDIT)
                 np.minimum(reached[:-1], cells[1:] + _EDIT, out=reached[:-1])
                 reached = np.minimum.accumulate(reached - lanes * _EDIT) + lanes * _EDIT
                 cells = np.where(row < lengths[live], reached, cells)
             within = cells.min(axis=0) // _EDIT <= budgets[live]
             cells, live = cells.compress(within, axis=1), live[within]
+            if not len(live):
+                break
         edits, first_lane = np.divmod(cells.min(axis=0), _EDIT)
         starts, ends = diagonals[live] + first_lane, (diagonals + lengths)[live] + cells.argmin(axis=0)
         return live, edits, np.maximum(starts, text_starts[live]), np.minimum(ends, text_ends[live])

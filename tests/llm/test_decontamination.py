@@ -55,6 +55,26 @@ def test_filter_and_bands_agree_with_full_alignment(monkeypatch, syllables, hits
     assert found == expected and 100 < len(expected) < 250
 
 
+@pytest.mark.parametrize(("syllables", "at_once"), [(SYLLABLES, 1 << 12), (SYLLABLES[:3], 500)])
+def test_passages_are_found_at_every_offset_of_a_long_item(monkeypatch, syllables, at_once):
+    monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", at_once)
+    monkeypatch.setattr(qgram_filter, "_BANDS_AT_ONCE", at_once)
+    draw = random.Random(1)
+    items = [prose(n, 60, syllables)[:length].strip() for n, length in enumerate((131, 97, 83))]
+    passages = [(which, item[at : at + 80]) for which, item in enumerate(items) for at in range(len(item) - 79)]
+    # Excerpts corrupted for this test, with edits on both sides of the budget.
+    leaks = [edited(draw.choice(passages)[1], 6 + n % 5, draw) for n in range(40)]
+    texts = [f"{prose(n + 9, n % 3, syllables)} {leak} {prose(n + 99, n % 2)}" for n, leak in enumerate(leaks)]
+    found, expected = {}, {}
+    for match in PassageIndex(items, LeakRule()).matches(texts):
+        found[match.text, match.item] = min(match.edits, found.get((match.text, match.item), 99))
+    for number, text in enumerate(texts):
+        for which, passage in passages:
+            if (edits := least_edits(passage, normalised(text) + " ")) <= 8:
+                expected[number, which] = min(edits, expected.get((number, which), 99))
+    assert found == expected and 20 < len(expected) < 40
+
+
 @pytest.mark.parametrize("chars_per_block", [500_000, 250])
 def test_spans_point_into_the_original_text(frame, texts_frame, chars_per_block):
     items = [prose(seed, 40) for seed in (11, 12, 13)]
