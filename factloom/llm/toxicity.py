@@ -13,12 +13,15 @@ more terms than the table has rows, about four million, they share the rows by t
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
 from itertools import count
 from tempfile import TemporaryFile
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -49,6 +52,7 @@ _RIDGE = 0.3
 _WARM_UP_SHARE = 0.25
 # The loss has settled once a descent lowers it by less than this share of it, plus this amount.
 _SETTLED_SHARE, _SETTLED_AMOUNT = 0.01, 1e-5
+_BISECTIONS = 32
 
 # A telling term is at least 12 times as frequent in toxic texts, and that is 3,000 times as likely as chance.
 _TELLING_LOG_RATIO = 2.5
@@ -108,16 +112,20 @@ class _Examples:
             file.write(entries)
         file.flush()
         _, self.labels, self._starts, self._sizes = np.array(sorted(described)).T
-        self._entries = np.asarray(np.memmap(file, np.int64))
         self.vocabulary, self.shift = np.zeros(0, np.int64), 0
-        parts = np.array_split(self._entries, math.ceil(len(self._entries) / _ENTRIES_AT_ONCE))
-        for entries in parts:
+        for _, entries in _parts_of(file):
             self.vocabulary = _distinct(np.append(self.vocabulary, entries >> 2 + self.shift))
             if len(self.vocabulary) > 1 << _TABLE_BITS:
                 self.shift = _HASH_BITS - _TABLE_BITS
                 self.vocabulary = _distinct(self.vocabulary >> self.shift)
-        for entries in parts:
-            entries[:] = np.searchsorted(self.vocabulary, entries >> 2 + self.shift) << 2 | entries & _MAX_COUNT
+        numbers = pd.Index(self.vocabulary)
+        for first, entries in _parts_of(file):
+            numbered = numbers.get_indexer(entries >> 2 + self.shift) << 2 | entries & _MAX_COUNT
+            # A number takes half the room of a hash, so it overwrites only what has been read.
+            file.seek(4 * first)
+            file.write(numbered.astype(np.int32).tobytes())
+        file.flush()
+        self._entries = np.asarray(np.memmap(file, np.int32, shape=(self._sizes.sum(),)))
         self.num_terms, self.rows = len(self.vocabulary), np.arange(len(described))
 
     def _entries_of(self, row: int) -> np.ndarray:
@@ -128,6 +136,23 @@ class _Examples:
         owners = np.repeat(np.arange(len(rows)), self._sizes[rows])
         return _Counts(owners, entries >> 2, (entries & _MAX_COUNT).astype(float), len(rows))
 
+    @contextmanager
+    def narrowed(self, chosen: np.ndarray) -> Iterator["_Examples"]:
+        """The same examples in a file of their own, with only the ``chosen`` terms, numbered in order."""
+        numbers, sizes = _numbers_of(chosen), []
+        with TemporaryFile() as file:
+            for counts in map(self.counts, _batches(self.rows)):
+                kept = counts.renumbered(numbers[counts.terms])
+                file.write((kept.terms << 2 | kept.times.astype(np.intp)).astype(np.int32).tobytes())
+                sizes.append(np.bincount(kept.owners, minlength=kept.num_texts))
+            file.flush()
+            narrow = copy(self)
+            narrow._entries = np.asarray(np.memmap(file, np.int32)) if file.tell() else np.zeros(0, np.int32)
+            narrow._sizes = np.concatenate(sizes)
+            narrow._starts = np.cumsum(narrow._sizes) - narrow._sizes
+            narrow.vocabulary, narrow.num_terms = self.vocabulary[chosen], np.count_nonzero(chosen)
+            yield narrow
+
     def total(self, rows: np.ndarray, measure: np.ufunc = np.positive) -> np.ndarray:
         """For each term, the sum over some rows of a function of its count."""
         totals = np.zeros(self.num_terms)
@@ -136,6 +161,15 @@ class _Examples:
         return totals
 
 
+def _parts_of(file: BinaryIO) -> Iterator[tuple[int, np.ndarray]]:
+    """A file's eight-byte entries, a bounded number at a time, with the place of the first."""
+    for first in count(0, _ENTRIES_AT_ONCE):
+        file.seek(8 * first)
+        if not (content := file.read(8 * _ENTRIES_AT_ONCE)):
+            return
+        yield first, np.frombuffer(content, np.int64)
+
+
 def _distinct(hashes: np.ndarray) -> np.ndarray:
     ordered = np.sort(hashes)
     return ordered[np.diff(ordered, prepend=-1) != 0]
@@ -313,7 +347,8 @@ def _train(examples: _Examples, num_factors: int, penalty: float, num_steps: int
 
     A term at zero is at its best while its gradient is within its penalty. So the gradient of all terms is taken
     before each descent, and the steps are spent on the others, however many. Factors that are all zero have no
-    gradient, so they start at random for the common terms, whose partners can then follow.
+    gradient, so they start at random for the common terms, whose partners can then follow. Those that a descent
+    leaves behind by chance are cleared after it.
     """
     random, num_examples = np.random.default_rng(0), len(examples.rows)
     priors = _prior_weights(examples)
@@ -323,7 +358,7 @@ def _train(examples: _Examples, num_factors: int, penalty: float, num_steps: int
     weights += priors
     previous = math.inf
     for turn in count():
-        loss, gradient = _loss_and_gradient(examples, bias, parameters)
+        loss, steepness = _loss_and_steepness(examples, bias, parameters)
         loss += penalties @ (weights * (priors == 0) + _lengths(factors))
         loss += _RIDGE / num_examples * np.square(weights - priors).sum() / 2
         if not loss < previous * (1 - _SETTLED_SHARE) - _SETTLED_AMOUNT:
@@ -333,11 +368,11 @@ def _train(examples: _Examples, num_factors: int, penalty: float, num_steps: int
         else:
             common = examples.total(examples.rows, np.sign) > max(_COMMON_SHARE * num_examples, 1)
             factors[:, common] = random.normal(0, _INITIAL_FACTOR_SPREAD, (num_factors, common.sum()))
-        moving = parameters.any(axis=0) | (np.maximum(-gradient[0], _lengths(gradient[1:])) > penalties)
+        moving = parameters.any(axis=0) | (steepness > penalties)
         start = bias, parameters[:, moving]
-        bias, parameters[:, moving] = _descend(
-            examples, moving, *start, priors[moving], penalties[moving], num_steps, turn
-        )
+        with examples.narrowed(moving) as narrow:
+            reached = _descend(narrow, *start, priors[moving], penalties[moving], num_steps, turn)
+            bias, parameters[:, moving] = _without_chance_factors(narrow, *reached, penalties[moving])
     if not loss <= previous:
         bias, parameters[:, moving] = start
     return bias, parameters
@@ -352,19 +387,57 @@ def _numbers_of(chosen: np.ndarray) -> np.ndarray:
     return np.where(chosen, np.cumsum(chosen) - 1, -1)
 
 
-def _loss_and_gradient(examples: _Examples, bias: float, parameters: np.ndarray) -> tuple[float, np.ndarray]:
-    """The mean logistic loss of all examples, and its gradient for all terms."""
+def _loss_and_steepness(examples: _Examples, bias: float, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean logistic loss of all examples, and for each term at zero how fast it would fall if the term moved."""
     used = parameters.any(axis=0)
     numbers, weights, factors = _numbers_of(used), parameters[0, used], parameters[1:, used]
-    loss, gradient = 0.0, np.zeros(parameters.shape)
+    factors = factors[factors.any(axis=1)]
+    loss, gradient = 0.0, np.zeros((1 + len(factors), examples.num_terms))
     for batch in _batches(examples.rows):
         counts, labels = examples.counts(batch), examples.labels[batch]
         logits, sums = _logits(counts.renumbered(numbers[counts.terms]), weights, factors)
         loss += np.logaddexp(0, (1 - 2 * labels) * (bias + logits)).sum() / len(examples.rows)
         errors = (logistic(bias + logits) - labels) / len(examples.rows)
-        for row, slopes in zip(gradient, _slopes(counts, errors, sums, parameters[1:]), strict=True):
-            np.add.at(row, counts.terms, slopes)
-    return loss, gradient
+        for row, total in zip(gradient, (1, *sums), strict=True):
+            np.add.at(row, counts.terms, counts.times * (errors * total)[counts.owners])
+    return loss, np.maximum(-gradient[0], _lengths(gradient[1:]))
+
+
+def _without_chance_factors(
+    examples: _Examples, bias: float, parameters: np.ndarray, penalties: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """Clear as many of the shortest factors as gives the least penalised loss, which may be none, and refit the bias.
+
+    Beyond ``_FULL_RATE_TERMS`` the steps of factors get smaller, so thousands that grew by chance would take very
+    many descents to shrink away. One pass gives the exact logits with the longest one, two, four and so on.
+    """
+    weights, factors, lengths = parameters[0], parameters[1:], _lengths(parameters[1:])
+    if np.count_nonzero(lengths) <= _FULL_RATE_TERMS:
+        return bias, parameters
+    _, tiers = np.frexp(np.argsort(np.argsort(-lengths, kind="stable")))
+    costs = np.bincount(tiers, penalties * lengths).cumsum()
+
+    def logits_by_tier(counts: _Counts) -> np.ndarray:
+        owners, terms, times, num_texts = counts
+        cells = _Counts(tiers[terms] * num_texts + owners, terms, times, len(costs) * num_texts)
+        parts = [np.square(times * lengths[terms]), *(times * factor[terms] for factor in factors)]
+        alone, *sums = (cells.per_text(part).reshape(len(costs), -1).cumsum(axis=0) for part in parts)
+        return counts.per_text(times * weights[terms]) + (sum(map(np.square, sums)) - alone) / 2
+
+    logits = np.hstack([logits_by_tier(examples.counts(batch)) for batch in _batches(examples.rows)])
+    biases = _best_biases(logits, examples.labels.mean())
+    best = np.argmin(costs + np.logaddexp(0, (1 - 2 * examples.labels) * (biases[:, None] + logits)).mean(axis=1))
+    return float(biases[best]), np.vstack([weights, factors * (tiers <= best)])
+
+
+def _best_biases(logits: np.ndarray, share: float) -> np.ndarray:
+    """For each row of logits the bias of least loss, with which the mean score is the toxic ``share``."""
+    low, high = _logit(share) - logits.max(axis=1), _logit(share) - logits.min(axis=1)
+    for _ in range(_BISECTIONS):
+        middle = (low + high) / 2
+        too_high = logistic(middle[:, None] + logits).mean(axis=1) > share
+        low, high = np.where(too_high, low, middle), np.where(too_high, middle, high)
+    return (low + high) / 2
 
 
 def _schedule(rows: np.ndarray, num_steps: int, random: np.random.Generator) -> list[np.ndarray]:
@@ -375,7 +448,6 @@ def _schedule(rows: np.ndarray, num_steps: int, random: np.random.Generator) ->
 
 def _descend(
     examples: _Examples,
-    moving: np.ndarray,
     bias: float,
     start: np.ndarray,
     priors: np.ndarray,
@@ -383,11 +455,11 @@ def _descend(
     num_steps: int,
     turn: int,
 ) -> tuple[float, np.ndarray]:
-    """Improve the bias and the parameters of the ``moving`` terms, by Adam with shrinkage steps.
+    """Improve the bias and the parameters of the examples' terms, by Adam with shrinkage steps.
 
     Every ``turn`` takes smaller steps. In the first, the penalty on factors sets in gradually, so that they can grow.
     """
-    labels, numbers = examples.labels, _numbers_of(moving)
+    labels = examples.labels
     batches = _schedule(examples.rows, num_steps, np.random.default_rng(turn))
     # One matrix holds everything: a column per term with its weight and factors, and a last one for the bias.
     parameters = np.zeros((len(start), len(priors) + 1))
@@ -399,7 +471,6 @@ def _descend(
         base_rates[1:] *= _FULL_RATE_TERMS / max(len(priors), _FULL_RATE_TERMS)
     for step, batch in enumerate(batches):
         counts, progress = examples.counts(batch), step / len(batches)
-        counts = counts.renumbered(numbers[counts.terms])
         logits, sums = _logits(counts, weights, factors)
         errors = (logistic(parameters[0, -1] + logits) - labels[batch]) / len(batch)
         for row, slopes in zip(gradient, _slopes(counts, errors, sums, factors), strict=True):

@@ -42,6 +42,18 @@ def test_pairs_of_terms_decide_what_no_weights_can(fit, scores):
     assert np.mean((scores(fit(examples, num_factors=0), texts) >= 0.5) == labels) < 0.65
 
 
+def test_factors_that_grow_by_chance_in_long_texts_are_cleared(fit, scores):
+    idle = [f"a{chr(0x4E00 + n)}" for n in range(4000)]
+
+    def padded(seed):
+        (text, label), draw = slur(seed), random.Random(-seed)
+        return " ".join([text, *draw.sample(idle, 3000 if seed % 16 == 0 else 60)]), label
+
+    model, (texts, labels) = fit([*map(padded, range(4000))]), zip(*map(padded, range(5000, 5400)), strict=True)
+    assert np.count_nonzero(model.factors.any(axis=1)) < 20
+    assert np.mean((scores(model, texts) >= 0.5) == labels) > 0.99
+
+
 def test_a_stem_is_caught_in_new_forms_at_the_end_of_a_long_text(fit, scores):
     insulting = [(f"{prose(n, 30)} xwhj{prose(n + 5000, 1)}", 1) for n in range(0, 3000, 8)]
     model = fit(insulting + [(prose(n, 30), 0) for n in range(3000) if n % 8], examples_per_label=400)
