@@ -9,40 +9,57 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factloom.operators.skew import every_salt, hot_keys, lookup, salt_of, shuffle_partitions, with_salt_count
+from factloom.operators.skew import (
+    every_salt,
+    hot_keys,
+    lookup,
+    salt_of,
+    shuffle_partitions,
+    tasks_for,
+    with_salt_count,
+)
 
 BLOCK_SIZE = 256
 _GROUPS_PER_HOME = 1_000
 
 
-def cooccurrences(members: DataFrame, group: Sequence[str], member: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+def cooccurrences(
+    members: DataFrame, group: Sequence[str], member: str, block_size: int = BLOCK_SIZE, num_tasks: int | None = None
+) -> DataFrame:
     """A row per group and pair of its members: structs ``subject``, the greater member, and ``object``.
 
     ``members`` has one row per group and member, and is read twice. Aggregate the result directly, so
-    that pairs are combined in the task that forms them and are never stored.
+    that pairs are combined in the task that forms them and are never stored. Rows of one ``site`` are formed
+    in one task, so an aggregate that has it among its keys shuffles no pair.
 
     Every group is measured and cut into blocks of about ``block_size`` members. The unit of work is a
     tile of one or two blocks, so a huge group is spread over the cluster and no task gathers it.
     """
     values = F.struct(*(name for name in members.columns if name not in group))
-    placement = ["home", "high_block", "low_block"]
     tiles = (
         lookup(members, _group_layout(members, group, member, block_size), group)
         .withColumns({"block": salt_of(member), "other_block": every_salt()})
         .selectExpr("*", "greatest(block, other_block) AS high_block", "least(block, other_block) AS low_block")
+        .withColumn("site", F.hash("home", "high_block", "low_block"))
         # A fixed number of partitions, because adaptive execution would size them by their small input.
-        .repartition(shuffle_partitions(members.sparkSession), *placement)
-        .groupBy(*placement, *group)
+        .repartition(num_tasks or shuffle_partitions(members.sparkSession), "site")
+        .groupBy("site", "high_block", "low_block", *group)
         .agg(F.collect_list(F.struct("block", values.alias("row"))).alias("tile"))
     )
     return (
         tiles.withColumn("a", F.explode("tile"))
         .withColumn("b", F.explode("tile"))
         .where(f"a.row.`{member}` > b.row.`{member}` AND (high_block = low_block OR a.block != b.block)")
-        .selectExpr(*group, "a.row AS subject", "b.row AS object")
+        .selectExpr(*group, "a.row AS subject", "b.row AS object", "site")
     )
 
 
+def pairing_tasks(members: DataFrame, group: Sequence[str]) -> int:
+    """The ``num_tasks`` with which each task of ``cooccurrences`` can combine its pairs in memory."""
+    sizes = members.groupBy(*group).count()
+    return tasks_for(members.sparkSession, sizes.selectExpr("zeroifnull(sum(count * (count - 1) div 2))").first()[0])
+
+
 def _group_layout(members: DataFrame, group: Sequence[str], member: str, block_size: int) -> DataFrame:
     """Each group's number of blocks, ``num_salts``, and its ``home``, which decides where it is paired.
 

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +18,24 @@ HOT_KEY_ROWS = 100_000
 # The most rows of ids and digests that are broadcast: about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# So many narrow rows can be sorted or grouped in about 100 MB.
+ROWS_PER_TASK = 500_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, num_rows: int) -> int:
+    """The session's shuffle partitions, or as many more as leave each about ``ROWS_PER_TASK`` rows.
+
+    Adaptive execution adds no partitions, and merges them by their compressed size. That of narrow rows is a small
+    part of what they take in a task's memory.
+    """
+    return max(shuffle_partitions(spark), math.ceil(num_rows / ROWS_PER_TASK))
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key. Null matches null.
 

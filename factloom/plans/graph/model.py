@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.operators.graph.properties import EDGE_KEY, VERTEX_KEY, as_edges, as_vertices
-from factloom.operators.pairs import cooccurrences
+from factloom.operators.pairs import cooccurrences, pairing_tasks
 from factloom.plans.games.model import one_row_per
 from factloom.scratch import materialize
 from factloom.sources import TableSpec, read_source
@@ -106,10 +106,12 @@ def meetings(listed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """From stored ``appearances``, a row per game and pair of players, the subject having the higher id.
 
     The two share a team if their abbreviations are known and equal, and are opponents otherwise. Each
-    ``carried`` column comes along for both, prefixed with ``subject_`` and ``object_``.
+    ``carried`` column comes along for both, prefixed with ``subject_`` and ``object_``. For ``site``, see
+    ``cooccurrences``.
     """
     rosters = listed.select("game_id", "player_id", "team_abbreviation", *carried)
-    return cooccurrences(rosters, ["game_id"], "player_id").selectExpr(
+    return cooccurrences(rosters, ["game_id"], "player_id", num_tasks=pairing_tasks(rosters, ["game_id"])).selectExpr(
+        "site",
         "subject.player_id AS subject_id",
         "object.player_id AS object_id",
         "if(subject.team_abbreviation = object.team_abbreviation, 'shares_team', 'plays_against') AS edge_type",

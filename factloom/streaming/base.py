@@ -94,7 +94,7 @@ class StreamingModel(ABC):
 class AccumulatingModel(StreamingModel):
     """A model whose row for a key is the combination, such as the sum, of what every batch brought for it.
 
-    A batch appends one partial row per key that it changes, exactly once, so it costs what it holds and
+    A batch appends partial rows for the keys that it changes, exactly once, so it costs what it holds and
     not what the table holds. ``current`` combines them on reading. The table is compacted to a row per key
     whenever it has doubled, which adds a constant cost per row, and at the end of a replay.
     """

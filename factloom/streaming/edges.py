@@ -1,15 +1,20 @@
 """Teammate and opponent edges kept current from a stream of box-score rows and their corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factloom.operators.skew import broadcast_if_few, lookup
-from factloom.plans.graph.model import PAIR_KEY, PAIR_PROPERTIES, appearances, meetings
-from factloom.scratch import materialize, materialize_measured, release
+from factloom.operators.quality import any_null
+from factloom.operators.skew import broadcast_if_few, lookup, tasks_for
+from factloom.plans.graph.model import PAIR_KEY, PAIR_PROPERTIES, meetings
+from factloom.scratch import materialize, materialize_counted, materialize_measured, release
 from factloom.sources import TableSpec, Warehouse
 from factloom.sources.inputs import SOURCE_SCHEMAS
 from factloom.streaming.base import REPLAY_BATCHES, AccumulatingModel, BatchId
 
+_APPEARANCE_KEY = ("game_id", "player_id")
+# All of a box-score row that edges depend on.
+_ROSTER_COLUMNS = (*_APPEARANCE_KEY, "team_abbreviation", "pts")
+
 # What a meeting adds to its edge. The games with points tell a sum of 0 from one that has become null.
 _CONTRIBUTIONS = {
     "num_games": "1",
@@ -21,25 +26,40 @@ _CONTRIBUTIONS = {
 
 
 def _edge_changes(rosters: DataFrame) -> DataFrame:
-    """What to add to the edges, from appearances that are flagged as ``in_old`` and ``in_new`` rosters."""
+    """What to add to the edges, from appearances that are flagged as ``in_old`` and ``in_new`` rosters.
+
+    The amounts are summed where their meetings are formed, so an edge may get several rows and none is shuffled.
+    """
     sign = "int(subject_in_new AND object_in_new) - int(subject_in_old AND object_in_old)"
-    amounts = (f"bigint(sign) * {amount} AS {name}" for name, amount in _CONTRIBUTIONS.items())
+    amounts = (F.expr(f"sum(bigint(sign) * {amount}) AS {name}") for name, amount in _CONTRIBUTIONS.items())
     return (
         meetings(rosters, ["pts", "in_old", "in_new"])
         .withColumn("sign", F.expr(sign))
         .where("sign != 0")
-        .selectExpr(*PAIR_KEY, *amounts)
+        .groupBy("site", *PAIR_KEY)
+        .agg(*amounts)
+        .where(" OR ".join(f"{name} != 0" for name in _CONTRIBUTIONS))
+        .drop("site")
     )
 
 
-def _compare_rosters(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each appearance, as far as edges depend on it, with whether it is ``in_old`` and ``in_new``."""
-    return (
-        old.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
-        .groupBy("game_id", "player_id", "team_abbreviation", "pts")
-        .agg(F.expr("bool_or(NOT is_new) AS in_old"), F.expr("bool_or(is_new) AS in_new"))
-    )
+def _together(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return stored.withColumn("is_stored", F.lit(True)).unionByName(arrived.withColumn("is_stored", F.lit(False)))
+
+
+def _with_versions(stored: DataFrame, arrived: DataFrame, num_tasks: int) -> DataFrame:
+    """Each row as far as edges depend on it, whether it ``is_stored``, and the ``num_versions`` of its appearance."""
+    rows = _together(stored, arrived).select(*_ROSTER_COLUMNS, "is_stored").repartition(num_tasks, *_APPEARANCE_KEY)
+    return rows.withColumn("num_versions", F.count("*").over(Window.partitionBy(*_APPEARANCE_KEY)))
+
+
+def _winners(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Of each appearance the least stored row, which is ``in_old``, and the least of all, which is ``in_new``."""
+    order = [F.asc_nulls_last(name) for name in stored.columns if name not in _APPEARANCE_KEY]
+    versions = Window.partitionBy(*_APPEARANCE_KEY).orderBy(*order, F.desc("is_stored"))
+    stored_so_far = F.count_if("is_stored").over(versions.rowsBetween(Window.unboundedPreceding, 0))
+    flags = {"in_old": F.col("is_stored") & (stored_so_far == 1), "in_new": F.row_number().over(versions) == 1}
+    return _together(stored, arrived).withColumns(flags).where("in_old OR in_new")
 
 
 class PlayerPairEdges(AccumulatingModel):
@@ -48,6 +68,8 @@ class PlayerPairEdges(AccumulatingModel):
     Table appearances holds every row that has been the winning one of its player and game. Only the games
     in a batch are paired again, and only the meetings that a new row makes or a replaced row undoes reach
     the edges, as signed amounts. An edge whose games add up to none is gone.
+
+    Whole rows are shuffled and compared only where a player has several for one game.
     """
 
     source = "game_details"
@@ -63,22 +85,33 @@ class PlayerPairEdges(AccumulatingModel):
 
     def apply_batch(self, batch: DataFrame, batch_id: BatchId) -> None:
         rosters = self.warehouse.table(self.rosters_spec)
-        rows, measured = materialize_measured(
-            appearances(batch), "batch", size=F.count("*"), first=F.min("game_id"), last=F.max("game_id")
+        rows, num_rows = materialize_counted(batch.where(~any_null(_APPEARANCE_KEY)), "batch")
+        games, measured = materialize_measured(
+            rows.select("game_id").distinct(), "games", size=F.count("*"), first=F.min("game_id"), last=F.max("game_id")
         )
         # The range lets Parquet skip the files of other games.
         nearby = rosters.read().where(F.col("game_id").between(measured["first"], measured["last"]))
-        games = broadcast_if_few(rows.select("game_id").distinct(), measured["size"])
-        old = materialize(appearances(lookup(nearby, games, ["game_id"], "left_semi")), "old-rosters")
-        new = appearances(old.unionByName(rows))
-        compared = materialize(_compare_rosters(old, new), "changed-rosters")
+        old = lookup(nearby, broadcast_if_few(games, measured["size"]), ["game_id"], "left_semi")
+        num_tasks = tasks_for(batch.sparkSession, num_rows + old.count())
+        listed = materialize(_with_versions(old, rows, num_tasks), "changed-rosters")
+        repeated, num_repeated = materialize_counted(
+            listed.where("num_versions > 1").select(*_APPEARANCE_KEY).distinct(), "repeated-appearances"
+        )
+
+        def by_repeats(side: DataFrame, how: str) -> DataFrame:
+            return lookup(side, broadcast_if_few(repeated, num_repeated), _APPEARANCE_KEY, how)
+
+        winners = materialize(_winners(by_repeats(nearby, "left_semi"), by_repeats(rows, "left_semi")), "winners")
+        single = listed.where("num_versions = 1").selectExpr(*_ROSTER_COLUMNS, "is_stored AS in_old", "true AS in_new")
         # The edges go first: until the new rows are stored, a retry works out the same difference.
-        self.add(super().combine(_edge_changes(compared)), batch_id)
-        rosters.append(new.subtract(old))
-        release(rows, old, compared)
+        self.add(_edge_changes(single.union(winners.select(single.columns))), batch_id)
+        rosters.append(by_repeats(rows, "left_anti").union(winners.where("NOT is_stored").select(rows.columns)))
+        release(rows, games, listed, repeated, winners)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return super().combine(rows).where("num_games > 0")
+        # A file holds most edges once, so summing before the shuffle would only fill the memory and spill.
+        dealt = rows.repartition(tasks_for(rows.sparkSession, rows.count()), *self.key)
+        return super().combine(dealt).where("num_games > 0")
 
     def finish(self) -> DataFrame:
         points = {

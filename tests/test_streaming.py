@@ -1,6 +1,6 @@
 """Streams survive a stop at the worst moment, and treat late and corrected rows as they promise."""
 
-from uuid import uuid4
+import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +13,7 @@ from factloom.streaming import base, events, watermarked
 from factloom.streaming.base import BatchId
 from factloom.streaming.edges import PlayerPairEdges
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.measuring import bytes_shuffled, rows_moved, rows_shuffled
 from tests.sample_data import detail, event, jan
 
 MODELS = {
@@ -111,18 +112,6 @@ def test_a_device_clock_in_the_future_closes_no_day(spark, sources, tmp_path, fe
     assert_rows(feed(model, [event(2, 5)]).finish(), [("a", jan(5), 1, 0), ("a", jan(400), 1, 0)])
 
 
-def rows_moved(spark, action):
-    """How many rows the jobs of an action shuffle or write."""
-    context, group = spark.sparkContext, uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    action()
-    context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    stages = map(context._jsc.sc().statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
-    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
-
-
 @pytest.mark.parametrize("name", [name for name, model in MODELS.items() if issubclass(model, base.AccumulatingModel)])
 def test_a_small_batch_moves_few_rows_however_large_the_state(spark, frame, tmp_path, feed, name):
     listed = [frame(SOURCE_SCHEMAS["devices"], [(10, "A", None, None)])] if name == "stream_user_devices" else []
@@ -152,6 +141,21 @@ def test_a_correction_moves_a_pair_to_its_other_edge(spark, tmp_path, feed):
     assert_rows(model.finish(), [(8, 7, "shares_team", 1, None, 10)])
 
 
+def test_a_batch_shuffles_no_pairs(spark, tmp_path, feed):
+    model, num_pairs = PlayerPairEdges(Warehouse(spark, tmp_path)), 200 * 199 // 2
+    assert rows_shuffled(spark, lambda: feed(model, [detail(1, 1, player) for player in range(200)])) < num_pairs / 10
+    assert model.finish().count() == num_pairs
+
+
+def test_a_batch_shuffles_whole_rows_only_for_repeated_appearances(spark, tmp_path, feed):
+    # Made-up names of 2,000 characters, which do not compress.
+    rows = [detail(player // 2, 1, player, name=random.Random(player).randbytes(1000).hex()) for player in range(500)]
+    model = feed(PlayerPairEdges(Warehouse(spark, tmp_path)), rows[::2])
+    assert bytes_shuffled(spark, lambda: feed(model, rows[1::2] + rows[:4], first=1)) < 100_000
+    assert model.warehouse.table(model.rosters_spec).read().count() == 500
+    assert_rows(model.finish().groupBy("num_games").count(), [(1, 250)])
+
+
 @pytest.mark.parametrize("options", [{}, {"horizon": "60 days"}], ids=["default", "long"])
 def test_a_long_enough_horizon_stops_every_copy(spark, medium_dir, options):
     filtered = watermarked.stream_resend_filter(spark, medium_dir, **options)
