@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factloom.operators.graph.adjacency import membership_graph
+from factloom.operators.graph.blocks import blocked_graph
 from factloom.scratch import materialize
 
 
@@ -28,8 +28,8 @@ def embed_vertices(memberships: DataFrame, dimensions: int, hops: int = 2, seed:
 
     signs = (f"signum(xxhash64({seed}, {number}, id)) AS {axis}" for number, axis in enumerate(axes))
     vectors = [memberships.select("id").distinct().selectExpr("id", *signs)]
-    with membership_graph(memberships) as graph:
+    with blocked_graph(memberships, "weight") as graph:
         for _ in range(hops):
-            vectors.append(materialize(unit_length(graph.group_sums(vectors[-1], "weight")), "embedding-hop"))
+            vectors.append(materialize(unit_length(graph.group_sums(vectors[-1])), "embedding-hop"))
     totals = reduce(DataFrame.union, vectors[1:]).groupBy("id").sum(*axes).toDF("id", *axes)
     return unit_length(totals).select("id", F.array(*axes).cast("array<float>").alias("embedding"))

@@ -1,10 +1,11 @@
-"""Contracting a task's bounded share of a graph's edges, whose vertices are numbered from 0 within it."""
+"""Work on a task's bounded share of a graph, whose vertices are numbered from 0 within it."""
 
 import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # These functions travel with the tasks, so executors do not need the package installed.
@@ -34,3 +35,18 @@ def least_connected(left: np.ndarray, right: np.ndarray, num_vertices: int) -> n
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
     return root
+
+
+def block_sums(rosters: pa.Table, values: pa.Table) -> pa.Table:
+    """For each ``id`` in a block's lists of ``ids``, the values summed over all members of the lists that hold it.
+
+    A missing value counts as 0. If there are lists of ``weights``, a member gets a list's sum times its weight there.
+    """
+    lists = rosters["ids"].combine_chunks()
+    members = lists.flatten().dictionary_encode(null_encoding="encode")
+    vertex, group = members.indices.to_numpy().astype(np.intp), lists.value_parent_indices().to_numpy()
+    weights = pc.list_flatten(rosters["weights"]).to_numpy() if "weights" in rosters.column_names else 1
+    own = values.drop_columns(["block", "id"]).take(pc.index_in(members.dictionary, values["id"].combine_chunks()))
+    totals = (np.bincount(group, column.fill_null(0).to_numpy()[vertex]) for column in own.columns)
+    sums = [np.bincount(vertex, total[group] * weights) for total in totals]
+    return pa.table([members.dictionary, *sums], names=["id", *own.column_names])
