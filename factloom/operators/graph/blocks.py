@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from factloom.operators.graph.adjacency import MembershipGraph, membership_graph
 from factloom.operators.graph.kernels import block_sums
 from factloom.operators.graph.links import LARGE_GROUP_SIZE
-from factloom.operators.skew import broadcast_if_few, lookup
+from factloom.operators.skew import broadcast_if_few, lookup, shuffle_partitions
 from factloom.scratch import materialize, materialize_counted, release
 
 # With groups of at most ``LARGE_GROUP_SIZE``, a block holds no more than about a million memberships.
@@ -58,7 +58,9 @@ def blocked_graph(
     routes = materialize(rosters.select("block", F.explode("ids").alias("id")).distinct(), "routes")
     with ExitStack() as held:
         held.callback(release, large, rosters, routes)
-        cached = rosters.repartition(num_blocks, "block").sortWithinPartitions("block").persist()
+        # With fewer partitions than the session's, Spark would shuffle the rosters again for every sum.
+        num_tasks = max(num_blocks, shuffle_partitions(memberships.sparkSession))
+        cached = rosters.repartition(num_tasks, "block").sortWithinPartitions("block").persist()
         held.callback(cached.unpersist)
         by_joins = None
         if num_large:

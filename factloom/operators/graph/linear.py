@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factloom.operators.graph.adjacency import membership_graph
+from factloom.operators.graph.blocks import blocked_graph
 from factloom.operators.skew import with_group_totals
-from factloom.scratch import materialize_measured, release
+from factloom.scratch import materialize, materialize_measured, release
 
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 1_000
@@ -52,11 +52,12 @@ def solve(system: DataFrame, memberships: DataFrame, max_residual: float) -> Dat
     per group and ``own_weight`` must make up for that. The system must be positive definite.
 
     The method is conjugate gradients in the form of Chronopoulos and Gear (1989). Both inner products are
-    taken while the state is written, so an iteration is a single action.
+    taken while the state is written, so an iteration is a single action. It shuffles a few rows per vertex.
     """
-    state = system.selectExpr("*", "0D AS x", "constant AS residual", "0D AS heading", "0D AS effect")
-    previous = previous_norm = step = None
-    with membership_graph(memberships) as graph:
+    previous = materialize(system, "system")
+    state = previous.selectExpr("*", "0D AS x", "constant AS residual", "0D AS heading", "0D AS effect")
+    previous_norm = step = None
+    with blocked_graph(memberships) as graph:
         for _ in range(MAX_ITERATIONS):
             scaled = state.withColumn("scaled", F.expr("residual / own_weight"))
             sums = graph.group_sums(scaled.selectExpr("id", "scaled AS sums"))
@@ -67,11 +68,11 @@ def solve(system: DataFrame, memberships: DataFrame, max_residual: float) -> Dat
                 curvature=F.expr("sum(product * scaled)"),
                 worst=F.expr("zeroifnull(max(abs(residual)))"),
             )
+            release(previous)
             if totals["worst"] <= max_residual:
                 return stored.select(*system.columns, "x")
             norm, curvature, carry = totals["norm"], totals["curvature"], 0.0
-            if previous is not None:
-                release(previous)
+            if step is not None:
                 carry = norm / previous_norm
                 curvature -= carry * norm / step
             previous, previous_norm, step = stored, norm, norm / curvature

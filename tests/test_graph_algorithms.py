@@ -16,6 +16,7 @@ from factloom.operators.graph.triangles import triangle_counts
 from factloom.operators.similarity import overlapping_sets, similar_sets
 from tests import brute_force
 from tests.comparison import assert_rows
+from tests.measuring import rows_shuffled
 
 MEMBERSHIPS = "id bigint, group bigint"
 
@@ -57,6 +58,19 @@ def test_pagerank_over_several_components(frame):
     assert scores == pytest.approx(brute_force.pagerank(brute_force.links_of(MIXED)), rel=1e-9)
 
 
+def test_further_iterations_of_pagerank_shuffle_no_row_per_group(spark, frame):
+    rng, num_groups, scores = random.Random(6), 3_000, {}
+    rows = [(member, group) for group in range(num_groups) for member in rng.sample(range(20 + group % 20), 4)]
+
+    def shuffled(tolerance):
+        memberships = frame(MEMBERSHIPS, rows)
+        return rows_shuffled(spark, lambda: scores.update(pagerank(memberships, tolerance=tolerance).collect()))
+
+    rough, precise = shuffled(1e-2), shuffled(1e-10)
+    assert 0 < precise - rough < num_groups
+    assert scores == pytest.approx(brute_force.pagerank(brute_force.links_of(rows)), rel=1e-9)
+
+
 def test_ratings_credit_strong_opposition(frame):
     games = [(1, 2), (1, 2), (2, 3), (4, 3), (5, 6)]
     results = [(team, game, team == pair[0]) for game, pair in enumerate(games) for team in pair]
