@@ -58,6 +58,18 @@ def join_listed(rows: DataFrame, listed: DataFrame, on: Sequence[str], how: str
     return lookup(rows, broadcast_if_few(*materialize_counted(listed, "listed")), on, how)
 
 
+def join_keyed(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, table_rows: int) -> DataFrame:
+    """Join rows without hot keys to a narrow ``table`` with one row per key, sorting neither if that is large.
+
+    There are enough tasks for each to hold its share of the ``table_rows`` in a hash table.
+    """
+    if table_rows <= ROWS_PER_TASK:
+        return rows.join(table, list(on), how)
+    num_tasks = tasks_for(rows.sparkSession, table_rows)
+    hashed = table.repartition(num_tasks, *on).hint("shuffle_hash")
+    return rows.repartition(num_tasks, *on).join(hashed, list(on), how)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group without bringing the group into one task, as a window would."""
     per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))

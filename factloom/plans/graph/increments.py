@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from factloom.functions.json_text import json_object
 from factloom.operators.graph.properties import EDGE_KEY, SUBJECT, VERTEX_KEY
-from factloom.operators.skew import join_listed
+from factloom.operators.skew import join_keyed, join_listed
 from factloom.plans.games.model import one_row_per
 from factloom.plans.graph import model
 from factloom.plans.graph.loads import write_graph
-from factloom.scratch import materialize, release
+from factloom.scratch import materialize, materialize_counted, release
 from factloom.sources import Table, Warehouse
 
 # For each property in the order of its JSON: its type, and how a stored and a new value are combined.
@@ -35,26 +35,38 @@ _TOTALS_BY_TYPE: dict[str, Totals] = {
 
 
 def _combined(totals: Totals) -> Column:
-    schema = ", ".join(f"{name} {data_type}" for name, (data_type, _) in totals.items())
-    stored, new = F.from_json("stored", schema), F.from_json("properties", schema)
+    stored, new = F.col("stored_totals"), F.col("new_totals")
     return json_object(*(combine(stored[name], new[name]).alias(name) for name, (_, combine) in totals.items()))
 
 
-def _add_to(table: Table, additions: DataFrame) -> DataFrame:
-    """Upsert vertices or edges, carrying stored totals forward. Returns each changed key with its ``action``."""
-    key, kind = list(table.spec.key), F.col(table.spec.partition_by)
-    stored = table.read().withColumnRenamed("properties", "stored").withColumn("action", F.lit("updated"))
-    is_stored = F.isnotnull("action")
+def _carried_forward(matched: DataFrame, kind: Column) -> DataFrame:
+    """Add the totals of ``stored`` rows, which have an ``action``, to the ``properties``. Each text is parsed once."""
+    types = {name: data_type for totals in _TOTALS_BY_TYPE.values() for name, (data_type, _) in totals.items()}
+    schema, is_stored = ", ".join(map(" ".join, types.items())), F.isnotnull("action")
     carried = (F.when(is_stored & (kind == name), _combined(totals)) for name, totals in _TOTALS_BY_TYPE.items())
-    changes = materialize(
-        additions.join(stored, key, "left")
+    return (
+        matched.withColumn("stored_totals", F.from_json("stored", schema))
+        .withColumn("new_totals", F.from_json(F.when(is_stored, F.col("properties")), schema))
         .withColumn("properties", F.coalesce(*carried, "properties"))
-        .where("properties IS DISTINCT FROM stored")
-        .selectExpr(*key, "properties", "coalesce(action, 'inserted') AS action"),
-        "graph-changes",
     )
-    table.upsert(changes)
-    return changes.drop("properties")
+
+
+def _add_to(table: Table, additions: DataFrame, known: DataFrame) -> DataFrame:
+    """Upsert vertices or edges, carrying forward the totals of the ``known`` rows, which alone can have their keys.
+
+    Returns the changed rows from the table, each with its ``action``.
+    """
+    key = list(table.spec.key)
+    stored = known.withColumnRenamed("properties", "stored").withColumn("action", F.lit("updated"))
+    matched = join_keyed(additions, stored, key, "left", known.count())
+    carried = _carried_forward(matched, F.col(table.spec.partition_by))
+    action = "if(properties <=> stored, NULL, coalesce(action, 'inserted')) AS action"
+    # Filtered only once it is stored, since Spark would parse the JSON anew for every use in the condition.
+    compared, num_rows = materialize_counted(carried.selectExpr(*key, "properties", action), "graph-changes")
+    changes = compared.where("action IS NOT NULL")
+    file_names = table.upsert(changes)
+    written = table.read().where(F.col("_metadata.file_name").isin(file_names))
+    return join_keyed(written, changes.drop("properties"), key, "inner", num_rows)
 
 
 def add_games(warehouse: Warehouse, games: DataFrame, details: DataFrame) -> DataFrame:
@@ -68,20 +80,24 @@ def add_games(warehouse: Warehouse, games: DataFrame, details: DataFrame) -> Dat
     # The vertices go first. A game with edges is then in the careers too, even if it had no vertex.
     unpaired = unless_in(edges.read(["plays_in"]), "object_identifier", details)
     uncounted = unless_in(vertices.read(["game"]), "identifier", unpaired)
-    changed_vertices = _add_to(vertices, model.game_vertices(games).unionByName(model.player_vertices(uncounted)))
+    new_vertices = model.game_vertices(games).unionByName(model.player_vertices(uncounted))
+    changed_vertices = _add_to(vertices, new_vertices, vertices.read())
 
     listed = model.stored_appearances(unpaired)
     new_edges = model.appearance_edges(listed)
+    # These games have no plays_in edge yet, and without appearances they have no pair either.
+    recurring = [] if listed.isEmpty() else list(model.PAIR_TYPES)
     if "plays_on" in edges.partitions():
         new_edges = new_edges.unionByName(model.plays_on_edges(unpaired))
-    changed_edges = _add_to(edges, new_edges)
+        recurring.append("plays_on")
+    changed_edges = _add_to(edges, new_edges, edges.read(recurring))
     release(listed)
 
-    def as_written(table: Table, changed: DataFrame) -> DataFrame:
-        rows = table.read().join(changed, list(table.spec.key)).withColumn("table_name", F.lit(table.spec.name))
+    def named(table: Table, changed: DataFrame) -> DataFrame:
+        rows = changed.withColumn("table_name", F.lit(table.spec.name))
         return rows.withColumnsRenamed(dict(zip(SUBJECT, VERTEX_KEY, strict=True)))
 
-    both = as_written(edges, changed_edges).unionByName(as_written(vertices, changed_vertices), True)
+    both = named(edges, changed_edges).unionByName(named(vertices, changed_vertices), True)
     return both.select("table_name", *VERTEX_KEY, *EDGE_KEY[len(SUBJECT) :], "properties", "action")
 
 

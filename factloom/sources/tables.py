@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from factloom.files import Folder
 from factloom.operators.quality import conform, first_violation
-from factloom.operators.skew import join_listed
+from factloom.operators.skew import join_keyed, join_listed
 from factloom.scratch import new_scratch_path
 
 PartitionValue = date | int | str | None
@@ -139,14 +139,20 @@ class Table:
         load = self._stage(rows, self._entries() if self._is_audited else ())
         self._publish(load, [], self.progress | dict(progress or {}))
 
-    def upsert(self, rows: DataFrame, *, progress: Mapping[str, Any] | None = None) -> None:
-        """Insert rows with new keys and replace those with known ones, rewriting only their partitions."""
-        load = self._stage(rows)
+    def upsert(self, rows: DataFrame, *, progress: Mapping[str, Any] | None = None) -> list[str]:
+        """Insert rows with new keys and replace those with known ones, rewriting only their partitions.
+
+        Returns the names of the table's files that hold the given rows, and no others.
+        """
+        load, key = self._stage(rows), list(self.spec.key)
+        given = self._rows_in(load)
+        file_names = [path.rpartition("/")[2] for path in given.inputFiles()]
         replaced = self._entries(self._partitions_in(load) if self._partition_is_in_key else None)
         if replaced:
             stored = self._scan(self.spec.name, replaced)
-            self._write(stored.join(self._rows_in(load), list(self.spec.key), "left_anti"), load)
+            self._write(join_keyed(stored, given.select(key), key, "left_anti", given.count()), load)
         self._publish(load, replaced, self.progress | dict(progress or {}))
+        return file_names
 
     def declare(self, partitions: Iterable[PartitionValue]) -> None:
         """Count partitions as loaded even if they got no row, so that empty can be told from missing."""
