@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from factloom.functions.dates import clock_seconds
 from factloom.operators.ranking import with_totals_before
+from factloom.operators.skew import HOT_KEY_ROWS, split_hot, tasks_for
 
 PAGE_SIZE = 100_000
 
@@ -78,23 +79,44 @@ def activity_streaks(events: DataFrame, keys: Sequence[str], time: str) -> DataF
     )
 
 
-def hourly_timeline(events: DataFrame, keys: Sequence[str], time: str, page_size: int = PAGE_SIZE) -> DataFrame:
+def hourly_timeline(
+    events: DataFrame, keys: Sequence[str], time: str, page_size: int = PAGE_SIZE, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """All event times per entity, ``event_date`` and ``event_hour``, ascending, repeats kept, in pages.
 
-    Every ``page`` of an hour but its last holds exactly ``page_size`` times; they are numbered from 1. Equal
-    times travel as one count and may fill several pages, so even a stuck clock makes no large group.
+    Every ``page`` of an hour but its last holds exactly ``page_size`` times; they are numbered from 1. The events
+    are counted first, so that more of them make more tasks and not larger ones. An hour is sorted in one task
+    unless it has more than ``hot_key_rows``.
     """
     if page_size < 1:
         raise ValueError(f"a page holds at least one time, not {page_size}")
     hour = [*keys, "event_date", "event_hour"]
-    instants = dated_events(events, keys, time).withColumn("event_hour", F.hour(time)).groupBy(*hour, time).count()
+    times = dated_events(events, keys, time).withColumn("event_hour", F.hour(time)).select(*hour, time)
+    num_tasks = tasks_for(events.sparkSession, times.count())
+    ordinary, hot = split_hot(times, hour, hot_key_rows)
+    pages = (
+        ordinary.repartition(num_tasks, *hour)
+        .withColumn("earlier", F.row_number().over(Window.partitionBy(*hour).orderBy(time)) - 1)
+        .groupBy(*hour, F.expr(f"earlier div {page_size} + 1 AS page"))
+        .agg(F.sort_array(F.collect_list(time)).alias("activity_list"))
+    )
+    return pages if hot is None else pages.union(_pages_of_hot_hours(hot, hour, time, page_size, num_tasks))
+
+
+def _pages_of_hot_hours(times: DataFrame, hour: Sequence[str], time: str, page_size: int, num_tasks: int) -> DataFrame:
+    """Pages that are numbered a second at a time.
+
+    Equal times travel as one count and may fill several pages, so even a stuck clock makes no large group.
+    """
+    counted = times.groupBy(*hour, time).count().withColumn("_second", clock_seconds(F.col(time)))
+    instants = counted.repartition(num_tasks, *hour, "_second")
     pages = f"sequence(earlier div {page_size} + 1, (earlier + count - 1) div {page_size} + 1)"
     on_page = f"least(earlier + count, page * {page_size}) - greatest(earlier, (page - 1) * {page_size})"
     return (
-        with_totals_before(instants, hour, clock_seconds(F.col(time)), [time], earlier=F.col("count"))
+        with_totals_before(instants, hour, F.col("_second"), [time], earlier=F.col("count"))
         .withColumn("page", F.explode(F.expr(pages)))
         .withColumn("repeats", F.expr(on_page).cast("int"))
-        .repartition(*hour, "page")
+        .repartition(num_tasks, *hour, "page")
         .groupBy(*hour, "page")
         .agg(F.sort_array(F.flatten(F.collect_list(F.array_repeat(time, "repeats")))).alias("activity_list"))
     )
