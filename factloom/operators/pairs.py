graph_incremental_load: read the stored graph and the season less often

Symptom: Loading a season twice read 36.0 million rows for 1.1 million box scores.
Evidence: Stored edges were joined once for their totals and again for the upsert, changed edges were read six times, box scores six times, and every pairing scanned its rosters four times.
Fix: Keep each result for its next use. One full join feeds Table.upsert(is_merged=True), whose files tell inserted from updated rows; the season's rows and game sizes are stored once; a rerun with no new rows pairs nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1772 -> 1481 s, shuffle 8.53 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 3.03 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7921 -> 6485 s, shuffle 56.28 -> 36.18 GB, spill 7.50 -> 1.82 GB, read 31.36 -> 19.31 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -5,6 +5,7 @@ work on memberships, and either form no pairs or keep very large groups out of t
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,26 +19,49 @@ from factloom.operators.skew import (
     tasks_for,
     with_salt_count,
 )
+from factloom.scratch import materialize_measured
 
 BLOCK_SIZE = 256
 _GROUPS_PER_HOME = 1_000
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """The stored ``size`` and least member, the ``leader``, of each group, and the number of pairs in all of them."""
+
+    rows: DataFrame
+    num_pairs: int
+
+
+def measure_groups(members: DataFrame, group: Sequence[str], member: str) -> GroupSizes:
+    """Take all that pairing needs to know of the groups in one scan of their members."""
+    num_pairs = F.expr("zeroifnull(sum(size * (size - 1) div 2))")
+    rows, measured = materialize_measured(_group_sizes(members, group, member), "group-sizes", num_pairs=num_pairs)
+    return GroupSizes(rows, measured["num_pairs"])
+
+
 def cooccurrences(
-    members: DataFrame, group: Sequence[str], member: str, block_size: int = BLOCK_SIZE, num_tasks: int | None = None
+    members: DataFrame,
+    group: Sequence[str],
+    member: str,
+    block_size: int = BLOCK_SIZE,
+    num_tasks: int | None = None,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """A row per group and pair of its members: structs ``subject``, the greater member, and ``object``.
 
-    ``members`` has one row per group and member, and is read twice. Aggregate the result directly, so
-    that pairs are combined in the task that forms them and are never stored. Rows of one ``site`` are formed
-    in one task, so an aggregate that has it among its keys shuffles no pair.
+    ``members`` has one row per group and member. It is read once if ``measure_groups`` has taken its ``sizes``,
+    and otherwise three times. Aggregate the result directly, so that pairs are combined in the task that forms
+    them and are never stored. Rows of one ``site`` are formed in one task, so an aggregate that has it among its
+    keys shuffles no pair.
 
     Every group is measured and cut into blocks of about ``block_size`` members. The unit of work is a
     tile of one or two blocks, so a huge group is spread over the cluster and no task gathers it.
     """
     values = F.struct(*(name for name in members.columns if name not in group))
+    groups = _group_sizes(members, group, member) if sizes is None else sizes.rows
     tiles = (
-        lookup(members, _group_layout(members, group, member, block_size), group)
+        lookup(members, _group_layout(groups, group, block_size), group)
         .withColumns({"block": salt_of(member), "other_block": every_salt()})
         .selectExpr("*", "greatest(block, other_block) AS high_block", "least(block, other_block) AS low_block")
         .withColumn("site", F.hash("home", "high_block", "low_block"))
@@ -54,19 +78,21 @@ def cooccurrences(
     )
 
 
-def pairing_tasks(members: DataFrame, group: Sequence[str]) -> int:
+def pairing_tasks(sizes: GroupSizes) -> int:
     """The ``num_tasks`` with which each task of ``cooccurrences`` can combine its pairs in memory."""
-    sizes = members.groupBy(*group).count()
-    return tasks_for(members.sparkSession, sizes.selectExpr("zeroifnull(sum(count * (count - 1) div 2))").first()[0])
+    return tasks_for(sizes.rows.sparkSession, sizes.num_pairs)
+
+
+def _group_sizes(members: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    return members.groupBy(*group).agg(F.count("*").alias("size"), F.min(member).alias("leader"))
 
 
-def _group_layout(members: DataFrame, group: Sequence[str], member: str, block_size: int) -> DataFrame:
+def _group_layout(groups: DataFrame, group: Sequence[str], block_size: int) -> DataFrame:
     """Each group's number of blocks, ``num_salts``, and its ``home``, which decides where it is paired.
 
     Groups with the same least member tend to repeat each other's pairs, so they share a home and one
     task can combine those before the next shuffle. A member that leads very many groups gets many homes.
     """
-    groups = members.groupBy(*group).agg(F.count("*").alias("size"), F.min(member).alias("leader"))
     return with_salt_count(groups, hot_keys(groups, ["leader"], _GROUPS_PER_HOME), ["leader"]).select(
         *group,
         F.hash("leader", salt_of(*group)).alias("home"),

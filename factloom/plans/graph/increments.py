@@ -40,33 +40,54 @@ def _combined(totals: Totals) -> Column:
 
 
 def _carried_forward(matched: DataFrame, kind: Column) -> DataFrame:
-    """Add the totals of ``stored`` rows, which have an ``action``, to the ``properties``. Each text is parsed once."""
+    """Add the totals of ``stored`` rows, which have an ``action``, to the new ``properties``, if there are any.
+
+    Only rows with both texts are parsed, and each text once.
+    """
     types = {name: data_type for totals in _TOTALS_BY_TYPE.values() for name, (data_type, _) in totals.items()}
-    schema, is_stored = ", ".join(map(" ".join, types.items())), F.isnotnull("action")
-    carried = (F.when(is_stored & (kind == name), _combined(totals)) for name, totals in _TOTALS_BY_TYPE.items())
+    schema, has_both = ", ".join(map(" ".join, types.items())), F.isnotnull("action") & F.isnotnull("properties")
+    carried = (F.when(has_both & (kind == name), _combined(totals)) for name, totals in _TOTALS_BY_TYPE.items())
     return (
-        matched.withColumn("stored_totals", F.from_json("stored", schema))
-        .withColumn("new_totals", F.from_json(F.when(is_stored, F.col("properties")), schema))
-        .withColumn("properties", F.coalesce(*carried, "properties"))
+        matched.withColumn("stored_totals", F.from_json(F.when(has_both, F.col("stored")), schema))
+        .withColumn("new_totals", F.from_json(F.when(has_both, F.col("properties")), schema))
+        .withColumn("properties", F.coalesce(*carried, "properties", "stored"))
     )
 
 
-def _add_to(table: Table, additions: DataFrame, known: DataFrame) -> DataFrame:
-    """Upsert vertices or edges, carrying forward the totals of the ``known`` rows, which alone can have their keys.
+def _add_to(table: Table, additions: DataFrame, known: DataFrame, num_additions: int) -> DataFrame:
+    """Upsert vertices or edges, carrying forward the totals in ``known``, the partitions that can have their keys.
 
+    One join serves both purposes; ``num_additions``, which may be an estimate, helps to size its tasks.
     Returns the changed rows from the table, each with its ``action``.
     """
     key = list(table.spec.key)
     stored = known.withColumnRenamed("properties", "stored").withColumn("action", F.lit("updated"))
-    matched = join_keyed(additions, stored, key, "left", known.count())
+    # A task holds its additions for the join, and all its rows while it sorts them into files.
+    matched = join_keyed(stored, additions, key, "full", 2 * num_additions + known.count())
     carried = _carried_forward(matched, F.col(table.spec.partition_by))
-    action = "if(properties <=> stored, NULL, coalesce(action, 'inserted')) AS action"
-    # Filtered only once it is stored, since Spark would parse the JSON anew for every use in the condition.
-    compared, num_rows = materialize_counted(carried.selectExpr(*key, "properties", action), "graph-changes")
-    changes = compared.where("action IS NOT NULL")
-    file_names = table.upsert(changes)
-    written = table.read().where(F.col("_metadata.file_name").isin(file_names))
-    return join_keyed(written, changes.drop("properties"), key, "inner", num_rows)
+    action = "if(properties <=> stored, 'kept', coalesce(action, 'inserted')) AS action"
+    return _changes_in(table, table.upsert(carried.selectExpr(*key, "properties", action), is_merged=True))
+
+
+def _changes_in(table: Table, file_names: list[str]) -> DataFrame:
+    """The rows in the files that an upsert of merged rows has named, each with its ``action``."""
+    file_name = F.col("_metadata.file_name")
+    return table.read().where(file_name.isin(file_names)).withColumn("action", F.substring_index(file_name, "-", 1))
+
+
+def _add_edges(edges: Table, unpaired: DataFrame, num_unpaired: int) -> DataFrame:
+    """``_add_to`` for the edges of box-score rows whose games have none yet."""
+    listed = model.stored_appearances(unpaired)
+    sizes = model.game_sizes(listed)
+    new_edges = model.appearance_edges(listed, sizes)
+    # These games have no plays_in edge yet.
+    recurring = list(model.PAIR_TYPES) if sizes.num_pairs else []
+    if "plays_on" in edges.partitions():
+        new_edges = new_edges.unionByName(model.plays_on_edges(unpaired))
+        recurring.append("plays_on")
+    changed = _add_to(edges, new_edges, edges.read(recurring), num_unpaired + sizes.num_pairs)
+    release(listed, sizes.rows)
+    return changed
 
 
 def add_games(warehouse: Warehouse, games: DataFrame, details: DataFrame) -> DataFrame:
@@ -77,21 +98,18 @@ def add_games(warehouse: Warehouse, games: DataFrame, details: DataFrame) -> Dat
         ids = known.select(F.col(identifier).try_cast("bigint").alias("game_id")).distinct()
         return join_listed(rows, ids, ["game_id"], "left_anti")
 
+    unpaired, num_unpaired = materialize_counted(
+        unless_in(edges.read(["plays_in"]), "object_identifier", details), "unpaired-details"
+    )
     # The vertices go first. A game with edges is then in the careers too, even if it had no vertex.
-    unpaired = unless_in(edges.read(["plays_in"]), "object_identifier", details)
-    uncounted = unless_in(vertices.read(["game"]), "identifier", unpaired)
-    new_vertices = model.game_vertices(games).unionByName(model.player_vertices(uncounted))
-    changed_vertices = _add_to(vertices, new_vertices, vertices.read())
-
-    listed = model.stored_appearances(unpaired)
-    new_edges = model.appearance_edges(listed)
-    # These games have no plays_in edge yet, and without appearances they have no pair either.
-    recurring = [] if listed.isEmpty() else list(model.PAIR_TYPES)
-    if "plays_on" in edges.partitions():
-        new_edges = new_edges.unionByName(model.plays_on_edges(unpaired))
-        recurring.append("plays_on")
-    changed_edges = _add_to(edges, new_edges, edges.read(recurring))
-    release(listed)
+    new_vertices, recurring = model.game_vertices(games), ["game"]
+    if num_unpaired:
+        uncounted = unless_in(vertices.read(["game"]), "identifier", unpaired)
+        new_vertices = new_vertices.unionByName(model.player_vertices(uncounted))
+        recurring.append("player")
+    changed_vertices = _add_to(vertices, new_vertices, vertices.read(recurring), num_unpaired)
+    changed_edges = _add_edges(edges, unpaired, num_unpaired) if num_unpaired else _changes_in(edges, [])
+    release(unpaired)
 
     def named(table: Table, changed: DataFrame) -> DataFrame:
         rows = changed.withColumn("table_name", F.lit(table.spec.name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.operators.graph.properties import EDGE_KEY, VERTEX_KEY, as_edges, as_vertices
-from factloom.operators.pairs import cooccurrences, pairing_tasks
+from factloom.operators.pairs import GroupSizes, cooccurrences, measure_groups, pairing_tasks
 from factloom.plans.games.model import one_row_per
 from factloom.scratch import materialize
 from factloom.sources import TableSpec, read_source
@@ -102,15 +102,21 @@ def plays_on_edges(details: DataFrame) -> DataFrame:
     return as_edges(spells, ("player_id", "player"), ("team_id", "team"), F.lit("plays_on"), "num_games")
 
 
-def meetings(listed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def game_sizes(listed: DataFrame) -> GroupSizes:
+    """How many of the ``appearances`` each game has."""
+    return measure_groups(listed, ["game_id"], "player_id")
+
+
+def meetings(listed: DataFrame, carried: Sequence[str] = (), sizes: GroupSizes | None = None) -> DataFrame:
     """From stored ``appearances``, a row per game and pair of players, the subject having the higher id.
 
     The two share a team if their abbreviations are known and equal, and are opponents otherwise. Each
     ``carried`` column comes along for both, prefixed with ``subject_`` and ``object_``. For ``site``, see
-    ``cooccurrences``.
+    ``cooccurrences``. The ``game_sizes`` are taken unless they are given.
     """
     rosters = listed.select("game_id", "player_id", "team_abbreviation", *carried)
-    return cooccurrences(rosters, ["game_id"], "player_id", num_tasks=pairing_tasks(rosters, ["game_id"])).selectExpr(
+    sizes = sizes or game_sizes(rosters)
+    return cooccurrences(rosters, ["game_id"], "player_id", num_tasks=pairing_tasks(sizes), sizes=sizes).selectExpr(
         "site",
         "subject.player_id AS subject_id",
         "object.player_id AS object_id",
@@ -119,19 +125,19 @@ def meetings(listed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def pair_totals(listed: DataFrame) -> DataFrame:
+def pair_totals(listed: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """The ``meetings`` of each pair of players and edge type, totalled."""
-    return meetings(listed, ["pts"]).groupBy(*PAIR_KEY).agg(
+    return meetings(listed, ["pts"], sizes).groupBy(*PAIR_KEY).agg(
         F.count("*").alias("num_games"),
         F.sum("subject_pts").alias("subject_points"),
         F.sum("object_pts").alias("object_points"),
     )
 
 
-def pair_edges(listed: DataFrame) -> DataFrame:
+def pair_edges(listed: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """The ``pair_totals`` as teammate and opponent edges."""
     ends = ("subject_id", "player"), ("object_id", "player")
-    return as_edges(pair_totals(listed), *ends, F.col("edge_type"), *PAIR_PROPERTIES)
+    return as_edges(pair_totals(listed, sizes), *ends, F.col("edge_type"), *PAIR_PROPERTIES)
 
 
 def stored_appearances(details: DataFrame) -> DataFrame:
@@ -139,6 +145,6 @@ def stored_appearances(details: DataFrame) -> DataFrame:
     return materialize(appearances(details, PLAYS_IN_PROPERTIES), "appearances")
 
 
-def appearance_edges(listed: DataFrame) -> DataFrame:
+def appearance_edges(listed: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """The edges from players to games and between players, from ``stored_appearances``."""
-    return plays_in_edges(listed).unionByName(pair_edges(listed))
+    return plays_in_edges(listed).unionByName(pair_edges(listed, sizes))

@@ -3,7 +3,7 @@
 Parquet has no keys, and Spark cannot overwrite a folder that it is reading. So a load is written beside the
 table, audited there, and then moved in; what it replaces is moved out and kept::
 
-    <warehouse>/<table>/<partition column>=<value>/part-*.parquet
+    <warehouse>/<table>/<partition column>=<value>/*.parquet
     <warehouse>/<table>/_progress.json
     <warehouse>/_loads/<table>/superseded-<id>/
 
@@ -66,6 +66,10 @@ def _partition_of(entry: str) -> str:
     return unquote(entry.partition("=")[2]) or _NULL_PARTITION
 
 
+def _file_names(rows: DataFrame) -> list[str]:
+    return [path.rpartition("/")[2] for path in rows.inputFiles()]
+
+
 class Table:
     """One table of a warehouse, as its writer sees it.
 
@@ -139,18 +143,19 @@ class Table:
         load = self._stage(rows, self._entries() if self._is_audited else ())
         self._publish(load, [], self.progress | dict(progress or {}))
 
-    def upsert(self, rows: DataFrame, *, progress: Mapping[str, Any] | None = None) -> list[str]:
+    def upsert(
+        self, rows: DataFrame, *, is_merged: bool = False, progress: Mapping[str, Any] | None = None
+    ) -> list[str]:
         """Insert rows with new keys and replace those with known ones, rewriting only their partitions.
 
-        Returns the names of the table's files that hold the given rows, and no others.
+        If the key holds the partition column, a caller that has joined its rows to the stored ones already can
+        spare the table a second join. With ``is_merged`` each row has an ``action``, which is inserted, updated
+        or kept, and every partition with an updated row must come whole.
+
+        Returns the names of the table's files that hold the inserted and updated rows, and no others. With
+        ``is_merged`` each name begins with the action of its rows and a hyphen.
         """
-        load, key = self._stage(rows), list(self.spec.key)
-        given = self._rows_in(load)
-        file_names = [path.rpartition("/")[2] for path in given.inputFiles()]
-        replaced = self._entries(self._partitions_in(load) if self._partition_is_in_key else None)
-        if replaced:
-            stored = self._scan(self.spec.name, replaced)
-            self._write(join_keyed(stored, given.select(key), key, "left_anti", given.count()), load)
+        load, replaced, file_names = self._stage_merged(rows) if is_merged else self._stage_with_kept(rows)
         self._publish(load, replaced, self.progress | dict(progress or {}))
         return file_names
 
@@ -224,6 +229,46 @@ class Table:
             self._refuse(load, str(example.asDict()))
         return load
 
+    def _stage_with_kept(self, rows: DataFrame) -> tuple[str, list[str], list[str]]:
+        """Stage rows and the stored ones with other keys: the load, the entries it replaces, and the rows' files."""
+        load, key = self._stage(rows), list(self.spec.key)
+        given = self._rows_in(load)
+        file_names = _file_names(given)
+        replaced = self._entries(self._partitions_in(load) if self._partition_is_in_key else None)
+        if replaced:
+            stored = self._scan(self.spec.name, replaced)
+            self._write(join_keyed(stored, given.select(key), key, "left_anti", given.count()), load)
+        return load, replaced, file_names
+
+    def _stage_merged(self, rows: DataFrame) -> tuple[str, list[str], list[str]]:
+        """``_stage_with_kept`` for rows with an ``action``. They are written once, each action in its own files."""
+        folder, draft, load = self._folder, self._new_load(), self._new_load()
+
+        def entries_with(action: str) -> list[str]:
+            return folder.names_in(f"{draft}/action={action}")
+
+        def take(action: str, entries: list[str]) -> None:
+            for entry in entries:
+                source = f"{draft}/action={action}/{entry}"
+                for name in folder.names_in(source):
+                    folder.rename(f"{source}/{name}", f"{load}/rows/{entry}/{action}-{name}")
+
+        labelled = conform(rows, StructType.fromDDL(f"{self.spec.schema}, action string"))
+        try:
+            labelled.write.parquet(folder.path_of(draft), partitionBy=["action", self.spec.partition_by])
+            replaced = entries_with("updated")
+            take("inserted", entries_with("inserted"))
+            take("updated", replaced)
+            changed = self._rows_in(load)
+            file_names = _file_names(changed)
+            domains = {f"bad_{name}": F.col(name).isin(*values) for name, values in self.spec.domains.items()}
+            if self._is_audited and (example := first_violation(changed, self.spec.key, domains)):
+                self._refuse(load, str(example.asDict()))
+            take("kept", replaced)
+        finally:
+            folder.discard(draft)
+        return load, replaced, file_names
+
     def _refuse(self, load: str, reason: str) -> None:
         self._folder.discard(load)
         raise LoadRefused(f"table {self.spec.name}: {reason}")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from factloom.operators.pairs import GroupSizes
 from factloom.operators.quality import any_null
 from factloom.operators.skew import broadcast_if_few, lookup, tasks_for
-from factloom.plans.graph.model import PAIR_KEY, PAIR_PROPERTIES, meetings
+from factloom.plans.graph.model import PAIR_KEY, PAIR_PROPERTIES, game_sizes, meetings
 from factloom.scratch import materialize, materialize_counted, materialize_measured, release
 from factloom.sources import TableSpec, Warehouse
 from factloom.sources.inputs import SOURCE_SCHEMAS
@@ -25,7 +26,7 @@ _CONTRIBUTIONS = {
 }
 
 
-def _edge_changes(rosters: DataFrame) -> DataFrame:
+def _edge_changes(rosters: DataFrame, sizes: GroupSizes) -> DataFrame:
     """What to add to the edges, from appearances that are flagged as ``in_old`` and ``in_new`` rosters.
 
     The amounts are summed where their meetings are formed, so an edge may get several rows and none is shuffled.
@@ -33,7 +34,7 @@ def _edge_changes(rosters: DataFrame) -> DataFrame:
     sign = "int(subject_in_new AND object_in_new) - int(subject_in_old AND object_in_old)"
     amounts = (F.expr(f"sum(bigint(sign) * {amount}) AS {name}") for name, amount in _CONTRIBUTIONS.items())
     return (
-        meetings(rosters, ["pts", "in_old", "in_new"])
+        meetings(rosters, ["pts", "in_old", "in_new"], sizes)
         .withColumn("sign", F.expr(sign))
         .where("sign != 0")
         .groupBy("site", *PAIR_KEY)
@@ -103,10 +104,12 @@ class PlayerPairEdges(AccumulatingModel):
 
         winners = materialize(_winners(by_repeats(nearby, "left_semi"), by_repeats(rows, "left_semi")), "winners")
         single = listed.where("num_versions = 1").selectExpr(*_ROSTER_COLUMNS, "is_stored AS in_old", "true AS in_new")
+        changed = single.union(winners.select(single.columns))
+        sizes = game_sizes(changed)
         # The edges go first: until the new rows are stored, a retry works out the same difference.
-        self.add(_edge_changes(single.union(winners.select(single.columns))), batch_id)
+        self.add(_edge_changes(changed, sizes), batch_id)
         rosters.append(by_repeats(rows, "left_anti").union(winners.where("NOT is_stored").select(rows.columns)))
-        release(rows, games, listed, repeated, winners)
+        release(rows, games, listed, repeated, winners, sizes.rows)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         # A file holds most edges once, so summing before the shuffle would only fill the memory and spill.

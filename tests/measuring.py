@@ -16,6 +16,11 @@ def stages_of(spark, action):
     return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
 
 
+def rows_read(spark, action):
+    """How many rows the jobs of an action read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
 def rows_shuffled(spark, action):
     """How many rows the jobs of an action shuffle."""
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))

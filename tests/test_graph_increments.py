@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from factloom.operators import skew
-from factloom.plans.graph import increments, loads
-from tests.comparison import assert_matches_sql
-from tests.measuring import rows_shuffled
+from factloom.plans.graph import increments, loads, model
+from factloom.sources import Warehouse
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.measuring import rows_read, rows_shuffled
 from tests.sample_data import detail, game
 
 
@@ -35,3 +36,32 @@ def test_stored_and_new_properties_are_each_parsed_once(spark, capsys):
 def test_joins_by_hash_give_the_same_changes(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 2)
     assert_matches_sql(increments.graph_incremental_load(spark, awkward_dir), awkward_dir, "graph_incremental_load")
+
+
+def test_new_edges_are_read_only_to_audit_and_to_return_them(spark, sources, tmp_path):
+    new = sources(games=[game(1, 1)], game_details=[detail(1, 1, player) for player in range(200)])
+    num_pairs = 200 * 199 // 2
+    assert rows_read(spark, lambda: increments.graph_incremental_load(spark, new, tmp_path).collect()) < 2.5 * num_pairs
+
+
+def test_pairing_reads_the_rosters_twice(spark):
+    listed = spark.range(1_000).selectExpr("id div 50 AS game_id", "id AS player_id", "'T' AS team_abbreviation")
+    assert rows_read(spark, lambda: model.meetings(listed).count()) < 2_100
+
+
+def test_odd_rows_give_the_graph_of_a_rebuild_and_a_rerun_moves_no_file(spark, sources, tmp_path):
+    games = [game(1, 1), game(None, 2), *[game(2, 400, season=2023)] * 2, game(3, 401, season=2023)]
+    old = [detail(1, 1, 7, 3), detail(1, 1, 8), detail(1, 1, 6), detail(1, 2, 9), detail(None, 1, 7, 5)]
+    new = [*[detail(2, 1, 7)] * 2, detail(2, 1, 8), detail(2, None, 5, abbreviation=None), detail(3, 1, None)]
+    data_dir = sources(games=games, game_details=old + new)
+    changes = increments.graph_incremental_load(spark, data_dir, tmp_path)
+    tables = [Warehouse(spark, tmp_path).table(spec) for spec in (model.VERTICES, model.EDGES)]
+    files = [set(table.read().inputFiles()) for table in tables]
+    assert_rows(increments.graph_incremental_load(spark, data_dir, tmp_path), [])
+    assert [set(table.read().inputFiles()) for table in tables] == files
+    assert_matches_sql(changes, data_dir, "graph_incremental_load")
+
+    rebuilt = Warehouse(spark)
+    loads.graph_build(spark, data_dir, rebuilt.path)
+    for table in tables:
+        assert rows_of(table.read()) == rows_of(rebuilt.table(table.spec).read())

@@ -52,6 +52,21 @@ def test_upsert_lets_null_win_and_rewrites_only_its_partitions(table, frame):
     assert table.read(["b"]).inputFiles() == untouched
 
 
+def test_merged_rows_are_audited_and_rewrite_only_partitions_with_an_update(table, frame, tmp_path):
+    stored = [(1, "a", "old", "kept"), (2, "a", None, "updated"), (1, "b", "old", "kept")]
+    schema, new, files = f"{SCHEMA}, action string", (2, "b", "new", "inserted"), set(tmp_path.rglob("*"))
+    for bad, reason in ((new, "duplicate_key"), ((None, *new[1:]), "null_key"), ((2, None, *new[2:]), "null_key")):
+        with pytest.raises(LoadRefused, match=reason):
+            table.upsert(frame(schema, [*stored, new, bad]), is_merged=True)
+    assert set(tmp_path.rglob("*")) == files
+
+    untouched = set(table.read(["b"]).inputFiles())
+    file_names = table.upsert(frame(schema, [*stored, new]), is_merged=True)
+    assert_rows(table.read(), [row[:3] for row in (*stored, new)])
+    assert {name.partition("-")[0] for name in file_names} == {"inserted", "updated"}
+    assert untouched < set(table.read(["b"]).inputFiles())
+
+
 def test_a_plain_reader_sees_no_superseded_or_unpublished_row(spark, table, frame, stop_before_publishing, tmp_path):
     table.replace(table.read())
     table.upsert(frame(SCHEMA, [(2, "a", "new")]))
