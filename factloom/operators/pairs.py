@@ -33,10 +33,14 @@ class GroupSizes:
     num_pairs: int
 
 
-def measure_groups(members: DataFrame, group: Sequence[str], member: str) -> GroupSizes:
-    """Take all that pairing needs to know of the groups in one scan of their members."""
+def measure_groups(members: DataFrame, group: Sequence[str], member: str, weight: str | None = None) -> GroupSizes:
+    """Take all that pairing needs to know of the groups in one scan of their members.
+
+    If ``weight`` names a column, each row stands for that many members, of which it names the least.
+    """
+    sizes = _group_sizes(members, group, member, weight)
     num_pairs = F.expr("zeroifnull(sum(size * (size - 1) div 2))")
-    rows, measured = materialize_measured(_group_sizes(members, group, member), "group-sizes", num_pairs=num_pairs)
+    rows, measured = materialize_measured(sizes, "group-sizes", num_pairs=num_pairs)
     return GroupSizes(rows, measured["num_pairs"])
 
 
@@ -83,8 +87,9 @@ def pairing_tasks(sizes: GroupSizes) -> int:
     return tasks_for(sizes.rows.sparkSession, sizes.num_pairs)
 
 
-def _group_sizes(members: DataFrame, group: Sequence[str], member: str) -> DataFrame:
-    return members.groupBy(*group).agg(F.count("*").alias("size"), F.min(member).alias("leader"))
+def _group_sizes(members: DataFrame, group: Sequence[str], member: str, weight: str | None = None) -> DataFrame:
+    size = F.count("*") if weight is None else F.sum(weight)
+    return members.groupBy(*group).agg(size.alias("size"), F.min(member).alias("leader"))
 
 
 def _group_layout(groups: DataFrame, group: Sequence[str], block_size: int) -> DataFrame:

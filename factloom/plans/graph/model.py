@@ -102,9 +102,9 @@ def plays_on_edges(details: DataFrame) -> DataFrame:
     return as_edges(spells, ("player_id", "player"), ("team_id", "team"), F.lit("plays_on"), "num_games")
 
 
-def game_sizes(listed: DataFrame) -> GroupSizes:
-    """How many of the ``appearances`` each game has."""
-    return measure_groups(listed, ["game_id"], "player_id")
+def game_sizes(listed: DataFrame, weight: str | None = None) -> GroupSizes:
+    """How many of the ``appearances`` each game has. For ``weight``, see ``measure_groups``."""
+    return measure_groups(listed, ["game_id"], "player_id", weight)
 
 
 def meetings(listed: DataFrame, carried: Sequence[str] = (), sizes: GroupSizes | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -91,6 +91,12 @@ class StreamingModel(ABC):
         return self.finish()
 
 
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows, and an observation that has their ``num_rows`` once they are written."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("num_rows")), observation
+
+
 class AccumulatingModel(StreamingModel):
     """A model whose row for a key is the combination, such as the sum, of what every batch brought for it.
 
@@ -111,21 +117,32 @@ class AccumulatingModel(StreamingModel):
         rows = self.table.read()
         return rows if self._is_compact else self.combine(rows)
 
+    def num_rows(self) -> int:
+        """How many partial rows the table holds. It is scanned only if its last load did not get to note that."""
+        noted = self.table.progress.get("num_rows") if self.table.exists else 0
+        return self.table.read().count() if noted is None else noted
+
     def add(self, changes: DataFrame, batch_id: BatchId, **progress: Any) -> None:
         """Append a batch's partial rows, unless the table has them already."""
         if batch_id.is_in(self.table):
             return
         num_batches = self.table.progress.get("loose_batches", 0) + 1
-        self.table.append(changes, progress={**batch_id.progress, **progress, "loose_batches": num_batches})
+        num_rows = self.num_rows()
+        rows, written = _counted(changes)
+        notes = {**batch_id.progress, **progress, "loose_batches": num_batches, "num_rows": None}
+        self.table.append(rows, progress=notes)
+        num_rows += written.get["num_rows"]
+        self.table.note({"num_rows": num_rows})
         is_due = num_batches % BATCHES_PER_SIZE_CHECK == 0
-        if is_due and self.table.read().count() >= 2 * self.table.progress.get("compacted_rows", 0):
+        if is_due and num_rows >= 2 * self.table.progress.get("compacted_rows", 0):
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the table with one row per key, which is the form that other tools should read."""
         if not self._is_compact:
-            self.table.replace(self.current(), progress=self.table.progress | {"loose_batches": 0})
-            self.table.note({"compacted_rows": self.table.read().count()})
+            rows, written = _counted(self.current())
+            self.table.replace(rows, progress=self.table.progress | {"loose_batches": 0, "num_rows": None})
+            self.table.note(dict.fromkeys(("num_rows", "compacted_rows"), written.get["num_rows"]))
 
     def finish(self) -> DataFrame:
         self.compact()

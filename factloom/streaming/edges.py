@@ -54,6 +54,19 @@ def _with_versions(stored: DataFrame, arrived: DataFrame, num_tasks: int) -> Dat
     return rows.withColumn("num_versions", F.count("*").over(Window.partitionBy(*_APPEARANCE_KEY)))
 
 
+def _head_counts(listed: DataFrame) -> DataFrame:
+    """A row for each appearance that ``is_repeated``, and one for all others of a game.
+
+    Each has its ``num_players`` and the least ``player_id`` among them.
+    """
+    is_repeated = F.col("num_versions") > 1
+    return (
+        listed.groupBy("game_id", is_repeated.alias("is_repeated"), F.when(is_repeated, F.col("player_id")))
+        .agg(F.min("player_id").alias("player_id"), F.count("*").alias("num_rows"))
+        .selectExpr(*_APPEARANCE_KEY, "is_repeated", "if(is_repeated, 1, num_rows) AS num_players")
+    )
+
+
 def _winners(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Of each appearance the least stored row, which is ``in_old``, and the least of all, which is ``in_new``."""
     order = [F.asc_nulls_last(name) for name in stored.columns if name not in _APPEARANCE_KEY]
@@ -95,25 +108,23 @@ class PlayerPairEdges(AccumulatingModel):
         old = lookup(nearby, broadcast_if_few(games, measured["size"]), ["game_id"], "left_semi")
         num_tasks = tasks_for(batch.sparkSession, num_rows + old.count())
         listed = materialize(_with_versions(old, rows, num_tasks), "changed-rosters")
-        repeated, num_repeated = materialize_counted(
-            listed.where("num_versions > 1").select(*_APPEARANCE_KEY).distinct(), "repeated-appearances"
-        )
+        heads, counted = materialize_measured(_head_counts(listed), "head-counts", repeated=F.count_if("is_repeated"))
+        repeated = heads.where("is_repeated").select(*_APPEARANCE_KEY)
+        sizes = game_sizes(heads, "num_players")
 
         def by_repeats(side: DataFrame, how: str) -> DataFrame:
-            return lookup(side, broadcast_if_few(repeated, num_repeated), _APPEARANCE_KEY, how)
+            return lookup(side, broadcast_if_few(repeated, counted["repeated"]), _APPEARANCE_KEY, how)
 
         winners = materialize(_winners(by_repeats(nearby, "left_semi"), by_repeats(rows, "left_semi")), "winners")
         single = listed.where("num_versions = 1").selectExpr(*_ROSTER_COLUMNS, "is_stored AS in_old", "true AS in_new")
-        changed = single.union(winners.select(single.columns))
-        sizes = game_sizes(changed)
         # The edges go first: until the new rows are stored, a retry works out the same difference.
-        self.add(_edge_changes(changed, sizes), batch_id)
+        self.add(_edge_changes(single.union(winners.select(single.columns)), sizes), batch_id)
         rosters.append(by_repeats(rows, "left_anti").union(winners.where("NOT is_stored").select(rows.columns)))
-        release(rows, games, listed, repeated, winners, sizes.rows)
+        release(rows, games, listed, heads, sizes.rows, winners)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         # A file holds most edges once, so summing before the shuffle would only fill the memory and spill.
-        dealt = rows.repartition(tasks_for(rows.sparkSession, rows.count()), *self.key)
+        dealt = rows.repartition(tasks_for(rows.sparkSession, self.num_rows()), *self.key)
         return super().combine(dealt).where("num_games > 0")
 
     def finish(self) -> DataFrame:

@@ -6,14 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from factloom.catalog import JOBS
-from factloom.sources import Warehouse
+from factloom.sources import Table, Warehouse
 from factloom.sources.feeds import read_feed
 from factloom.sources.inputs import SOURCE_SCHEMAS
 from factloom.streaming import base, events, watermarked
 from factloom.streaming.base import BatchId
 from factloom.streaming.edges import PlayerPairEdges
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.measuring import bytes_shuffled, rows_moved, rows_shuffled
+from tests.measuring import bytes_shuffled, rows_moved, rows_read, rows_shuffled
 from tests.sample_data import detail, event, jan
 
 MODELS = {
@@ -147,6 +147,26 @@ def test_a_batch_shuffles_no_pairs(spark, tmp_path, feed):
     assert model.finish().count() == num_pairs
 
 
+def test_compaction_reads_the_partial_rows_once(spark, tmp_path, feed):
+    model = feed(PlayerPairEdges(Warehouse(spark, tmp_path)), [detail(1, 1, player) for player in range(20)])
+    assert rows_read(spark, model.compact) == 20 * 19 // 2
+
+
+def test_edges_and_their_count_survive_odd_batches_and_a_stop(spark, tmp_path, feed, monkeypatch):
+    def stop(table, progress):
+        raise InterruptedError
+
+    odd = [*[detail(1, 1, 7, pts=2)] * 3, detail(1, 1, 8, abbreviation=None), detail(None, 1, 9), detail(1, 1, None)]
+    model = feed(PlayerPairEdges(Warehouse(spark, tmp_path)), [], odd)
+    only_repeats = [detail(2, 1, 7), detail(2, 2, 8, pts=4)] * 2
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "note", stop)
+        feed(model, only_repeats, first=2)
+    assert feed(model, only_repeats, first=2).num_rows() == model.table.read().count() == 2
+    assert_rows(model.finish(), [(8, 7, "plays_against", 2, 4, 2)])
+    assert model.num_rows() == 1
+
+
 def test_a_batch_shuffles_whole_rows_only_for_repeated_appearances(spark, tmp_path, feed):
     # Made-up names of 2,000 characters, which do not compress.
     rows = [detail(player // 2, 1, player, name=random.Random(player).randbytes(1000).hex()) for player in range(500)]
