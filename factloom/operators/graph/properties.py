@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factloom.functions.json_text import json_field, json_object
 from factloom.operators.pairs import both_directions
 from factloom.operators.quality import first_label
-from factloom.operators.skew import lookup
+from factloom.operators.skew import SaltedLayout, every_salt, lookup
 
 VERTEX_KEY = ("identifier", "type")
 SUBJECT = ("subject_identifier", "subject_type")
@@ -30,21 +30,34 @@ def as_vertices(rows: DataFrame, vertex: Endpoint, *properties: Column | str) ->
 
 
 def as_edges(
-    rows: DataFrame, subject: Endpoint, target: Endpoint, edge_type: Column, *properties: Column | str
+    rows: DataFrame,
+    subject: Endpoint,
+    target: Endpoint,
+    edge_type: Column,
+    *properties: Column | str,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """An edge for each row, from ``subject`` to ``target``."""
+    """An edge for each row, from ``subject`` to ``target``, followed by the ``carried`` columns."""
     return rows.select(
         *_endpoint_columns(subject, SUBJECT),
         *_endpoint_columns(target, OBJECT),
         edge_type.alias("edge_type"),
         json_object(*properties).alias("properties"),
+        *carried,
     )
 
 
-def with_subject(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each edge with its ``edge_properties`` and the ``subject_properties`` of the vertex it leaves."""
+def with_subject(vertices: DataFrame, edges: DataFrame, layout: SaltedLayout | None = None) -> DataFrame:
+    """Each edge with its ``edge_properties`` and the ``subject_properties`` of the vertex it leaves.
+
+    Edges that a ``layout`` has dealt by their subject's identifier stay in place, and the vertices go to them.
+    """
     subjects = vertices.select(*VERTEX_KEY, "properties").toDF(*SUBJECT, "subject_properties")
-    return lookup(edges.withColumnRenamed("properties", "edge_properties"), subjects, SUBJECT)
+    leaving = edges.withColumnRenamed("properties", "edge_properties")
+    if layout is None:
+        return lookup(leaving, subjects, SUBJECT)
+    dealt = layout.deal(subjects, "subject_identifier", every_salt())
+    return leaving.join(dealt.hint("shuffle_hash"), [*SUBJECT, "salt"]).drop("salt")
 
 
 def max_edge_property(vertices: DataFrame, edges: DataFrame, label: str, measure: str) -> DataFrame:

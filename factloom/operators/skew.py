@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,3 +110,19 @@ def salt_of(*columns: str) -> Column:
 def every_salt() -> Column:
     """A generator that repeats a row for each piece of its key."""
     return F.expr("explode(sequence(0, num_salts - 1))")
+
+
+@dataclass(frozen=True)
+class SaltedLayout:
+    """A partitioning by key and ``salt`` that an aggregate and the join after it can share.
+
+    Adaptive execution cannot split such a join, so the keys in ``hot``, a result of ``hot_keys``, come split.
+    """
+
+    hot: DataFrame
+    num_tasks: int
+
+    def deal(self, rows: DataFrame, key: str, salt: Column) -> DataFrame:
+        """Shuffle the rows by ``key`` and a new column ``salt``, from ``salt_of`` or ``every_salt``."""
+        counted = with_salt_count(rows, self.hot.toDF(key, "num_salts"), [key])
+        return counted.withColumn("salt", salt).drop("num_salts").repartition(self.num_tasks, key, "salt")

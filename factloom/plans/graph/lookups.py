@@ -25,8 +25,9 @@ class _DerivedGraph:
         self.vertices = model.all_vertices(*model.read_graph_sources(spark, data_dir))
         self._details = read_source(spark, data_dir, "game_details")
 
-    def edges(self) -> DataFrame:
-        return model.appearance_edges(model.stored_appearances(self._details))
+    def edges(self, with_subjects: bool = False) -> DataFrame:
+        listed = model.stored_appearances(self._details)
+        return model.appearance_edges(listed, vertices=self.vertices if with_subjects else None)
 
     def plays_in(self) -> DataFrame:
         return model.plays_in_edges(model.appearances(self._details, model.PLAYS_IN_PROPERTIES))
@@ -46,8 +47,9 @@ class _LoadedGraph:
         self._table = loaded_table(spark, tables_dir, model.EDGES)
         self._edges = self._table.read()
 
-    def edges(self) -> DataFrame:
-        return self._edges.where("edge_type != 'plays_on'")
+    def edges(self, with_subjects: bool = False) -> DataFrame:
+        edges = self._edges.where("edge_type != 'plays_on'")
+        return with_subject(self.vertices, edges) if with_subjects else edges
 
     def plays_in(self) -> DataFrame:
         return self._edges.where("edge_type = 'plays_in'")
@@ -71,8 +73,7 @@ def _graph(spark: SparkSession, data_dir: str, tables_dir: str | None) -> _Deriv
 
 def edges_with_subject(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Every edge to a game or another player, with the properties of the vertex that it leaves."""
-    graph = _graph(spark, data_dir, tables_dir)
-    return with_subject(graph.vertices, graph.edges())
+    return _graph(spark, data_dir, tables_dir).edges(with_subjects=True)
 
 
 def edge_type_counts(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:

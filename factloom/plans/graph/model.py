@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.operators.graph.properties import EDGE_KEY, VERTEX_KEY, as_edges, as_vertices
-from factloom.operators.pairs import GroupSizes, cooccurrences, measure_groups, pairing_tasks
+from factloom.operators.graph.properties import EDGE_KEY, VERTEX_KEY, as_edges, as_vertices, with_subject
+from factloom.operators.pairs import BLOCK_SIZE, GroupSizes, cooccurrences, measure_groups, pairing_tasks
+from factloom.operators.skew import ROWS_PER_TASK, SaltedLayout, hot_keys, salt_of, tasks_for
 from factloom.plans.games.model import one_row_per
-from factloom.scratch import materialize
+from factloom.scratch import materialize, materialize_counted
 from factloom.sources import TableSpec, read_source
 
 # The graph's declared types.
@@ -37,6 +38,9 @@ PAIR_PROPERTIES = ("num_games", "subject_points", "object_points")
 PAIR_TYPES = ("plays_against", "shares_team")
 PAIR_KEY = ("subject_id", "object_id", "edge_type")
 
+# A player's pairs from so many games fit in one task, even if each game has a whole block of players.
+GAMES_PER_SALT = ROWS_PER_TASK // BLOCK_SIZE
+
 
 def read_graph_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     """The games, box scores and teams in a folder."""
@@ -107,7 +111,9 @@ def game_sizes(listed: DataFrame, weight: str | None = None) -> GroupSizes:
     return measure_groups(listed, ["game_id"], "player_id", weight)
 
 
-def meetings(listed: DataFrame, carried: Sequence[str] = (), sizes: GroupSizes | None = None) -> DataFrame:
+def meetings(
+    listed: DataFrame, carried: Sequence[str] = (), sizes: GroupSizes | None = None, min_tasks: int = 1
+) -> DataFrame:
     """From stored ``appearances``, a row per game and pair of players, the subject having the higher id.
 
     The two share a team if their abbreviations are known and equal, and are opponents otherwise. Each
@@ -116,7 +122,8 @@ def meetings(listed: DataFrame, carried: Sequence[str] = (), sizes: GroupSizes |
     """
     rosters = listed.select("game_id", "player_id", "team_abbreviation", *carried)
     sizes = sizes or game_sizes(rosters)
-    return cooccurrences(rosters, ["game_id"], "player_id", num_tasks=pairing_tasks(sizes), sizes=sizes).selectExpr(
+    num_tasks = max(pairing_tasks(sizes), min_tasks)
+    return cooccurrences(rosters, ["game_id"], "player_id", num_tasks=num_tasks, sizes=sizes).selectExpr(
         "site",
         "subject.player_id AS subject_id",
         "object.player_id AS object_id",
@@ -125,19 +132,30 @@ def meetings(listed: DataFrame, carried: Sequence[str] = (), sizes: GroupSizes |
     )
 
 
-def pair_totals(listed: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
-    """The ``meetings`` of each pair of players and edge type, totalled."""
-    return meetings(listed, ["pts"], sizes).groupBy(*PAIR_KEY).agg(
+def pair_totals(listed: DataFrame, sizes: GroupSizes | None = None, layout: SaltedLayout | None = None) -> DataFrame:
+    """The ``meetings`` of each pair of players and edge type, totalled.
+
+    With a ``layout`` they come dealt by ``salt`` and ``subject_id``, which is then text like a vertex's identifier.
+    """
+    totals = (
         F.count("*").alias("num_games"),
         F.sum("subject_pts").alias("subject_points"),
         F.sum("object_pts").alias("object_points"),
     )
+    if layout is None:
+        return meetings(listed, ["pts"], sizes).groupBy(*PAIR_KEY).agg(*totals)
+    # A task that totals by site holds its pairs twice, as partial and as final sums.
+    met = meetings(listed, ["pts"], sizes, min_tasks=2 * layout.num_tasks)
+    by_site = met.groupBy("site", *PAIR_KEY).agg(*totals).withColumn("subject_id", F.expr("string(subject_id)"))
+    dealt = layout.deal(by_site.drop("site"), "subject_id", salt_of("object_id"))
+    return dealt.groupBy("salt", *PAIR_KEY).agg(*(F.sum(name).alias(name) for name in PAIR_PROPERTIES))
 
 
-def pair_edges(listed: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
+def pair_edges(listed: DataFrame, sizes: GroupSizes | None = None, layout: SaltedLayout | None = None) -> DataFrame:
     """The ``pair_totals`` as teammate and opponent edges."""
     ends = ("subject_id", "player"), ("object_id", "player")
-    return as_edges(pair_totals(listed, sizes), *ends, F.col("edge_type"), *PAIR_PROPERTIES)
+    totals = pair_totals(listed, sizes, layout)
+    return as_edges(totals, *ends, F.col("edge_type"), *PAIR_PROPERTIES, carried=["salt"] if layout else [])
 
 
 def stored_appearances(details: DataFrame) -> DataFrame:
@@ -145,6 +163,19 @@ def stored_appearances(details: DataFrame) -> DataFrame:
     return materialize(appearances(details, PLAYS_IN_PROPERTIES), "appearances")
 
 
-def appearance_edges(listed: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
-    """The edges from players to games and between players, from ``stored_appearances``."""
-    return plays_in_edges(listed).unionByName(pair_edges(listed, sizes))
+def appearance_edges(
+    listed: DataFrame, sizes: GroupSizes | None = None, vertices: DataFrame | None = None
+) -> DataFrame:
+    """The edges from players to games and between players, from ``stored_appearances``.
+
+    Given the ``vertices``, they come in the form of ``with_subject``. Pairs are then totalled in the task that
+    gets their subject's vertex, so they are still shuffled only once.
+    """
+    sizes = sizes or game_sizes(listed)
+    if vertices is None:
+        return plays_in_edges(listed).unionByName(pair_edges(listed, sizes))
+    stored, num_vertices = materialize_counted(vertices, "vertices")
+    busy = hot_keys(listed, ["player_id"], GAMES_PER_SALT).withColumn("player_id", F.expr("string(player_id)"))
+    layout = SaltedLayout(busy, tasks_for(listed.sparkSession, sizes.num_pairs + num_vertices))
+    pairs = with_subject(stored, pair_edges(listed, sizes, layout), layout)
+    return with_subject(stored, plays_in_edges(listed)).unionByName(pairs)
